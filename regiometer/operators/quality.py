@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class MissingColumnsError(ValueError):
+class InputError(ValueError):
+    """A job cannot give a trustworthy result from its input."""
+
+
+class MissingColumnsError(InputError):
     """An input lacks columns that a job needs."""
 
 
-class NoRowsError(ValueError):
+class NoRowsError(InputError):
     """A result that must not be empty is."""
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from regiometer.functions.periods import effective_date, effective_date_text, month_period
 from regiometer.functions.text import empty_to_null
 from regiometer.operators.quality import require_columns
-from regiometer.operators.reshape import add_constants, pivot_first
+from regiometer.operators.reshape import pivot_first
+from regiometer.plans.indicators import SERIES_KEYS
 
 # The name of the data steward is personal data.
 STEWARD = "databewaker"
@@ -66,24 +67,25 @@ def monthly_values(entries: DataFrame) -> DataFrame:
     )
 
 
-def form_entries_combined(entries: DataFrame, codes: Sequence[str] | None = None) -> DataFrame:
-    """One row per file, province and month, with a column for each code, by default all found.
+def form_entries(
+    entries: DataFrame, codes: Sequence[str] | None = None, per: Sequence[str] = ()
+) -> DataFrame:
+    """One export as a row per province and month, with a column per code, by default all found.
 
-    Files are never merged: a month that two files mention gives two rows.
+    Entries that differ in the columns `per` are kept apart.
     """
-    keys = ["source_file", "province", "month"]
+    keys = [*per, "province", "month"]
     wide = pivot_first(valid_entries(entries), keys, "indicator_nr", "invoerveld", "row_no", codes)
-    # By position, because codes that differ only in case cannot be told apart by name.
+    # By position, because Spark cannot tell codes that differ only in case apart by name.
     found = wide.columns[len(keys) :]
-    numbered = wide.toDF(*keys, *map(str, range(len(found))))
-    labelled = numbered.select("source_file", *_series_keys(), *numbered.columns[len(keys) :])
-    return labelled.toDF("source_file", "geoitem", "geolevel", "period", *found)
+    places = [str(place) for place in range(len(found))]
+    labelled = wide.toDF(*keys, *places).select(*per, *_series_keys(), *places)
+    return labelled.toDF(*per, *SERIES_KEYS, *found)
 
 
-def form_entries(export: DataFrame, province: str, codes: Sequence[str] | None = None) -> DataFrame:
-    """`form_entries_combined` for the rows of a single export, which does not name its province."""
-    stamped = add_constants(export, source_file="", province=province)
-    return form_entries_combined(stamped, codes).drop("source_file")
+def form_entries_combined(entries: DataFrame, codes: Sequence[str] | None = None) -> DataFrame:
+    """`form_entries` of many exports. They are never merged: a month in two gives two rows."""
+    return form_entries(entries, codes, per=["source_file"])
 
 
 def _series_keys() -> list[Column]:

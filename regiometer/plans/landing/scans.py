@@ -7,7 +7,7 @@ from regiometer.functions.text import empty_to_null
 from regiometer.sources.delimited import csv_file_records
 from regiometer.sources.files import has_extension
 from regiometer.sources.forms import FORM_HEADERS
-from regiometer.sources.problems import quarantine_problems
+from regiometer.sources.problems import usable_rows
 from regiometer.sources.statistics import POPULATION_TABLE, page_records
 from regiometer.sources.tables import read_landed
 from regiometer.sources.workbooks import workbook_cells
@@ -29,7 +29,7 @@ def scan_csv_fields(spark: SparkSession, input_dir: str, output_dir: str | None
         .withColumn("value", empty_to_null(F.get("fields", "col_no")))
         .select("file_path", "record_no", "col_no", "column_name", "value", "problem")
     )
-    return quarantine_problems(fields, output_folder(spark, output_dir) / "quarantine")
+    return usable_rows(fields, output_folder(spark, output_dir) / "quarantine")
 
 
 def scan_workbook_cells(
@@ -38,7 +38,7 @@ def scan_workbook_cells(
     """Decode all landed workbooks into one typed table of `cells`."""
     output = output_folder(spark, output_dir)
     decoded = workbook_cells(read_landed(spark, input_dir).where(has_extension(".xlsx")))
-    cells = quarantine_problems(decoded.drop("cell"), output / "quarantine")
+    cells = usable_rows(decoded.drop("cell"), output / "quarantine")
     return save_table(cells, output / "cells")
 
 
@@ -51,5 +51,5 @@ def ingest_statistics_pages(
     """Load the landed JSON pages of one statistics table into a typed table of `records`."""
     output = output_folder(spark, output_dir)
     pages = read_landed(spark, input_dir, f"statistics/{table_code}").where(has_extension(".json"))
-    records = quarantine_problems(page_records(pages), output / "quarantine")
+    records = usable_rows(page_records(pages), output / "quarantine")
     return save_table(records, output / "records")

@@ -26,7 +26,7 @@ from regiometer.plans.shortage.layouts import (
 )
 from regiometer.sources.files import file_name
 from regiometer.sources.literals import literal_table
-from regiometer.sources.problems import quarantine_problems
+from regiometer.sources.problems import usable_rows
 from regiometer.sources.tables import read_landed, read_table, read_tables
 from regiometer.sources.workbooks import workbook_cells
 from regiometer.storage.publication import publish_indicators
@@ -145,7 +145,7 @@ def ingest_shortage_workbooks(
     sheet_name = recode_strict("workbook", sheets)
     first = F.when(sheet_name.isNull(), 0)
     decoded = workbook_cells(files, first, sheet_name, carry=["file_path", "workbook"])
-    cells = quarantine_problems(decoded, output_folder(spark, output_dir) / "quarantine")
+    cells = usable_rows(decoded, output_folder(spark, output_dir) / "quarantine")
     areas = read_table(spark, input_dir, "geo_areas")
     return rate_rows(cells, areas, RATE_LAYOUTS, source="file_path").select(
         "file_path",

@@ -26,7 +26,7 @@ from regiometer.sources.files import (
 )
 from regiometer.sources.forms import FORM_HEADERS, as_form_entries, form_records
 from regiometer.sources.mixed import scan_mixed_files
-from regiometer.sources.problems import fail_on_problems
+from regiometer.sources.problems import usable_rows
 from regiometer.sources.schemas import HEADERS, SCHEMAS
 from regiometer.sources.statistics import POPULATION_TABLE, scan_statistics_table
 from regiometer.sources.workbooks import workbook_cells
@@ -92,7 +92,7 @@ def read_form_entries(spark: SparkSession, paths: Paths, province: str | None =
     files = read_files(spark, paths)
     if province:
         files = add_constants(files, province=province)
-    records = fail_on_problems(form_records(files, list(FORM_HEADERS)))
+    records = usable_rows(form_records(files, list(FORM_HEADERS)))
     entries = _typed(as_form_entries(records), "form_entries", headers={})
     return entries.drop("databewaker") if records.where("has_steward").isEmpty() else entries
 
@@ -106,7 +106,7 @@ def read_survey_exports(spark: SparkSession, paths: Paths, geolevel: str | None
         "landed_at",
     )
     problem = F.when(F.col("csv_text").isNull(), "not valid UTF-8")
-    return fail_on_problems(exports.withColumn("problem", problem))
+    return usable_rows(exports.withColumn("problem", problem))
 
 
 def read_sheet_cells(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -114,7 +114,7 @@ def read_sheet_cells(spark: SparkSession, paths: Paths) -> DataFrame:
     cells = workbook_cells(read_files(spark, paths), carry=["file_path", "province"])
     named = cells.withColumn("workbook", F.regexp_replace(file_name(), r"\.xlsx\z", ""))
     columns = StructType.fromDDL(SCHEMAS["sheet_cells"]).names
-    return fail_on_problems(named.select("file_path", *columns, "problem")).drop("file_path")
+    return usable_rows(named.select("file_path", *columns, "problem")).drop("file_path")
 
 
 def _read_large(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from regiometer.functions.csv_text import field_named
 from regiometer.functions.text import empty_to_null
 from regiometer.sources.delimited import csv_file_records
-from regiometer.sources.files import Paths, has_extension, read_files
-from regiometer.sources.problems import fail_on_problems
+from regiometer.sources.files import Path, Paths, has_extension, read_files
+from regiometer.sources.problems import usable_rows
 from regiometer.sources.workbooks import workbook_records
 
 UNSUPPORTED = "unsupported file type"
@@ -41,12 +41,16 @@ def missing_headers(required: Sequence[Sequence[str]]) -> Column:
 
 
 def scan_mixed_files(
-    spark: SparkSession, paths: Paths, required: Sequence[str], optional: Sequence[str] = ()
+    spark: SparkSession,
+    paths: Paths,
+    required: Sequence[str],
+    optional: Sequence[str] = (),
+    quarantine: Path | None = None,
 ) -> DataFrame:
     """The named columns of `.csv` and `.xlsx` files as text, with `file_path` and `record_no`.
 
-    Fails on a path that does not exist and on any file that is of another type, is unreadable or
-    lacks a `required` column.
+    A path that does not exist is an error. So is a file that is of another type, is unreadable or
+    lacks a `required` column, unless there is a `quarantine` to list it in.
     """
     missing = F.concat(F.lit("missing columns "), missing_headers([[name] for name in required]))
     records = file_records(read_files(spark, paths)).select(
@@ -55,4 +59,4 @@ def scan_mixed_files(
         *(field_named(name, "header", "fields").alias(name) for name in [*required, *optional]),
         F.coalesce("problem", missing).alias("problem"),
     )
-    return fail_on_problems(records).where(F.col("record_no") > 0)
+    return usable_rows(records, quarantine).where(F.col("record_no") > 0)

@@ -1,40 +1,33 @@
-"""The two ways to deal with files that a reader marks with a `problem`.
-
-Both materialize the decoded rows first, so that the files are decoded only once.
-"""
+"""Dealing with the files that a reader marks with a `problem`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiometer.operators.quality import report
-from regiometer.storage.locations import Location
+from regiometer.operators.quality import InputError, report
+from regiometer.sources.files import Path
 from regiometer.storage.stored_table import save_table
 from regiometer.storage.workspace import materialize_counting
 
 _NAMED_IN_ERROR = 10
 
 
-class BadFilesError(ValueError):
+class BadFilesError(InputError):
     """Files that a job cannot do without are unusable."""
 
 
-def fail_on_problems(decoded: DataFrame) -> DataFrame:
-    """The decoded rows if every file was usable; otherwise an error that names files and reasons."""
-    rows, n_bad = materialize_counting(decoded, F.count("problem"))
-    if n_bad:
-        named = _problems(rows).orderBy("file_path").take(_NAMED_IN_ERROR)
-        details = "; ".join(f"{path}: {reason}" for path, reason in named)
-        raise BadFilesError(f"{n_bad} unusable file(s): {details}")
-    return rows.drop("problem")
-
+def usable_rows(decoded: DataFrame, quarantine: Path | None = None) -> DataFrame:
+    """The rows of the files without a problem, materialized so that files are decoded only once.
 
-def quarantine_problems(decoded: DataFrame, quarantine: Location) -> DataFrame:
-    """The rows of the usable files; the others are listed, with a `reason`, in `quarantine`."""
+    The other files are listed, with their `reason`, in the stored table `quarantine`. Without a
+    quarantine they are an error, which names them.
+    """
     rows, n_bad = materialize_counting(decoded, F.count("problem"))
-    save_table(_problems(rows), quarantine)
-    report(n_bad, f"unusable file(s) are listed in {quarantine}")
-    return rows.where(F.col("problem").isNull()).drop("problem")
-
-
-def _problems(rows: DataFrame) -> DataFrame:
-    return rows.select("file_path", F.col("problem").alias("reason")).dropna(subset="reason")
+    problem = F.col("problem")
+    bad = rows.where(problem.isNotNull()).select("file_path", problem.alias("reason"))
+    if quarantine:
+        save_table(bad, quarantine)
+        report(n_bad, f"unusable file(s) are listed in {quarantine}")
+    elif n_bad:
+        named = (": ".join(row) for row in bad.orderBy("file_path").take(_NAMED_IN_ERROR))
+        raise BadFilesError(f"{n_bad} unusable file(s): {', '.join(named)}")
+    return rows.where(problem.isNull()).drop("problem")

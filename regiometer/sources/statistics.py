@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiometer.sources.files import Path, has_extension, read_files, utf8_text
-from regiometer.sources.problems import fail_on_problems
+from regiometer.sources.problems import usable_rows
 
 # The table of population by region and month.
 POPULATION_TABLE = "37230NED"
@@ -58,7 +58,11 @@ def scan_statistics_table(
     root: Path,
     table_code: str = POPULATION_TABLE,
     fields: Mapping[str, tuple[str, str]] = POPULATION_FIELDS,
+    quarantine: Path | None = None,
 ) -> DataFrame:
-    """The records of the `.json` pages in `root/<table_code>/`; fails if a page is unusable."""
+    """The records of the `.json` pages in `root/<table_code>/`.
+
+    An unusable page is an error, unless there is a `quarantine` to list it in.
+    """
     pages = read_files(spark, f"{root}/{table_code}").where(has_extension(".json"))
-    return fail_on_problems(page_records(pages, fields, carry=["file_path", "landed_at"]))
+    return usable_rows(page_records(pages, fields, carry=["file_path", "landed_at"]), quarantine)

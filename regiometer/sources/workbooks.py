@@ -9,8 +9,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from regiometer.sources import xlsx
-from regiometer.sources.files import Paths, read_files
-from regiometer.sources.problems import fail_on_problems
+from regiometer.sources.files import Path, Paths, read_files
+from regiometer.sources.problems import usable_rows
 
 
 def workbook_cells(
@@ -35,13 +35,19 @@ def workbook_records(files: DataFrame, carry: Sequence[str] = ("file_path",)) ->
 
 
 def scan_workbooks(
-    spark: SparkSession, paths: Paths, sheet: str | None = None, skip_rows: int = 0
+    spark: SparkSession,
+    paths: Paths,
+    sheet: str | None = None,
+    skip_rows: int = 0,
+    quarantine: Path | None = None,
 ) -> DataFrame:
     """The cells of the first or the named sheet of `.xlsx` files, below `skip_rows` title rows.
 
-    `row_no` counts from the first row kept. Fails if a workbook is damaged or lacks the sheet.
+    `row_no` counts from the first row kept. A workbook that is damaged or lacks the sheet is an
+    error, unless there is a `quarantine` to list it in.
     """
-    cells = fail_on_problems(workbook_cells(read_files(spark, paths), None if sheet else 0, sheet))
+    decoded = workbook_cells(read_files(spark, paths), None if sheet else 0, sheet)
+    cells = usable_rows(decoded, quarantine)
     return cells.withColumn("row_no", F.col("row_no") - skip_rows).where(F.col("row_no") >= 0)
 
 

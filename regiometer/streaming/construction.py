@@ -80,7 +80,7 @@ def _not_seen(batch: DataFrame, seen: StoredTable) -> DataFrame:
     span = batch.agg(F.min("reported_at").cast("string"), F.max("reported_at").cast("string"))
     first, last = (F.lit(moment).cast("timestamp_ntz") for moment in span.first())
     earlier = seen.read().where(F.col("reported_at").between(first, last))
-    # Spark would move a plain `distinct` behind the join, and send all copies to one task there.
+    # `subtract` joins before it de-duplicates, which would send all copies of a record to one task.
     fresh = batch.withColumn("known", F.lit(False)).union(earlier.withColumn("known", F.lit(True)))
     merged = fresh.groupBy(batch.columns).agg(F.bool_or("known").alias("known"))
     return merged.where(~F.col("known")).drop("known")
