@@ -1,9 +1,11 @@
 """Numbers as the portal writes them."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from regiometer.functions.columns import ColumnOrName, as_column, once
+from regiometer.functions.columns import ColumnOrName, as_column
 from regiometer.functions.numbers import finite
 
 
@@ -35,11 +37,17 @@ def format_count(value: ColumnOrName) -> Column:
 
 def _all_digits(size: Column) -> Column:
     """Spark's own text where it has no exponent, else the fewest digits that keep the value."""
+
+    def first_exact(found: Column, decimals: Column) -> Column:
+        scientific = F.printf(F.concat(F.lit("%."), decimals, F.lit("e")), size)
+        return F.coalesce(found, F.when(scientific.try_cast("double") == size, scientific))
+
+    # Whatever fits in fewer than 15 digits fits in 15, with zeros behind; not so for subnormals.
+    fewest = F.when(size < sys.float_info.min, 0).otherwise(14)
+    no_text = F.lit(None).cast("string")
+    spelt_out = F.aggregate(F.sequence(fewest, F.lit(16)), no_text, first_exact, _without_exponent)
     text = size.cast("string")
-    short = F.format_string("%.14e", size)
-    exact = F.when(short.try_cast("double") == size, short)
-    scientific = exact.otherwise(F.format_string("%.16e", size))
-    return F.when(text.contains("E"), once(scientific, _without_exponent)).otherwise(text)
+    return F.when(text.contains("E"), spelt_out).otherwise(text)
 
 
 def _without_exponent(scientific: Column) -> Column:

@@ -1,12 +1,14 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is spread over all reducers once it holds this share of the rows.
-HOT_SHARE = 0.001
+# A key is hot, and is cut up, once it would fill this share of an average reducer.
+HOT_LOAD = 1 / 8
+MOST_HOT_KEYS = 1000
 
 _HASH = "_key_hash"
 _SALT = "_salt"
@@ -24,7 +26,7 @@ def lookup(
 
     Lookup tables grow with the number of areas, so `table` is only broadcast after a check of its
     size. Beyond that, one pass over the key columns finds the hot keys, null among them. Their
-    facts are dealt out over all reducers and their table rows are copied to each; every other key
+    facts are dealt out over many reducers and their table rows are copied to each; every other key
     is joined as usual. Adaptive execution cannot do this for us, because it leaves a skewed join
     alone when the table has just been aggregated on the join key, as most lookup tables have.
     """
@@ -34,19 +36,21 @@ def lookup(
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
 
-    # Equal keys only hash alike if they have the same type.
-    table = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
-    facts, table = (side.withColumn(_HASH, F.xxhash64(*keys)) for side in (facts, table))
-    hot_hashes = facts.stat.freqItems([_HASH], HOT_SHARE).first()[0]
-    is_hot = F.expr(f"{_HASH} IN ({', '.join(map(str, hot_hashes)) or 'NULL'})")
-    reducers = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = facts.withColumn(_HASH, F.xxhash64(*keys))
+    hot_hashes, n_salts = _hot_keys(hashed)
+    if not hot_hashes:
+        return facts.join(table, keys, how)
 
+    is_hot = F.expr(f"{_HASH} IN ({', '.join(map(str, hot_hashes))})")
     # The partition number also separates identical rows, and a retried task repeats it.
-    salt = F.when(is_hot, F.spark_partition_id() % reducers).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, reducers - 1).otherwise(0))
-    facts = facts.withColumn(_SALT, salt).drop(_HASH)
-    table = table.withColumn(_SALT, F.explode(every_salt)).drop(_HASH)
-    return facts.join(table, [*keys, _SALT], how).drop(_SALT)
+    salted = hashed.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
+    copied = (
+        # Equal keys only hash alike if they have the same type.
+        table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
+        .withColumn(_HASH, F.xxhash64(*keys))
+        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
+    )
+    return salted.drop(_HASH).join(copied.drop(_HASH), [*keys, _SALT], how).drop(_SALT)
 
 
 def join_measures(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,6 +61,16 @@ def join_measures(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return left.join(right, list(keys))
 
 
+def _hot_keys(hashed: DataFrame) -> tuple[list[int], int]:
+    """The hashes of the hot keys, from a sketch, and the number of pieces that the hottest needs."""
+    sketch = F.expr(f"approx_top_k({_HASH}, {MOST_HOT_KEYS}, {8 * MOST_HOT_KEYS})")
+    n_rows, frequent = hashed.agg(F.count("*"), sketch).first()
+    reducers = int(hashed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = max(n_rows / reducers * HOT_LOAD, 1)
+    pieces = {key: math.ceil(count / piece) for key, count in frequent if count > piece}
+    return list(pieces), max(pieces.values(), default=1)
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

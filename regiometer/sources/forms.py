@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiometer.functions.csv_text import field_named
-from regiometer.sources.mixed import file_records, missing_headers
+from regiometer.sources.mixed import file_records, require_headers
 from regiometer.sources.schemas import HEADERS
 
 FORM_HEADERS = HEADERS["form_entries"]
@@ -14,11 +14,11 @@ FORM_HEADERS = HEADERS["form_entries"]
 # Some exports have the entry date under this header.
 DATE_STAND_IN = "period"
 
-
-def missing_form_headers() -> Column:
-    """The required headers that an export lacks, joined by `;`, or null."""
-    date = [FORM_HEADERS["datum_van_invoer"], DATE_STAND_IN]
-    return missing_headers([date, [FORM_HEADERS["indicator_nr"]], [FORM_HEADERS["invoerveld"]]])
+REQUIRED_HEADERS = [
+    [FORM_HEADERS["datum_van_invoer"], DATE_STAND_IN],
+    [FORM_HEADERS["indicator_nr"]],
+    [FORM_HEADERS["invoerveld"]],
+]
 
 
 def has_steward_header() -> Column:
@@ -36,16 +36,13 @@ def form_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     date_header = F.when(F.array_contains("header", date), date).otherwise(DATE_STAND_IN)
     headers = FORM_HEADERS | {"datum_van_invoer": date_header}
     carry = ["file_path", "province", "landed_at"]
-    records = file_records(files, carry).select(
+    return require_headers(file_records(files, carry), REQUIRED_HEADERS).select(
         *carry,
         "record_no",
         *(field_named(headers[name], "header", "fields").alias(name) for name in columns),
         has_steward_header().alias("has_steward"),
-        F.coalesce("problem", F.concat(F.lit("missing columns "), missing_form_headers())).alias(
-            "problem"
-        ),
+        "problem",
     )
-    return records.where((F.col("record_no") == 0) | F.col("problem").isNull())
 
 
 def as_form_entries(records: DataFrame) -> DataFrame:

@@ -40,6 +40,13 @@ def missing_headers(required: Sequence[Sequence[str]]) -> Column:
     return empty_to_null(F.concat_ws(";", *absent))
 
 
+def require_headers(records: DataFrame, required: Sequence[Sequence[str]]) -> DataFrame:
+    """Make `missing_headers` a `problem` in `file_records`; such a file keeps only its row 0."""
+    lacking = F.concat(F.lit("missing columns "), missing_headers(required))
+    checked = records.withColumn("problem", F.coalesce("problem", lacking))
+    return checked.where((F.col("record_no") == 0) | F.col("problem").isNull())
+
+
 def scan_mixed_files(
     spark: SparkSession,
     paths: Paths,
@@ -52,11 +59,11 @@ def scan_mixed_files(
     A path that does not exist is an error. So is a file that is of another type, is unreadable or
     lacks a `required` column, unless there is a `quarantine` to list it in.
     """
-    missing = F.concat(F.lit("missing columns "), missing_headers([[name] for name in required]))
-    records = file_records(read_files(spark, paths)).select(
+    readable = file_records(read_files(spark, paths))
+    records = require_headers(readable, [[name] for name in required]).select(
         "file_path",
         "record_no",
         *(field_named(name, "header", "fields").alias(name) for name in [*required, *optional]),
-        F.coalesce("problem", missing).alias("problem"),
+        "problem",
     )
     return usable_rows(records, quarantine).where(F.col("record_no") > 0)

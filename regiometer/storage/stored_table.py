@@ -21,7 +21,8 @@ class StoredTable:
     """A list of immutable Parquet folders, one for each change.
 
     With `keys`, a newer row hides the older rows of its key, so an upsert writes only the rows
-    that changed, however large the table is. Without keys, rows are appended.
+    that changed, however large the table is. Without keys, rows are appended. A reader need only
+    give the path.
     """
 
     def __init__(self, spark: SparkSession, path: object, keys: Sequence[str] = ()):
@@ -50,8 +51,8 @@ class StoredTable:
         rows = reader.parquet(*(str(self._folder / part) for part in parts))
         if within is not None:
             rows = lookup(rows, within, within.columns, "left_semi")
-        if self.keys and len(parts) > 1:
-            rows = latest_per_key(rows, self.keys, [VERSION])
+        if state["keys"] and len(parts) > 1:
+            rows = latest_per_key(rows, state["keys"], [VERSION])
         return rows.drop(VERSION)
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
@@ -83,8 +84,8 @@ class StoredTable:
             stamped.write.partitionBy(*partition_by).parquet(str(part))
         parts = [*(state.get("parts", []) if keep_parts else []), part.name]
         labels = state.get("labels", {}) | ({label: part.name} if label else {})
-        schema = stamped.schema.jsonValue()
-        self._manifest.commit(version, {"parts": parts, "labels": labels, "schema": schema})
+        shape = {"keys": self.keys or state.get("keys", []), "schema": stamped.schema.jsonValue()}
+        self._manifest.commit(version, {"parts": parts, "labels": labels, **shape})
         return parts
 
 

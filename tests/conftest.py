@@ -1,5 +1,6 @@
 import pytest
 
+from tests.roughen import roughen
 from tests.support import AS_IF_LARGE, data_folder, session_settings, start_session
 
 
@@ -20,6 +21,12 @@ def small_tables():
     return data_folder("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(tables, tmp_path_factory):
+    """`tables` with nulls, junk and repeats, and with one key holding a third of each table."""
+    return roughen(tables, tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Run the test without broadcast joins and without merging small partitions."""

@@ -6,7 +6,7 @@ import os
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
@@ -14,9 +14,10 @@ from xml.sax.saxutils import escape, quoteattr
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from regiometer.session import build_session
+from regiometer.sources.literals import literal_table
 from regiometer.sources.schemas import SCHEMAS
 
 ARROW_TYPES = {
@@ -105,6 +106,19 @@ def records(columns: str, *values: Sequence) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in values]
 
 
+def sheet(
+    name: str, grid: Sequence[Sequence], sheet_no: int = 0, sheet_name: str = "Blad1"
+) -> list[dict]:
+    """Rows of `sheet_cells` for one sheet of the workbook `name`; `None` leaves a hole."""
+    place = {"workbook": name, "sheet_no": sheet_no, "sheet_name": sheet_name}
+    return [
+        {**place, "row_no": row_no, "col_no": col_no, "cell": str(value)}
+        for row_no, row in enumerate(grid)
+        for col_no, value in enumerate(row)
+        if value is not None
+    ]
+
+
 def write_file(path: Path, content: str | bytes) -> Path:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(content.encode() if isinstance(content, str) else content)
@@ -116,6 +130,18 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return in_order(_tuples((df.select(*columns) if columns else df).toArrow()))
 
 
+def evaluate(spark: SparkSession, expression: Column, schema: str, inputs: Iterable) -> list:
+    """The expression's value for each input row, in order. A lone value stands for a row."""
+    given = [row if isinstance(row, tuple) else (row,) for row in inputs]
+    return literal_table(spark, given, schema).select(expression).toArrow().column(0).to_pylist()
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def in_order(tuples: Iterable[tuple]) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 

@@ -7,7 +7,9 @@ import pytest
 
 from regiometer.catalogue import JOBS
 from regiometer.examples import combining, expressions, filtering, publishing, reshaping
-from tests.support import assert_matches_sql
+from regiometer.operators.quality import NoRowsError
+from regiometer.sources.schemas import SCHEMAS
+from tests.support import assert_matches_sql, deliver
 
 EXAMPLES = [
     function
@@ -43,6 +45,23 @@ def test_job_matches_its_sql(spark, tables, job):
     assert assert_matches_sql(job(spark, tables), statement_of(job), tables) > 0
 
 
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_job_matches_its_sql_on_odd_and_skewed_tables(spark, odd_tables, as_if_large, job):
+    assert_matches_sql(job(spark, odd_tables), statement_of(job), odd_tables)
+
+
+@pytest.mark.parametrize("job", JOBS.values())
+def test_job_takes_empty_tables(spark, tmp_path, job):
+    empty = deliver(tmp_path, **dict.fromkeys(SCHEMAS, ()))
+    if job.__name__ in ("liveability_indicators", "publish_all_indicators"):
+        with pytest.raises(NoRowsError):
+            job(spark, empty)
+    elif job in STATED_JOBS:
+        assert_matches_sql(job(spark, empty), statement_of(job), empty)
+    else:
+        assert job(spark, empty).isEmpty()
+
+
 @pytest.mark.parametrize("example", EXAMPLES)
 def test_example_matches_its_sql(spark, small_tables, example):
     assert assert_matches_sql(example(spark, small_tables), statement_of(example), small_tables) > 0
