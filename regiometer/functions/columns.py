@@ -21,3 +21,12 @@ def named(name: str) -> Column:
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, evaluating a costly `value` one time however often `use` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def pinned(value: Column) -> Column:
+    """A costly `value` as a new column that is computed here only.
+
+    Spark pushes a filter below a projection by copying the column's expression into it, so a parsed
+    column that is also filtered on is parsed again for every mention. A generator stops that.
+    """
+    return F.explode(F.array(value))

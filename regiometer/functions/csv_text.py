@@ -32,13 +32,18 @@ def csv_header(text: ColumnOrName, separator: str) -> Column:
 
 
 def csv_fields(record: ColumnOrName, separator: str) -> Column:
-    """The decoded fields of one record."""
+    """The decoded fields of one record, by the cheapest means that its quotes allow."""
     record = as_column(record)
     between = re.escape(separator)
-    pattern = F.lit(f"{between}({_field_pattern(separator)})")
-    raw = F.regexp_extract_all(F.concat(F.lit(separator), record), pattern, 1)
-    quoted = F.when(record.contains('"'), F.transform(raw, _unquote))
-    return quoted.otherwise(F.split(record, between))
+    led = F.concat(F.lit(separator), record)
+    only_encloses = record.rlike(rf'^(?:(?:"[^"]*+"|[^"{between}]*+)(?:{between}|\z))++\z')
+    enclosed = F.regexp_extract_all(led, F.lit(f'{between}"?+((?<=")[^"]*+|[^{between}]*+)'), 1)
+    raw = F.regexp_extract_all(led, F.lit(f"{between}({_field_pattern(separator)})"), 1)
+    return (
+        F.when(~record.contains('"'), F.split(record, between))
+        .when(only_encloses, enclosed)
+        .otherwise(F.transform(raw, _unquote))
+    )
 
 
 def field_named(name: Column | str, header: ColumnOrName, fields: ColumnOrName) -> Column:

@@ -29,8 +29,9 @@ def parse_number(text: ColumnOrName, data_type: str = "double", strict: bool = F
         value = finite(number)
     else:
         # Plain integers bypass the double, which holds only 53 bits of them.
+        is_plain = ~(text.contains(".") | text.contains("e") | text.contains("E"))
         truncated = F.when(F.abs(number) < 2.0**63, number).try_cast(data_type)
-        value = F.coalesce(text.try_cast(data_type), truncated)
+        value = F.when(is_plain, text.try_cast(data_type)).otherwise(truncated)
     parsed = F.when(text.rlike(NUMBER), value)
     if not strict:
         return parsed

@@ -15,6 +15,7 @@ _ANY_MONTH = "|".join(MONTH_NAMES)
 _DAY_MONTH_YEAR = r"^([0-9]{1,2})-([0-9]{1,2})-([1-9][0-9]{3})\z"
 _WHOLE_YEAR = r"^[0-9]{4}(?:JJ00)?\z"
 _STATISTICS_PERIOD = rf"(?i)^[0-9]{{4}}(?:JJ00|MM(?:0[1-9]|1[0-2])| (?:{_ANY_MONTH}))?\z"
+_NUMBERED_MONTH = r"(?i)^[0-9]{4}MM(0[1-9]|1[0-2])\z"
 _PORTAL_PERIOD = r"^(?:m([1-9]|1[0-2])y)?([0-9]{4})\z"
 _DATE_IN_WORDS = rf"(?i)(?<![0-9])[0-9]{{1,2}} (?:{_ANY_MONTH}) [1-9][0-9]{{3}}(?![0-9])"
 
@@ -75,22 +76,28 @@ def is_whole_year(period: ColumnOrName) -> Column:
 def statistics_year(period: ColumnOrName) -> Column:
     """The year of `2023`, `2023JJ00`, `2025MM03` or `2025 maart` in any case; otherwise null."""
     known = as_column(period).rlike(_STATISTICS_PERIOD)
-    return F.when(known, F.substring(period, 1, 4).try_cast("int"))
+    return F.when(known, F.substring(period, 1, 4)).try_cast("int")
 
 
 def statistics_month(period: ColumnOrName) -> Column:
     """The month of `2025MM03` or `2025 maart` in any case; null for years and other text."""
-    known = as_column(period).rlike(_STATISTICS_PERIOD)
-    numbered = F.substring(period, 7, 2).try_cast("int")
-    spelt = month_number(F.substr(period, F.lit(6)))
-    return F.when(known, F.when(numbered > 0, numbered).otherwise(spelt))
+    period = as_column(period)
+    numbered = _whole(F.regexp_extract(period, _NUMBERED_MONTH, 1))
+    spelt = F.when(period.rlike(_STATISTICS_PERIOD), month_number(F.substr(period, F.lit(6))))
+    return F.when(period.contains(" "), spelt).otherwise(numbered)
 
 
 def portal_year(period: ColumnOrName) -> Column:
     """The year of a portal period, `2024` or `m6y2025`; otherwise null."""
-    return F.regexp_extract(period, _PORTAL_PERIOD, 2).try_cast("int")
+    return _whole(F.regexp_extract(period, _PORTAL_PERIOD, 2))
 
 
 def portal_month(period: ColumnOrName) -> Column:
     """The month of a portal period like `m6y2025`; otherwise null."""
-    return F.regexp_extract(period, _PORTAL_PERIOD, 1).try_cast("int")
+    is_month = as_column(period).startswith("m")
+    return F.when(is_month, _whole(F.regexp_extract(period, _PORTAL_PERIOD, 1)))
+
+
+def _whole(digits: Column) -> Column:
+    """A `try_cast` that fails costs an exception, so the empty match never reaches it."""
+    return empty_to_null(digits).try_cast("int")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiometer.functions.columns import pinned
 from regiometer.functions.periods import first_date_mention, mentioned_date, month_period
 from regiometer.operators.aggregates import latest_per_key
 from regiometer.operators.joins import lookup
@@ -72,12 +73,10 @@ def form_note_date_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     Only the first date in a note is considered, wherever in the note it stands.
     """
     entries = dated_entries(read_table(spark, input_dir, "form_entries"))
-    # Exploding keeps Spark from copying the search of the note into the filter that follows.
-    mention = F.explode(F.array(first_date_mention("toelichting")))
     return (
         entries.dropna(subset=["toelichting"])
-        .withColumn("mention", mention)
-        .withColumn("note_date", mentioned_date("mention"))
+        .withColumn("mention", pinned(first_date_mention("toelichting")))
+        .withColumn("note_date", pinned(mentioned_date("mention")))
         .where(F.trunc("note_date", "month") != F.col("month"))
         .withColumn("days_off", F.datediff("entry_date", "note_date"))
         .select("source_file", "row_no", "indicator_nr", "entry_date", "note_date", "days_off")

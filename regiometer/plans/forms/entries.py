@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regiometer.functions.columns import pinned
 from regiometer.functions.periods import effective_date, effective_date_text, month_period
 from regiometer.functions.text import empty_to_null
 from regiometer.operators.quality import require_columns
@@ -29,11 +30,11 @@ def dated_entries(entries: DataFrame) -> DataFrame:
     """Add `date_text`, and from it `entry_date` and `month`, which are null if it is no date."""
     require_columns(entries, _REQUIRED, "form_entries")
     override = F.col("peildatum") if "peildatum" in entries.columns else F.lit("")
-    dates = {
-        "date_text": effective_date_text(override, "datum_van_invoer"),
-        "entry_date": effective_date(override, "datum_van_invoer"),
-    }
-    return entries.withColumns(dates).withColumn("month", F.trunc("entry_date", "month"))
+    return (
+        entries.withColumn("date_text", effective_date_text(override, "datum_van_invoer"))
+        .withColumn("entry_date", pinned(effective_date(override, "datum_van_invoer")))
+        .withColumn("month", F.trunc("entry_date", "month"))
+    )
 
 
 def entry_fault() -> Column:

@@ -7,7 +7,7 @@ from regiometer.functions.csv_text import field_named
 from regiometer.functions.numbers import parse_decimal_comma
 from regiometer.functions.periods import portal_month, portal_year
 from regiometer.operators.filters import filter_in_list
-from regiometer.sources.delimited import text_records
+from regiometer.sources.delimited import text_records, with_header
 from regiometer.sources.tables import read_table
 from regiometer.storage.stored_table import save_table
 from regiometer.storage.workspace import output_folder
@@ -21,10 +21,7 @@ def portal_records(files: DataFrame) -> DataFrame:
     The value is in the column named like the file's `indicator_code`, in any case.
     """
     semicolons = F.substring_index("csv_text", "\n", 1).contains(";")
-    lowered = {"lowered": F.transform("header", lambda name: F.lower(name))}
-    records = text_records(files.where(semicolons), ";", lowered).union(
-        text_records(files.where(~semicolons), ",", lowered)
-    )
+    records = _split(files.where(semicolons), ";").union(_split(files.where(~semicolons), ","))
     return records.where(F.col("record_no") > 0).select(
         "file_path",
         "record_no",
@@ -77,3 +74,8 @@ def portal_release_diff(spark: SparkSession, input_dir: str, old: int = 1, new:
     return sides.select(
         *figure, change.alias("change_type"), before.alias("old_value"), after.alias("new_value")
     ).dropna(subset="change_type")
+
+
+def _split(files: DataFrame, separator: str) -> DataFrame:
+    lowered = F.transform("header", lambda name: F.lower(name))
+    return text_records(with_header(files, separator).withColumn("lowered", lowered), separator)

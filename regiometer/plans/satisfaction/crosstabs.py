@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiometer.functions.codes import NATIONAL_LEVEL, NATIONAL_NAME
-from regiometer.functions.csv_text import csv_header, field_named
+from regiometer.functions.columns import pinned
+from regiometer.functions.csv_text import field_named
 from regiometer.operators.quality import require_columns
-from regiometer.sources.delimited import text_records
+from regiometer.sources.delimited import text_records, with_header
 
 # The parts of a `|`-packed header, in the two layouts that are exported.
 BY_ANSWER = ("topic", "answer", "period")
@@ -24,14 +25,10 @@ def is_national_export() -> Column:
     return F.col("geolevel") == NATIONAL_LEVEL
 
 
-def has_id_column(header: Column) -> Column:
-    return F.coalesce(F.array_contains(header, _id_header()), F.lit(False))
-
-
 def exports_without_id(exports: DataFrame) -> DataFrame:
     """`file_path` and `reason` of the exports whose rows cannot be tied to an area."""
     reason = F.concat(F.lit("missing columns "), _id_header()).alias("reason")
-    return exports.where(~has_id_column(csv_header("csv_text", ";"))).select("file_path", reason)
+    return with_header(exports).where(~_has_id_column()).select("file_path", reason)
 
 
 def crosstab_rows(
@@ -40,42 +37,45 @@ def crosstab_rows(
     topic: str | None = None,
     need_id: bool = True,
 ) -> DataFrame:
-    """One row per data record, with its `area_label` and an array of `cells`.
+    """One row per data record, with its `area_label`, its `fields` and its file's `columns`.
 
-    A cell has its `col_no`, the parts of its header and its text in `cell`, null if empty. Columns
-    of another layout or `topic` are left out, and with `need_id` so are files without an id column.
-    Each header is unpacked once per file. Look up areas on these rows, before they are exploded.
+    `columns` describes the headers that have one of the `layouts` and the `topic`. A file without
+    any is not split into records, nor, with `need_id`, is a file without an id column. Look up
+    areas on these rows, which are far fewer than their cells.
     """
-    require_columns(exports, ["file_path", "geolevel", "csv_text"], "survey_exports")
-    names = list(dict.fromkeys(name for layout in layouts for name in layout))
-    header = F.col("header")
-    columns = _unpacked(header, layouts, names, topic)
-    files = exports.select("file_path", "geolevel", "csv_text")
-    records = text_records(
-        files, per_file={"columns": F.when(has_id_column(header), columns) if need_id else columns}
-    )
-    cells = F.transform("columns", lambda one: one.withField("cell", F.get("fields", one["col_no"])))
-    return records.where((F.col("record_no") > 0) & (F.size("columns") > 0)).select(
-        "file_path",
-        "geolevel",
-        "record_no",
-        field_named(_id_header(), header, "fields").alias("area_label"),
-        cells.alias("cells"),
+    names = ["file_path", "geolevel", "csv_text"]
+    files = require_columns(exports, names, "survey_exports").select(names)
+    if topic:
+        # Spares most files the parsing of their header. A quote is spelt differently in CSV.
+        files = files.where(F.col("csv_text").contains(topic.partition('"')[0]))
+    headed = with_header(files).where(_has_id_column() | F.lit(not need_id))
+    described = headed.withColumn("columns", pinned(_unpacked(layouts, topic)))
+    return (
+        text_records(described.where(F.size("columns") > 0))
+        .where(F.col("record_no") > 0)
+        .withColumn("area_label", field_named(_id_header(), "header", "fields"))
+        .drop("header")
     )
 
 
 def crosstab_cells(rows: DataFrame) -> DataFrame:
-    """One row for each cell of `crosstab_rows`."""
-    return rows.select("*", F.inline("cells")).drop("cells")
+    """One row per cell of `crosstab_rows`: `col_no`, its header's parts and its text in `cell`."""
+    cells = rows.select("*", F.inline("columns")).withColumn("cell", F.get("fields", "col_no"))
+    return cells.drop("columns", "fields")
+
+
+def _has_id_column() -> Column:
+    return F.coalesce(F.array_contains("header", _id_header()), F.lit(False))
 
 
 def _id_header() -> Column:
     return F.when(is_national_export(), NATIONAL_NAME).otherwise(REGIONAL_ID)
 
 
-def _unpacked(
-    header: Column, layouts: Sequence[Sequence[str]], names: Sequence[str], topic: str | None
-) -> Column:
+def _unpacked(layouts: Sequence[Sequence[str]], topic: str | None) -> Column:
+    """`col_no` and the named parts of each wanted header; its number of parts tells the layout."""
+    names = dict.fromkeys(name for layout in layouts for name in layout)
+
     def part(parts: Column, name: str) -> Column:
         having = (layout for layout in layouts if name in layout)
         found = (F.when(F.size(parts) == len(one), F.get(parts, one.index(name))) for one in having)
@@ -84,5 +84,8 @@ def _unpacked(
     def describe(parts: Column, col_no: Column) -> Column:
         return F.struct(col_no.alias("col_no"), *(part(parts, name) for name in names))
 
-    columns = F.transform(F.transform(header, lambda text: F.split(text, r"\|")), describe)
-    return F.filter(columns, lambda one: one["topic"] == topic if topic else one["topic"].isNotNull())
+    def is_wanted(column: Column) -> Column:
+        return column["topic"] == topic if topic else column["topic"].isNotNull()
+
+    split = F.transform("header", lambda text: F.split(text, r"\|"))
+    return F.filter(F.transform(split, describe), is_wanted)

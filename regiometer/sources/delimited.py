@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from regiometer.functions.columns import named
+from regiometer.functions.columns import named, pinned
 from regiometer.functions.csv_text import csv_fields, csv_header, csv_records
 from regiometer.functions.numbers import parse_number
 from regiometer.functions.periods import parse_date
@@ -50,35 +50,35 @@ def apply_schema(
     return text.select(columns)
 
 
-def text_records(
-    files: DataFrame, separator: str = ";", per_file: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Replace each file's `csv_text` by its records: `record_no`, the file's `header`, `fields`.
+def with_header(files: DataFrame, separator: str = ";") -> DataFrame:
+    """Add the `header` of each file's `csv_text`, which is null if the file has no records."""
+    return files.withColumn("header", pinned(csv_header("csv_text", separator)))
+
+
+def text_records(files: DataFrame, separator: str = ";") -> DataFrame:
+    """Replace each file's `csv_text` by its records: `record_no`, from 1, and their `fields`.
 
-    Every file has exactly one row with `record_no` 0 and null `fields`, which stands for the file
-    itself; its `header` is null if there is no text. Data records count from 1. `per_file` adds
-    columns that follow from `header`, computed once for a file and not for each of its records.
+    Every file also has exactly one row with `record_no` 0 and null `fields`, which stands for the
+    file itself. Derive what follows from the header before this step, once for a whole file.
     """
-    headed = files.withColumn("header", csv_header("csv_text", separator))
-    described = headed.withColumns(dict(per_file)) if per_file else headed
-    carried = [name for name in described.columns if name != "csv_text"]
+    carried = [name for name in files.columns if name != "csv_text"]
     records = F.posexplode_outer(csv_records("csv_text", separator)).alias("place", "raw")
-    return described.select(*carried, records).select(
+    return files.select(*carried, records).select(
         *carried,
         F.coalesce("place", F.lit(0)).alias("record_no"),
-        F.when(F.col("place") > 0, csv_fields("raw", separator)).alias("fields"),
+        pinned(F.when(F.col("place") > 0, csv_fields("raw", separator))).alias("fields"),
     )
 
 
 def csv_file_records(
     files: DataFrame, separator: str = ";", carry: Sequence[str] = ("file_path",)
 ) -> DataFrame:
-    """`text_records` of UTF-8 `file_bytes`, with a `problem` for a file that cannot be read."""
+    """The `header` and `text_records` of UTF-8 `file_bytes`, or a `problem` if there are none."""
     decoded = files.select(*carry, utf8_text().alias("csv_text"))
-    records = text_records(decoded.withColumn("is_text", F.col("csv_text").isNotNull()), separator)
+    headed = with_header(decoded.withColumn("is_text", F.col("csv_text").isNotNull()), separator)
     problem = F.when(~F.col("is_text"), "not valid UTF-8")
     problem = problem.when(F.col("header").isNull(), "no header row")
-    return records.withColumn("problem", problem).drop("is_text")
+    return text_records(headed, separator).withColumn("problem", problem).drop("is_text")
 
 
 def _parse(text: Column, data_type: str) -> Column:

@@ -30,7 +30,7 @@ def workbook_cells(
 
 
 def workbook_records(files: DataFrame, carry: Sequence[str] = ("file_path",)) -> DataFrame:
-    """The first sheet of each workbook in the shape of `delimited.text_records`, plus `problem`."""
+    """The first sheet of each workbook in the shape of `delimited.csv_file_records`."""
     return _decode(files, 0, None, carry, as_records=True)
 
 
