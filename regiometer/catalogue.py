@@ -21,7 +21,7 @@ from regiometer.plans.liveability import models
 from regiometer.plans.population import analysis as population_analysis
 from regiometer.plans.population import forecast, regions, revisions
 from regiometer.plans.population import indicators as population
-from regiometer.plans.portal import archive, exports, maintenance, profile, release
+from regiometer.plans.portal import archive, coverage, exports, maintenance, profile, release
 from regiometer.plans.satisfaction import grids
 from regiometer.plans.satisfaction import indicators as satisfaction
 from regiometer.plans.shortage import analysis as shortage_analysis
@@ -38,6 +38,7 @@ Job = Callable[..., DataFrame]
 SUBJECTS: dict[str, list[Job]] = {
     "portal": [
         release.publish_all_indicators,
+        coverage.release_coverage,
         maintenance.publish_resume_after_stop,
         maintenance.republish_one_indicator,
         exports.export_history,
@@ -50,6 +51,7 @@ SUBJECTS: dict[str, list[Job]] = {
         liveability.liveability_indicators,
         liveability_audits.neighbourhood_scores_enriched,
         liveability_audits.unmatched_neighbourhood_codes,
+        liveability_audits.correction_chain_impact,
         liveability_analysis.liveability_all_levels,
         liveability_analysis.liveability_population_weighted,
         liveability_analysis.liveability_largest_declines,
@@ -99,6 +101,7 @@ SUBJECTS: dict[str, list[Job]] = {
         history.history_outliers,
         history.validate_indicator_series,
         affordability.affordability_imputation,
+        affordability.affordable_share_estimate,
     ],
     "forms": [
         forms.form_indicators,

@@ -36,7 +36,9 @@ def gross_beside_net(spark: SparkSession, input_dir: str) -> DataFrame:
     """`join_measures`: gross and net additions for the areas and years that have both."""
     series = history_series(read_table(spark, input_dir, "construction_history"))
     gross, net = (
-        series.where(F.col("indicator") == code).select("geoitem", "year", F.col("value").alias(code))
+        series.where(F.col("indicator") == code).select(
+            "geoitem", "year", F.col("value").alias(code)
+        )
         for code in ("d_40a", "d_40b")
     )
     return joins.join_measures(gross, net, ["geoitem", "year"])

@@ -59,7 +59,9 @@ def labelled_grid_cells(spark: SparkSession, input_dir: str) -> DataFrame:
 def regional_and_national_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """`retain_national_rows`: the statistics about regions, with the country to compare them to."""
     regional = F.upper("regios").contains("(CR)")
-    return filters.retain_national_rows(_populations(spark, input_dir), is_national_record(), regional)
+    return filters.retain_national_rows(
+        _populations(spark, input_dir), is_national_record(), regional
+    )
 
 
 def _populations(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def regional_building_totals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def standardized_grid_percentages(spark: SparkSession, input_dir: str) -> DataFrame:
-    """`standardize_indicator`: the survey grids as percentages by area code and answer."""
+    """`standardize_indicator`: the workbook grids as percentages by area code and answer."""
     cells, areas = read_tables(spark, input_dir, "sheet_cells", "geo_areas")
     shares = grid_values(cells).select("regio", "jaartal", "categorie", "waarde")
     return standardize_indicator(shares, areas, {"categorie": "dim_answer", "waarde": "share"})

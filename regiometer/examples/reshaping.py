@@ -36,7 +36,9 @@ def crosswalk_in_english(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def entries_with_level(spark: SparkSession, input_dir: str) -> DataFrame:
     """`add_constants`: stamp the form's entries with the level that they are about."""
-    entries = read_table(spark, input_dir, "form_entries").select("source_file", "row_no", "province")
+    entries = read_table(spark, input_dir, "form_entries").select(
+        "source_file", "row_no", "province"
+    )
     return reshape.add_constants(entries, geolevel="prov_id")
 
 
@@ -51,7 +53,7 @@ def sheet_headings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def grid_cells_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
-    """`promote_header_row`: the cells of the survey grids under their label and year."""
+    """`promote_header_row`: the cells of the workbook grids under their label and year."""
     cells = read_table(spark, input_dir, "sheet_cells").where(F.col("workbook").startswith("grid_"))
     return grids.promote_header_row(cells, SHEET, YEAR_ROW, range(2, 7), YEAR_COLUMNS)
 
@@ -64,7 +66,9 @@ def scores_in_long_form(spark: SparkSession, input_dir: str) -> DataFrame:
 def first_answers_per_file(spark: SparkSession, input_dir: str) -> DataFrame:
     """`pivot_first`: the topmost value of two indicators in each export."""
     entries, codes = read_table(spark, input_dir, "form_entries"), ["R_118a", "R_119a"]
-    return reshape.pivot_first(entries, ["source_file"], "indicator_nr", "invoerveld", "row_no", codes)
+    return reshape.pivot_first(
+        entries, ["source_file"], "indicator_nr", "invoerveld", "row_no", codes
+    )
 
 
 def amenities_scores(spark: SparkSession, input_dir: str) -> DataFrame:

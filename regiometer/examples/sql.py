@@ -44,7 +44,8 @@ GRID_CELLS_BY_YEAR = GRID_CROSSINGS
 
 SCORES_IN_LONG_FORM = f"""
 SELECT bu_code, jaar, measure, {finite("score")} AS score
-FROM neighbourhood_scores UNPIVOT INCLUDE NULLS (score FOR measure IN (lbm, fys, onv, soc, vrz, won))
+FROM neighbourhood_scores
+UNPIVOT INCLUDE NULLS (score FOR measure IN (lbm, fys, onv, soc, vrz, won))
 """
 
 FIRST_ANSWERS_PER_FILE = """

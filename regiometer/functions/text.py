@@ -5,12 +5,6 @@ from pyspark.sql import functions as F
 
 from regiometer.functions.columns import ColumnOrName, as_column
 
-# Every character with the Unicode property White_Space.
-WHITE_SPACE = (
-    " \t\n\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 
 def empty_to_null(text: ColumnOrName) -> Column:
     """Null for the empty string; any other text, also blank text, stays."""
@@ -20,7 +14,7 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 def trim_white_space(text: ColumnOrName) -> Column:
     """Strip white space of any kind from both ends; Spark's `trim` only strips spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, r"(?sU)^\s*+(.*\S)?", 1)
 
 
 def normalize_name(name: ColumnOrName) -> Column:

@@ -80,7 +80,7 @@ def shortest_ancestors(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every `code` that the columns `a` and `b` link to another its group's `leader`.
 
-    The leader is some member of the group. Each pass contracts linked codes into the one with the
+    The leader is some member of the group. Each pass merges linked codes into the one with the
     lowest hash, as in randomised contraction (Bögeholz, Brand and Todor, 2020), which shrinks the
     graph by a constant factor. Each task first joins up the links it holds, so that a code with
     very many links collapses at once and reaches the shuffle as one row per task.

@@ -1,24 +1,16 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot, and is cut up, once it would fill this share of an average reducer.
-HOT_LOAD = 1 / 8
-MOST_HOT_KEYS = 1000
+from regiometer.operators.balance import fits_broadcast, hot_keys
 
 _HASH = "_key_hash"
 _SALT = "_salt"
 
 
-def fits_broadcast(*tables: DataFrame) -> bool:
-    """Whether Spark sizes every table within `spark.sql.autoBroadcastJoinThreshold`."""
-    return all(_size_in_bytes(table) <= _broadcast_limit(table) for table in tables)
-
-
 def lookup(
     facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -37,43 +29,26 @@ def lookup(
         return facts.join(F.broadcast(table), keys, how)
 
     hashed = facts.withColumn(_HASH, F.xxhash64(*keys))
-    hot_hashes, n_salts = _hot_keys(hashed)
-    if not hot_hashes:
+    hot = hot_keys(hashed, _HASH)
+    if not hot:
         return facts.join(table, keys, how)
 
-    is_hot = F.expr(f"{_HASH} IN ({', '.join(map(str, hot_hashes))})")
+    is_hot = F.expr(f"{_HASH} IN ({', '.join(map(str, hot))})")
+    n_salts = F.when(is_hot, max(hot.values())).otherwise(1)
     # The partition number also separates identical rows, and a retried task repeats it.
-    salted = hashed.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
+    salted = hashed.withColumn(_SALT, F.spark_partition_id() % n_salts)
     copied = (
         # Equal keys only hash alike if they have the same type.
         table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
         .withColumn(_HASH, F.xxhash64(*keys))
-        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
+        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     )
     return salted.drop(_HASH).join(copied.drop(_HASH), [*keys, _SALT], how).drop(_SALT)
 
 
 def join_measures(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put two measures side by side for the keys that have both."""
+    """Put two measures, each with one row per key, side by side for the keys that have both."""
     shared = sorted((set(left.columns) & set(right.columns)) - set(keys))
     if shared:
         raise ValueError(f"both sides have the columns {', '.join(shared)}")
     return left.join(right, list(keys))
-
-
-def _hot_keys(hashed: DataFrame) -> tuple[list[int], int]:
-    """The hashes of the hot keys, from a sketch, and the number of pieces that the hottest needs."""
-    sketch = F.expr(f"approx_top_k({_HASH}, {MOST_HOT_KEYS}, {8 * MOST_HOT_KEYS})")
-    n_rows, frequent = hashed.agg(F.count("*"), sketch).first()
-    reducers = int(hashed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = max(n_rows / reducers * HOT_LOAD, 1)
-    pieces = {key: math.ceil(count / piece) for key, count in frequent if count > piece}
-    return list(pieces), max(pieces.values(), default=1)
-
-
-def _size_in_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _broadcast_limit(table: DataFrame) -> int:
-    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -14,7 +14,9 @@ from regiometer.operators.joins import lookup
 from regiometer.operators.quality import require_columns
 
 
-def last_wins(sheet: DataFrame, key: str, values: Sequence[str], order: str = "row_id") -> DataFrame:
+def last_wins(
+    sheet: DataFrame, key: str, values: Sequence[str], order: str = "row_id"
+) -> DataFrame:
     """One row per non-null `key`, with the `values` of its last line, even if they are null."""
     lines = require_columns(sheet, [key, *values, order], "the lookup sheet")
     lines = lines.select(key, *values, order).where(F.col(key).isNotNull())
@@ -25,7 +27,9 @@ def correction_links(corrections: DataFrame) -> DataFrame:
     """Every line of the correction sheet as `row_id`, `code` and `target`, in upper case."""
     names = ["row_id", "buurt_code", "buurt_code_correctie"]
     return require_columns(corrections, names, "the code corrections").select(
-        "row_id", F.upper("buurt_code").alias("code"), F.upper("buurt_code_correctie").alias("target")
+        "row_id",
+        F.upper("buurt_code").alias("code"),
+        F.upper("buurt_code_correctie").alias("target"),
     )
 
 

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regiometer.functions.columns import pinned
 from regiometer.operators.joins import lookup
+from regiometer.session import SHUFFLE_PARTITIONS
 
 # Up to this length a name is matched by its deletion variants, and above it by its pieces.
 LONG_NAME = 40
@@ -37,34 +39,37 @@ def nearest_names(names: DataFrame, listed: DataFrame, max_distance: int = 2) ->
     result is exact: two names that close always share a signature, and every pair that shares one
     is measured in full.
     """
-    asked = names.select("name").distinct()
-    known = listed.groupBy("name").agg(F.min("id").alias("id"))
-    length = F.length("name")
-    probes = _deletion_variants(asked.where(length <= LONG_NAME + max_distance), max_distance).union(
-        _pieces(asked.where(length > LONG_NAME - max_distance), max_distance, slack=max_distance)
-    )
-    index = _deletion_variants(known.where(length <= LONG_NAME), max_distance).union(
-        _pieces(known.where(length > LONG_NAME), max_distance, slack=0)
-    )
+    # A name becomes about a hundred signatures, which Spark's size estimates do not foresee. So the
+    # names are dealt out first, and the signatures are never broadcast.
+    tasks = int(names.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    asked = names.select("name").distinct().repartition(tasks)
+    known = listed.groupBy("name").agg(F.min("id").alias("id")).repartition(tasks)
+    index = _signatures(known, max_distance, slack=0).withColumnRenamed("name", "listed_name")
     return (
-        probes.join(index.withColumnRenamed("name", "listed_name"), "signature")
-        .select("name", "listed_name", "id")
-        .distinct()
-        .withColumn("distance", F.levenshtein("name", "listed_name"))
-        .where(F.col("distance") <= max_distance)
+        _signatures(asked, max_distance, slack=max_distance)
+        .join(index.hint("merge"), "signature")
+        .withColumn("distance", pinned(F.levenshtein("name", "listed_name", max_distance)))
+        .where(F.col("distance") >= 0)
         .groupBy("name")
         .agg(F.min(F.struct("distance", "id")).alias("nearest"))
         .select("name", "nearest.id", "nearest.distance")
     )
 
 
+def _signatures(names: DataFrame, edits: int, slack: int) -> DataFrame:
+    """The signatures under which a name meets names that are up to `slack` longer or shorter."""
+    length = F.length("name")
+    short = _deletion_variants(names.where(length <= LONG_NAME + slack), edits)
+    return short.union(_pieces(names.where(length > LONG_NAME - slack), edits, slack))
+
+
 def _deletion_variants(names: DataFrame, edits: int) -> DataFrame:
     """Names within `edits` of each other become equal by deleting that many letters from each."""
-    variants = names.withColumns({"variant": F.col("name"), "position": F.lit(1)})
+    variants = names.withColumns({"variant": F.col("name"), "at": F.lit(1)})
     for _ in range(edits):
         # The position just past the end deletes nothing.
-        variants = variants.withColumn("position", _each(F.col("position"), F.length("variant") + 1))
-        variants = variants.withColumn("variant", F.overlay("variant", F.lit(""), "position", 1))
+        variants = variants.withColumn("at", _each(F.col("at"), F.length("variant") + 1))
+        variants = variants.withColumn("variant", F.overlay("variant", F.lit(""), "at", 1))
     return variants.select(*names.columns, F.xxhash64("variant").alias("signature"))
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from regiometer.functions.columns import ColumnOrName
 from regiometer.functions.periods import portal_month, portal_year
-from regiometer.operators.joins import lookup
 from regiometer.sources.literals import literal_table
 from regiometer.storage.workspace import materialize
 
@@ -53,7 +52,7 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> Data
 
 
 def slice_in_order(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add `SLICE`, which rises with `order`. The cuts come from a sample, so they are fixed here."""
+    """Add `SLICE`, which rises with `order`. Materializing keeps every reader on the same cuts."""
     return materialize(df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
@@ -100,19 +99,23 @@ def rank_descending(
 
 
 def quantile_bands(
-    df: DataFrame, group: str, value: str, row_key: str, bands: int, name: str
+    df: DataFrame, period: str, value: str, row_key: str, bands: int, name: str
 ) -> DataFrame:
-    """Add each row's exact band from 1 to `bands` by `value` within its group; ties share a band.
+    """Add each row's exact band from 1 to `bands` by `value` within its period; ties share a band.
 
-    With `b` of a group's `n` rows strictly lower, the band is `floor(bands * b / n) + 1`. That is
+    With `b` of a period's `n` rows strictly lower, the band is `floor(bands * b / n) + 1`. That is
     1 plus the number of cuts below the value, where cut `k` is the value in sorted place
-    `ceil(k * n / bands)`. `row_key` tells the rows of a group apart.
+    `ceil(k * n / bands)`. `row_key` tells the rows of a period apart. Only one row per period is
+    collected and broadcast.
     """
-    placed = number_rows(df, [group, value, row_key], "_place")
-    spans = placed.groupBy(group).agg((F.min("_place") - 1).alias("before"), F.count("*").alias("n"))
-    places = [F.expr(f"before + (n * {k} + {bands - 1}) div {bands}") for k in range(1, bands)]
-    cut_places = materialize(spans.select(F.explode(F.array(*places)).alias("_place")))
-    cuts = placed.join(cut_places, "_place").groupBy(group).agg(F.collect_list(value).alias("_cuts"))
+    placed = number_rows(df, [period, value, row_key], "_place")
+    spans = placed.groupBy(period).agg(F.min("_place"), F.count("*")).collect()
+    places = [(first + (k * n - 1) // bands,) for _, first, n in spans for k in range(1, bands)]
+    cuts = (
+        placed.join(F.broadcast(literal_table(df.sparkSession, places, "_place bigint")), "_place")
+        .groupBy(period)
+        .agg(F.collect_list(value).alias("_cuts"))
+    )
     below = F.filter("_cuts", lambda cut: cut < F.col(value))
-    banded = lookup(placed, materialize(cuts), group)
+    banded = placed.join(F.broadcast(cuts), period)
     return banded.select(*df.columns, (F.size(below) + 1).alias(name))

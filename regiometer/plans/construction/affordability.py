@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiometer.functions.ratios import percent_of
+from regiometer.operators.aggregates import flagged_share, total
 from regiometer.operators.joins import lookup
-from regiometer.plans.construction.records import ADDED, AFFORDABLE_CLASSES
+from regiometer.plans.construction.records import ADDED, AFFORDABLE_CLASSES, batch_year
+from regiometer.plans.geography.areas import codes_by_name
 from regiometer.sources.literals import literal_table
-from regiometer.sources.tables import read_table
+from regiometer.sources.tables import read_table, read_tables
 from regiometer.storage.stored_table import save_table
 from regiometer.storage.workspace import materialize, output_folder
 
@@ -66,6 +69,30 @@ def affordability_imputation(
     return score_affordability(newest, model)
 
 
+def affordable_share_estimate(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The affordable share per region and year, with records that lack a price class estimated.
+
+    D_41a, here `published_pct`, counts such dwellings as unaffordable. `unknown_pct` is their share
+    of the additions, and `estimated_pct` counts each by its chance, learnt from all other records.
+    """
+    records, areas = read_tables(spark, input_dir, "building_records", "geo_areas")
+    keys = ["corop", batch_year(), "huur_koop", "woningtype", _is_affordable()]
+    added, known = F.col(ADDED), F.col("is_affordable")
+    segments = records.groupBy(keys).agg(total(added).alias(ADDED))
+    chance = F.coalesce(known.cast("double"), "p_affordable")
+    shares = (
+        score_affordability(segments, fit_affordability(records))
+        .groupBy("corop", "year")
+        .agg(
+            flagged_share(added, known).alias("published_pct"),
+            flagged_share(added, known.isNull()).alias("unknown_pct"),
+            percent_of(total(added * chance), total(added)).alias("estimated_pct"),
+        )
+    )
+    coded = shares.join(codes_by_name(areas, "cr", "corop"), "corop")
+    return coded.select("geoitem", *shares.drop("corop").columns)
+
+
 def _segment() -> Column:
     """Tenure and dwelling type as one key, within which a null matches a null."""
     return F.struct("huur_koop", "woningtype").alias("segment")

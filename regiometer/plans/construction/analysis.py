@@ -41,9 +41,8 @@ def construction_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
     finest = construction_totals(records, ["corop", batch_year(), *BREAKDOWNS])
     coded = rename_columns(finest, names).join(codes_by_name(areas, "cr", "corop"), "corop")
     keys = ["geoitem", "year"]
-    subsets = [
-        [*keys, *chosen] for n in range(len(dimensions) + 1) for chosen in combinations(dimensions, n)
-    ]
+    sizes = range(len(dimensions) + 1)
+    subsets = [[*keys, *chosen] for size in sizes for chosen in combinations(dimensions, size)]
     return (
         slug_dimensions(coded)
         .fillna(UNKNOWN_ITEM, dimensions)
@@ -107,7 +106,8 @@ def distinct_plans_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     records = read_table(spark, input_dir, "building_records").dropna(subset=["plan_id", "corop"])
     details = records.groupBy("corop", batch_year()).agg(
-        F.count("*").alias("n_records"), F.hll_sketch_agg("plan_id", SKETCH_PRECISION).alias("plans")
+        F.count("*").alias("n_records"),
+        F.hll_sketch_agg("plan_id", SKETCH_PRECISION).alias("plans"),
     )
     return details.cube("corop", "year").agg(
         F.sum("n_records").alias("n_records"),

@@ -7,6 +7,7 @@ from regiometer.operators.aggregates import group_sum, total
 from regiometer.operators.ordering import top_per_group
 from regiometer.plans.construction.records import ADDED, batch_numbers, batch_year
 from regiometer.sources.tables import read_table
+from regiometer.storage.workspace import materialize
 
 # These columns describe the report; all the others describe the completion itself.
 REPORT_COLUMNS = ("batch_no", "reported_at")
@@ -52,10 +53,9 @@ def building_audit_sample(spark: SparkSession, input_dir: str, size: int = 10) -
     """
     records = read_table(spark, input_dir, "building_records").withColumn("year", batch_year())
     stratum = ["corop", "year"]
-    plans = group_sum(records, [*stratum, "plan_id"], ADDED, "additions")
+    plans = materialize(group_sum(records, [*stratum, "plan_id"], ADDED, "additions"))
     lots = plans.withColumn("lot", F.sha2(F.concat_ws("|", "year", "plan_id"), 256))
-    # Counting `additions` keeps both branches alike, so that they share one shuffle of the records.
-    strata = plans.groupBy(*stratum).agg(F.count("additions").alias("n_plans"))
+    strata = plans.groupBy(*stratum).agg(F.count("*").alias("n_plans"))
     weight = F.col("n_plans") / F.least("n_plans", F.lit(size))
     drawn = top_per_group(lots, stratum, ["lot"], size, "draw_no").join(strata, stratum)
     return drawn.select(*stratum, "plan_id", "draw_no", "additions", weight.alias("weight"))

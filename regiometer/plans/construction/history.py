@@ -24,7 +24,8 @@ _KEY = ["geoitemcode", "geolevelcode", "periodcode"]
 
 def history_rows(history: DataFrame) -> DataFrame:
     """Every row as `indicator`, `geoitem`, `geolevel`, `period` and a finite or null `value`."""
-    return require_columns(history, [*_KEY, "variablecode", "waarde"], "construction_history").select(
+    require_columns(history, [*_KEY, "variablecode", "waarde"], "construction_history")
+    return history.select(
         F.col("variablecode").alias("indicator"),
         F.col("geoitemcode").alias("geoitem"),
         F.col("geolevelcode").alias("geolevel"),

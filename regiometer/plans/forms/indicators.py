@@ -44,7 +44,9 @@ def form_datasets(values: DataFrame) -> dict[str, DataFrame]:
     return laid_out(split_long_indicators(values, "indicator", codes))
 
 
-def form_indicators(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def form_indicators(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the four hand-entered monthly indicators from all exports of the form."""
     values = materialize(provincial_form_values(spark, input_dir))
     publish_indicators(spark, form_datasets(values), output_folder(spark, output_dir))

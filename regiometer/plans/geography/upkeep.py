@@ -91,7 +91,9 @@ def municipality_name_suggestions(spark: SparkSession, input_dir: str) -> DataFr
         .join(municipalities, F.col("gemeente") == F.col("area_name"), "left_anti")
         .withColumn("name", name_key("gemeente"))
     )
-    listed = municipalities.select(name_key("area_name").alias("name"), F.col("geoitem").alias("id"))
+    listed = municipalities.select(
+        name_key("area_name").alias("name"), F.col("geoitem").alias("id")
+    )
     return unknown.join(nearest_names(unknown, listed, max_distance=2), "name", "left").select(
         "gemeente", "n_records", F.col("id").alias("suggested_geoitem"), "distance"
     )

@@ -60,7 +60,8 @@ def laid_out(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def _lay_out(code: str, rows: DataFrame) -> DataFrame:
     layout = layout_of(code)
     (value,) = (name for name in layout.columns if name.lower() == code.lower())
-    table = project_columns(rename_columns(rows, {code: value, code.lower(): value}), layout.columns)
+    renamed = rename_columns(rows, {code: value, code.lower(): value})
+    table = project_columns(renamed, layout.columns)
     if layout.is_sorted:
         table = sort_series(table)
     return table.withColumn(value, layout.number(value)) if layout.number else table

@@ -15,7 +15,9 @@ from regiometer.storage.stored_table import save_table
 from regiometer.storage.workspace import output_folder
 
 
-def scan_csv_fields(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_csv_fields(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """All landed CSV files as one long table, with each field under its own file's header.
 
     The steward column is left out.

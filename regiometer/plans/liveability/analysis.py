@@ -51,7 +51,9 @@ def liveability_population_weighted(spark: SparkSession, input_dir: str) -> Data
     """
     scores, corrections, crosswalk = read_score_inputs(spark, input_dir)
     statistics, areas = read_tables(spark, input_dir, "population_stats", "geo_areas")
-    rows = scores.select("bu_code", F.col("jaar").alias("year"), finite("lbm").alias("lbm")).dropna()
+    rows = scores.select(
+        "bu_code", F.col("jaar").alias("year"), finite("lbm").alias("lbm")
+    ).dropna()
     municipal = (
         locate_scores(rows, corrections, crosswalk, ["gm_code"])
         .groupBy(F.lower("gm_code").alias("geoitem"), "year")
@@ -89,7 +91,9 @@ def liveability_largest_declines(
         .withColumn("decline", F.col(before) - F.col(after))
         .where(F.col("decline") > 0)
     )
-    ranked = top_per_group(declines, ["corop_naam"], [F.desc("decline"), "bu_code"], places, "place")
+    ranked = top_per_group(
+        declines, ["corop_naam"], [F.desc("decline"), "bu_code"], places, "place"
+    )
     return ranked.select("corop_naam", "place", "bu_code", "bu_naam", before, after, "decline")
 
 
@@ -129,12 +133,15 @@ def comparable_area_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     All codes that any line of the corrections connects form one area, named after its smallest.
     """
     scores, corrections = read_tables(spark, input_dir, "neighbourhood_scores", "code_corrections")
-    members = connected_components(correction_links(corrections).select("code", "target").toDF("a", "b"))
-    groups = members.groupBy("leader").agg(F.min("code").alias("smallest"), F.count("*").alias("size"))
+    links = correction_links(corrections).select("code", "target").toDF("a", "b")
+    members = connected_components(links)
+    groups = members.groupBy("leader").agg(
+        F.min("code").alias("smallest"), F.count("*").alias("size")
+    )
     rows = scores.select(F.upper("bu_code").alias("code"), F.col("jaar").alias("year"), "lbm")
-    grouped = lookup(rows.dropna(subset=["code", "year"]), members, "code")
-    grouped = grouped.withColumn("leader", F.coalesce("leader", "code"))
-    return group_mean(grouped, ["leader", "year"], ["lbm"]).join(groups, "leader", "left").select(
+    grouped = lookup(rows, members, "code").withColumn("leader", F.coalesce("leader", "code"))
+    means = group_mean(grouped, ["leader", "year"], ["lbm"])
+    return means.join(groups, "leader", "left").select(
         F.coalesce("smallest", "leader").alias("group_code"),
         "year",
         F.coalesce("size", F.lit(1)).alias("n_codes"),
@@ -158,7 +165,9 @@ def liveability_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
     return (
         paired.groupBy("year", "pair")
         .agg(F.count(a).alias("n_rows"), F.when(varies, correlation).alias("correlation"))
-        .select("year", first.alias("measure_a"), second.alias("measure_b"), "n_rows", "correlation")
+        .select(
+            "year", first.alias("measure_a"), second.alias("measure_b"), "n_rows", "correlation"
+        )
     )
 
 

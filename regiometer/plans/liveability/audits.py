@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiometer.functions.numbers import finite
+from regiometer.operators.aggregates import group_mean
+from regiometer.operators.filters import filter_in_list
 from regiometer.operators.joins import lookup
 from regiometer.operators.lookups import attach_parent_region, correct_codes
 from regiometer.plans.geography.areas import codes_by_name
-from regiometer.plans.liveability.scores import locate_scores, read_score_inputs
+from regiometer.plans.geography.upkeep import resolve_correction_chains
+from regiometer.plans.liveability.scores import PUBLISHED_YEARS, locate_scores, read_score_inputs
 from regiometer.sources.tables import read_table
 
 
@@ -21,7 +24,8 @@ def neighbourhood_scores_enriched(spark: SparkSession, input_dir: str) -> DataFr
     rows = scores.select(
         F.col("bu_code").alias("source_code"), "bu_code", "jaar", finite("lbm").alias("lbm")
     )
-    enriched = attach_parent_region(correct_codes(rows, "bu_code", corrections), "bu_code", crosswalk)
+    corrected = correct_codes(rows, "bu_code", corrections)
+    enriched = attach_parent_region(corrected, "bu_code", crosswalk)
     return enriched.select(*rows.columns, "is_member", "corop_naam")
 
 
@@ -48,3 +52,29 @@ def unmatched_neighbourhood_codes(spark: SparkSession, input_dir: str) -> DataFr
             F.max("jaar").alias("last_year"),
         )
     )
+
+
+def correction_chain_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How MO_10a would change if codes were corrected to the end of their chain, not by one hop.
+
+    Gives the number of score rows and their mean under both rules, per region and published year.
+    A code in a circle keeps its own place.
+    """
+    scores, corrections, crosswalk = read_score_inputs(spark, input_dir)
+    regions = codes_by_name(read_table(spark, input_dir, "geo_areas"), "cr", "corop_naam")
+    shortcuts = resolve_correction_chains(spark, input_dir).select(
+        F.lit(1).alias("row_id"), "buurt_code", F.col("final_code").alias("buurt_code_correctie")
+    )
+    rows = filter_in_list(scores, "jaar", PUBLISHED_YEARS).select("bu_code", "jaar", "lbm")
+
+    def means(sheet: DataFrame, rule: str) -> DataFrame:
+        found = group_mean(locate_scores(rows, sheet, crosswalk), ["corop_naam", "jaar"], ["lbm"])
+        return found.toDF("corop_naam", "year", f"n_{rule}", f"lbm_{rule}")
+
+    return (
+        means(corrections, "published")
+        .join(means(shortcuts, "resolved"), ["corop_naam", "year"], "full")
+        .join(regions, "corop_naam")
+        .fillna(0, ["n_published", "n_resolved"])
+        .select("geoitem", "year", "n_published", "n_resolved", "lbm_published", "lbm_resolved")
+    )

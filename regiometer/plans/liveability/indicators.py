@@ -52,7 +52,7 @@ def regional_liveability(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def liveability_datasets(means: DataFrame) -> dict[str, DataFrame]:
-    """The three datasets. No rows at all means a wrong crosswalk, which must not blank the portal."""
+    """The three datasets. No rows means a wrong crosswalk, which must not blank the portal."""
     require_rows(means, "no neighbourhood score matches the crosswalk")
     codes = {code.lower(): code for code in PUBLISHED_MEASURES.values()}
     tables = split_wide_indicators(means, SERIES_KEYS, list(codes))

@@ -44,7 +44,9 @@ def neighbourhood_typology(
     """
     scores = read_table(spark, input_dir, "neighbourhood_scores").where(F.col("jaar") == year)
     profiles = (
-        scores.select(F.upper("bu_code").alias("bu_code"), *(finite(d).alias(d) for d in DIMENSIONS))
+        scores.select(
+            F.upper("bu_code").alias("bu_code"), *(finite(d).alias(d) for d in DIMENSIONS)
+        )
         .dropna()
         .groupBy("bu_code")
         .agg(*(exact_mean(dimension).alias(dimension) for dimension in DIMENSIONS))

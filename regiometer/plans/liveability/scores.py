@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiometer.operators.joins import fits_broadcast, lookup
+from regiometer.operators.balance import fits_broadcast
+from regiometer.operators.joins import lookup
 from regiometer.operators.lookups import attach_parent_region, correct_codes, correction_links
 from regiometer.operators.quality import require_columns
 from regiometer.sources.tables import read_tables

@@ -1,5 +1,6 @@
 """The liveability jobs in DuckDB SQL."""
 
+from regiometer.plans.geography.sql import RESOLVE_CORRECTION_CHAINS
 from regiometer.plans.population.sql import RESIDENTS
 from regiometer.plans.sql import REGIONS, finite
 
@@ -50,6 +51,25 @@ SELECT code AS bu_code,
 FROM located ANTI JOIN regions ON area_name = corop_naam GROUP BY 1, 2
 """
 
+CORRECTION_CHAIN_IMPACT = f"""
+WITH {LOCATED}, {REGIONS},
+either AS (
+    SELECT false AS resolved, corop_naam, jaar, {finite("lbm")} AS score FROM located
+    UNION ALL
+    SELECT true, places.corop_naam, jaar, {finite("lbm")}
+    FROM neighbourhood_scores scores
+    LEFT JOIN ({RESOLVE_CORRECTION_CHAINS}) ON buurt_code = upper(scores.bu_code)
+    JOIN (FROM neighbourhood_crosswalk
+          QUALIFY row_id = max(row_id) OVER (PARTITION BY upper(bu_code))) AS places
+      ON upper(places.bu_code) = coalesce(final_code, upper(scores.bu_code)))
+SELECT geoitem, jaar AS year,
+       count(*) FILTER (NOT resolved) AS n_published, count(*) FILTER (resolved) AS n_resolved,
+       avg(score) FILTER (NOT resolved) AS lbm_published,
+       avg(score) FILTER (resolved) AS lbm_resolved
+FROM either JOIN regions ON area_name = corop_naam
+WHERE jaar IN (2014, 2018, 2020, 2022, 2024) GROUP BY 1, 2
+"""
+
 LIVEABILITY_ALL_LEVELS = f"""
 WITH {LOCATED}
 SELECT geolevel, area, jaar AS year, count(*) AS n_rows, {MEANS}

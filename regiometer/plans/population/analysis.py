@@ -52,7 +52,7 @@ def population_rollup_check(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def population_growth_benchmark(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each area's yearly growth beside its parent's and the country's, and its rank as a sibling."""
+    """Each area's yearly growth beside its parent's and the country's, and its sibling rank."""
     statistics, areas = read_tables(spark, input_dir, "population_stats", "geo_areas")
     inhabited = statistics.where((F.col("bevolking_begin") > 0) & (F.col("bevolking_eind") > 0))
     rated = inhabited.withColumn("growth_pct", gap_percent("bevolking_eind", "bevolking_begin"))
@@ -66,9 +66,9 @@ def population_growth_benchmark(spark: SparkSession, input_dir: str) -> DataFram
     compared = lookup(growth, parents, siblings).join(
         F.broadcast(country.toDF("year", "national_growth_pct")), "year", "left"
     )
-    return rank_descending(compared, siblings, "growth_pct", "geoitem", "sibling_rank").select(
-        *rates.columns, "parent_growth_pct", "national_growth_pct", F.col("sibling_rank").cast("int")
-    )
+    ranked = rank_descending(compared, siblings, "growth_pct", "geoitem", "rank")
+    place = F.col("rank").cast("int").alias("sibling_rank")
+    return ranked.select(*rates.columns, "parent_growth_pct", "national_growth_pct", place)
 
 
 def population_year_from_months(spark: SparkSession, input_dir: str) -> DataFrame:

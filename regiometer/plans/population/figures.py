@@ -51,7 +51,9 @@ def with_area(statistics: DataFrame, areas: DataFrame) -> DataFrame:
 def yearly_records(statistics: DataFrame, values: Sequence[str]) -> DataFrame:
     """`regios`, `year`, the revision columns and `values` of the records about a whole year."""
     year = F.substring("perioden", 1, 4).try_cast("int").alias("year")
-    return filter_whole_years(statistics, "perioden").select("regios", year, *REVISION_ORDER, *values)
+    return filter_whole_years(statistics, "perioden").select(
+        "regios", year, *REVISION_ORDER, *values
+    )
 
 
 def current_by_area(records: DataFrame, areas: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def population_forecast(
 
     A municipality continues at a share of its own recent growth rate. That share is the one that
     would have done best, nationwide, for the `horizon` years up to `last_year`. Later figures only
-    appear as `actual`, to judge the forecast and the no-change `baseline` by.
+    appear as `actual`, against which the forecast and the no-change `baseline` can be measured.
     """
     yearly = municipal_series(read_table(spark, input_dir, "population_stats"))
     # Years have four digits, which bounds the size of a series.
@@ -44,19 +44,20 @@ def _outlook(histories: DataFrame, last_year: int, horizon: int) -> DataFrame:
     """Per municipality and year ahead: `baseline`, `actual` and the `trend` in log terms."""
     known, rates = F.col("known"), F.col("rates")
 
-    def yearly_rate(later: Column, place: Column) -> Column:
-        earlier = known[place]
+    def yearly_rate(earlier: Column, place: Column) -> Column:
+        later = known[place]
         growth = F.log(later["population"] / earlier["population"])
         return growth / (later["year"] - earlier["year"])
 
-    recent = F.slice(F.reverse(F.filter("series", lambda y: y["year"] <= last_year)), 1, RECENT_YEARS)
+    newest_first = F.reverse(F.filter("series", lambda one: one["year"] <= last_year))
+    steps = F.transform(F.slice(known, 2, RECENT_YEARS - 1), yearly_rate)
     # Without the lowest and the highest rate, one merger or slipped digit does not set the trend.
     middle = F.slice(rates, 2, F.size(rates) - 2)
     rate = F.aggregate(middle, F.lit(0.0), lambda so_far, one: so_far + one) / F.size(middle)
     return (
-        histories.withColumn("known", recent)
+        histories.withColumn("known", newest_first)
         .where(F.size(known) >= FEWEST_YEARS)
-        .withColumn("rates", F.sort_array(F.transform(F.slice(known, 2, RECENT_YEARS), yearly_rate)))
+        .withColumn("rates", F.sort_array(steps))
         .withColumn("rate", rate)
         .withColumn("year", F.explode(F.sequence(F.lit(last_year + 1), F.lit(last_year + horizon))))
         .select(

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from regiometer.functions.codes import NATIONAL_CODE, NATIONAL_NAME, classify_geolevel
 from regiometer.functions.numbers import finite
 from regiometer.functions.ratios import per_thousand
-from regiometer.functions.text import name_at_level, normalize_name
+from regiometer.functions.text import normalize_name
 from regiometer.operators.filters import filter_nulls, filter_whole_years
 from regiometer.operators.lookups import attach_region_constant
 from regiometer.operators.quality import require_columns
+from regiometer.operators.reshape import add_constants
 from regiometer.plans.geography.areas import areas_at
 from regiometer.plans.indicators import SERIES_KEYS, laid_out
-from regiometer.plans.population.regions import is_national_record
+from regiometer.plans.population.regions import is_national_record, named_at_level
 from regiometer.sources.tables import read_tables
 from regiometer.storage.publication import publish_indicators
 from regiometer.storage.workspace import materialize, output_folder
@@ -32,27 +33,17 @@ def area_per_resident(
     own row. With `national`, the country comes from its own records, never from a sum of regions.
     """
     require_columns(statistics, ["regios", "perioden", "bevolking_eind"], "population_stats")
-    require_columns(areas, ["area_km2"], "geo_areas")
-    name = name_at_level(normalize_name("regios"), level)
-    listed = areas_at(areas, level).withColumn("name", normalize_name("area_name"))
-    if national:
-        # Normalised names have no capitals, so this key cannot be a region's.
-        name = F.when(is_national_record(), NATIONAL_NAME).otherwise(name)
-        country = areas.where(F.col("geoitem") == NATIONAL_CODE)
-        listed = listed.union(country.withColumn("name", F.lit(NATIONAL_NAME)))
-    surfaces = listed.groupBy("name").agg(
-        F.min("geoitem").alias("geoitem"), F.min_by(finite("area_km2"), "geoitem").alias("km2")
-    )
     records = filter_whole_years(statistics, "perioden") if whole_years else statistics
-    named = filter_nulls(records.withColumn("name", name), ["name", "perioden"])
-    rated = attach_region_constant(named, "name", surfaces).select(
+    named = named_at_level(records, level, is_national_record() & F.lit(national))
+    keyed = named.fillna({"name": NATIONAL_NAME})
+    rated = attach_region_constant(keyed, "name", _surfaces(areas, level)).select(
         *statistics.columns,
         "geoitem",
         classify_geolevel("name", NATIONAL_NAME, geolevel).alias("geolevel"),
         F.col("perioden").alias("period"),
         per_thousand("km2", "bevolking_eind").alias("mo_12d"),
     )
-    return filter_nulls(rated, ["mo_12d"])
+    return filter_nulls(rated, ["period", "mo_12d"])
 
 
 def regional_area_per_resident(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -81,3 +72,12 @@ def area_per_resident_all_periods(spark: SparkSession, input_dir: str) -> DataFr
         statistics, areas, "gm", "gemeente_code", whole_years=False, national=False
     )
     return rates.select("record_id", *SERIES_KEYS, "mo_12d")
+
+
+def _surfaces(areas: DataFrame, level: str) -> DataFrame:
+    """`geoitem` and `km2` by normalised `name`. The country keeps its capital, so it is unique."""
+    require_columns(areas, ["area_km2"], "geo_areas")
+    listed = areas_at(areas, level).withColumn("name", normalize_name("area_name"))
+    country = add_constants(areas.where(F.col("geoitem") == NATIONAL_CODE), name=NATIONAL_NAME)
+    surface = F.min_by(finite("area_km2"), "geoitem").alias("km2")
+    return listed.union(country).groupBy("name").agg(F.min("geoitem").alias("geoitem"), surface)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiometer.functions.codes import NATIONAL_CODE, NATIONAL_NAME
+from regiometer.functions.columns import pinned
 from regiometer.functions.periods import (
     is_whole_year,
     month_label,
@@ -31,6 +32,18 @@ def listed_names(areas: DataFrame, level: str) -> DataFrame:
     return codes_by_name(areas, level, "name", normalize_name)
 
 
+def named_at_level(statistics: DataFrame, level: str | None, national: Column) -> DataFrame:
+    """Add the normalised `name`. With a `level`, keep only its records, and strip its suffix.
+
+    The `national` records stay too, without a name.
+    """
+    named = statistics.withColumn("name", pinned(normalize_name("regios")))
+    if not level:
+        return named
+    kept = retain_national_rows(named, national, F.col("name").endswith(f"({level})"))
+    return kept.withColumn("name", pinned(name_at_level("name", level)))
+
+
 def select_regions(
     statistics: DataFrame,
     areas: DataFrame,
@@ -50,15 +63,11 @@ def select_regions(
     if listed_only and level != "cr":
         raise ValueError("only level 'cr' can be cut down to the listed regions")
 
-    name = normalize_name("regios")
     national = is_national_record() & F.lit(keep_national)
-    rows = statistics.withColumn("name", name_at_level(name, level) if level else name)
+    rows = named_at_level(statistics, level, national)
     region = F.col("name")
-    if level:
-        rows = retain_national_rows(rows, national, region.isNotNull())
     if level and (listed_only or recode):
-        listed = listed_names(areas, level)
-        known = listed
+        known = listed = listed_names(areas, level)
         if listed_only:
             others = rows.select("name").distinct().join(listed, "name", "left_anti")
             known = listed.unionByName(containing_any(others, listed), allowMissingColumns=True)
@@ -88,8 +97,9 @@ def statistics_filter_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     statistics, areas = read_tables(spark, input_dir, "population_stats", "geo_areas")
     spellings = (
-        statistics.groupBy(
-            name_at_level(normalize_name("regios"), "cr").alias("name"),
+        statistics.withColumn("name", normalize_name("regios"))
+        .groupBy(
+            name_at_level("name", "cr").alias("name"),
             is_national_record().alias("national"),
             is_whole_year("perioden").alias("whole_year"),
         )

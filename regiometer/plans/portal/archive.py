@@ -51,7 +51,9 @@ def consolidate_portal_files(
     return stored.fillna({"indicator_code": ""}).select(figures.columns)
 
 
-def portal_release_diff(spark: SparkSession, input_dir: str, old: int = 1, new: int = 2) -> DataFrame:
+def portal_release_diff(
+    spark: SparkSession, input_dir: str, old: int = 1, new: int = 2
+) -> DataFrame:
     """The figures that were added, removed or changed between two releases.
 
     Numbers compare as numbers, so another decimal mark, separator or column order is no change. Of
@@ -65,7 +67,9 @@ def portal_release_diff(spark: SparkSession, input_dir: str, old: int = 1, new:
         F.max(F.when(F.col("release_no") == new, record)).alias("new"),
     )
     before, after = F.col("old.value_text"), F.col("new.value_text")
-    same_number = F.coalesce(parse_decimal_comma(before) == parse_decimal_comma(after), F.lit(False))
+    same_number = F.coalesce(
+        parse_decimal_comma(before) == parse_decimal_comma(after), F.lit(False)
+    )
     change = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")

@@ -55,11 +55,8 @@ def _history_datasets(spark: SparkSession, input_dir: str) -> dict[str, DataFram
 
 
 def _read_back(publication: Publication) -> DataFrame:
-    return union_sources(
-        [
-            publication.read(code).select(
-                F.lit(code).alias("indicator"), *SERIES_KEYS, parse_decimal_comma(code).alias("value")
-            )
-            for code in CODES
-        ]
-    )
+    def series(code: str) -> DataFrame:
+        value = parse_decimal_comma(code).alias("value")
+        return publication.read(code).select(F.lit(code).alias("indicator"), *SERIES_KEYS, value)
+
+    return union_sources([series(code) for code in CODES])

@@ -62,7 +62,8 @@ def publish_all_indicators(
     state of the input folder, so that running again after a stop writes only what is missing, while
     changed input starts afresh. The shapes are counted from the files as written.
     """
-    release = Release(spark, output_folder(spark, output_dir), name or release_name(spark, input_dir))
+    output = output_folder(spark, output_dir)
+    release = Release(spark, output, name or release_name(spark, input_dir))
     finished = release.finished()
     pending = [job for job in INDICATOR_JOBS if not finished.issuperset(job.codes)]
     # Building the plans checks the columns of every input, before anything is written.

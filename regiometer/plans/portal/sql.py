@@ -121,3 +121,19 @@ LEFT JOIN (SELECT geoitem, first(mo_12d {NEWEST_FIRST}) AS mo_12d FROM ({AREA_PE
 LEFT JOIN (FROM ({CONSTRUCTION_METRICS}) WHERE year = 2024) USING (geoitem)
 WHERE area_level = 'cr'
 """
+
+RELEASE_COVERAGE = f"""
+WITH figures AS (
+    SELECT indicator, geoitem, period, value FROM ({CONSTRUCTION_INDICATORS})
+    UNION ALL SELECT unnest(['mo_10a', 'd_39a', 'd_39aa']), geoitem, period,
+                     unnest([mo_10a, d_39a, d_39aa]) FROM ({LIVEABILITY_INDICATORS})
+    UNION ALL SELECT 'mo_11a', geoitem, period, mo_11a FROM ({HOUSING_SHORTAGE_INDICATOR})
+    UNION ALL SELECT 'mo_12d', geoitem, period[:4], mo_12d FROM ({AREA_PER_RESIDENT_RECORDS})),
+listed AS (SELECT geoitem FROM geo_areas WHERE area_level = 'cr')
+SELECT indicator, year, count(*) FILTER (n > 0) AS n_covered,
+       (SELECT count(*) FROM listed) - n_covered AS n_missing,
+       count(*) FILTER (n > 1) AS n_ambiguous
+FROM (SELECT indicator, period::INT AS year, geoitem, count(DISTINCT value) AS n
+      FROM figures JOIN listed USING (geoitem) WHERE period IS NOT NULL GROUP BY ALL)
+GROUP BY 1, 2
+"""

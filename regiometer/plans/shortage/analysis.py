@@ -25,7 +25,9 @@ def shortage_versus_construction(spark: SparkSession, input_dir: str) -> DataFra
     regions = lookup(placed_areas(areas_at(areas, "cr")), balances, PLACE, "inner").select(
         "geoitem", F.col("area_name").alias("corop"), F.abs("balance").alias("shortage")
     )
-    yearly = group_net(records.withColumn("year", batch_year()), ["corop", "year"], ADDED, WITHDRAWN)
+    yearly = group_net(
+        records.withColumn("year", batch_year()), ["corop", "year"], ADDED, WITHDRAWN
+    )
     so_far = F.sum("net").over(Window.partitionBy("corop").orderBy("year"))
     covered = F.col("so_far") >= F.col("shortage")
     return (

@@ -2,7 +2,7 @@
 
 Regions run either down the rows or along the columns. Both cases share one set of coordinates:
 `along` is the position that differs from region to region, and `line` is the row or column that
-they have in common.
+they have in common. Each region has a block of `step` positions, the first of which is `first`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +20,17 @@ _WORKBOOK = ["province", "workbook"]
 _SHEET = [*_WORKBOOK, "sheet_no"]
 _SETTINGS = ["sheet_no", "regions_in", "label_line", "line", "first", "step", "offset", "n_regions"]
 
-_YEAR = r"(?<![0-9.,])((?:19|20)[0-9]{2})(?![0-9]|[.,][0-9])"
+_YEAR = r"(?<![0-9.,-])((?:19|20)[0-9]{2})(?![0-9]|[.,][0-9])"
+
+# Whether the `own` settings point at some of the cells that the `usual` ones point at.
+_PART_OF_USUAL = """
+    own.sheet_no = usual.sheet_no AND own.regions_in = usual.regions_in
+    AND own.label_line = usual.label_line AND own.line = usual.line
+    AND own.offset % usual.step = usual.offset AND own.step % usual.step = 0
+    AND own.first >= usual.first AND (own.first - usual.first) % usual.step = 0
+    AND own.first + own.step * (own.n_regions - 1)
+        <= usual.first + usual.step * (usual.n_regions - 1)
+"""
 
 
 def propose_layouts(cells: DataFrame, areas: DataFrame) -> DataFrame:
@@ -32,20 +42,15 @@ def propose_layouts(cells: DataFrame, areas: DataFrame) -> DataFrame:
     that get the same cells; `basis` is `peers` where those made up for a missing or misspelt name.
     """
     labels = materialize(_label_lines(cells, areas))
-    own = materialize(_best_figures(lookup(cells, labels, _SHEET, "inner")))
-    in_rows = F.col("regions_in") == "rows"
-
-    def position(name: str, along: Column, line: Column) -> list[Column]:
-        both = F.when(in_rows, along).otherwise(line), F.when(in_rows, line).otherwise(along)
-        return [value.alias(name.format(axis)) for value, axis in zip(both, ("row", "col"))]
-
-    return _with_peers(own).select(
+    found = materialize(_best_figures(_runs(lookup(cells, labels, _SHEET, "inner"))))
+    first = F.col("first")
+    return _with_peers(found).select(
         *_SHEET,
         "sheet_name",
         "regions_in",
-        *position("label_{}", F.col("first"), F.col("label_line")),
-        *position("value_{}", F.col("first") + F.col("offset"), F.col("line")),
-        *position("{}_step", F.col("step"), F.lit(0)),
+        *_turned(first, F.col("label_line"), "label_row", "label_col"),
+        *_turned(first + F.col("offset"), F.col("line"), "value_row", "value_col"),
+        *_turned(F.col("step"), F.lit(0), "row_step", "col_step"),
         "n_regions",
         "unit",
         "basis",
@@ -72,15 +77,21 @@ def detect_workbook_layouts(spark: SparkSession, input_dir: str) -> DataFrame:
     return propose_layouts(*read_tables(spark, input_dir, "sheet_cells", "geo_areas"))
 
 
+def _turned(a: Column, b: Column, first_name: str, second_name: str) -> list[Column]:
+    """(`along`, `line`) as (row, column), or the reverse."""
+    in_rows = F.col("regions_in") == "rows"
+    return [
+        F.when(in_rows, a).otherwise(b).alias(first_name),
+        F.when(in_rows, b).otherwise(a).alias(second_name),
+    ]
+
+
 def _oriented(cells: DataFrame) -> DataFrame:
-    in_rows, row, col = F.col("regions_in") == "rows", F.col("row_no"), F.col("col_no")
-    return cells.withColumns(
-        {"along": F.when(in_rows, row).otherwise(col), "line": F.when(in_rows, col).otherwise(row)}
-    )
+    return cells.select("*", *_turned(F.col("row_no"), F.col("col_no"), "along", "line"))
 
 
 def _label_lines(cells: DataFrame, areas: DataFrame) -> DataFrame:
-    """Per sheet, the line that names most regions, with its `first` position and its `step`."""
+    """Per sheet, the `label_line` that names most regions, and the blocks that it marks out."""
     regions = areas_at(areas, "cr").select(
         F.col("parent_geoitem").alias("province"), normalize_name("area_name").alias("name")
     )
@@ -109,69 +120,70 @@ def _label_lines(cells: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
-def _best_figures(cells: DataFrame) -> DataFrame:
-    """Per workbook, the `line`, and the `offset` in each region's block, that hold its figures.
+def _runs(cells: DataFrame) -> DataFrame:
+    """Describe each run: the cells of one `line` at the same `offset` in every region's block.
 
-    Rates beat counts. Then comes a line or offset headed by the year in the workbook's name, and
-    not by another year; then the larger figures, as a total beats its parts.
+    The cells of a line before the first block, which head it, form a run without an offset. `unit`
+    is null where every figure has a percent sign, and `year` is set where all cells name that year.
     """
-    along, line, first, step = map(F.col, ("along", "line", "first", "step"))
+    along, first, step, size = map(F.col, ("along", "first", "step", "size"))
     in_blocks = along.between(first, first + step * F.col("n_regions") - 1)
-    number = parse_number(F.regexp_replace("cell", r"% *\z", ""))
-    year, own_year = (F.regexp_extract(text, _YEAR, 1) for text in ("cell", "workbook"))
-    runs = (
+    has_sign = F.col("cell").contains("%")
+    bare = F.when(~has_sign, size)
+    unit = (
+        F.when(~F.bool_or(has_sign | (size % 1 != 0)) | (F.max(size) > 100), "dwellings")
+        .when(F.count_if(bare < 1) * 2 > F.count(bare), "fraction")
+        .when(F.count(bare) > 0, "percent")
+    )
+    one_year = (F.min("year") == F.max("year")) & (F.min("year") != "")
+    return (
         _oriented(cells)
-        .where((line != F.col("label_line")) & (in_blocks | (along < first)))
-        .withColumns({"offset": F.when(in_blocks, (along - first) % step), "size": F.abs(number)})
+        .where((F.col("line") != F.col("label_line")) & (in_blocks | (along < first)))
+        .withColumn("offset", F.when(in_blocks, (along - first) % step))
+        .withColumn("size", F.abs(parse_number(F.regexp_replace("cell", r"% *\z", ""))))
+        .withColumn("year", F.regexp_extract("cell", _YEAR, 1))
         .groupBy(*_WORKBOOK, *_SETTINGS)
         .agg(
             F.max("sheet_name").alias("sheet_name"),
-            F.count("size").alias("n_numbers"),
-            F.max("size").alias("largest"),
-            F.count_if(F.col("cell").contains("%")).alias("n_marked"),
-            F.count_if((F.col("size") < 1) & ~F.col("cell").contains("%")).alias("n_small"),
-            F.count_if(F.col("size") % 1 != 0).alias("n_broken"),
-            F.when((F.min(year) == F.max(year)) & (F.min(year) != ""), F.min(year)).alias("year"),
+            F.max(size).alias("largest"),
+            unit.alias("unit"),
+            F.when(one_year, F.min("year")).alias("year"),
         )
     )
 
-    # A run without an offset heads its line; a run of one repeated year heads its offset.
-    is_heading = F.col("offset").isNull()
-    vote = F.when(F.col("year") == own_year, 1).when(F.col("year").isNotNull(), -1)
+
+def _best_figures(runs: DataFrame) -> DataFrame:
+    """Per workbook, the settings of the run that most likely holds its figures, as `own`.
+
+    Rates beat counts. Then comes a line or offset headed by the year in the workbook's name, and
+    not by another year; then the larger figures, as a total beats its parts.
+    """
+    is_heading, year = F.col("offset").isNull(), F.col("year")
+    own_year = F.regexp_extract("workbook", "(?:19|20)[0-9]{2}", 0)
+    vote = F.when(year == own_year, 1).when(year.isNotNull(), -1)
     by_line, by_offset = (Window.partitionBy(*_SHEET, key) for key in ("line", "offset"))
     votes = F.max(F.when(is_heading, vote)).over(by_line), F.max(vote).over(by_offset)
-    unit = (
-        F.when(F.col("n_broken") + F.col("n_marked") == 0, "dwellings")
-        .when(F.col("n_small") * 2 > F.col("n_numbers") - F.col("n_marked"), "fraction")
-        .when(F.col("largest") <= 100, "percent")
-        .otherwise("dwellings")
-    )
     candidates = (
-        runs.withColumns({"dated": sum(F.coalesce(one, F.lit(0)) for one in votes), "unit": unit})
-        .where(~is_heading & F.col("year").isNull() & (F.col("n_numbers") > 0))
-        .withColumn("is_rate", F.col("unit") != "dwellings")
+        runs.withColumn("dated", sum(F.coalesce(one, F.lit(0)) for one in votes))
+        .withColumn("is_rate", ~F.col("unit").eqNullSafe("dwellings"))
+        .where(~is_heading & year.isNull() & F.col("largest").isNotNull())
     )
-    order = ["is_rate", "dated", "largest", -F.col("sheet_no"), -line, -F.col("offset")]
-    best = latest_per_key(candidates, _WORKBOOK, order)
+    earliest = [-F.col(position) for position in ("sheet_no", "line", "offset")]
+    best = latest_per_key(candidates, _WORKBOOK, ["is_rate", "dated", "largest", *earliest])
     return best.select(*_WORKBOOK, "sheet_name", "unit", F.struct(*_SETTINGS).alias("own"))
 
 
 def _with_peers(found: DataFrame) -> DataFrame:
-    """Take over the usual settings for a workbook's name where its own are a part of those."""
-    votes = found.groupBy("workbook", F.col("own").alias("usual")).count()
-    usual = latest_per_key(votes, ["workbook"], ["count", "usual"], F.sum("count").alias("n_peers"))
-    same = ["sheet_no", "regions_in", "label_line", "line"]
-    is_part = F.expr(
-        " AND ".join(f"own.{name} = usual.{name}" for name in same)
-        + " AND own.offset % usual.step = usual.offset AND own.step % usual.step = 0"
-        " AND own.first >= usual.first AND (own.first - usual.first) % usual.step = 0"
-        " AND own.first + own.step * (own.n_regions - 1)"
-        " <= usual.first + usual.step * (usual.n_regions - 1)"
-    )
+    """Complete each workbook's settings and unit from the usual ones for its name."""
+    votes = found.groupBy("workbook", F.col("own").alias("usual"), F.col("unit").alias("its_unit"))
+    n_peers = F.sum("count").alias("n_peers")
+    usual = latest_per_key(votes.count(), ["workbook"], ["count", "usual", "its_unit"], n_peers)
+    is_part = F.expr(_PART_OF_USUAL)
     settled = materialize(
-        lookup(found, usual, "workbook").withColumn(
-            "settings", F.when(is_part, F.col("usual")).otherwise(F.col("own"))
-        )
+        lookup(found, usual, "workbook")
+        .withColumn("settings", F.when(is_part, F.col("usual")).otherwise(F.col("own")))
+        .withColumn("unit", F.coalesce("unit", F.when(is_part, F.col("its_unit"))))
+        .fillna({"unit": "percent"})
     )
     keys = ["workbook", "settings"]
     agreeing = settled.groupBy(keys).agg(F.count("*").alias("n_agreeing"))

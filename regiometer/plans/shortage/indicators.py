@@ -72,7 +72,9 @@ def count_row(cells: DataFrame, layout: CountRow, name: str) -> DataFrame:
         places[layout.national_col] = _COUNTRY
     sheet = cells.where((F.col("workbook") == layout.workbook) & (F.col("sheet_no") == 0))
     return slice_grid(sheet, [layout.row], list(places)).select(
-        "province", recode_strict("col_no", places).alias("sort_no"), parse_number("cell").alias(name)
+        "province",
+        recode_strict("col_no", places).alias("sort_no"),
+        parse_number("cell").alias(name),
     )
 
 
@@ -166,7 +168,8 @@ def _from_counts(cells: DataFrame, areas: DataFrame, layout: CountLayout) -> Dat
 
 def _from_gap(cells: DataFrame, areas: DataFrame, layout: GapLayout) -> DataFrame:
     """Unlike the other layouts this one keeps its sign, so a surplus is negative."""
-    stock, demand = count_row(cells, layout.stock, "stock"), count_row(cells, layout.demand, "demand")
+    stock = count_row(cells, layout.stock, "stock")
+    demand = count_row(cells, layout.demand, "demand")
     geoitem = F.when(F.col("sort_no") == _COUNTRY, NATIONAL_CODE).otherwise(F.col("geoitem"))
     rated = (
         join_measures(stock, demand, PLACE)

@@ -7,6 +7,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 ICU_CASE_MAPPING = "spark.sql.icu.caseMappings.enabled"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -44,6 +45,11 @@ def prefer_jvm_case_mapping(spark: SparkSession) -> None:
         spark.conf.set(ICU_CASE_MAPPING, "false")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Run independent actions at once, so that one job's last tasks don't idle the cluster.
 

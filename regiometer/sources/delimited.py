@@ -10,6 +10,7 @@ from regiometer.functions.columns import named, pinned
 from regiometer.functions.csv_text import csv_fields, csv_header, csv_records
 from regiometer.functions.numbers import parse_number
 from regiometer.functions.periods import parse_date
+from regiometer.operators.balance import spread
 from regiometer.operators.quality import require_columns
 from regiometer.sources.files import Paths, existing_paths, utf8_text
 
@@ -46,13 +47,15 @@ def apply_schema(
     for field in StructType.fromDDL(schema):
         header = (headers or {}).get(field.name, field.name)
         source = named(header) if header in text.columns else F.lit(None)
-        columns.append(_parse(source.cast("string"), field.dataType.simpleString()).alias(field.name))
+        columns.append(
+            _parse(source.cast("string"), field.dataType.simpleString()).alias(field.name)
+        )
     return text.select(columns)
 
 
 def with_header(files: DataFrame, separator: str = ";") -> DataFrame:
     """Add the `header` of each file's `csv_text`, which is null if the file has no records."""
-    return files.withColumn("header", pinned(csv_header("csv_text", separator)))
+    return spread(files).withColumn("header", pinned(csv_header("csv_text", separator)))
 
 
 def text_records(files: DataFrame, separator: str = ";") -> DataFrame:

@@ -37,6 +37,7 @@ REQUIRED = {
     "neighbourhood_scores": ["bu_code", "jaar", "lbm", "fys", "vrz"],
     "code_corrections": ["buurt_code", "buurt_code_correctie"],
     "neighbourhood_crosswalk": ["bu_code", "corop_naam"],
+    "population_stats": ["regios", "perioden", "bevolking_eind"],
     "building_records": list(HEADERS["building_records"]),
     "construction_history": ["geoitemcode", "geolevelcode", "periodcode", "variablecode", "waarde"],
 }
@@ -48,7 +49,7 @@ def read_areas(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def read_scores(spark: SparkSession, paths: Paths) -> DataFrame:
-    """`neighbourhood_scores` from comma-separated files; each path may have its own column order."""
+    """`neighbourhood_scores` from comma-separated files, with a column order per path."""
     listed = existing_paths(spark, paths)
     return union_sources([_read_csv(spark, path, "neighbourhood_scores", ",") for path in listed])
 
@@ -71,7 +72,9 @@ def read_history(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def read_batches(spark: SparkSession, paths: Paths) -> DataFrame:
     """`building_records` from one file per year; `batch_no` is a file's place in `paths`."""
-    batches = [_read_large(spark, path, "building_records") for path in existing_paths(spark, paths)]
+    batches = [
+        _read_large(spark, path, "building_records") for path in existing_paths(spark, paths)
+    ]
     return union_sources([add_constants(rows, batch_no=n) for n, rows in enumerate(batches, 1)])
 
 
@@ -80,6 +83,11 @@ def read_population(
 ) -> DataFrame:
     """`population_stats` from the pages in `root/<table_code>/`, numbered by page and record."""
     records = scan_statistics_table(spark, root, table_code)
+    # JSON has no header, so a field counts as missing if not one record has it.
+    needed = REQUIRED["population_stats"]
+    counts = records.agg(*map(F.count, needed)).first()
+    absent = [name for name, count in zip(needed, counts) if not count]
+    require_columns(records.drop(*absent), needed, f"the pages of {table_code}")
     numbered = number_rows(records, ["file_path", "record_no"], "record_id")
     return _typed(numbered.withColumnRenamed("landed_at", "fetched_at"), "population_stats")
 
@@ -97,7 +105,9 @@ def read_form_entries(spark: SparkSession, paths: Paths, province: str | None =
     return entries.drop("databewaker") if records.where("has_steward").isEmpty() else entries
 
 
-def read_survey_exports(spark: SparkSession, paths: Paths, geolevel: str | None = None) -> DataFrame:
+def read_survey_exports(
+    spark: SparkSession, paths: Paths, geolevel: str | None = None
+) -> DataFrame:
     """`survey_exports` from cross-tabs of one `geolevel`, or in a folder per level."""
     exports = read_files(spark, paths).select(
         "file_path",
@@ -137,7 +147,9 @@ def _read_ordered_sheets(spark: SparkSession, paths: Paths, table: str) -> DataF
 def _scan_sheets(spark: SparkSession, paths: Paths, table: str) -> DataFrame:
     names = StructType.fromDDL(SCHEMAS[table]).names
     optional = [name for name in names if name not in [*REQUIRED[table], "row_id"]]
-    return scan_mixed_files(spark, paths, _headers(table, REQUIRED[table]), _headers(table, optional))
+    return scan_mixed_files(
+        spark, paths, _headers(table, REQUIRED[table]), _headers(table, optional)
+    )
 
 
 def _headers(table: str, names: Sequence[str]) -> list[str]:

@@ -36,7 +36,9 @@ def missing_headers(required: Sequence[Sequence[str]]) -> Column:
 
     Each requirement lists a header and then any others that can stand in for it.
     """
-    absent = [F.when(~F.arrays_overlap("header", F.lit(list(names))), names[0]) for names in required]
+    absent = [
+        F.when(~F.arrays_overlap("header", F.lit(list(names))), names[0]) for names in required
+    ]
     return empty_to_null(F.concat_ws(";", *absent))
 
 

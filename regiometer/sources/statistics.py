@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiometer.operators.balance import spread
 from regiometer.sources.files import Path, has_extension, read_files, utf8_text
 from regiometer.sources.problems import usable_rows
 
@@ -39,7 +40,8 @@ def page_records(
     elements = F.when(whole, F.get("parsed", 0)["value"])
     problem = F.when(elements.isNull(), F.when(whole, "no records").otherwise("not valid JSON"))
     records = (
-        pages.select(*carry, parsed.alias("parsed"))
+        spread(pages)
+        .select(*carry, parsed.alias("parsed"))
         .select(*carry, problem.alias("problem"), elements.alias("elements"))
         .select(*carry, "problem", F.posexplode_outer("elements").alias("place", "element"))
         .where(F.col("place").isNotNull() | F.col("problem").isNotNull())

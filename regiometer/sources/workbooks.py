@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from regiometer.operators.balance import spread
 from regiometer.sources import xlsx
 from regiometer.sources.files import Path, Paths, read_files
 from regiometer.sources.problems import usable_rows
@@ -58,7 +59,7 @@ def _decode(
     carry: Sequence[str],
     as_records: bool,
 ) -> DataFrame:
-    wanted = files.select(
+    wanted = spread(files).select(
         *carry,
         "file_bytes",
         F.lit(sheet_no).cast("int").alias("wanted_no"),

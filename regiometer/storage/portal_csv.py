@@ -35,7 +35,8 @@ def write_portal_csv(df: DataFrame, path: object) -> None:
         else named(field.name)
         for field in df.schema
     ]
-    df.select(columns).write.options(**DIALECT).csv(str(path))
+    # The writer quotes a field that starts with the comment mark; a separator needs that anyway.
+    df.select(columns).write.options(**DIALECT, comment=SEPARATOR).csv(str(path))
 
 
 def read_portal_csv(spark: SparkSession, path: object, columns: Sequence[str]) -> DataFrame:

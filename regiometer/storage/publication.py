@@ -42,6 +42,20 @@ class Publication:
         """One dataset, as text."""
         return read_portal_csv(self._spark, self.location(code), self.columns(code))
 
+    def unused_folders(self) -> list[Location]:
+        """The replaced and the abandoned datasets, including those of a release in progress.
+
+        The library never deletes them; that is left to whoever decides how long they are kept.
+        """
+        current = {entry["folder"] for entry in self._datasets.values()}
+        folders = (
+            f"{release}/{name}"
+            for release in self._root.names()
+            for name in (self._root / release).names()
+            if name.rpartition("-")[0] in self._datasets
+        )
+        return [self._root / folder for folder in folders if folder not in current]
+
     def export_files(self, folder: object) -> None:
         """Write each dataset that is small enough as one new file `<code>.csv` in `folder`."""
         for code in self.codes:

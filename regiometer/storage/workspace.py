@@ -1,12 +1,14 @@
 """Working folders in the cluster's shared checkpoint folder."""
 
-import functools
 import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from regiometer.session import is_local
 from regiometer.storage.locations import Location
 
+_scratch_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named in `spark.checkpoint.dir`. Only a local session can do without one."""
@@ -14,7 +16,7 @@ def shared_folder(spark: SparkSession) -> Location:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return Location(spark, configured)
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="regiometer-"))
     return Location(spark, context.getCheckpointDir())
@@ -32,7 +34,7 @@ def materialize(df: DataFrame) -> DataFrame:
     also columnar and has a known size, so later joins are planned on facts and not on estimates.
     """
     spark = df.sparkSession
-    path = str(_scratch(spark, str(shared_folder(spark))).unused("table"))
+    path = str(_scratch(spark).unused("table"))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -44,6 +46,9 @@ def materialize_counting(df: DataFrame, count: Column) -> tuple[DataFrame, int]:
     return table, observation.get["count"]
 
 
-@functools.cache
-def _scratch(spark: SparkSession, shared: str) -> Location:
-    return Location(spark, shared).temporary("scratch")
+def _scratch(spark: SparkSession) -> Location:
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, str(shared))
+    if key not in _scratch_folders:
+        _scratch_folders[key] = str(shared.temporary("scratch"))
+    return Location(spark, _scratch_folders[key])

@@ -1,11 +1,13 @@
 """Reading arriving files, and handing each micro-batch to a stored table."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiometer.session import prefer_jvm_case_mapping
+from regiometer.session import SHUFFLE_PARTITIONS, is_local, prefer_jvm_case_mapping
 from regiometer.sources.schemas import SCHEMAS
 from regiometer.storage.locations import Location
 from regiometer.storage.stored_table import StoredTable
@@ -14,6 +16,8 @@ from regiometer.storage.workspace import materialize
 # A backlog is taken in micro-batches of this size, which is the most work that a stop can undo.
 BYTES_PER_BATCH = 256 * 1024**3
 
+_starting = threading.Lock()
+
 
 def arriving(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """The Parquet files of a source table as a stream, with its declared schema."""
@@ -36,13 +40,14 @@ def drain(
     mode: str = "append",
 ) -> None:
     """Pass all that has arrived to `store`, with a label that a replayed micro-batch repeats."""
-    query = (
+    writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(lambda batch, number: store(batch, f"micro-batch {number}"))
         .option("checkpointLocation", str(checkpoint))
         .trigger(availableNow=True)
-        .start()
     )
+    with _state_partitions_for(stream.sparkSession):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -73,3 +78,17 @@ def add_to_totals(table: StoredTable, increments: DataFrame, label: str) -> None
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.keys]
         increments = increments.unionByName(stored).groupBy(table.keys).agg(*sums)
     table.add(increments, label)
+
+
+@contextmanager
+def _state_partitions_for(spark: SparkSession) -> Iterator[None]:
+    """Start a local stream with a state store per core, if the session would leave it at 200."""
+    with _starting:
+        adjust = is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+        if adjust:
+            spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            if adjust:
+                spark.conf.unset(SHUFFLE_PARTITIONS)

@@ -34,7 +34,8 @@ def stream_construction_totals(
     quarantine = StoredTable(spark, output / "quarantine")
 
     def set_aside(batch: DataFrame, label: str) -> None:
-        quarantine.add(lookup(batch, codes_by_name(areas, "cr", "corop"), "corop", "left_anti"), label)
+        strangers = lookup(batch, codes_by_name(areas, "cr", "corop"), "corop", "left_anti")
+        quarantine.add(strangers, label)
 
     coded = partial(by_region_code, areas=areas)
     streams = [
@@ -62,8 +63,8 @@ def stream_monthly_completions(
     def count_new(batch: DataFrame, label: str) -> None:
         seen.add(_not_seen(batch, seen), label)
         delay = F.datediff(F.to_date("reported_at"), "completed_on")
-        per_month = seen.read(label).groupBy("gemeente", month_period("completed_on").alias("period"))
-        increments = per_month.agg(
+        new = seen.read(label).withColumn("period", month_period("completed_on"))
+        increments = new.groupBy(months.keys).agg(
             F.count("*").alias("n_records"),
             total(ADDED).alias("additions"),
             F.count_if(delay > LATE_AFTER_DAYS).alias("n_late"),

@@ -30,5 +30,6 @@ def stream_form_current_values(
         "exported_at",
     )
     values = StoredTable(spark, output / "values", ["geoitem", "indicator", "period"])
-    upsert_changes(latest_per_key(entries, values.keys, export_order()), output / "checkpoint", values)
+    winners = latest_per_key(entries, values.keys, export_order())
+    upsert_changes(winners, output / "checkpoint", values)
     return values.read().drop("exported_at")

@@ -20,7 +20,11 @@ def test_random_text_splits_as_the_standard_library_splits_it(spark, separator):
     pieces = ['"', '"', '""', ";", ",", "\n", "\r\n", "\\", " ", "a", "é"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(4000)]
     expected = [
-        [record for record in csv.reader(io.StringIO(text, newline=""), delimiter=separator) if record]
+        [
+            record
+            for record in csv.reader(io.StringIO(text, newline=""), delimiter=separator)
+            if record
+        ]
         for text in texts
     ]
     assert parse(spark, texts, separator) == expected

@@ -19,7 +19,9 @@ def test_any_double_reads_back_and_is_as_short_as_python_makes_it(spark):
     chance = random.Random(7)
     bits = (struct.unpack("d", chance.randbytes(8))[0] for _ in range(3000))
     values = [value for value in bits if math.isfinite(value)]
-    values += [float(f"{chance.randrange(10**n)}e{e}") for n in range(1, 18) for e in range(-30, 30)]
+    values += [
+        float(f"{chance.randrange(10**n)}e{e}") for n in range(1, 18) for e in range(-30, 30)
+    ]
     values += [2.0**power for power in range(-1074, 1024)]
     texts = evaluate(spark, format_decimal_comma("v"), "v double", values)
     for value, text in zip(values, texts):

@@ -39,7 +39,8 @@ def test_statistics_periods(spark):
 
 def test_whole_years_are_matched_exactly(spark):
     labels = ["2023", "2023JJ00", "2023jj00", "2023*", "2023\n", "20234"]
-    assert evaluate(spark, periods.is_whole_year("t"), "t string", labels) == [True] * 2 + [False] * 4
+    found = evaluate(spark, periods.is_whole_year("t"), "t string", labels)
+    assert found == [True] * 2 + [False] * 4
 
 
 def test_portal_periods(spark):

@@ -23,8 +23,10 @@ def test_slugs_keep_hyphens_and_accents(spark):
 
 def test_recoding_drops_or_keeps_unlisted_values(spark):
     values, mapping = ["a", "A", None], {"a": "b", "b": "c"}
-    assert evaluate(spark, codes.recode_strict("t", mapping), "t string", values) == ["b", None, None]
-    assert evaluate(spark, codes.recode_or_keep("t", mapping), "t string", values) == ["b", "A", None]
+    found = evaluate(spark, codes.recode_strict("t", mapping), "t string", values)
+    assert found == ["b", None, None]
+    found = evaluate(spark, codes.recode_or_keep("t", mapping), "t string", values)
+    assert found == ["b", "A", None]
     assert evaluate(spark, codes.recode_or_keep("t", {}), "t string", values) == values
 
 

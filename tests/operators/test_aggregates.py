@@ -31,8 +31,15 @@ def test_each_mean_skips_its_own_missing_values(spark):
 
 
 def test_the_exact_mean_of_equal_values_is_that_value(spark):
-    given = [("plain", 0.1)] * 3 + [("plain", math.nan), ("huge", 1e300), ("tiny", 1e-30), ("no", None)]
-    means = literal_table(spark, given, "k string, v double").groupBy("k").agg(aggregates.exact_mean("v"))
+    given = [("plain", 0.1)] * 3 + [
+        ("plain", math.nan),
+        ("huge", 1e300),
+        ("tiny", 1e-30),
+        ("no", None),
+    ]
+    means = literal_table(spark, given, "k string, v double").groupBy("k").agg(
+        aggregates.exact_mean("v")
+    )
     assert dict(rows(means)) == {"plain": 0.1, "huge": 1e300, "tiny": 1e-30, "no": None}
 
 

@@ -46,7 +46,9 @@ def test_ancestors_equal_a_breadth_first_search(spark, either_size):
         for ancestor, distance in distances_from(code, parents).items()
         if distance
     ]
-    table = literal_table(spark, [*links, ("r1", None), (None, "r1")], "code string, ancestor string")
+    table = literal_table(
+        spark, [*links, ("r1", None), (None, "r1")], "code string, ancestor string"
+    )
     assert rows(shortest_ancestors(table)) == sorted(expected)
 
 

@@ -24,7 +24,9 @@ def table(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_plain_join(either_size, skewed_facts, table, how):
-    assert rows(lookup(skewed_facts, table, "key", how)) == rows(skewed_facts.join(table, "key", how))
+    assert rows(lookup(skewed_facts, table, "key", how)) == rows(
+        skewed_facts.join(table, "key", how)
+    )
 
 
 def test_a_small_table_is_broadcast(skewed_facts, table):
@@ -45,7 +47,14 @@ def test_a_lookup_cannot_invent_facts(skewed_facts, table):
 
 
 def test_codes_are_corrected_by_one_hop_and_the_last_line_wins(spark, either_size):
-    lines = [(1, "a", "x"), (2, "A", "b"), (3, "B", "C"), (4, "D", "E"), (5, "d", None), (6, None, "Z")]
+    lines = [
+        (1, "a", "x"),
+        (2, "A", "b"),
+        (3, "B", "C"),
+        (4, "D", "E"),
+        (5, "d", None),
+        (6, None, "Z"),
+    ]
     corrections = literal_table(spark, lines, SCHEMAS["code_corrections"])
     facts = literal_table(spark, list(enumerate(["a", "b", "d", " a", None])), "n int, code string")
     corrected = lookups.correct_codes(facts, "code", corrections)

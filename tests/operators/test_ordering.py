@@ -15,7 +15,9 @@ def scored():
     """Rows of id, group and value. One group has most rows, and one value most of those."""
     chance = random.Random(5)
     groups = chance.choices("abcdefg", weights=[1, 1, 1, 20, 1, 1, 0.05], k=900)
-    return [(n, g, float(chance.choice([5, 5, chance.randrange(12)]))) for n, g in enumerate(groups)]
+    return [
+        (n, g, float(chance.choice([5, 5, chance.randrange(12)]))) for n, g in enumerate(groups)
+    ]
 
 
 def test_series_sort_by_time_with_nulls_last(spark):
@@ -26,7 +28,9 @@ def test_series_sort_by_time_with_nulls_last(spark):
 
 
 def test_rows_are_numbered_without_gaps(spark, either_size, scored):
-    numbered = ordering.number_rows(literal_table(spark, scored, "n int, g string, v double"), ["v", "n"], "i")
+    numbered = ordering.number_rows(
+        literal_table(spark, scored, "n int, g string, v double"), ["v", "n"], "i"
+    )
     by_value = sorted(scored, key=lambda row: (row[2], row[0]))
     assert rows(numbered, "i", "n") == [(i, row[0]) for i, row in enumerate(by_value, 1)]
 

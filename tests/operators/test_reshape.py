@@ -33,7 +33,8 @@ def test_pivot_takes_the_first_filled_value_and_drops_empty_keys(spark):
     given = [("a", "x", None, 1), ("a", "x", "late", 3), ("a", "x", "first", 2)]
     given += [("b", "x", None, 4), ("c", "other", "1", 5), (None, "x", "1", 6)]
     long = literal_table(spark, given, "k string, code string, v string, n int")
-    assert rows(reshape.pivot_first(long, ["k"], "code", "v", "n", ["x", "y"])) == [("a", "first", None)]
+    found = rows(reshape.pivot_first(long, ["k"], "code", "v", "n", ["x", "y"]))
+    assert found == [("a", "first", None)]
 
 
 def test_splitting_skips_empty_and_absent_indicators_on_request(spark):
@@ -77,7 +78,10 @@ def test_a_national_row_that_also_passes_the_filter_appears_once(spark):
 
 def test_batches_are_dated_by_their_place_and_stacked_by_name(spark):
     history = literal_table(spark, [(2023, 1)], "year int, v int")
-    batches = [literal_table(spark, [(5,)], "v int"), literal_table(spark, [("n", 5)], "t string, v int")]
+    batches = [
+        literal_table(spark, [(5,)], "v int"),
+        literal_table(spark, [("n", 5)], "t string, v int"),
+    ]
     series = unions.append_yearly_batches(history, batches, 2024)
     assert rows(series) == [(2023, 1, None), (2024, 5, None), (2025, 5, "n")]
     assert unions.union_sources([]).count() == 0
@@ -96,7 +100,9 @@ def test_grid_positions_hold_per_sheet_and_holes_stay(spark):
 
 def test_sensitive_columns_are_removed_with_a_warning(spark):
     with pytest.warns(quality.SensitiveDataWarning, match="steward"):
-        public = quality.drop_sensitive(texts(spark, "x").withColumn("steward", F.lit("y")), ["steward"])
+        public = quality.drop_sensitive(
+            texts(spark, "x").withColumn("steward", F.lit("y")), ["steward"]
+        )
     assert public.columns == ["t"]
 
 

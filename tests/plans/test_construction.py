@@ -41,7 +41,13 @@ def test_series_are_published_sorted_with_the_share_to_one_place(spark, tmp_path
     def lines(code):
         return (tmp_path / f"{code}.csv").read_text().replace(";corop_code", "").split()[1:]
 
-    assert lines("D_40a") == ["cr1;2024;16", "cr2;2023;1025", "cr2;2025;-4", "cr3;2024;0", ";2004;1,5"]
+    assert lines("D_40a") == [
+        "cr1;2024;16",
+        "cr2;2023;1025",
+        "cr2;2025;-4",
+        "cr3;2024;0",
+        ";2004;1,5",
+    ]
     assert lines("D_40b") == ["cr1;2024;-4", "cr2;2025;-4", "cr3;2024;-3"]
     assert lines("D_41a") == ["cr1;2023;59,0", "cr1;2024;6,2", "cr2;2025;0,0", "cr3;2024;"]
 
@@ -118,7 +124,9 @@ def test_predictions_are_as_good_as_each_segments_own_share(spark, odd_tables):
 def test_the_latest_price_classes_do_not_reach_the_model(spark, small_tables, tmp_path):
     given = source_rows(small_tables, "building_records")
     blanked = [row | {"prijsklasse": None} if row["batch_no"] == 3 else row for row in given]
-    blind = affordability.affordability_imputation(spark, deliver(tmp_path, building_records=blanked))
+    blind = affordability.affordability_imputation(
+        spark, deliver(tmp_path, building_records=blanked)
+    )
     sighted = affordability.affordability_imputation(spark, small_tables)
     assert rows(blind.drop("is_affordable")) == rows(sighted.drop("is_affordable"))
 
@@ -132,4 +140,31 @@ def test_the_saved_model_scores_null_and_unseen_segments(spark, either_size, tmp
     model = StoredTable(spark, tmp_path / "out/model").read()
     scored = affordability.score_affordability(read_table(spark, later, "building_records"), model)
     assert rows(scored, "huur_koop", "p_affordable") == [(None, 1.0), ("Ruil", 0.25)]
-    assert rows(affordability.affordability_imputation(spark, later), "p_affordable") == [(0.5,)] * 2
+    found = rows(affordability.affordability_imputation(spark, later), "p_affordable")
+    assert found == [(0.5,)] * 2
+
+
+def test_dwellings_without_a_price_class_count_by_their_chance(spark, tmp_path):
+    given = [(NORTH, 1, 10, None, "Middeldure huur"), (NORTH, 1, 40, None, None)]
+    given += [(NORTH, 1, None, None, "Duur"), (SOUTH, 1, 0, None, "Duur"), ("X", 1, 5, 0, "Duur")]
+    inputs = deliver(tmp_path, geo_areas=AREAS, building_records=records(RECORDS, *given))
+    expected = [("cr1", 2024, 20, 80, 40), ("cr3", 2024, None, None, None)]
+    assert rows(affordability.affordable_share_estimate(spark, inputs)) == expected
+
+
+def test_the_estimate_recovers_most_of_a_share_whose_classes_are_hidden(spark, tables, tmp_path):
+    labelled = [row for row in source_rows(tables, "building_records") if row["prijsklasse"]]
+    hidden = [row if n % 3 else row | {"prijsklasse": None} for n, row in enumerate(labelled)]
+    areas = source_rows(tables, "geo_areas")
+    truth, blind = (
+        affordability.affordable_share_estimate(
+            spark, deliver(tmp_path / name, geo_areas=areas, building_records=given)
+        )
+        for name, given in [("labelled", labelled), ("hidden", hidden)]
+    )
+    real = truth.select("geoitem", "year", F.col("published_pct").alias("real"))
+    misses = [
+        F.avg(F.abs(F.col(pct) - F.col("real"))) for pct in ("published_pct", "estimated_pct")
+    ]
+    published, estimated = blind.join(real, ["geoitem", "year"]).agg(*misses).first()
+    assert estimated < published / 3

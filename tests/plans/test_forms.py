@@ -61,7 +61,9 @@ def landed(tmp_path):
 
 def test_only_indicators_with_rows_are_published(spark, tmp_path):
     inputs = deliver(tmp_path / "in", form_entries=ENTRIES)
-    with pytest.warns(SensitiveDataWarning), pytest.warns(DataQualityWarning, match="^2 form entries"):
+    with pytest.warns(SensitiveDataWarning), pytest.warns(
+        DataQualityWarning, match="^2 form entries"
+    ):
         indicators.form_indicators(spark, inputs, tmp_path / "out")
     Publication(spark, tmp_path / "out").export_files(tmp_path)
     assert {path.name: path.read_text() for path in tmp_path.glob("*.csv")} == {
@@ -80,7 +82,10 @@ def test_the_override_and_the_steward_are_optional_but_other_columns_are_not(spa
 def test_the_wide_table_can_have_a_column_for_every_code(spark, tmp_path):
     wide = indicators.form_entries_wide(spark, deliver(tmp_path, form_entries=ENTRIES), codes=None)
     assert wide.columns[3:] == ["period", "R_118a", "R_119a", "r_118a"]
-    assert [row[3:] for row in rows(wide)] == [("m12y2024", None, "2,5", None), ("m6y2025", "28", None, "Nee")]
+    assert [row[3:] for row in rows(wide)] == [
+        ("m12y2024", None, "2,5", None),
+        ("m6y2025", "28", None, "Nee"),
+    ]
 
 
 def test_rejects_are_quarantined_with_their_first_reason(spark, tmp_path):
@@ -93,9 +98,13 @@ def test_rejects_are_quarantined_with_their_first_reason(spark, tmp_path):
 
 def test_the_public_copy_hides_each_entrys_own_steward(spark, tmp_path):
     note = f"Gebeld met {STEWARD}.\nQx Voorbeeldsma en {STEWARD}"
-    given = records("source_file databewaker toelichting", ("a", f" {STEWARD} ", note), ("b", " ", "a b"))
+    given = records(
+        "source_file databewaker toelichting", ("a", f" {STEWARD} ", note), ("b", " ", "a b")
+    )
     with pytest.warns(SensitiveDataWarning, match="^1 file"):
-        indicators.form_entries_public(spark, deliver(tmp_path / "in", form_entries=given), tmp_path)
+        indicators.form_entries_public(
+            spark, deliver(tmp_path / "in", form_entries=given), tmp_path
+        )
     copy = StoredTable(spark, tmp_path / "entries").read()
     assert "cyclus" in copy.columns and "databewaker" not in copy.columns
     assert rows(copy, "had_steward", "toelichting") == [
@@ -113,7 +122,12 @@ def test_an_entry_before_the_period_is_carried_into_it(spark, tmp_path):
     )
     inputs, last = deliver(tmp_path, form_entries=given), date(2025, 4, 1)
     carried = timeline.form_monthly_carry_forward(spark, inputs, last=last)
-    assert [row[-2:] for row in rows(carried)] == [("oud", 2), ("oud", 3), ("nieuw", 0), ("nieuw", 1)]
+    assert [row[-2:] for row in rows(carried)] == [
+        ("oud", 2),
+        ("oud", 3),
+        ("nieuw", 0),
+        ("nieuw", 1),
+    ]
     missed = timeline.form_missed_refreshes(spark, inputs, last=last)
     expected = [("m1y2025", date(2024, 11, 15)), ("m4y2025", date(2025, 3, 31))]
     assert rows(missed, "period", "last_entry_on") == expected
@@ -179,4 +193,5 @@ def test_the_cell_table_is_stored_beside_its_quarantine(spark, landed, tmp_path)
         ("forms/b.xlsx", 0, "Invoer", 1, 1, "number", None, 28.0, None),
         ("forms/b.xlsx", 0, "Invoer", 1, 2, "date", None, None, date(2025, 6, 2)),
     ]
-    assert rows(StoredTable(spark, tmp_path / "quarantine").read(), "file_path") == [("forms/cut.xlsx",)]
+    found = rows(StoredTable(spark, tmp_path / "quarantine").read(), "file_path")
+    assert found == [("forms/cut.xlsx",)]

@@ -107,7 +107,9 @@ def test_estimated_quantiles_lie_within_half_a_percent_of_their_rank(spark, odd_
 
 def test_regional_fits_equal_numpy(spark, odd_tables):
     statement = f"WITH {LOCATED} SELECT corop_naam, {', '.join(MEASURES)} FROM located"
-    scores = run_sql(statement, odd_tables).to_pandas().replace([math.inf, -math.inf], None).dropna()
+    scores = run_sql(statement, odd_tables).to_pandas().replace(
+        [math.inf, -math.inf], None
+    ).dropna()
     expected = []
     for region, group in scores.groupby("corop_naam"):
         if len(group) >= 30:
@@ -134,7 +136,9 @@ def test_types_are_settled_and_tighter_than_bands_by_amenities(spark, odd_tables
     assert typed["distance"].to_numpy() == pytest.approx(distances[typed.index, typed["type_no"]])
     assert (distances.argmin(axis=1) == typed["type_no"]).mean() >= 0.98
     bands = np.array_split(profiles[typed["vrz"].argsort()], 5)
-    assert (typed["distance"] ** 2).sum() <= sum(len(band) * band.var(axis=0).sum() for band in bands)
+    assert (typed["distance"] ** 2).sum() <= sum(
+        len(band) * band.var(axis=0).sum() for band in bands
+    )
     stored = np.array(rows(StoredTable(spark, tmp_path / "centres").read()))
     assert stored[:, 1:] == pytest.approx(centres)
 
@@ -148,6 +152,8 @@ def test_types_do_not_depend_on_row_order_or_files(spark, small_tables, tmp_path
 
 
 def test_equal_profiles_share_a_type(spark, tmp_path):
-    scores = [{"bu_code": f"B{n}", "jaar": 2024, **dict.fromkeys(DIMENSIONS, 0.1)} for n in range(17)]
+    scores = [
+        {"bu_code": f"B{n}", "jaar": 2024, **dict.fromkeys(DIMENSIONS, 0.1)} for n in range(17)
+    ]
     typed = models.neighbourhood_typology(spark, deliver(tmp_path, neighbourhood_scores=scores))
     assert len(set(rows(typed, "type_no"))) == 1

@@ -91,7 +91,8 @@ def test_a_province_and_its_namesake_municipality_never_mix(spark, tmp_path):
 
 
 def test_history_is_the_same_however_the_records_are_loaded(spark, odd_tables, tmp_path):
-    table, history = read_table(spark, odd_tables, "population_stats"), RevisionHistory(spark, tmp_path)
+    table = read_table(spark, odd_tables, "population_stats")
+    history = RevisionHistory(spark, tmp_path)
     for name, part in [("c", 2), ("a", 0), ("a", 0), ("b", 1), ("c again", 2)]:
         history.merge(table.where(f"record_id % 3 = {part}"), name)
     assert_matches_sql(history.read(), POPULATION_REVISION_HISTORY, odd_tables)
@@ -109,7 +110,11 @@ def test_a_late_download_splits_a_version_and_a_correction_heals_it(spark, tmp_p
         return rows(history.read(), "version_no", "bevolking_eind", "valid_from", "valid_to")
 
     assert load("first", (1, january, 10), (2, july, 10)) == [(1, 10, january, None)]
-    assert load("late", (3, may, None)) == [(1, 10, january, may), (2, None, may, july), (3, 10, july, None)]
+    assert load("late", (3, may, None)) == [
+        (1, 10, january, may),
+        (2, None, may, july),
+        (3, 10, july, None),
+    ]
     assert rows(history.as_of(may), "version_no") == [(2,)]
     assert load("corrected", (4, may, 10)) == [(1, 10, january, None)]
 
@@ -117,14 +122,20 @@ def test_a_late_download_splits_a_version_and_a_correction_heals_it(spark, tmp_p
 def test_the_forecast_beats_no_change_on_the_years_held_back(spark, tables):
     found = rows(population_forecast(spark, tables).dropna(), "actual", "baseline", "forecast")
     assert len(found) > 400
-    baseline, forecast = (statistics.median(abs(row[n] / row[0] - 1) for row in found) for n in (1, 2))
+    baseline, forecast = (
+        statistics.median(abs(row[n] / row[0] - 1) for row in found) for n in (1, 2)
+    )
     assert forecast < baseline
 
 
 def test_later_figures_do_not_reach_the_forecast(spark, tables, tmp_path):
-    earlier = [row for row in source_rows(tables, "population_stats") if (row["perioden"] or "") < "2024"]
+    earlier = [
+        row for row in source_rows(tables, "population_stats") if (row["perioden"] or "") < "2024"
+    ]
     blind = population_forecast(spark, deliver(tmp_path, population_stats=earlier))
-    assert_same_rows(rows(blind.drop("actual")), rows(population_forecast(spark, tables).drop("actual")))
+    assert_same_rows(
+        rows(blind.drop("actual")), rows(population_forecast(spark, tables).drop("actual"))
+    )
 
 
 def test_odd_series_get_a_sane_forecast_or_none(spark, tmp_path):

@@ -38,7 +38,9 @@ def test_a_failed_release_is_invisible_and_a_rerun_completes_it(spark, small_tab
         assert len(list(tmp_path.glob("release-*/*/_SUCCESS"))) == 13
 
     published = "".join(path.read_text() for path in tmp_path.rglob("*.csv"))
-    stewards = {(row["databewaker"] or "").strip() for row in source_rows(small_tables, "form_entries")}
+    stewards = {
+        (row["databewaker"] or "").strip() for row in source_rows(small_tables, "form_entries")
+    }
     assert len(stewards) > 1 and not any(name in published for name in stewards if name)
 
 
@@ -48,7 +50,9 @@ def test_changed_input_starts_another_release(spark, tmp_path):
 
 
 def test_the_single_file_holds_the_numbered_lines_in_order(spark, either_size, tables, tmp_path):
-    lines = [line for _, line in rows(exports.affordable_share_portal_lines(spark, tables, tmp_path))]
+    lines = [
+        line for _, line in rows(exports.affordable_share_portal_lines(spark, tables, tmp_path))
+    ]
     written = Path(tmp_path, "D_41a.csv").read_text().splitlines()
     assert written == ["geoitem;geolevel;period;d_41a", *lines]
 
@@ -68,4 +72,6 @@ def test_the_consolidated_table_is_read_by_release_and_indicator(spark, tmp_path
     one = figures.where("release_no = 1 AND indicator_code = 'D_1a'")
     assert "PartitionFilters: [isnotnull(release_no" in physical_plan(one)
     last = one.where("record_no = 5")
-    assert rows(last, "period_year", "period_month", "value_text", "value") == [(2025, 6, "Ja", None)]
+    assert rows(last, "period_year", "period_month", "value_text", "value") == [
+        (2025, 6, "Ja", None)
+    ]

@@ -56,7 +56,10 @@ def test_another_topic_and_another_default_can_be_asked_for(spark, inputs):
 
 def test_tenure_exports_name_the_region_after_its_province(spark, inputs):
     found = indicators.survey_tenure_indicator(spark, inputs)
-    assert rows(found, "geoitem", "dim_eigendom_1", "mo_11b") == [("cr1", None, 39), ("cr1", "12", 60)]
+    assert rows(found, "geoitem", "dim_eigendom_1", "mo_11b") == [
+        ("cr1", None, 39),
+        ("cr1", "12", 60),
+    ]
 
 
 def test_a_distribution_may_miss_one_point_per_cell(spark, inputs):
@@ -67,9 +70,14 @@ def test_a_distribution_may_miss_one_point_per_cell(spark, inputs):
 
 
 def test_the_number_of_grid_rows_and_the_scaling_are_parameters(spark, tmp_path):
-    cells = sheet("grid_1", [["Titel"], [None, 2021, "2024*"], ["Blij", -0.25, 0.5], ["Boos", 0.75]])
+    cells = sheet(
+        "grid_1", [["Titel"], [None, 2021, "2024*"], ["Blij", -0.25, 0.5], ["Boos", 0.75]]
+    )
     inputs = deliver(tmp_path, sheet_cells=cells)
     columns = ["jaartal", "categorie", "waarde"]
-    assert rows(grids.survey_year_grid(spark, inputs), *columns) == [(2021, "Blij", -25), (2021, "Boos", 75)]
+    assert rows(grids.survey_year_grid(spark, inputs), *columns) == [
+        (2021, "Blij", -25),
+        (2021, "Boos", 75),
+    ]
     first = grids.survey_year_grid(spark, inputs, n_rows=1, as_percent=False)
     assert rows(first, *columns) == [(2021, "Blij", -0.25)]

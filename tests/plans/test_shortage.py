@@ -19,7 +19,9 @@ CELLS = [
     *sheet("demand_2019", [[]] * 4 + [spaced({5: 150, 10: 5, 20: 1250})]),
     *sheet("shortage_2021", [[], [NORTH, 1, 0.99]], sheet_name="Leeswijzer"),
     *sheet("shortage_2021", [[], [NORTH, 1, -0.125]], 1, "Actueel woningtekort"),
-    *sheet("shortage_2022", [[], [SOUTH, 1, "-4.4%"], ["Elders", 1, 0.5], [NORTH, 1], [MIDDLE, 1, 1]]),
+    *sheet(
+        "shortage_2022", [[], [SOUTH, 1, "-4.4%"], ["Elders", 1, 0.5], [NORTH, 1], [MIDDLE, 1, 1]]
+    ),
     *sheet("shortage_2023", [[], [], [], [2023, -500, -1, "x", -9]]),
     *sheet("shortage_2024", [["Titel"], ["Gebied", "Aandeel"], [MIDDLE, "geen cijfer"]]),
 ]
@@ -48,7 +50,10 @@ def test_a_new_year_only_needs_a_layout(spark, tmp_path):
     deliver(tmp_path, geo_areas=AREAS, sheet_cells=sheet("shortage_2026", [[SOUTH, 1, 2, 0.25]]))
     tables = read_tables(spark, tmp_path, "sheet_cells", "geo_areas")
     shortage = indicators.housing_shortage(*tables, [RateLayout(2026, range(3), 3)], {2026: 4.5})
-    assert rows(shortage, "geoitem", "period", "mo_11a") == [("cr3", "2026", 25), ("nl00", "2026", 4.5)]
+    assert rows(shortage, "geoitem", "period", "mo_11a") == [
+        ("cr3", "2026", 25),
+        ("nl00", "2026", 4.5),
+    ]
 
 
 def test_landed_workbooks_are_read_or_quarantined(spark, tmp_path):
@@ -110,7 +115,11 @@ def test_detection_reads_layouts_that_it_has_never_seen(spark, either_size, tmp_
         [None, "Tekort (%)", 9.1, 3.2, 9.2, 4.4, 9.3, 2],
     ]
     upright = [[], [None, "Tekort 2028", "Tekort 2027", "Gebied"]]
-    upright += [[None, -0.01, -0.09, NORTH], [None, "-2%", -0.09, MIDDLE], [None, -0.03, "x", SOUTH]]
+    upright += [
+        [None, -0.01, -0.09, NORTH],
+        [None, "-2%", -0.09, MIDDLE],
+        [None, -0.03, "x", SOUTH],
+    ]
     cells = [
         *sheet("tekort_2027", [["Over", NORTH], ["Versie", 5]]),
         *sheet("tekort_2027", sideways, 1, "Cijfers"),

@@ -36,8 +36,24 @@ HOT = {
 
 ODD_CELLS = ["1d", "NaN", "Infinity", "1e999", " 2.5 ", "2,9", ".5", "-4.4%", "%", "0", "3e9", ""]
 ODD_TEXT = {
-    "perioden": ["2024jj00", "2025MM13", "2025MM00", "2025 MAART", "2024**", "2024 *", "24", "2024\n"],
-    "datum_van_invoer": ["31-2-2025", "1-1-0999", "5-10-1582", "1-1-2019", "2-6-2031", "2-6-2025\n"],
+    "perioden": [
+        "2024jj00",
+        "2025MM13",
+        "2025MM00",
+        "2025 MAART",
+        "2024**",
+        "2024 *",
+        "24",
+        "2024\n",
+    ],
+    "datum_van_invoer": [
+        "31-2-2025",
+        "1-1-0999",
+        "5-10-1582",
+        "1-1-2019",
+        "2-6-2031",
+        "2-6-2025\n",
+    ],
     "verversingsfrequentie": ['["mei",1]', '["mei"] x', "['mei']", '[ "MEI" ]', "null", '"mei"'],
     "toelichting": ["31 juni 2025, 1 mei 2025", "op\n4 MAART 2024", "104 mei 2025 of 2 mei 20255"],
     "regios": ["NEDERLAND", " Nederland", "Nederland (NL)", "(CR)", "cr301 (CR)"],

@@ -28,7 +28,10 @@ def test_a_declared_schema_goes_by_name_and_turns_junk_into_null(spark, tmp_path
 
 
 def test_one_scan_refuses_files_with_different_headers(spark, tmp_path):
-    paths = [write_file(tmp_path / "a.csv", "x;y\n1;2\n"), write_file(tmp_path / "b.csv", "y;x\n2;1\n")]
+    paths = [
+        write_file(tmp_path / "a.csv", "x;y\n1;2\n"),
+        write_file(tmp_path / "b.csv", "y;x\n2;1\n"),
+    ]
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         scan_csv(spark, paths).collect()
 
@@ -67,7 +70,9 @@ def test_unusable_files_fail_the_scan_or_go_to_quarantine(spark, tmp_path):
 
 def test_a_missing_path_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.csv"):
-        scan_mixed_files(spark, [write_file(tmp_path / "a.csv", "x"), tmp_path / "absent.csv"], ["x"])
+        scan_mixed_files(
+            spark, [write_file(tmp_path / "a.csv", "x"), tmp_path / "absent.csv"], ["x"]
+        )
 
 
 def pages(spark, **contents):
@@ -96,7 +101,12 @@ def test_fields_of_the_wrong_type_are_null_and_their_record_stays(spark):
 def test_a_broken_page_gives_no_records_at_all(spark):
     whole = '{"value": [{"ID": 1}, {"ID": 2}]}'
     # The damage is made up for the test.
-    broken = {"cut": whole[:-6], "junk": whole + " x", "twice": whole + whole, "bracket": whole + "]"}
+    broken = {
+        "cut": whole[:-6],
+        "junk": whole + " x",
+        "twice": whole + whole,
+        "bracket": whole + "]",
+    }
     broken |= {"quotes": whole.replace('"', "'"), "list": f"[{whole}]", "empty": ""}
     broken |= {"error": '{"odata.error": {}}', "object": '{"value": {"ID": 1}}'}
     broken |= {"latin": whole.replace("ID", "\udce9")}

@@ -93,6 +93,7 @@ def test_records_skip_blank_rows_and_columns_without_a_header(spark):
 def test_paths_are_read_by_first_or_named_sheet_below_their_titles(spark, tmp_path):
     path = write_file(tmp_path / "a b+c.xlsx", workbook(Uitleg=[["x"]], Cijfers=[["titel"], [7]]))
     assert rows(scan_workbooks(spark, path), "file_path", "cell") == [(str(path), "x")]
-    assert rows(scan_workbooks(spark, [path], "Cijfers", skip_rows=1), "row_no", "cell") == [(0, "7")]
+    found = rows(scan_workbooks(spark, [path], "Cijfers", skip_rows=1), "row_no", "cell")
+    assert found == [(0, "7")]
     with pytest.raises(BadFilesError, match="the sheet is missing"):
         scan_workbooks(spark, path, "Anders")

@@ -20,15 +20,28 @@ def files_of(location):
 
 
 def test_the_dialect_quotes_only_what_needs_it(spark, tmp_path):
-    given = [(" a ", 1, 0.00015), ('zei "ja"', None, 12.0), ("a;b", -2, math.nan), ("", 0, None)]
+    given = [("#a ", 1, 0.00015), ('zei "ja"', None, 12.0), ("a;b", -2, math.nan), ("", 0, None)]
     table = literal_table(spark, given, "t string, n int, v double").coalesce(1)
     write_portal_csv(table, tmp_path / "out")
     (part,) = (tmp_path / "out").glob("*.csv")
-    assert part.read_bytes() == b't;n;v\n a ;1;0,00015\n"zei ""ja""";;12,0\n"a;b";-2;\n;0;\n'
+    assert part.read_bytes() == b't;n;v\n#a ;1;0,00015\n"zei ""ja""";;12,0\n"a;b";-2;\n;0;\n'
 
 
 def test_awkward_text_reads_back_unchanged(spark, tmp_path):
-    texts = ["#x", "a\rb", "a\r\nb", "a\nb", 'a\\"b', '"', "\\", " ", "\t", "é", "NULL", "x" * 10**6]
+    texts = [
+        "#x",
+        "a\rb",
+        "a\r\nb",
+        "a\nb",
+        'a\\"b',
+        '"',
+        "\\",
+        " ",
+        "\t",
+        "é",
+        "NULL",
+        "x" * 10**6,
+    ]
     given = [(text, text) for text in [*texts, None]]
     write_portal_csv(literal_table(spark, given, "a string, b string"), tmp_path / "out")
     assert rows(read_portal_csv(spark, tmp_path / "out", ["a", "b"])) == in_order(given)
@@ -56,6 +69,7 @@ def test_a_release_replaces_its_own_indicators_and_leaves_the_others(spark, tmp_
     }
     assert files_of(second.location("B")) == untouched
     assert foreign.read_text() == "theirs"
+    assert list(map(str, second.unused_folders())) == [str(first.location("A"))]
 
 
 def test_nothing_is_published_if_one_dataset_fails(spark, tmp_path):
@@ -79,6 +93,7 @@ def test_a_restart_keeps_finished_datasets_and_abandons_half_written_ones(spark,
     publication = publish_indicators(spark, tables, tmp_path, "spring")
     assert files_of(publication.location("A")) == kept
     assert rows(publication.read("B")) == [("cr1", "2,0")] * 2
+    assert [folder.name for folder in publication.unused_folders()] == ["B-killed"]
 
 
 @pytest.mark.parametrize("code", ["../A", "", "_manifest", "a/b"])

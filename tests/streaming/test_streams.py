@@ -62,8 +62,14 @@ def test_stops_and_arrival_order_neither_lose_nor_double(spark, odd_tables, tmp_
 
 def test_only_changed_totals_are_written_and_strangers_are_set_aside(spark, tmp_path):
     inputs, output = deliver(tmp_path / "in", geo_areas=AREAS), tmp_path / "out"
-    for delivery in ([(NORTH, 1, 5), (NORTH, 2, 7), ("Elders", 1, 1)], [(NORTH, 2, 1), (None, 1, 2)]):
-        deliver(tmp_path / "in", building_records=records("corop batch_no aantal_toevoegingen", *delivery))
+    for delivery in (
+        [(NORTH, 1, 5), (NORTH, 2, 7), ("Elders", 1, 1)],
+        [(NORTH, 2, 1), (None, 1, 2)],
+    ):
+        deliver(
+            tmp_path / "in",
+            building_records=records("corop batch_no aantal_toevoegingen", *delivery),
+        )
         totals = stream_construction_totals(spark, inputs, output)
     assert rows(totals, "year", "d_40a") == [(2024, 5), (2025, 8)]
     (second,) = output.glob("totals/change-2-*")
@@ -78,8 +84,13 @@ def test_a_redelivered_export_is_passed_over(spark, tmp_path):
         ("b.csv", "prov_code", "t|a|2009\n1"),
     )
     for _ in range(2):
-        cells = stream_survey_exports(spark, deliver(tmp_path / "in", survey_exports=exports), tmp_path)
-    assert rows(cells, "area_label", "answer", "value", "suppressed") == [(None, "a", 0, False), (None, "b", None, True)]
+        cells = stream_survey_exports(
+            spark, deliver(tmp_path / "in", survey_exports=exports), tmp_path
+        )
+    assert rows(cells, "area_label", "answer", "value", "suppressed") == [
+        (None, "a", 0, False),
+        (None, "b", None, True),
+    ]
     assert rows(StoredTable(spark, tmp_path / "quarantine").read(), "file_path") == [("b.csv",)]
 
 

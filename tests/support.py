@@ -151,13 +151,16 @@ def run_sql(statement: str, folder: object) -> pa.Table:
         for table in SCHEMAS:
             path = Path(f"{folder}/{table}.parquet")
             if path.exists():
-                database.read_parquet(f"{path}/*" if path.is_dir() else str(path)).create_view(table)
+                database.read_parquet(
+                    f"{path}/*" if path.is_dir() else str(path)
+                ).create_view(table)
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(df: DataFrame, statement: str, folder: object) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, folder: object) -> int:
     """Assert equal columns, types and rows. Returns the number of rows."""
-    actual, expected = df.toArrow(), run_sql(statement, folder)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(statement, folder)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(_tuples(actual), _tuples(expected))
     return actual.num_rows

@@ -2,6 +2,7 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,7 +10,7 @@ from regiometer.catalogue import JOBS
 from regiometer.examples import combining, expressions, filtering, publishing, reshaping
 from regiometer.operators.quality import NoRowsError
 from regiometer.sources.schemas import SCHEMAS
-from tests.support import assert_matches_sql, deliver
+from tests.support import assert_matches_sql, assert_same_rows, deliver
 
 EXAMPLES = [
     function
@@ -21,6 +22,7 @@ EXAMPLES = [
 # These decode workbooks, estimate or learn, and are tested by other means with their subject.
 WITHOUT_SQL = {
     "affordability_imputation",
+    "affordable_share_estimate",
     "detect_workbook_layouts",
     "distinct_plans_approx",
     "form_files_to_indicators",
@@ -40,28 +42,58 @@ def statement_of(job):
     return getattr(importlib.import_module(f"{package}.sql"), job.__name__.upper())
 
 
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_matches_its_sql(spark, tables, job):
-    assert assert_matches_sql(job(spark, tables), statement_of(job), tables) > 0
+def run_selected(request, spark, folder):
+    """Run the jobs of all tests that use the calling fixture, several at a time to save waiting."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    jobs = [test.callspec.params["job"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda one: one(spark, folder).toArrow(), job) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def empty_tables(tmp_path_factory):
+    return deliver(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    return run_selected(request, spark, tables)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_tables):
+    with session_settings(spark, AS_IF_LARGE):
+        return run_selected(request, spark, odd_tables)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_tables):
+    return run_selected(request, spark, empty_tables)
+
+
+@pytest.mark.parametrize("job", STATED_JOBS + EXAMPLES)
+def test_on_generated_tables(results, tables, job):
+    assert assert_matches_sql(results[job].result(), statement_of(job), tables) > 0
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_matches_its_sql_on_odd_and_skewed_tables(spark, odd_tables, as_if_large, job):
-    assert_matches_sql(job(spark, odd_tables), statement_of(job), odd_tables)
+def test_on_odd_and_skewed_tables_without_broadcasts(odd_results, odd_tables, job):
+    assert_matches_sql(odd_results[job].result(), statement_of(job), odd_tables)
 
 
 @pytest.mark.parametrize("job", JOBS.values())
-def test_job_takes_empty_tables(spark, tmp_path, job):
-    empty = deliver(tmp_path, **dict.fromkeys(SCHEMAS, ()))
+def test_on_empty_tables(empty_results, empty_tables, job):
     if job.__name__ in ("liveability_indicators", "publish_all_indicators"):
-        with pytest.raises(NoRowsError):
-            job(spark, empty)
+        assert isinstance(empty_results[job].exception(), NoRowsError)
     elif job in STATED_JOBS:
-        assert_matches_sql(job(spark, empty), statement_of(job), empty)
+        assert_matches_sql(empty_results[job].result(), statement_of(job), empty_tables)
     else:
-        assert job(spark, empty).isEmpty()
+        assert empty_results[job].result().num_rows == 0
 
 
-@pytest.mark.parametrize("example", EXAMPLES)
-def test_example_matches_its_sql(spark, small_tables, example):
-    assert assert_matches_sql(example(spark, small_tables), statement_of(example), small_tables) > 0
+@pytest.mark.parametrize(
+    "other", [[("a", 1.0)] * 2, [("a", 1.000001)], [("a", None)], [("b", 1.0)]]
+)
+def test_the_comparison_notices_a_difference(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows([("a", 1.0)], other)

@@ -16,7 +16,11 @@ BATCH_HEADER = (
     "Gemeente;COROP;Soort;Aantal toevoegingen;Aantal onttrekkingen;Huur/Koop;Prijsklasse;"
     "Woningtype;In-/uitbreidingslocatie"
 )
-POPULATION = {"RegioS": "Oost (CR)", "Perioden": "2002", "BevolkingAanHetEindeVanDePeriode_15": 277748}
+POPULATION = {
+    "RegioS": "Oost (CR)",
+    "Perioden": "2002",
+    "BevolkingAanHetEindeVanDePeriode_15": 277748,
+}
 
 DELIVERIES = {
     "geo_areas/areas.csv": "geoitem;area_name;area_level;parent_geoitem;sort_no;area_km2;"
@@ -46,7 +50,8 @@ DELIVERIES = {
     "form_entries/pv1/spring.xlsx": workbook(
         S=[["Indicator_nr", "Invoerveld", "Datum van invoer"], ["R_118a", 2, date(2025, 1, 9)]]
     ),
-    "form_entries/pv1/autumn.csv": "\ufeffDatum van invoer;Indicator_nr;Invoerveld\n2-6-2025;R_118a;28",
+    "form_entries/pv1/autumn.csv": "\ufeffDatum van invoer;Indicator_nr;Invoerveld\n"
+    "2-6-2025;R_118a;28",
 }
 
 
@@ -60,7 +65,9 @@ def inputs(spark, tmp_path):
 def test_deliveries_become_portal_files(inputs, tmp_path, capsys):
     assert main(["publish", str(inputs), f"{tmp_path}/out", "--files", f"{tmp_path}/files"]) == 0
     assert "geoitem;period;mo_12d;geolevel" in capsys.readouterr().out
-    files = {path.stem: sorted(path.read_text().split()[1:]) for path in tmp_path.glob("files/*.csv")}
+    files = {
+        path.stem: sorted(path.read_text().split()[1:]) for path in tmp_path.glob("files/*.csv")
+    }
     assert files.pop("MO_11a")[:3] == [
         "cr1;corop_id;2,3376719894872324;2023",
         "cr1;corop_id;4,3999999999999995;2024",
@@ -74,7 +81,11 @@ def test_deliveries_become_portal_files(inputs, tmp_path, capsys):
         "MO_12d": ["cr1;2002;3,075233665048893;corop_id"],
         "D_40a": ["cr1;corop_code;2023;1025", "cr1;corop_code;2024;8", "cr1;corop_code;2025;5"],
         "D_40b": ["cr1;corop_code;2024;5", "cr1;corop_code;2025;5"],
-        "D_41a": ["cr1;corop_code;2023;59,0", "cr1;corop_code;2024;100,0", "cr1;corop_code;2025;0,0"],
+        "D_41a": [
+            "cr1;corop_code;2023;59,0",
+            "cr1;corop_code;2024;100,0",
+            "cr1;corop_code;2025;0,0",
+        ],
         "R_118a": ["pv1;prov_id;m1y2025;2", "pv1;prov_id;m6y2025;28"],
     }
 
@@ -84,10 +95,13 @@ def test_deliveries_become_portal_files(inputs, tmp_path, capsys):
     [
         ("neighbourhood_scores/scores.csv", "bu_code,jaar,lbm\n", "fys, vrz"),
         ("building_records/2025.csv", "COROP;Soort\n", "Gemeente, Aantal toevoegingen"),
+        ("population_stats/37230NED/page_1.json", '{"value": [{"RegioS": "x"}]}', "perioden, bev"),
         ("form_entries/pv1/notes.txt", "geen export", "notes.txt: unsupported file type"),
     ],
 )
-def test_bad_input_is_named_and_nothing_is_written(inputs, tmp_path, capsys, name, content, message):
+def test_bad_input_is_named_and_nothing_is_written(
+    inputs, tmp_path, capsys, name, content, message
+):
     write_file(inputs / name, content)
     assert main(["publish", str(inputs), f"{tmp_path}/out"]) == 1
     assert message in capsys.readouterr().err
