@@ -10,7 +10,13 @@ from regiometer.catalogue import JOBS
 from regiometer.examples import combining, expressions, filtering, publishing, reshaping
 from regiometer.operators.quality import NoRowsError
 from regiometer.sources.schemas import SCHEMAS
-from tests.support import assert_matches_sql, assert_same_rows, deliver
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_same_rows,
+    deliver,
+    session_settings,
+)
 
 EXAMPLES = [
     function
