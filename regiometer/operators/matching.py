@@ -18,15 +18,15 @@ def containing_any(names: DataFrame, listed: DataFrame) -> DataFrame:
     looked up. The work per name depends on its length and not on the size of the list.
     """
     lengths = listed.agg(F.collect_set(F.length("name"))).scalar()
-    room = F.length("name") - F.col("length")
+    every_substring = F.concat(F.lit("(?s)(?=(.{"), "length", F.lit("})).?"))
+    substrings = F.array_distinct(F.regexp_extract_all("name", every_substring, 1))
     pieces = (
         names.select("name")
         .distinct()
         .withColumn("lengths", lengths)
         .select("name", F.explode("lengths").alias("length"))
-        .where(room >= 0)
-        .withColumn("start", _each(1, room + 1))
-        .select("name", F.substr("name", "start", "length").alias("piece"))
+        .where(F.col("length") <= F.length("name"))
+        .select("name", F.explode(substrings).alias("piece"))
     )
     wanted = listed.select(F.col("name").alias("piece"))
     return lookup(pieces, wanted, "piece", "left_semi").select("name").distinct()

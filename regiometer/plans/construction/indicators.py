@@ -48,7 +48,10 @@ def construction_datasets(series: DataFrame) -> dict[str, DataFrame]:
 def construction_indicators(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish gross additions, net additions and the affordable share, sorted by area and year."""
+    """Publish gross additions, net additions and the affordable share, sorted by area and year.
+
+    The input may also be a history file and ordered batch files (`deliveries.read_batches`).
+    """
     series = materialize(regional_construction(spark, input_dir))
     publish_indicators(spark, construction_datasets(series), output_folder(spark, output_dir))
     return series

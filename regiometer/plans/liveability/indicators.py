@@ -62,7 +62,11 @@ def liveability_datasets(means: DataFrame) -> dict[str, DataFrame]:
 def liveability_indicators(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish mean liveability, physical-environment and amenities scores per region and year."""
+    """Publish mean liveability, physical-environment and amenities scores per region and year.
+
+    The scores may also be comma-separated files (`deliveries.read_scores`). Nothing is published
+    if a required column is missing or no score matches the crosswalk.
+    """
     means = materialize(regional_liveability(spark, input_dir))
     publish_indicators(spark, liveability_datasets(means), output_folder(spark, output_dir))
     return means

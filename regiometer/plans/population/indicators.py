@@ -59,7 +59,10 @@ def area_per_resident_datasets(rates: DataFrame) -> dict[str, DataFrame]:
 def area_per_resident_indicator(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish square kilometres per 1,000 residents for each region and the country, per year."""
+    """Publish square kilometres per 1,000 residents for each region and the country, per year.
+
+    The statistics may also be landed pages, found by table code (`deliveries.read_population`).
+    """
     rates = materialize(regional_area_per_resident(spark, input_dir))
     publish_indicators(spark, area_per_resident_datasets(rates), output_folder(spark, output_dir))
     return rates

@@ -7,7 +7,7 @@ from regiometer.functions.csv_text import field_named
 from regiometer.functions.numbers import parse_decimal_comma
 from regiometer.functions.periods import portal_month, portal_year
 from regiometer.operators.filters import filter_in_list
-from regiometer.sources.delimited import text_records, with_header
+from regiometer.sources.delimited import chunk_records, text_chunks
 from regiometer.sources.tables import read_table
 from regiometer.storage.stored_table import save_table
 from regiometer.storage.workspace import output_folder
@@ -82,4 +82,4 @@ def portal_release_diff(
 
 def _split(files: DataFrame, separator: str) -> DataFrame:
     lowered = F.transform("header", lambda name: F.lower(name))
-    return text_records(with_header(files, separator).withColumn("lowered", lowered), separator)
+    return chunk_records(text_chunks(files, separator).withColumn("lowered", lowered), separator)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from regiometer.functions.codes import NATIONAL_LEVEL, NATIONAL_NAME
 from regiometer.functions.columns import pinned
-from regiometer.functions.csv_text import field_named
+from regiometer.functions.csv_text import csv_header, field_named
 from regiometer.operators.quality import require_columns
-from regiometer.sources.delimited import text_records, with_header
+from regiometer.sources.delimited import chunk_records, text_chunks
 
 # The parts of a `|`-packed header, in the two layouts that are exported.
 BY_ANSWER = ("topic", "answer", "period")
@@ -28,7 +28,8 @@ def is_national_export() -> Column:
 def exports_without_id(exports: DataFrame) -> DataFrame:
     """`file_path` and `reason` of the exports whose rows cannot be tied to an area."""
     reason = F.concat(F.lit("missing columns "), _id_header()).alias("reason")
-    return with_header(exports).where(~_has_id_column()).select("file_path", reason)
+    headed = exports.withColumn("header", csv_header("csv_text", ";"))
+    return headed.where(~_has_id_column()).select("file_path", reason)
 
 
 def crosstab_rows(
@@ -40,18 +41,18 @@ def crosstab_rows(
     """One row per data record, with its `area_label`, its `fields` and its file's `columns`.
 
     `columns` describes the headers that have one of the `layouts` and the `topic`. A file without
-    any is not split into records, nor, with `need_id`, is a file without an id column. Look up
-    areas on these rows, which are far fewer than their cells.
+    any gives no rows, and with `need_id` neither does a file without an id column. Look up areas on
+    these rows, which are far fewer than their cells.
     """
     names = ["file_path", "geolevel", "csv_text"]
     files = require_columns(exports, names, "survey_exports").select(names)
     if topic:
-        # Spares most files the parsing of their header. A quote is spelt differently in CSV.
+        # Spares most files the parsing. A quote is spelt differently in CSV.
         files = files.where(F.col("csv_text").contains(topic.partition('"')[0]))
-    headed = with_header(files).where(_has_id_column() | F.lit(not need_id))
+    headed = text_chunks(files).where(_has_id_column() | F.lit(not need_id))
     described = headed.withColumn("columns", pinned(_unpacked(layouts, topic)))
     return (
-        text_records(described.where(F.size("columns") > 0))
+        chunk_records(described.where(F.size("columns") > 0))
         .where(F.col("record_no") > 0)
         .withColumn("area_label", field_named(_id_header(), "header", "fields"))
         .drop("header")

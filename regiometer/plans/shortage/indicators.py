@@ -124,7 +124,10 @@ def shortage_datasets(shortage: DataFrame) -> dict[str, DataFrame]:
 def housing_shortage_indicator(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the housing shortage, harmonised from six yearly layouts and a national series."""
+    """Publish the housing shortage, harmonised from six yearly layouts and a national series.
+
+    The workbooks may also be `.xlsx` files (`deliveries.read_sheet_cells`).
+    """
     shortage = materialize(regional_shortage(spark, input_dir))
     publish_indicators(spark, shortage_datasets(shortage), output_folder(spark, output_dir))
     return shortage

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regiometer.functions.columns import named, pinned
-from regiometer.functions.csv_text import csv_fields, csv_header, csv_records
+from regiometer.functions.csv_text import csv_fields, csv_records
 from regiometer.functions.numbers import parse_number
 from regiometer.functions.periods import parse_date
 from regiometer.operators.balance import spread
 from regiometer.operators.quality import require_columns
 from regiometer.sources.files import Paths, existing_paths, utf8_text
 
+RECORDS_PER_CHUNK = 2000
+
 
 def scan_csv(
     spark: SparkSession,
@@ -47,41 +49,53 @@ def apply_schema(
     for field in StructType.fromDDL(schema):
         header = (headers or {}).get(field.name, field.name)
         source = named(header) if header in text.columns else F.lit(None)
-        columns.append(
-            _parse(source.cast("string"), field.dataType.simpleString()).alias(field.name)
-        )
+        typed = _parse(source.cast("string"), field.dataType.simpleString())
+        columns.append(typed.alias(field.name))
     return text.select(columns)
 
 
-def with_header(files: DataFrame, separator: str = ";") -> DataFrame:
-    """Add the `header` of each file's `csv_text`, which is null if the file has no records."""
-    return spread(files).withColumn("header", pinned(csv_header("csv_text", separator)))
+def text_chunks(files: DataFrame, separator: str = ";") -> DataFrame:
+    """Cut each file's `csv_text` into chunks of records, each with the file's `header`.
+
+    Most files are one chunk, but a huge one can be shared among tasks. A file without records is
+    one chunk with a null header. Derive what follows from the header here, before `chunk_records`.
+    """
+    carried = [name for name in files.columns if name != "csv_text"]
+    last = F.greatest(F.size("records") - 1, F.lit(0))
 
+    def chunk(start: Column) -> Column:
+        records = F.slice("records", start + 1, RECORDS_PER_CHUNK)
+        return F.struct(start.alias("_start"), records.alias("_chunk"))
 
-def text_records(files: DataFrame, separator: str = ";") -> DataFrame:
-    """Replace each file's `csv_text` by its records: `record_no`, from 1, and their `fields`.
+    chunks = F.transform(F.sequence(F.lit(0), last, F.lit(RECORDS_PER_CHUNK)), chunk)
+    split = files.select(*carried, pinned(csv_records("csv_text", separator)).alias("records"))
+    headed = split.withColumn("header", F.get("records", 0))
+    cut = headed.select(*carried, "header", F.inline(chunks))
+    return spread(cut).withColumn("header", pinned(csv_fields("header", separator)))
+
+
+def chunk_records(chunks: DataFrame, separator: str = ";") -> DataFrame:
+    """One row per record of `text_chunks`, with its `record_no`, from 1, and its `fields`.
 
     Every file also has exactly one row with `record_no` 0 and null `fields`, which stands for the
-    file itself. Derive what follows from the header before this step, once for a whole file.
+    file itself.
     """
-    carried = [name for name in files.columns if name != "csv_text"]
-    records = F.posexplode_outer(csv_records("csv_text", separator)).alias("place", "raw")
-    return files.select(*carried, records).select(
-        *carried,
-        F.coalesce("place", F.lit(0)).alias("record_no"),
-        pinned(F.when(F.col("place") > 0, csv_fields("raw", separator))).alias("fields"),
-    )
+    carried = [name for name in chunks.columns if name not in ("_start", "_chunk")]
+    record_no = F.col("_start") + F.coalesce("place", F.lit(0))
+    fields = F.when(record_no > 0, csv_fields("raw", separator))
+    records = chunks.select("*", F.posexplode_outer("_chunk").alias("place", "raw"))
+    return records.select(*carried, record_no.alias("record_no"), pinned(fields).alias("fields"))
 
 
 def csv_file_records(
     files: DataFrame, separator: str = ";", carry: Sequence[str] = ("file_path",)
 ) -> DataFrame:
-    """The `header` and `text_records` of UTF-8 `file_bytes`, or a `problem` if there are none."""
+    """The `header` and `chunk_records` of UTF-8 `file_bytes`, or a `problem` if there are none."""
     decoded = files.select(*carry, utf8_text().alias("csv_text"))
-    headed = with_header(decoded.withColumn("is_text", F.col("csv_text").isNotNull()), separator)
+    chunks = text_chunks(decoded.withColumn("is_text", F.col("csv_text").isNotNull()), separator)
     problem = F.when(~F.col("is_text"), "not valid UTF-8")
     problem = problem.when(F.col("header").isNull(), "no header row")
-    return text_records(headed, separator).withColumn("problem", problem).drop("is_text")
+    return chunk_records(chunks, separator).withColumn("problem", problem).drop("is_text")
 
 
 def _parse(text: Column, data_type: str) -> Column:

@@ -1,9 +1,11 @@
 """The input folder: each source table as Parquet, or as the files that its supplier delivers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiometer.session import prefer_jvm_case_mapping
+from regiometer.session import in_parallel, prefer_jvm_case_mapping
 from regiometer.sources import deliveries
 from regiometer.sources.files import read_files
 from regiometer.storage.locations import Location
@@ -42,7 +44,7 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of `input_dir`, in the order asked."""
-    return [read_table(spark, input_dir, name) for name in names]
+    return in_parallel(spark, [partial(read_table, spark, input_dir, name) for name in names])
 
 
 def read_landed(spark: SparkSession, input_dir: str, folder: str = "") -> DataFrame:

@@ -80,11 +80,14 @@ class StoredTable:
         previous, state = self._manifest.current()
         version = previous + 1
         stamped = rows.withColumn(VERSION, F.lit(version))
+        schema = stamped.schema.jsonValue()
+        if keep_parts and state and _column_types(state["schema"]) != _column_types(schema):
+            raise ValueError(f"{self._folder} has other columns than {', '.join(rows.columns)}")
         with self._folder.attempt(f"change-{version}") as part:
             stamped.write.partitionBy(*partition_by).parquet(str(part))
         parts = [*(state.get("parts", []) if keep_parts else []), part.name]
         labels = state.get("labels", {}) | ({label: part.name} if label else {})
-        shape = {"keys": self.keys or state.get("keys", []), "schema": stamped.schema.jsonValue()}
+        shape = {"keys": self.keys or state.get("keys", []), "schema": schema}
         self._manifest.commit(version, {"parts": parts, "labels": labels, **shape})
         return parts
 
@@ -94,3 +97,7 @@ def save_table(rows: DataFrame, path: object, partition_by: Sequence[str] = ())
     table = StoredTable(rows.sparkSession, path)
     table.replace(rows, partition_by)
     return table.read()
+
+
+def _column_types(schema: dict) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in StructType.fromJson(schema)}

@@ -1,15 +1,17 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from regiometer.operators.quality import DataQualityWarning, MissingColumnsError
-from regiometer.sources.delimited import scan_csv
+from regiometer.sources.delimited import RECORDS_PER_CHUNK, chunk_records, scan_csv, text_chunks
 from regiometer.sources.literals import literal_table
 from regiometer.sources.mixed import scan_mixed_files
 from regiometer.sources.problems import BadFilesError
 from regiometer.sources.statistics import page_records, scan_statistics_table
+from regiometer.sources.tables import read_table
 from regiometer.storage.stored_table import StoredTable
-from tests.support import rows, workbook, write_file
+from tests.support import deliver, rows, workbook, write_file
 
 POPULATION = "BevolkingAanHetEindeVanDePeriode_15"
 
@@ -68,6 +70,20 @@ def test_unusable_files_fail_the_scan_or_go_to_quarantine(spark, tmp_path):
     assert rows(StoredTable(spark, tmp_path / "q").read()) == expected
 
 
+@pytest.mark.parametrize("size", [RECORDS_PER_CHUNK - 1, RECORDS_PER_CHUNK, 9 * RECORDS_PER_CHUNK])
+def test_a_file_of_several_chunks_keeps_its_header_and_numbering(spark, tmp_path, size):
+    path = write_file(tmp_path / "a.csv", "y;x" + "".join(f'\n\n"a\n";{n}' for n in range(size)))
+    found = rows(scan_mixed_files(spark, path, ["x"]), "record_no", "x")
+    assert found == [(n + 1, str(n)) for n in range(size)]
+
+
+def test_one_huge_file_is_shared_among_tasks(spark, tmp_path):
+    text = "x" + "".join(f"\n{hash(str(n))}" for n in range(100_000))
+    deliver(tmp_path, survey_exports=[{"csv_text": text}])
+    records = chunk_records(text_chunks(read_table(spark, tmp_path, "survey_exports")))
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_missing_path_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.csv"):
         scan_mixed_files(

@@ -68,6 +68,15 @@ def test_replacing_does_not_disturb_a_reader_of_the_old_content(spark, tmp_path)
     assert rows(old) == [("a", 1)]
 
 
+def test_rows_of_another_shape_are_refused(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.add(pairs(spark, ("a", 1)))
+    table.add(pairs(spark, ("b", 2)).select("v", "k"))
+    with pytest.raises(ValueError, match="other columns"):
+        table.add(pairs(spark, ("c", 3)).withColumn("v", F.lit("three")))
+    assert rows(table.read(), "k", "v") == [("a", 1), ("b", 2)]
+
+
 def test_reading_what_was_never_stored_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, tmp_path).read()

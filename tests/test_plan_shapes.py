@@ -81,5 +81,5 @@ def test_the_profile_reads_only_its_year(spark, tables):
 
 def test_a_file_is_parsed_once_and_not_again_in_a_filter(spark, tables):
     plan = physical_plan(survey_share_check(spark, tables))
-    assert plan.count("regexp_extract(csv_text") == plan.count("regexp_extract_all(csv_text") == 1
+    assert len(re.findall(r"regexp_extract(_all)?\(csv_text", plan)) == 1
     assert not re.search("Filter .*regexp_extract", plan)
