@@ -1,9 +1,12 @@
 """The command line: `publish` a release, `run` any job, or list the `jobs`."""
 
 import argparse
+import ast
 import inspect
 import sys
 from collections.abc import Sequence
+from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -51,9 +54,26 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
         )
+        command.add_argument(
+            "--set",
+            action="append",
+            default=[],
+            type=_parameter,
+            metavar="NAME=VALUE",
+            help="a parameter of the job, such as years=[2022,2024]",
+        )
     return parser
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    """A name and its value: a date like 2025-01-01, a Python literal, or else plain text."""
+    name, _, value = text.partition("=")
+    parse = date.fromisoformat if value.count("-") == 2 else ast.literal_eval
+    with suppress(ValueError, SyntaxError):
+        return name, parse(value)
+    return name, value
+
+
 def _list_jobs() -> None:
     for subject, jobs in SUBJECTS.items():
         print(f"{subject}:")
@@ -62,7 +82,9 @@ def _list_jobs() -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    shapes = publish_all_indicators(spark, options.input_dir, options.output_dir, options.name)
+    shapes = publish_all_indicators(
+        spark, options.input_dir, options.output_dir, options.name, **dict(options.set)
+    )
     shapes.show(truncate=False)
     if options.files:
         Publication(spark, options.output_dir).export_files(options.files)
@@ -70,6 +92,10 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    writes = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.input_dir, *([options.output_dir] if writes else []))
+    accepted, given = list(inspect.signature(job).parameters)[2:], dict(options.set)
+    if unknown := sorted(set(given) - set(accepted)):
+        raise InputError(f"{options.job} does not take {', '.join(unknown)}")
+    if "output_dir" in accepted:
+        given["output_dir"] = options.output_dir
+    result = job(spark, options.input_dir, **given)
     save_table(result, f"{options.output_dir}/result").show()

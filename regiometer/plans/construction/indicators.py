@@ -34,10 +34,12 @@ def construction_series(
     return union_sources([earlier, unpivot_wide(recent, SERIES_KEYS, "indicator", "value")])
 
 
-def regional_construction(spark: SparkSession, input_dir: str) -> DataFrame:
+def regional_construction(
+    spark: SparkSession, input_dir: str, first_year: int = FIRST_BATCH_YEAR
+) -> DataFrame:
     """The three construction series, without publishing them."""
     names = ["construction_history", "building_records", "geo_areas"]
-    return construction_series(*read_tables(spark, input_dir, *names))
+    return construction_series(*read_tables(spark, input_dir, *names), first_year)
 
 
 def construction_datasets(series: DataFrame) -> dict[str, DataFrame]:
@@ -46,12 +48,15 @@ def construction_datasets(series: DataFrame) -> dict[str, DataFrame]:
 
 
 def construction_indicators(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_year: int = FIRST_BATCH_YEAR,
 ) -> DataFrame:
     """Publish gross additions, net additions and the affordable share, sorted by area and year.
 
     The input may also be a history file and ordered batch files (`deliveries.read_batches`).
     """
-    series = materialize(regional_construction(spark, input_dir))
+    series = materialize(regional_construction(spark, input_dir, first_year))
     publish_indicators(spark, construction_datasets(series), output_folder(spark, output_dir))
     return series

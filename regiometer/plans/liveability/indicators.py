@@ -45,10 +45,12 @@ def liveability_scores(
     )
 
 
-def regional_liveability(spark: SparkSession, input_dir: str) -> DataFrame:
+def regional_liveability(
+    spark: SparkSession, input_dir: str, years: Sequence[int] = PUBLISHED_YEARS
+) -> DataFrame:
     """The three liveability means per region and published year, without publishing them."""
     areas = read_table(spark, input_dir, "geo_areas")
-    return liveability_scores(*read_score_inputs(spark, input_dir), areas)
+    return liveability_scores(*read_score_inputs(spark, input_dir), areas, years)
 
 
 def liveability_datasets(means: DataFrame) -> dict[str, DataFrame]:
@@ -60,13 +62,16 @@ def liveability_datasets(means: DataFrame) -> dict[str, DataFrame]:
 
 
 def liveability_indicators(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    years: Sequence[int] = PUBLISHED_YEARS,
 ) -> DataFrame:
     """Publish mean liveability, physical-environment and amenities scores per region and year.
 
     The scores may also be comma-separated files (`deliveries.read_scores`). Nothing is published
     if a required column is missing or no score matches the crosswalk.
     """
-    means = materialize(regional_liveability(spark, input_dir))
+    means = materialize(regional_liveability(spark, input_dir, years))
     publish_indicators(spark, liveability_datasets(means), output_folder(spark, output_dir))
     return means

@@ -1,14 +1,14 @@
 """Releasing all thirteen indicators at once."""
 
 import hashlib
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from regiometer import __version__
-from regiometer.operators.quality import indicator_shapes
+from regiometer.operators.quality import InputError, indicator_shapes
 from regiometer.plans.construction import indicators as construction
 from regiometer.plans.forms import indicators as forms
 from regiometer.plans.liveability import indicators as liveability
@@ -24,60 +24,91 @@ from regiometer.storage.workspace import materialize, output_folder
 
 @dataclass(frozen=True)
 class IndicatorJob:
-    """A computation, and the datasets into which its result is split."""
+    """A computation with the `parameters` it takes, and the datasets its result is split into."""
 
     codes: Collection[str]
-    compute: Callable[[SparkSession, str], DataFrame]
+    compute: Callable[..., DataFrame]
     datasets: Callable[[DataFrame], dict[str, DataFrame]]
+    parameters: Collection[str] = ()
+
+    def plan(self, spark: SparkSession, input_dir: str, given: Mapping[str, object]) -> DataFrame:
+        own = {name: value for name, value in given.items() if name in self.parameters}
+        return self.compute(spark, input_dir, **own)
 
 
 INDICATOR_JOBS = (
     IndicatorJob(
-        PUBLISHED_MEASURES.values(),
-        liveability.regional_liveability,
-        liveability.liveability_datasets,
+        codes=PUBLISHED_MEASURES.values(),
+        compute=liveability.regional_liveability,
+        datasets=liveability.liveability_datasets,
+        parameters=["years"],
+    ),
+    IndicatorJob(
+        codes=["MO_11b"],
+        compute=satisfaction.provincial_satisfaction,
+        datasets=satisfaction.satisfaction_datasets,
+        parameters=["topic"],
+    ),
+    IndicatorJob(
+        codes=["MO_11a"],
+        compute=shortage.regional_shortage,
+        datasets=shortage.shortage_datasets,
     ),
     IndicatorJob(
-        ["MO_11b"], satisfaction.provincial_satisfaction, satisfaction.satisfaction_datasets
+        codes=["MO_12d"],
+        compute=population.regional_area_per_resident,
+        datasets=population.area_per_resident_datasets,
     ),
-    IndicatorJob(["MO_11a"], shortage.regional_shortage, shortage.shortage_datasets),
     IndicatorJob(
-        ["MO_12d"], population.regional_area_per_resident, population.area_per_resident_datasets
+        codes=construction.CODES.values(),
+        compute=construction.regional_construction,
+        datasets=construction.construction_datasets,
+        parameters=["first_year"],
     ),
     IndicatorJob(
-        construction.CODES.values(),
-        construction.regional_construction,
-        construction.construction_datasets,
+        codes=forms.PUBLISHED_CODES,
+        compute=forms.provincial_form_values,
+        datasets=forms.form_datasets,
     ),
-    IndicatorJob(forms.PUBLISHED_CODES, forms.provincial_form_values, forms.form_datasets),
 )
 
 
 def publish_all_indicators(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, name: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    name: str | None = None,
+    jobs: Sequence[IndicatorJob] = INDICATOR_JOBS,
+    **parameters: object,
 ) -> DataFrame:
     """Run the six indicator jobs, publish their datasets as one release, and report each shape.
 
     Nothing becomes visible unless every job succeeds. The release is by default named after the
     state of the input folder, so that running again after a stop writes only what is missing, while
-    changed input starts afresh. The shapes are counted from the files as written.
+    changed input starts afresh. The shapes are counted from the files as written. `parameters`,
+    such as `years` or `topic`, go to the jobs that take them.
     """
+    if unknown := set(parameters).difference(*(job.parameters for job in jobs)):
+        raise InputError(f"no indicator job takes {', '.join(sorted(unknown))}")
     output = output_folder(spark, output_dir)
-    release = Release(spark, output, name or release_name(spark, input_dir))
+    release = Release(spark, output, name or release_name(spark, input_dir, **parameters))
     finished = release.finished()
-    pending = [job for job in INDICATOR_JOBS if not finished.issuperset(job.codes)]
+    pending = [job for job in jobs if not finished.issuperset(job.codes)]
     # Building the plans checks the columns of every input, before anything is written.
-    results = in_parallel(spark, [partial(job.compute, spark, input_dir) for job in pending])
+    results = in_parallel(
+        spark, [partial(job.plan, spark, input_dir, parameters) for job in pending]
+    )
     in_parallel(spark, [partial(_stage, release, *pair) for pair in zip(pending, results)])
     publication = release.commit()
     return indicator_shapes({code: publication.read(code) for code in sorted(release.finished())})
 
 
-def release_name(spark: SparkSession, input_dir: str) -> str:
-    """A name that changes with the size or date of any input, and with the library's version."""
+def release_name(spark: SparkSession, input_dir: str, **parameters: object) -> str:
+    """A name that changes with the size or date of any input, a parameter or the version."""
     folder = Location(spark, input_dir)
     inputs = [folder / name for name in folder.names()]
-    state = [__version__, *((one.name, one.size(), one.modified_at()) for one in inputs)]
+    state = [(one.name, one.size(), one.modified_at()) for one in inputs]
+    state += [__version__, *sorted(parameters.items())]
     return f"release-{hashlib.sha256(repr(state).encode()).hexdigest()[:16]}"
 
 

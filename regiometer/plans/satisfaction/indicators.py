@@ -63,9 +63,11 @@ def survey_crosstab(
     )
 
 
-def provincial_satisfaction(spark: SparkSession, input_dir: str) -> DataFrame:
+def provincial_satisfaction(
+    spark: SparkSession, input_dir: str, topic: str = DWELLING_TOPIC
+) -> DataFrame:
     """MO_11b per export, area, year and answer, without publishing it."""
-    cells = survey_crosstab(*read_tables(spark, input_dir, "survey_exports", "geo_areas"))
+    cells = survey_crosstab(*read_tables(spark, input_dir, "survey_exports", "geo_areas"), topic)
     return cells.select("file_path", *SERIES_KEYS, "dim_tevredenheid_1", "mo_11b")
 
 
@@ -74,11 +76,11 @@ def satisfaction_datasets(shares: DataFrame) -> dict[str, DataFrame]:
 
 
 def housing_satisfaction_indicator(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, topic: str = DWELLING_TOPIC
 ) -> DataFrame:
     """Publish satisfaction with the dwelling; exports without an id column go to `quarantine`."""
     output = output_folder(spark, output_dir)
-    shares = materialize(provincial_satisfaction(spark, input_dir))
+    shares = materialize(provincial_satisfaction(spark, input_dir, topic))
     unusable = exports_without_id(read_table(spark, input_dir, "survey_exports"))
     listed = save_table(unusable, output / "quarantine")
     report(listed.count(), f"export(s) without an id column are listed in {output}/quarantine")

@@ -26,9 +26,9 @@ def test_a_failed_release_is_invisible_and_a_rerun_completes_it(spark, small_tab
         raise RuntimeError("stopped")
 
     *sound, last = release.INDICATOR_JOBS
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(release, "INDICATOR_JOBS", [*sound, replace(last, datasets=stop)])
-        release.publish_all_indicators(spark, small_tables, tmp_path)
+    jobs = [*sound, replace(last, datasets=stop)]
+    with pytest.raises(RuntimeError, match="stopped"):
+        release.publish_all_indicators(spark, small_tables, tmp_path, jobs=jobs)
     assert Publication(spark, tmp_path).codes == []
     assert len(list(tmp_path.glob("release-*/*/_SUCCESS"))) == 9
 

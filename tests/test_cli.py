@@ -116,6 +116,24 @@ def test_any_job_can_be_run_by_name(spark, inputs, tmp_path):
     assert Publication(spark, tmp_path / "out").codes == ["MO_12d"]
 
 
+def test_parameters_reach_the_jobs_that_take_them(spark, inputs, tmp_path):
+    folders = [str(inputs), f"{tmp_path}/out"]
+    write_file(inputs / "survey_exports/prov_code/b.csv", "Provincies;Fijn huis|Ja|2012\nX;7")
+    assert main(["publish", *folders, "--set", "topic=Fijn huis", "--set", "first_year=2030"]) == 0
+    publication = Publication(spark, tmp_path / "out")
+    assert rows(publication.read("MO_11b"), "MO_11b") == [("7",)]
+    assert rows(publication.read("D_40b"), "period") == [("2030",), ("2031",)]
+
+    assert main(["run", "form_monthly_carry_forward", *folders, "--set", "last=2025-02-01"]) == 0
+    assert StoredTable(spark, tmp_path / "out/result").read().count() == 2
+
+
+@pytest.mark.parametrize("command", [["publish"], ["run", "history_outliers"]])
+def test_an_unknown_parameter_is_refused(inputs, tmp_path, capsys, command):
+    assert main([*command, str(inputs), f"{tmp_path}/out", "--set", "yaers=[2024]"]) == 1
+    assert "yaers" in capsys.readouterr().err
+
+
 def test_batches_are_numbered_by_their_place_in_the_list(spark, inputs):
     paths = [inputs / "building_records" / name for name in ("2025.csv", "2024.xlsx")]
     assert rows(read_batches(spark, paths), "batch_no", "aantal_toevoegingen") == [(1, 5), (2, 8)]
