@@ -7,6 +7,7 @@ from regiometer.operators.reshape import add_constants, unpivot_wide
 from regiometer.plans.construction.history import DWELLING_COUNTS, regional_history
 from regiometer.plans.construction.records import batch_numbers, construction_metrics
 from regiometer.sources.tables import read_tables
+from regiometer.storage.locations import Path
 from regiometer.storage.stored_table import StoredTable
 from regiometer.storage.workspace import output_folder
 
@@ -20,7 +21,7 @@ class ConstructionStore:
     provisional year or from an earlier delivery of the same batch, so nothing is ever doubled.
     """
 
-    def __init__(self, spark: SparkSession, folder: object):
+    def __init__(self, spark: SparkSession, folder: Path):
         self._table = StoredTable(spark, folder, _KEYS)
 
     def fill(self, history: DataFrame) -> None:

@@ -7,7 +7,6 @@ from regiometer.functions.numbers import finite
 from regiometer.operators.aggregates import group_mean
 from regiometer.operators.filters import filter_in_list
 from regiometer.operators.joins import lookup
-from regiometer.operators.lookups import attach_parent_region, correct_codes
 from regiometer.plans.geography.areas import codes_by_name
 from regiometer.plans.geography.upkeep import resolve_correction_chains
 from regiometer.plans.liveability.scores import PUBLISHED_YEARS, locate_scores, read_score_inputs
@@ -24,8 +23,7 @@ def neighbourhood_scores_enriched(spark: SparkSession, input_dir: str) -> DataFr
     rows = scores.select(
         F.col("bu_code").alias("source_code"), "bu_code", "jaar", finite("lbm").alias("lbm")
     )
-    corrected = correct_codes(rows, "bu_code", corrections)
-    enriched = attach_parent_region(corrected, "bu_code", crosswalk)
+    enriched = locate_scores(rows, corrections, crosswalk, crosswalk_as_written=True)
     return enriched.select(*rows.columns, "is_member", "corop_naam")
 
 

@@ -31,39 +31,31 @@ def locate_scores(
     corrections: DataFrame,
     crosswalk: DataFrame,
     parents: Sequence[str] = ("corop_naam",),
+    crosswalk_as_written: bool = False,
 ) -> DataFrame:
-    """Correct `bu_code` and add `is_member` and the crosswalk's `parents`, ignoring case.
+    """Upper-case and correct `bu_code`, and add `is_member` and the crosswalk's `parents`.
 
-    While both sheets can be broadcast, the scores are not shuffled at all. Beyond that the sheets
-    are first joined to each other, so that the scores are shuffled once and not twice.
+    While both sheets can be broadcast, the scores are not shuffled at all. Beyond that, all codes
+    that the sheets know are resolved first, so that the scores are shuffled once and not twice.
     """
     require_columns(scores, ["bu_code"], "neighbourhood_scores")
     require_columns(crosswalk, ["row_id", "bu_code", *parents], "neighbourhood_crosswalk")
-    if fits_broadcast(corrections, crosswalk):
-        return _resolve(scores, corrections, crosswalk, parents)
-    return apply_directory(scores, code_directory(corrections, crosswalk, parents))
-
-
-def code_directory(
-    corrections: DataFrame, crosswalk: DataFrame, parents: Sequence[str] = ("corop_naam",)
-) -> DataFrame:
-    """For each `known_code` of either sheet: its `current_code`, `is_member` and `parents`."""
-    codes = correction_links(corrections).select("code").union(crosswalk.select(F.upper("bu_code")))
-    known = codes.dropna().distinct().select(F.col("code").alias("known_code"), "code")
-    resolved = _resolve(known.withColumnRenamed("code", "bu_code"), corrections, crosswalk, parents)
-    return resolved.withColumnRenamed("bu_code", "current_code")
+    if not crosswalk_as_written:
+        crosswalk = crosswalk.withColumn("bu_code", F.upper("bu_code"))
 
+    def resolve(rows: DataFrame, column: str) -> DataFrame:
+        corrected = correct_codes(rows, column, corrections)
+        return attach_parent_region(corrected, column, crosswalk, parents)
 
-def apply_directory(scores: DataFrame, directory: DataFrame) -> DataFrame:
-    """`locate_scores` by one lookup in a `code_directory`."""
-    found = lookup(scores.withColumn("known_code", F.upper("bu_code")), directory, "known_code")
-    corrected = found.withColumn("bu_code", F.coalesce("current_code", "known_code"))
-    return corrected.drop("known_code", "current_code").fillna({"is_member": False})
-
-
-def _resolve(
-    rows: DataFrame, corrections: DataFrame, crosswalk: DataFrame, parents: Sequence[str]
-) -> DataFrame:
-    upper_cased = crosswalk.withColumn("bu_code", F.upper("bu_code"))
-    corrected = correct_codes(rows, "bu_code", corrections)
-    return attach_parent_region(corrected, "bu_code", upper_cased, parents)
+    if fits_broadcast(corrections, crosswalk):
+        return resolve(scores, "bu_code")
+
+    codes = correction_links(corrections).select("code").union(crosswalk.select("bu_code"))
+    known = codes.dropna().distinct().withColumn("current_code", F.col("code"))
+    directory = resolve(known, "current_code")
+    return (
+        lookup(scores.withColumn("code", F.upper("bu_code")), directory, "code")
+        .withColumn("bu_code", F.coalesce("current_code", "code"))
+        .drop("code", "current_code")
+        .fillna({"is_member": False})
+    )

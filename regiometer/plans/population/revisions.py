@@ -8,6 +8,7 @@ from regiometer.operators.joins import lookup
 from regiometer.operators.series import value_versions
 from regiometer.plans.population.figures import FIGURE_KEYS, REVISION_ORDER, with_figure_keys
 from regiometer.sources.tables import read_table
+from regiometer.storage.locations import Path
 from regiometer.storage.stored_table import StoredTable
 from regiometer.storage.workspace import output_folder
 
@@ -21,7 +22,7 @@ class RevisionHistory:
     version that several later records confirmed. A merge recomputes only the figures it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: object):
+    def __init__(self, spark: SparkSession, folder: Path):
         self._records = StoredTable(spark, f"{folder}/records")
         self._versions = StoredTable(spark, f"{folder}/versions", _VERSION_KEYS)
 

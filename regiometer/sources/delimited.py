@@ -12,7 +12,8 @@ from regiometer.functions.numbers import parse_number
 from regiometer.functions.periods import parse_date
 from regiometer.operators.balance import spread
 from regiometer.operators.quality import require_columns
-from regiometer.sources.files import Paths, existing_paths, utf8_text
+from regiometer.sources.files import existing_paths, utf8_text
+from regiometer.storage.locations import Paths
 
 RECORDS_PER_CHUNK = 2000
 
@@ -35,21 +36,25 @@ def scan_csv(
     if schema is None:
         return text
     require_columns(text, StructType.fromDDL(schema).names, ", ".join(listed))
-    return apply_schema(text, schema)
+    return apply_schema(text, schema, decimal_comma=sep != ",")
 
 
 def apply_schema(
-    text: DataFrame, schema: str, headers: Mapping[str, str] | None = None
+    text: DataFrame,
+    schema: str,
+    headers: Mapping[str, str] | None = None,
+    decimal_comma: bool = False,
 ) -> DataFrame:
     """Type the text columns that `schema` names; junk and absent columns become null.
 
-    `headers` gives the source's name for a column where it is not the same.
+    `headers` gives the source's name for a column where it is not the same. With `decimal_comma`,
+    a number may have either decimal mark.
     """
     columns = []
     for field in StructType.fromDDL(schema):
         header = (headers or {}).get(field.name, field.name)
         source = named(header) if header in text.columns else F.lit(None)
-        typed = _parse(source.cast("string"), field.dataType.simpleString())
+        typed = _parse(source.cast("string"), field.dataType.simpleString(), decimal_comma)
         columns.append(typed.alias(field.name))
     return text.select(columns)
 
@@ -98,9 +103,9 @@ def csv_file_records(
     return chunk_records(chunks, separator).withColumn("problem", problem).drop("is_text")
 
 
-def _parse(text: Column, data_type: str) -> Column:
+def _parse(text: Column, data_type: str, decimal_comma: bool) -> Column:
     if data_type in ("int", "bigint", "double"):
-        return parse_number(text, data_type)
+        return parse_number(F.translate(text, ",", ".") if decimal_comma else text, data_type)
     if data_type == "date":
         return F.coalesce(parse_date(text), text.try_cast("date"))
     return text.try_cast(data_type)

@@ -15,21 +15,14 @@ from regiometer.operators.quality import require_columns
 from regiometer.operators.reshape import add_constants
 from regiometer.operators.unions import union_sources
 from regiometer.sources.delimited import apply_schema, scan_csv
-from regiometer.sources.files import (
-    Path,
-    Paths,
-    existing_paths,
-    file_name,
-    folder_name,
-    read_files,
-    utf8_text,
-)
+from regiometer.sources.files import existing_paths, file_name, folder_name, read_files, utf8_text
 from regiometer.sources.forms import FORM_HEADERS, as_form_entries, form_records
 from regiometer.sources.mixed import scan_mixed_files
 from regiometer.sources.problems import usable_rows
 from regiometer.sources.schemas import HEADERS, SCHEMAS
 from regiometer.sources.statistics import POPULATION_TABLE, scan_statistics_table
 from regiometer.sources.workbooks import workbook_cells
+from regiometer.storage.locations import Path, Paths
 
 # The columns without which a delivery is refused; any other column of its table may be absent.
 REQUIRED = {
@@ -95,13 +88,14 @@ def read_population(
 def read_form_entries(spark: SparkSession, paths: Paths, province: str | None = None) -> DataFrame:
     """`form_entries` from exports of one `province`, or in a folder per province.
 
-    The steward column is there only if some export still has it.
+    The steward column is there only if some export still has it. It then also stands in a working
+    table until the application ends, because notes cannot be cleared of a name without it.
     """
     files = read_files(spark, paths)
     if province:
         files = add_constants(files, province=province)
     records = usable_rows(form_records(files, list(FORM_HEADERS)))
-    entries = _typed(as_form_entries(records), "form_entries", headers={})
+    entries = apply_schema(as_form_entries(records), SCHEMAS["form_entries"])
     return entries.drop("databewaker") if records.where("has_steward").isEmpty() else entries
 
 
@@ -135,8 +129,8 @@ def _read_large(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str, table: str, separator: str) -> DataFrame:
-    text = scan_csv(spark, path, separator)
-    return _typed(require_columns(text, _headers(table, REQUIRED[table]), path), table)
+    text = require_columns(scan_csv(spark, path, separator), _headers(table, REQUIRED[table]), path)
+    return _typed(text, table, decimal_comma=separator != ",")
 
 
 def _read_ordered_sheets(spark: SparkSession, paths: Paths, table: str) -> DataFrame:
@@ -156,5 +150,5 @@ def _headers(table: str, names: Sequence[str]) -> list[str]:
     return [HEADERS.get(table, {}).get(name, name) for name in names]
 
 
-def _typed(text: DataFrame, table: str, headers: dict | None = None) -> DataFrame:
-    return apply_schema(text, SCHEMAS[table], HEADERS.get(table) if headers is None else headers)
+def _typed(text: DataFrame, table: str, decimal_comma: bool = True) -> DataFrame:
+    return apply_schema(text, SCHEMAS[table], HEADERS.get(table), decimal_comma)

@@ -1,17 +1,11 @@
 """Files on storage as a table with the shape of `landed_files`."""
 
-from collections.abc import Sequence
-from os import PathLike
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiometer.functions.columns import ColumnOrName
 from regiometer.sources.literals import literal_table
-from regiometer.storage.locations import Location
-
-Path = str | PathLike | Location
-Paths = Path | Sequence[Path]
+from regiometer.storage.locations import Location, Paths
 
 
 def existing_paths(spark: SparkSession, paths: Paths) -> list[str]:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from regiometer.functions.csv_text import field_named
 from regiometer.functions.text import empty_to_null
 from regiometer.sources.delimited import csv_file_records
-from regiometer.sources.files import Path, Paths, has_extension, read_files
+from regiometer.sources.files import has_extension, read_files
 from regiometer.sources.problems import usable_rows
 from regiometer.sources.workbooks import workbook_records
+from regiometer.storage.locations import Path, Paths
 
 UNSUPPORTED = "unsupported file type"
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiometer.operators.quality import InputError, report
-from regiometer.sources.files import Path
+from regiometer.storage.locations import Path
 from regiometer.storage.stored_table import save_table
 from regiometer.storage.workspace import materialize_counting
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiometer.operators.balance import spread
-from regiometer.sources.files import Path, has_extension, read_files, utf8_text
+from regiometer.sources.files import has_extension, read_files, utf8_text
 from regiometer.sources.problems import usable_rows
+from regiometer.storage.locations import Path
 
 # The table of population by region and month.
 POPULATION_TABLE = "37230NED"

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from regiometer.operators.balance import spread
 from regiometer.sources import xlsx
-from regiometer.sources.files import Path, Paths, read_files
+from regiometer.sources.files import read_files
 from regiometer.sources.problems import usable_rows
+from regiometer.storage.locations import Path, Paths
 
 
 def workbook_cells(

@@ -7,7 +7,6 @@ import posixpath
 import re
 import sys
 import zipfile
-import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -41,17 +40,6 @@ RECORDS = pa.schema(
 DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 37), *range(50, 59)}
 
 _ROWS_PER_BATCH = 50_000
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    OSError,
-    LookupError,
-    ValueError,
-    OverflowError,
-    RuntimeError,
-)
 
 
 class _NoSuchSheet(Exception):
@@ -85,7 +73,10 @@ def _file_rows(content: bytes, number: int | None, name: str | None, as_records:
         cells = list(_workbook_cells(content, number, name))
     except _NoSuchSheet:
         problem = "the sheet is missing"
-    except _DAMAGE as error:
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Damage surfaces as almost any error of the zip, decompression or XML layer.
         problem = f"damaged workbook ({type(error).__name__})"
     else:
         if not as_records:

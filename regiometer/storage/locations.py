@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
+from os import PathLike
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,7 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder that every executor can reach."""
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: Path):
         self.spark = spark
         self.path = str(path).rstrip("/")
 
@@ -107,3 +108,7 @@ class Location:
     def _open(self) -> tuple:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+Path = str | PathLike | Location
+Paths = Path | Sequence[Path]

@@ -1,8 +1,15 @@
 """The record of what a folder currently holds."""
 
+from typing import NamedTuple
+
 from regiometer.storage.locations import Location
 
 
+class Version(NamedTuple):
+    number: int
+    content: dict
+
+
 class Manifest:
     """Numbered JSON files in `_manifest/`, of which the highest is in force.
 
@@ -15,11 +22,11 @@ class Manifest:
         numbers = [int(name[:-5]) for name in self._folder.names() if name.endswith(".json")]
         self._known = max(numbers, default=0)
 
-    def current(self) -> tuple[int, dict]:
-        """The version in force and its content; version 0 is an empty folder."""
+    def current(self) -> Version:
+        """The version in force; number 0, without content, is an empty folder."""
         while self._file(self._known + 1).exists():
             self._known += 1
-        return self._known, self._file(self._known).read_json() if self._known else {}
+        return Version(self._known, self._file(self._known).read_json() if self._known else {})
 
     def commit(self, version: int, content: dict) -> None:
         self._file(version).write_json(content)

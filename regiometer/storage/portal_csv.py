@@ -8,7 +8,7 @@ from pyspark.sql.types import FractionalType, StringType, StructField, StructTyp
 
 from regiometer.functions.columns import named
 from regiometer.functions.formatting import format_decimal_comma
-from regiometer.storage.locations import Location
+from regiometer.storage.locations import Location, Path
 
 SEPARATOR = ";"
 
@@ -27,7 +27,7 @@ DIALECT = {
 SINGLE_FILE_BYTES = 256 * 1024 * 1024
 
 
-def write_portal_csv(df: DataFrame, path: object) -> None:
+def write_portal_csv(df: DataFrame, path: Path) -> None:
     """Write a new dataset of part files in parallel; the parts of a sorted table sort by name."""
     columns = [
         format_decimal_comma(named(field.name)).alias(field.name)
@@ -39,7 +39,7 @@ def write_portal_csv(df: DataFrame, path: object) -> None:
     df.select(columns).write.options(**DIALECT, comment=SEPARATOR).csv(str(path))
 
 
-def read_portal_csv(spark: SparkSession, path: object, columns: Sequence[str]) -> DataFrame:
+def read_portal_csv(spark: SparkSession, path: Path, columns: Sequence[str]) -> DataFrame:
     """A dataset as the text that was written, with null for an empty field."""
     schema = StructType([StructField(name, StringType()) for name in columns])
     return spark.read.schema(schema).options(**DIALECT, multiLine=True).csv(str(path))

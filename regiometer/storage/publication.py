@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from regiometer.session import in_parallel
-from regiometer.storage.locations import Location
+from regiometer.storage.locations import Location, Path
 from regiometer.storage.manifest import Manifest
 from regiometer.storage.portal_csv import export_single_file, read_portal_csv, write_portal_csv
 
@@ -23,7 +23,7 @@ from regiometer.storage.portal_csv import export_single_file, read_portal_csv, w
 class Publication:
     """The datasets that are current in a publication folder at the moment of opening it."""
 
-    def __init__(self, spark: SparkSession, root: object):
+    def __init__(self, spark: SparkSession, root: Path):
         self._spark = spark
         self._root = Location(spark, root)
         self._datasets = Manifest(self._root).current()[1]
@@ -56,7 +56,7 @@ class Publication:
         )
         return [self._root / folder for folder in folders if folder not in current]
 
-    def export_files(self, folder: object) -> None:
+    def export_files(self, folder: Path) -> None:
         """Write each dataset that is small enough as one new file `<code>.csv` in `folder`."""
         for code in self.codes:
             target = Location(self._spark, folder) / f"{code}.csv"
@@ -70,7 +70,7 @@ class Release:
     kept, and a half-written one is abandoned for a new attempt.
     """
 
-    def __init__(self, spark: SparkSession, root: object, name: str | None = None):
+    def __init__(self, spark: SparkSession, root: Path, name: str | None = None):
         self._spark = spark
         self._root = Location(spark, root)
         self.name = _plain_name(name or f"release-{uuid.uuid4().hex}")
@@ -105,7 +105,7 @@ class Release:
 
 
 def publish_indicators(
-    spark: SparkSession, tables: Mapping[str, DataFrame], root: object, name: str | None = None
+    spark: SparkSession, tables: Mapping[str, DataFrame], root: Path, name: str | None = None
 ) -> Publication:
     """Publish one dataset per indicator code as one release, replacing only these indicators."""
     release = Release(spark, root, name)

@@ -1,4 +1,7 @@
-"""Parquet tables whose changes are applied wholly or not at all."""
+"""Parquet tables whose changes are applied wholly or not at all.
+
+Plain Parquet has neither an upsert nor an atomic append, and the incremental jobs need both.
+"""
 
 from collections.abc import Sequence
 
@@ -7,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regiometer.operators.aggregates import latest_per_key
+from regiometer.operators.balance import fits_broadcast
 from regiometer.operators.joins import lookup
-from regiometer.storage.locations import Location
+from regiometer.storage.locations import Location, Path
 from regiometer.storage.manifest import Manifest
 
 VERSION = "_version"
@@ -25,35 +29,37 @@ class StoredTable:
     give the path.
     """
 
-    def __init__(self, spark: SparkSession, path: object, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: Path, keys: Sequence[str] = ()):
         self._spark = spark
         self._folder = Location(spark, path)
         self._manifest = Manifest(self._folder)
         self.keys = list(keys)
 
     def exists(self) -> bool:
-        return self._manifest.current()[0] > 0
+        return bool(self._manifest.current().content)
 
     def has(self, label: str) -> bool:
         """Whether the change with this label has been applied."""
-        return label in self._manifest.current()[1].get("labels", {})
+        return label in self._manifest.current().content.get("labels", {})
 
     def read(self, label: str | None = None, within: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that the change with this `label` brought.
 
         `within`, a table of some or all key columns, narrows the rows before they are reconciled.
         """
-        version, state = self._manifest.current()
-        if not version:
+        state = self._manifest.current().content
+        if not state:
             raise FileNotFoundError(f"nothing is stored in {self._folder}")
+        schema, keys = StructType.fromJson(state["schema"]), state["keys"]
+
+        def scan(names: Sequence[str]) -> DataFrame:
+            rows = self._spark.read.schema(schema).parquet(*(str(self._folder / n) for n in names))
+            return rows if within is None else lookup(rows, within, within.columns, "left_semi")
+
         parts = [state["labels"][label]] if label else state["parts"]
-        reader = self._spark.read.schema(StructType.fromJson(state["schema"]))
-        rows = reader.parquet(*(str(self._folder / part) for part in parts))
-        if within is not None:
-            rows = lookup(rows, within, within.columns, "left_semi")
-        if state["keys"] and len(parts) > 1:
-            rows = latest_per_key(rows, state["keys"], [VERSION])
-        return rows.drop(VERSION)
+        if keys and len(parts) > 1:
+            return _reconcile(scan(parts[:1]), scan(parts[1:]), keys).drop(VERSION)
+        return scan(parts).drop(VERSION)
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Append `rows`, or upsert them if the table has keys, on which they must be unique.
@@ -62,8 +68,8 @@ class StoredTable:
         """
         if label and self.has(label):
             return
-        parts = self._write(rows, label=label, keep_parts=True)
-        if self.keys and len(parts) >= MOST_PARTS:
+        n_parts = self._write(rows, label=label, keep_parts=True)
+        if self.keys and n_parts >= MOST_PARTS:
             self.replace(self.read())
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -76,28 +82,42 @@ class StoredTable:
         label: str | None = None,
         keep_parts: bool = False,
         partition_by: Sequence[str] = (),
-    ) -> list[str]:
+    ) -> int:
         previous, state = self._manifest.current()
         version = previous + 1
+        kept = state.get("parts", []) if keep_parts else []
         stamped = rows.withColumn(VERSION, F.lit(version))
         schema = stamped.schema.jsonValue()
-        if keep_parts and state and _column_types(state["schema"]) != _column_types(schema):
+        if kept and _column_types(state["schema"]) != _column_types(schema):
             raise ValueError(f"{self._folder} has other columns than {', '.join(rows.columns)}")
+
         with self._folder.attempt(f"change-{version}") as part:
             stamped.write.partitionBy(*partition_by).parquet(str(part))
-        parts = [*(state.get("parts", []) if keep_parts else []), part.name]
-        labels = state.get("labels", {}) | ({label: part.name} if label else {})
-        shape = {"keys": self.keys or state.get("keys", []), "schema": schema}
-        self._manifest.commit(version, {"parts": parts, "labels": labels, **shape})
-        return parts
+        changed = {
+            "parts": [*kept, part.name],
+            "labels": state.get("labels", {}) | ({label: part.name} if label else {}),
+            "keys": self.keys or state.get("keys", []),
+            "schema": schema,
+        }
+        self._manifest.commit(version, changed)
+        return len(changed["parts"])
 
 
-def save_table(rows: DataFrame, path: object, partition_by: Sequence[str] = ()) -> DataFrame:
+def save_table(rows: DataFrame, path: Path, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make `rows` the content of the stored table at `path` and return it as stored."""
     table = StoredTable(rows.sparkSession, path)
     table.replace(rows, partition_by)
     return table.read()
 
 
+def _reconcile(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key. While the changes are few, the base is not shuffled."""
+    replaced = changes.select(F.struct(*keys).alias("_key"))
+    if not fits_broadcast(replaced):
+        return latest_per_key(base.unionByName(changes), keys, [VERSION]).select(base.columns)
+    untouched = base.join(F.broadcast(replaced), F.struct(*keys) == F.col("_key"), "left_anti")
+    return untouched.unionByName(latest_per_key(changes, keys, [VERSION]))
+
+
 def _column_types(schema: dict) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in StructType.fromJson(schema)}

@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from regiometer.sources.literals import literal_table
 from regiometer.sources.problems import BadFilesError
@@ -80,6 +81,20 @@ def test_a_damaged_workbook_gives_one_problem_and_none_of_its_cells(spark):
     assert [path for path, _, problem in found if problem] == sorted(damaged)
 
 
+def test_no_flipped_byte_stops_the_job_or_changes_a_value(spark):
+    good = workbook(S=[["a", 1]])
+    # The damage is made up for the test.
+    flipped = {
+        f"{at} {bits}": good[:at] + bytes([good[at] ^ bits]) + good[at + 1 :]
+        for at in range(len(good))
+        for bits in (1, 6, 255)
+    }
+    found = workbook_cells(files(spark, **flipped)).groupBy("file_path")
+    outcomes = found.agg(F.concat_ws(" ", F.sort_array(F.collect_list("cell"))), F.count("problem"))
+    assert {row[1:] for row in rows(outcomes)} == {("1 a", 0), ("", 1)}
+    assert outcomes.count() == len(flipped)
+
+
 def test_records_skip_blank_rows_and_columns_without_a_header(spark):
     book = workbook(S=[["a", None, "c"], [], [1, 2.5, date(2025, 6, 2), "surplus"]], T=[["other"]])
     header = ["a", "", "c"]

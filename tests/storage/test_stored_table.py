@@ -16,7 +16,7 @@ def pairs(spark, *given):
     return literal_table(spark, given, "k string, v int")
 
 
-def test_an_upsert_replaces_only_its_own_keys(spark, tmp_path):
+def test_an_upsert_replaces_only_its_own_keys(spark, either_size, tmp_path):
     table = StoredTable(spark, tmp_path, ["k"])
     table.add(pairs(spark, ("a", 1), ("b", 1), (None, 1)))
     table.add(pairs(spark, ("b", None), ("c", 2), (None, 2)))

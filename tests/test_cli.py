@@ -24,7 +24,7 @@ POPULATION = {
 
 DELIVERIES = {
     "geo_areas/areas.csv": "geoitem;area_name;area_level;parent_geoitem;sort_no;area_km2;"
-    "housing_stock\npv1;Heuvelland;pv\ncr1;Oost;cr;pv1;1;854.14;296021\n",
+    "housing_stock\npv1;Heuvelland;pv\ncr1;Oost;cr;pv1;1;854,14;296021\n",
     "neighbourhood_scores/scores.csv": "jaar,bu_code,vrz,fys,lbm\n2024,bu0,0.5,0.0001,4\n"
     "2024,BU1,0.25,NaN,4.5\n",
     "code_corrections/codes.xlsx": workbook(
