@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiometer.functions.codes import flag_membership
+from regiometer.functions.numbers import finite
 from regiometer.operators import aggregates, joins, lookups
 from regiometer.plans.construction.history import history_series
 from regiometer.plans.construction.records import ADDED, AFFORDABLE_CLASSES, WITHDRAWN
@@ -48,7 +49,8 @@ def history_with_surface(spark: SparkSession, input_dir: str) -> DataFrame:
     """`attach_region_constant`: the surface of the area that each history row is about."""
     history, areas = read_tables(spark, input_dir, "construction_history", "geo_areas")
     keys = history.select(F.col("geoitemcode").alias("geoitem"), "variablecode", "periodcode")
-    return lookups.attach_region_constant(keys, "geoitem", areas.select("geoitem", "area_km2"))
+    surfaces = areas.select("geoitem", finite("area_km2").alias("area_km2"))
+    return lookups.attach_region_constant(keys, "geoitem", surfaces)
 
 
 def shortage_beside_national(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -136,8 +136,8 @@ WHERE a.variablecode = 'd_40a' AND b.variablecode = 'd_40b'
   AND isfinite(a.waarde) AND isfinite(b.waarde)
 GROUP BY ALL"""
 
-HISTORY_WITH_SURFACE = """
-SELECT geoitemcode AS geoitem, variablecode, periodcode, area_km2
+HISTORY_WITH_SURFACE = f"""
+SELECT geoitemcode AS geoitem, variablecode, periodcode, {finite("area_km2")} AS area_km2
 FROM construction_history LEFT JOIN geo_areas ON geo_areas.geoitem = geoitemcode"""
 
 SHORTAGE_BESIDE_NATIONAL = f"""

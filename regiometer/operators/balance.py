@@ -1,6 +1,7 @@
 """Measuring a table's size and skew, to decide how its work is divided."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +27,11 @@ def fits_broadcast(*tables: DataFrame) -> bool:
     return all(_size_in_bytes(table) <= settings.autoBroadcastJoinThreshold() for table in tables)
 
 
-def hot_keys(df: DataFrame, key_hash: str) -> dict[int, int]:
-    """The hot values of a hash column, each with the number of pieces to cut its rows into."""
-    sketch = F.expr(f"approx_top_k({key_hash}, {KEYS_PER_SKETCH}, {16 * KEYS_PER_SKETCH})")
-    sketches = df.groupBy(F.pmod(key_hash, SKETCHES)).agg(F.count("*"), sketch).collect()
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The `xxhash64` of each hot key, with the number of pieces to cut its rows into."""
+    hashed = df.select(F.xxhash64(*keys).alias("hash"))
+    sketch = F.expr(f"approx_top_k(hash, {KEYS_PER_SKETCH}, {16 * KEYS_PER_SKETCH})")
+    sketches = hashed.groupBy(F.pmod("hash", SKETCHES)).agg(F.count("*"), sketch).collect()
     reducers = int(df.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     piece = max(sum(n_rows for _, n_rows, _ in sketches) / reducers * HOT_LOAD, 1)
     counts = (entry for _, _, frequent in sketches for entry in frequent)

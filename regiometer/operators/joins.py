@@ -1,10 +1,11 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regiometer.functions.columns import named
 from regiometer.operators.balance import fits_broadcast, hot_keys
 
 _HASH = "_key_hash"
@@ -26,15 +27,29 @@ def lookup(
         raise ValueError(f"a lookup keeps or drops facts; it cannot be a {how} join")
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(table):
-        return facts.join(F.broadcast(table), keys, how)
+        joined = facts.join(F.broadcast(table), keys, how)
+    elif hot := hot_keys(facts, keys):
+        joined = _salted_join(facts, table, keys, how, hot)
+    else:
+        joined = facts.join(table, keys, how)
+    # A join moves its keys to the front; a lookup only appends columns.
+    return joined.select(*map(named, facts.columns + joined.columns[len(facts.columns) :]))
 
-    hashed = facts.withColumn(_HASH, F.xxhash64(*keys))
-    hot = hot_keys(hashed, _HASH)
-    if not hot:
-        return facts.join(table, keys, how)
 
+def join_measures(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put two measures, each with one row per key, side by side for the keys that have both."""
+    shared = sorted((set(left.columns) & set(right.columns)) - set(keys))
+    if shared:
+        raise ValueError(f"both sides have the columns {', '.join(shared)}")
+    return left.join(right, list(keys))
+
+
+def _salted_join(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str, hot: Mapping[int, int]
+) -> DataFrame:
     is_hot = F.expr(f"{_HASH} IN ({', '.join(map(str, hot))})")
     n_salts = F.when(is_hot, max(hot.values())).otherwise(1)
+    hashed = facts.withColumn(_HASH, F.xxhash64(*keys))
     # The partition number also separates identical rows, and a retried task repeats it.
     salted = hashed.withColumn(_SALT, F.spark_partition_id() % n_salts)
     copied = (
@@ -44,11 +59,3 @@ def lookup(
         .withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     )
     return salted.drop(_HASH).join(copied.drop(_HASH), [*keys, _SALT], how).drop(_SALT)
-
-
-def join_measures(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put two measures, each with one row per key, side by side for the keys that have both."""
-    shared = sorted((set(left.columns) & set(right.columns)) - set(keys))
-    if shared:
-        raise ValueError(f"both sides have the columns {', '.join(shared)}")
-    return left.join(right, list(keys))

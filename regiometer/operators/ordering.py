@@ -1,11 +1,13 @@
 """Sorting, numbering and ranking without sending a table or a group through one task.
 
-A window needs all rows of its group in one task. Where a group may be of any size, the table is
+A window needs all rows of its group in one task. Where a group is found to be hot, the table is
 cut into sorted slices of equal size instead. The window then runs per slice, and the few groups
 that cross a cut are mended from a summary with at most two rows per slice.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from regiometer.functions.columns import ColumnOrName
 from regiometer.functions.periods import portal_month, portal_year
+from regiometer.operators.balance import hot_keys
 from regiometer.sources.literals import literal_table
 from regiometer.storage.workspace import materialize
 
@@ -24,8 +27,10 @@ def sort_series(
 ) -> DataFrame:
     """Sort by `keys` and then by time, so `m9y2025` precedes `m10y2025`; nulls come last."""
     label = F.col(period).cast("string")
-    order = [*map(F.col, keys), portal_year(label), portal_month(label), label]
-    return df.orderBy(*(column.asc_nulls_last() for column in order))
+    # As columns, because a sort evaluates its expressions anew for every comparison.
+    time = {"_year": portal_year(label), "_month": portal_month(label)}
+    order = [F.asc_nulls_last(name) for name in (*keys, *time, period)]
+    return df.withColumns(time).orderBy(order).drop(*time)
 
 
 def top_per_group(
@@ -72,30 +77,13 @@ def rank_descending(
     `row_key` tells the rows of a group apart, so that even a long tie can be cut. Rows with a null
     in `groups` get no rank.
     """
-    sliced = slice_in_order(df, [*groups, F.desc(value), row_key])
-    in_slice = Window.partitionBy(SLICE, *groups).orderBy(F.desc(value))
-    ranked = sliced.withColumn("_rank", F.rank().over(in_slice))
-
-    earlier = Window.partitionBy(*groups).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    last_tie = F.struct("_lowest", (F.col("_before") + F.col("_last_rank")).alias("rank"))
-    carried = (
-        at_slice_edges(ranked, sliced, groups)
-        .groupBy(SLICE, *groups)
-        .agg(
-            F.count("*").alias("_size"),
-            F.min(value).alias("_lowest"),
-            F.max("_rank").alias("_last_rank"),
-        )
-        .withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
-        .select(SLICE, *groups, "_before", F.min(last_tie).over(earlier).alias("_open_tie"))
-    )
-    rank = F.when(F.col(value) == F.col("_open_tie._lowest"), F.col("_open_tie.rank")).otherwise(
-        F.col("_rank") + F.coalesce("_before", F.lit(0))
-    )
-    for group in groups:
-        rank = F.when(F.col(group).isNotNull(), rank)
-    mended = ranked.join(F.broadcast(carried), [SLICE, *groups], "left")
-    return mended.select(*df.columns, rank.alias(name))
+    if hot_keys(df, groups):
+        ranked = _rank_in_slices(df, groups, value, row_key)
+    else:
+        in_group = Window.partitionBy(*groups).orderBy(F.desc(value))
+        ranked = df.withColumn("_rank", F.rank().over(in_group).cast("bigint"))
+    grouped = reduce(operator.and_, (F.col(group).isNotNull() for group in groups))
+    return ranked.select(*df.columns, F.when(grouped, F.col("_rank")).alias(name))
 
 
 def quantile_bands(
@@ -119,3 +107,27 @@ def quantile_bands(
     below = F.filter("_cuts", lambda cut: cut < F.col(value))
     banded = placed.join(F.broadcast(cuts), period)
     return banded.select(*df.columns, (F.size(below) + 1).alias(name))
+
+
+def _rank_in_slices(df: DataFrame, groups: Sequence[str], value: str, row_key: str) -> DataFrame:
+    """A `_rank` within the slice plus the group's rows before it; a tie that was cut keeps one."""
+    sliced = slice_in_order(df, [*groups, F.desc(value), row_key])
+    in_slice = Window.partitionBy(SLICE, *groups).orderBy(F.desc(value))
+    ranked = sliced.withColumn("_rank", F.rank().over(in_slice))
+
+    earlier = Window.partitionBy(*groups).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    last_tie = F.struct("_lowest", (F.col("_before") + F.col("_last_rank")).alias("rank"))
+    carried = (
+        at_slice_edges(ranked, sliced, groups)
+        .groupBy(SLICE, *groups)
+        .agg(
+            F.count("*").alias("_size"),
+            F.min(value).alias("_lowest"),
+            F.max("_rank").alias("_last_rank"),
+        )
+        .withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+        .select(SLICE, *groups, "_before", F.min(last_tie).over(earlier).alias("_open_tie"))
+    )
+    tied = F.when(F.col(value) == F.col("_open_tie._lowest"), F.col("_open_tie.rank"))
+    rank = tied.otherwise(F.col("_rank") + F.coalesce("_before", F.lit(0)))
+    return ranked.join(F.broadcast(carried), [SLICE, *groups], "left").withColumn("_rank", rank)

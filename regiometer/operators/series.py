@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regiometer.operators.aggregates import latest_per_key
+from regiometer.operators.balance import hot_keys
 from regiometer.operators.ordering import SLICE, at_slice_edges, slice_in_order
+from regiometer.storage.workspace import materialize
 
 
 def fill_year_gaps(
@@ -32,39 +35,55 @@ def fill_year_gaps(
     )
 
 
-def value_versions(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+def value_versions(
+    df: DataFrame, keys: Sequence[str], time: str, value: str, tiebreak: str
+) -> DataFrame:
     """Turn observations into versions: `version_no`, `value`, `valid_from` and `valid_to`.
 
-    `df` has one row per non-null key and time. An observation opens a version if it is its key's
-    first or differs from the one before; null equals only null. A key may have any number of
-    observations, because the work is done in sorted slices.
+    Of the observations of one non-null key and time, the last by `tiebreak` counts. It opens a
+    version if it is its key's first or differs from the one before; null equals only null. If some
+    key is hot, the work is done in sorted slices.
     """
-    sliced = slice_in_order(df.select(*keys, time, value), [*keys, time])
-    in_slice = Window.partitionBy(SLICE, *keys).orderBy(time)
-    leads = F.lag(time).over(in_slice).isNull()
-    changes = ~F.lag(value).over(in_slice).eqNullSafe(F.col(value))
-    marked = sliced.withColumns({"_leads": leads, "_candidate": leads | changes})
-    candidates = marked.where("_candidate")
-
-    edges = at_slice_edges(marked, sliced, keys).where("_candidate")
-    carried = _across_slices(edges, keys, time, value)
-    opening = (
-        candidates.join(F.broadcast(carried), [SLICE, *keys], "left")
-        .fillna({"_continues": False, "_before": 0})
-        .where(~(F.col("_leads") & F.col("_continues")))
-    )
-    return opening.select(
-        *keys,
-        (F.col("_before") + F.row_number().over(in_slice)).cast("int").alias("version_no"),
+    observed = latest_per_key(df.select(*keys, time, value, tiebreak), [*keys, time], [tiebreak])
+    if not hot_keys(df, keys):
+        return _numbered(_changes(observed, keys, time, value), keys, time, value)
+
+    sliced = slice_in_order(observed, [*keys, time])
+    part = [SLICE, *keys]
+    at_edges = _changes(at_slice_edges(sliced, sliced, keys), part, time, value)
+    carried = F.broadcast(materialize(_across_slices(at_edges, keys, time, value)))
+    continued = carried.where("_continues").select(*part, F.lit(True).alias("_leads"))
+    openings = _changes(sliced, part, time, value).join(continued, continued.columns, "left_anti")
+    mended = {
+        "version_no": (F.col("version_no") + F.coalesce("_before", F.lit(0))).cast("int"),
+        "valid_to": F.coalesce("valid_to", "_next_opening"),
+    }
+    versions = _numbered(openings, part, time, value)
+    return versions.join(carried, part, "left").withColumns(mended).select(versions.columns[1:])
+
+
+def _changes(observed: DataFrame, part: Sequence[str], time: str, value: str) -> DataFrame:
+    """The observation that `_leads` its part, and those that differ from the one before."""
+    in_time = Window.partitionBy(*part).orderBy(time)
+    leads = F.lag(time).over(in_time).isNull()
+    differs = ~F.lag(value).over(in_time).eqNullSafe(F.col(value))
+    return observed.withColumns({"_leads": leads, "_kept": leads | differs}).where("_kept")
+
+
+def _numbered(openings: DataFrame, part: Sequence[str], time: str, value: str) -> DataFrame:
+    in_time = Window.partitionBy(*part).orderBy(time)
+    return openings.select(
+        *part,
+        F.row_number().over(in_time).alias("version_no"),
         value,
         F.col(time).alias("valid_from"),
-        F.coalesce(F.lead(time).over(in_slice), "_next_opening").alias("valid_to"),
+        F.lead(time).over(in_time).alias("valid_to"),
     )
 
 
-def _across_slices(candidates: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+def _across_slices(changes: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """Per key and slice: whether it starts inside a version, and the versions on either side."""
-    summary = candidates.groupBy(SLICE, *keys).agg(
+    summary = changes.groupBy(SLICE, *keys).agg(
         F.count("*").alias("size"),
         F.min_by(value, time).alias("first_value"),
         F.max_by(value, time).alias("last_value"),

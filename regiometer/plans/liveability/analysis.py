@@ -5,7 +5,6 @@ from itertools import combinations, pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiometer.functions.numbers import finite
 from regiometer.operators.aggregates import exact_mean, group_mean
 from regiometer.operators.filters import filter_in_list
 from regiometer.operators.graphs import connected_components
@@ -17,6 +16,7 @@ from regiometer.plans.liveability.scores import (
     MEASURES,
     PUBLISHED_MEASURES,
     PUBLISHED_YEARS,
+    finite_scores,
     locate_scores,
     read_score_inputs,
 )
@@ -51,9 +51,7 @@ def liveability_population_weighted(spark: SparkSession, input_dir: str) -> Data
     """
     scores, corrections, crosswalk = read_score_inputs(spark, input_dir)
     statistics, areas = read_tables(spark, input_dir, "population_stats", "geo_areas")
-    rows = scores.select(
-        "bu_code", F.col("jaar").alias("year"), finite("lbm").alias("lbm")
-    ).dropna()
+    rows = finite_scores(scores, ["lbm"]).dropna()
     municipal = (
         locate_scores(rows, corrections, crosswalk, ["gm_code"])
         .groupBy(F.lower("gm_code").alias("geoitem"), "year")
@@ -100,20 +98,15 @@ def liveability_largest_declines(
 def liveability_quintile_moves(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many neighbourhoods move between national fifths from one measurement to the next."""
     scores, corrections = read_tables(spark, input_dir, "neighbourhood_scores", "code_corrections")
-    rows = filter_in_list(scores, "jaar", PUBLISHED_YEARS)
-    rows = rows.select("bu_code", "jaar", finite("lbm").alias("lbm")).dropna()
+    rows = finite_scores(filter_in_list(scores, "jaar", PUBLISHED_YEARS), ["lbm"]).dropna()
     corrected = correct_codes(rows, "bu_code", corrections)
-    yearly = corrected.groupBy("bu_code", "jaar").agg(exact_mean("lbm").alias("score"))
-    paths = (
-        quantile_bands(yearly, "jaar", "score", "bu_code", bands=5, name="quintile")
-        .groupBy("bu_code")
-        .agg(
-            *(
-                F.max(F.when(F.col("jaar") == year, F.col("quintile"))).alias(f"in_{year}")
-                for year in PUBLISHED_YEARS
-            )
-        )
-    )
+    yearly = corrected.groupBy("bu_code", "year").agg(exact_mean("lbm").alias("score"))
+    banded = quantile_bands(yearly, "year", "score", "bu_code", bands=5, name="quintile")
+    per_year = [
+        F.max(F.when(F.col("year") == year, F.col("quintile"))).alias(f"in_{year}")
+        for year in PUBLISHED_YEARS
+    ]
+    paths = banded.groupBy("bu_code").agg(*per_year)
     steps = [
         F.struct(
             F.lit(earlier).alias("from_year"),
@@ -152,33 +145,31 @@ def comparable_area_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def liveability_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per year, the Pearson correlation of each pair of measures, over the rows that have both."""
-    scores = read_table(spark, input_dir, "neighbourhood_scores").where(F.col("jaar").isNotNull())
-    cleaned = scores.select(F.col("jaar").alias("year"), *(finite(m).alias(m) for m in MEASURES))
+    scores = finite_scores(read_table(spark, input_dir, "neighbourhood_scores"))
     pairs = list(combinations(sorted(MEASURES), 2))
     stacked = ", ".join(f"{number}, {a}, {b}" for number, (a, b) in enumerate(pairs))
-    paired = cleaned.selectExpr("year", f"stack({len(pairs)}, {stacked}) AS (pair, a, b)")
+    paired = scores.selectExpr("year", f"stack({len(pairs)}, {stacked}) AS (pair, a, b)")
     a, b = F.nvl2("b", "a", F.lit(None)), F.nvl2("a", "b", F.lit(None))
     # Rounding leaves a constant measure with a variance just above zero, so test its range.
     varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    first, second = (F.get(F.lit(list(names)), "pair") for names in zip(*pairs))
+    names = {"measure_a": [a for a, _ in pairs], "measure_b": [b for _, b in pairs]}
     return (
-        paired.groupBy("year", "pair")
+        paired.dropna(subset="year")
+        .groupBy("year", "pair")
         .agg(F.count(a).alias("n_rows"), F.when(varies, correlation).alias("correlation"))
-        .select(
-            "year", first.alias("measure_a"), second.alias("measure_b"), "n_rows", "correlation"
-        )
+        .withColumns({side: F.get(F.lit(listed), "pair") for side, listed in names.items()})
+        .select("year", *names, "n_rows", "correlation")
     )
 
 
 def liveability_quantiles_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     """The estimated 10th, 50th and 90th percentile of each measure per year, for map legends."""
-    scores = read_table(spark, input_dir, "neighbourhood_scores")
-    cleaned = scores.select(F.col("jaar").alias("year"), *(finite(m).alias(m) for m in MEASURES))
+    scores = finite_scores(read_table(spark, input_dir, "neighbourhood_scores"))
     percents = [10, 50, 90]
     sketch = F.percentile_approx("value", [p / 100 for p in percents], QUANTILE_ACCURACY)
     return (
-        unpivot_wide(cleaned, ["year"], "measure", "value")
+        unpivot_wide(scores.drop("bu_code"), ["year"], "measure", "value")
         .dropna()
         .groupBy("year", "measure")
         .agg(

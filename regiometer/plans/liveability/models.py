@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiometer.functions.numbers import finite
 from regiometer.operators.aggregates import exact_mean
 from regiometer.operators.learning import least_squares, settle_clusters
 from regiometer.operators.ordering import number_rows
 from regiometer.plans.liveability.scores import (
     DIMENSIONS,
-    MEASURES,
+    finite_scores,
     locate_scores,
     read_score_inputs,
 )
@@ -23,7 +22,7 @@ FEWEST_ROWS_TO_FIT = 30
 def liveability_driver_regression(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per region, the least-squares weight of each dimension in the overall score."""
     scores, corrections, crosswalk = read_score_inputs(spark, input_dir)
-    complete = scores.select("bu_code", *(finite(m).alias(m) for m in MEASURES)).dropna()
+    complete = finite_scores(scores).drop("year").dropna()
     located = locate_scores(complete, corrections, crosswalk).dropna(subset="corop_naam")
     fits = least_squares(located, ["corop_naam"], DIMENSIONS, "lbm")
     return fits.where(F.col("n_rows") >= FEWEST_ROWS_TO_FIT)
@@ -44,11 +43,9 @@ def neighbourhood_typology(
     """
     scores = read_table(spark, input_dir, "neighbourhood_scores").where(F.col("jaar") == year)
     profiles = (
-        scores.select(
-            F.upper("bu_code").alias("bu_code"), *(finite(d).alias(d) for d in DIMENSIONS)
-        )
+        finite_scores(scores, DIMENSIONS)
         .dropna()
-        .groupBy("bu_code")
+        .groupBy(F.upper("bu_code").alias("bu_code"))
         .agg(*(exact_mean(dimension).alias(dimension) for dimension in DIMENSIONS))
     )
     ranked = number_rows(profiles, ["vrz", "bu_code"], "place")

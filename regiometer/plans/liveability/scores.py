@@ -1,10 +1,11 @@
 """Placing neighbourhood scores, whose codes may be outdated, in today's geography."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiometer.functions.numbers import finite
 from regiometer.operators.balance import fits_broadcast
 from regiometer.operators.joins import lookup
 from regiometer.operators.lookups import attach_parent_region, correct_codes, correction_links
@@ -26,6 +27,12 @@ def read_score_inputs(spark: SparkSession, input_dir: str) -> list[DataFrame]:
     return read_tables(spark, input_dir, *names)
 
 
+def finite_scores(scores: DataFrame, measures: Iterable[str] = MEASURES) -> DataFrame:
+    """`bu_code`, `year` and these measures, with null where a score is NaN or infinite."""
+    cleaned = (finite(measure).alias(measure) for measure in measures)
+    return scores.select("bu_code", F.col("jaar").alias("year"), *cleaned)
+
+
 def locate_scores(
     scores: DataFrame,
     corrections: DataFrame,

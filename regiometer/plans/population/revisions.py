@@ -1,9 +1,10 @@
 """Every version that a population figure has had, so that past releases can be reproduced."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiometer.operators.aggregates import latest_per_key
 from regiometer.operators.joins import lookup
 from regiometer.operators.series import value_versions
 from regiometer.plans.population.figures import FIGURE_KEYS, REVISION_ORDER, with_figure_keys
@@ -45,7 +46,7 @@ class RevisionHistory:
         """One row per version; `valid_to` is null for the current one."""
         return self._versions.read().dropna(subset="valid_from")
 
-    def as_of(self, moment: object) -> DataFrame:
+    def as_of(self, moment: datetime | str) -> DataFrame:
         """The figures as they were known at `moment`."""
         at = F.lit(str(moment)).cast("timestamp_ntz")
         still_valid = F.col("valid_to").isNull() | (F.col("valid_to") > at)
@@ -69,5 +70,4 @@ def population_revision_history(
 
 
 def _versions_of(records: DataFrame) -> DataFrame:
-    per_download = latest_per_key(records, [*FIGURE_KEYS, "fetched_at"], ["record_id"])
-    return value_versions(per_download, FIGURE_KEYS, "fetched_at", "bevolking_eind")
+    return value_versions(records, FIGURE_KEYS, "fetched_at", "bevolking_eind", "record_id")

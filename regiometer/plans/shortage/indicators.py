@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiometer.functions.codes import NATIONAL_CODE, classify_geolevel, recode_strict
 from regiometer.functions.numbers import finite, parse_number
 from regiometer.functions.ratios import abs_ratio_percent, gap_percent, rate_cell_percent
+from regiometer.operators.filters import filter_in_list
 from regiometer.operators.grids import name_columns, slice_grid
 from regiometer.operators.joins import join_measures, lookup
 from regiometer.operators.quality import require_columns
@@ -44,20 +45,12 @@ def rate_rows(
 
     One scan serves all layouts. These years are published without their sign.
     """
-    settings = []
-    for layout in layouts:
-        by_name = F.col("sheet_name") == layout.sheet_name
-        wanted = (
-            (F.col("workbook") == layout.workbook)
-            & (by_name if layout.sheet_name else F.col("sheet_no") == 0)
-            & F.col("row_no").between(layout.rows[0], layout.rows[-1])
-            & F.col("col_no").isin(0, layout.value_col)
-        )
-        settings.append(F.when(wanted, layout.year))
+    year = F.coalesce(*(F.when(_is_read_by(layout), layout.year) for layout in layouts))
     chosen = (
-        cells.where(F.col("workbook").isin([layout.workbook for layout in layouts]))
-        .withColumn("year", F.coalesce(*settings))
+        filter_in_list(cells, "workbook", [layout.workbook for layout in layouts])
+        .withColumn("year", year)
         .dropna(subset="year")
+        # Wherever a layout keeps its rate, from here on it is column 1.
         .withColumn("col_no", F.least("col_no", F.lit(1)))
     )
     rows = name_columns(chosen, [source, "year", "sheet_no"], {"region_name": 0, "rate": 1})
@@ -162,6 +155,16 @@ def ingest_shortage_workbooks(
     )
 
 
+def _is_read_by(layout: RateLayout) -> Column:
+    by_name = F.col("sheet_name") == layout.sheet_name
+    return (
+        (F.col("workbook") == layout.workbook)
+        & (by_name if layout.sheet_name else F.col("sheet_no") == 0)
+        & F.col("row_no").isin(*layout.rows)
+        & F.col("col_no").isin(0, layout.value_col)
+    )
+
+
 def _from_counts(cells: DataFrame, areas: DataFrame, layout: CountLayout) -> DataFrame:
     shortages = count_row(cells, layout.shortage, "shortage")
     placed = lookup(placed_areas(areas), shortages, PLACE, "inner")

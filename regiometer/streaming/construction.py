@@ -13,7 +13,7 @@ from regiometer.plans.geography.areas import codes_by_name
 from regiometer.session import in_parallel
 from regiometer.sources.tables import read_table
 from regiometer.storage.stored_table import StoredTable
-from regiometer.storage.workspace import output_folder
+from regiometer.storage.workspace import materialize, output_folder
 from regiometer.streaming.arrivals import add_to_totals, arriving, drain, upsert_changes
 
 LATE_AFTER_DAYS = 60
@@ -62,26 +62,29 @@ def stream_monthly_completions(
 
     def count_new(batch: DataFrame, label: str) -> None:
         seen.add(_not_seen(batch, seen), label)
-        delay = F.datediff(F.to_date("reported_at"), "completed_on")
-        new = seen.read(label).withColumn("period", month_period("completed_on"))
-        increments = new.groupBy(months.keys).agg(
-            F.count("*").alias("n_records"),
-            total(ADDED).alias("additions"),
-            F.count_if(delay > LATE_AFTER_DAYS).alias("n_late"),
-        )
-        add_to_totals(months, increments, label)
+        add_to_totals(months, _monthly_counts(seen.read(label)), label)
 
     drain(records.dropna(subset=["gemeente", "completed_on"]), output / "checkpoint", count_new)
     return months.read()
 
 
 def _not_seen(batch: DataFrame, seen: StoredTable) -> DataFrame:
+    """The distinct records of `batch` that are not in `seen`; a small batch shuffles none of it."""
     if not seen.exists():
         return batch.distinct()
-    span = batch.agg(F.min("reported_at").cast("string"), F.max("reported_at").cast("string"))
+    fresh = materialize(batch.distinct())
+    span = fresh.agg(F.min("reported_at").cast("string"), F.max("reported_at").cast("string"))
     first, last = (F.lit(moment).cast("timestamp_ntz") for moment in span.first())
     earlier = seen.read().where(F.col("reported_at").between(first, last))
-    # `subtract` joins before it de-duplicates, which would send all copies of a record to one task.
-    fresh = batch.withColumn("known", F.lit(False)).union(earlier.withColumn("known", F.lit(True)))
-    merged = fresh.groupBy(batch.columns).agg(F.bool_or("known").alias("known"))
-    return merged.where(~F.col("known")).drop("known")
+    filled = ["gemeente", "completed_on", "reported_at"]
+    return fresh.subtract(lookup(earlier, fresh.select(filled).distinct(), filled, "left_semi"))
+
+
+def _monthly_counts(records: DataFrame) -> DataFrame:
+    delay = F.datediff(F.to_date("reported_at"), "completed_on")
+    counts = records.groupBy("gemeente", F.trunc("completed_on", "month").alias("period")).agg(
+        F.count("*").alias("n_records"),
+        total(ADDED).alias("additions"),
+        F.count_if(delay > LATE_AFTER_DAYS).alias("n_late"),
+    )
+    return counts.withColumn("period", month_period("period"))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiometer.functions.numbers import finite
-from regiometer.plans.liveability.scores import PUBLISHED_MEASURES, locate_scores
+from regiometer.plans.liveability.scores import PUBLISHED_MEASURES, finite_scores, locate_scores
 from regiometer.sources.tables import read_tables
 from regiometer.storage.stored_table import StoredTable
 from regiometer.storage.workspace import output_folder
@@ -21,9 +20,7 @@ def stream_liveability_means(
     """
     output = output_folder(spark, output_dir)
     sheets = read_tables(spark, input_dir, "code_corrections", "neighbourhood_crosswalk")
-    scores = arriving(spark, input_dir, "neighbourhood_scores").select(
-        "bu_code", F.col("jaar").alias("year"), *(finite(m).alias(m) for m in PUBLISHED_MEASURES)
-    )
+    scores = finite_scores(arriving(spark, input_dir, "neighbourhood_scores"), PUBLISHED_MEASURES)
     means = StoredTable(spark, output / "means", ["corop_naam", "year"])
 
     def add_scores(batch: DataFrame, label: str) -> None:

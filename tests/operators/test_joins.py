@@ -29,6 +29,11 @@ def test_a_lookup_equals_a_plain_join(either_size, skewed_facts, table, how):
     )
 
 
+def test_a_lookup_keeps_the_order_of_the_columns(either_size, skewed_facts, table):
+    facts = skewed_facts.select(F.lit(1).alias("a.b"), "key")
+    assert lookup(facts, table, "key").columns == ["a.b", "key", "value"]
+
+
 def test_a_small_table_is_broadcast(skewed_facts, table):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed_facts, table, "key"))
 

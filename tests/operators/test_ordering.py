@@ -83,5 +83,6 @@ def test_versions_equal_runs_of_equal_values(spark, either_size, change_rate):
         runs = [next(run) for _, run in groupby(series, lambda row: row[2])]
         ends = [time for _, time, _ in runs[1:]] + [None]
         expected += [(key, n + 1, v, time, ends[n]) for n, (_, time, v) in enumerate(runs)]
-    table = literal_table(spark, observed, "k string, t int, v int")
-    assert rows(value_versions(table, ["k"], "t", "v")) == in_order(expected)
+    given = [(*row, 1) for row in observed] + [(key, time, 9, 0) for key, time, _ in observed[::7]]
+    table = literal_table(spark, given, "k string, t int, v int, n int")
+    assert rows(value_versions(table, ["k"], "t", "v", "n")) == in_order(expected)
