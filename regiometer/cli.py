@@ -40,6 +40,7 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = commands.add_parser("publish", help="publish all indicators as one release")
     publish.add_argument("--name", help="the release's name; use it again to finish a stopped run")
+    publish.add_argument("--only", nargs="+", default=[], metavar="CODE", help="just these")
     publish.add_argument("--files", metavar="FOLDER", help="also write one <code>.csv for each")
     publish.set_defaults(action=_publish)
 
@@ -83,7 +84,9 @@ def _list_jobs() -> None:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     shapes = publish_all_indicators(
-        spark, options.input_dir, options.output_dir, options.name, **dict(options.set)
+        spark, options.input_dir, options.output_dir, options.name, options.only, **dict(
+            options.set
+        )
     )
     shapes.show(truncate=False)
     if options.files:

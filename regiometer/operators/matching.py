@@ -39,21 +39,24 @@ def nearest_names(names: DataFrame, listed: DataFrame, max_distance: int = 2) ->
     result is exact: two names that close always share a signature, and every pair that shares one
     is measured in full.
     """
+    asked = names.select("name").distinct()
+    known = listed.groupBy("name").agg(F.min("id").alias("id"))
+    exact = asked.join(known, "name").withColumn("distance", F.lit(0))
+
     # A name becomes about a hundred signatures, which Spark's size estimates do not foresee. So the
     # names are dealt out first, and the signatures are never broadcast.
     tasks = int(names.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    asked = names.select("name").distinct().repartition(tasks)
-    known = listed.groupBy("name").agg(F.min("id").alias("id")).repartition(tasks)
-    index = _signatures(known, max_distance, slack=0).withColumnRenamed("name", "listed_name")
-    return (
-        _signatures(asked, max_distance, slack=max_distance)
-        .join(index.hint("merge"), "signature")
+    misspelt = asked.join(known, "name", "left_anti").repartition(tasks)
+    index = _signatures(known.repartition(tasks), max_distance, slack=0)
+    near = (
+        _signatures(misspelt, max_distance, slack=max_distance)
+        .join(index.withColumnRenamed("name", "listed_name").hint("merge"), "signature")
         .withColumn("distance", pinned(F.levenshtein("name", "listed_name", max_distance)))
         .where(F.col("distance") >= 0)
         .groupBy("name")
         .agg(F.min(F.struct("distance", "id")).alias("nearest"))
-        .select("name", "nearest.id", "nearest.distance")
     )
+    return exact.union(near.select("name", "nearest.id", "nearest.distance"))
 
 
 def _signatures(names: DataFrame, edits: int, slack: int) -> DataFrame:

@@ -48,6 +48,7 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> Data
     """Number all rows from 1 in `order`, without gaps. The result is materialized."""
     ids = {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
     placed = materialize(df.orderBy(*order).withColumns(ids))
+    # One row per partition.
     slices = sorted(placed.groupBy(SLICE).agg(F.min(name), F.count("*")).collect())
     starts = accumulate((size for _, _, size in slices), initial=1)
     shifts = [(number, start - first) for (number, first, _), start in zip(slices, starts)]

@@ -4,9 +4,11 @@ import warnings
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiometer.sources.literals import literal_table
+
 
 class InputError(ValueError):
     """A job cannot give a trustworthy result from its input."""
@@ -70,4 +72,5 @@ def indicator_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for code, table in tables.items()
     ]
-    return reduce(DataFrame.union, shapes)
+    schema = "indicator string, n_rows bigint, n_columns int, header string"
+    return reduce(DataFrame.union, shapes or [literal_table(SparkSession.active(), [], schema)])

@@ -10,6 +10,7 @@ from regiometer.operators.unions import union_sources
 from regiometer.plans.construction.history import history_rows
 from regiometer.plans.construction.indicators import CODES, regional_construction
 from regiometer.plans.indicators import SERIES_KEYS
+from regiometer.plans.portal.release import release_name
 from regiometer.sources.tables import read_table
 from regiometer.storage.publication import Publication, Release, publish_indicators
 from regiometer.storage.workspace import output_folder
@@ -22,14 +23,14 @@ def publish_resume_after_stop(
 
     The first run ends after one dataset, before anything is visible. The second knows only the
     release's name, keeps that dataset and completes the rest. This rehearses a restart on the
-    storage in `output_dir`.
+    storage in `output_dir`. The name follows from the input, so a real stop is resumed as well.
     """
     tables = _history_datasets(spark, input_dir)
     output = output_folder(spark, output_dir)
-    stopped = Release(spark, output)
+    name = release_name(spark, input_dir, series="history")
     first = min(tables)
-    stopped.stage({first: tables[first]})
-    return _read_back(publish_indicators(spark, tables, output, stopped.name))
+    Release(spark, output, name).stage({first: tables[first]})
+    return _read_back(publish_indicators(spark, tables, output, name))
 
 
 def republish_one_indicator(

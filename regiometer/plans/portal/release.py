@@ -78,6 +78,7 @@ def publish_all_indicators(
     input_dir: str,
     output_dir: str | None = None,
     name: str | None = None,
+    only: Collection[str] = (),
     jobs: Sequence[IndicatorJob] = INDICATOR_JOBS,
     **parameters: object,
 ) -> DataFrame:
@@ -85,20 +86,28 @@ def publish_all_indicators(
 
     Nothing becomes visible unless every job succeeds. The release is by default named after the
     state of the input folder, so that running again after a stop writes only what is missing, while
-    changed input starts afresh. The shapes are counted from the files as written. `parameters`,
-    such as `years` or `topic`, go to the jobs that take them.
+    changed input starts afresh. The shapes are counted from the files as written.
+
+    `only` narrows the release to some indicators, and leaves the others as they were published.
+    `parameters`, such as `years` or `topic`, go to the jobs that take them.
     """
-    if unknown := set(parameters).difference(*(job.parameters for job in jobs)):
-        raise InputError(f"no indicator job takes {', '.join(sorted(unknown))}")
-    output = output_folder(spark, output_dir)
-    release = Release(spark, output, name or release_name(spark, input_dir, **parameters))
-    finished = release.finished()
-    pending = [job for job in jobs if not finished.issuperset(job.codes)]
+    codes = {code for job in jobs for code in job.codes}
+    taken = {parameter for job in jobs for parameter in job.parameters}
+    if unknown := (set(only) - codes) | (set(parameters) - taken):
+        raise InputError(f"no indicator job knows {', '.join(sorted(unknown))}")
+    name = name or release_name(spark, input_dir, only=sorted(only), **parameters)
+    release = Release(spark, output_folder(spark, output_dir), name)
+    missing = set(only or codes) - release.finished()
+    pending = [job for job in jobs if missing.intersection(job.codes)]
+
+    def stage(job: IndicatorJob, result: DataFrame) -> None:
+        datasets = job.datasets(materialize(result) if len(job.codes) > 1 else result)
+        release.stage({code: table for code, table in datasets.items() if code in missing})
+
     # Building the plans checks the columns of every input, before anything is written.
-    results = in_parallel(
-        spark, [partial(job.plan, spark, input_dir, parameters) for job in pending]
-    )
-    in_parallel(spark, [partial(_stage, release, *pair) for pair in zip(pending, results)])
+    plans = [partial(job.plan, spark, input_dir, parameters) for job in pending]
+    results = in_parallel(spark, plans)
+    in_parallel(spark, [partial(stage, job, result) for job, result in zip(pending, results)])
     publication = release.commit()
     return indicator_shapes({code: publication.read(code) for code in sorted(release.finished())})
 
@@ -110,8 +119,3 @@ def release_name(spark: SparkSession, input_dir: str, **parameters: object) -> s
     state = [(one.name, one.size(), one.modified_at()) for one in inputs]
     state += [__version__, *sorted(parameters.items())]
     return f"release-{hashlib.sha256(repr(state).encode()).hexdigest()[:16]}"
-
-
-def _stage(release: Release, job: IndicatorJob, result: DataFrame) -> None:
-    shared = materialize(result) if len(job.codes) > 1 else result
-    release.stage(job.datasets(shared))

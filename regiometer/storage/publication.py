@@ -1,8 +1,8 @@
 """The folder from which the portal loads its indicators.
 
-    _manifest/0000000002.json         which dataset is current for each indicator
-    <release>/<code>-<attempt>/*.csv  the datasets; never changed once written
-    <release>/<code>.json             marks the attempt that was finished
+    _manifest/0000000002.json                 which dataset is current for each indicator
+    <release>/<code>-<attempt>/*.csv          a dataset; never changed once written
+    <release>/<code>-<attempt>/_dataset.json  written last, so it marks a finished attempt
 
 Readers go by the manifest, so they see all of a release or nothing of it.
 """
@@ -19,6 +19,8 @@ from regiometer.storage.locations import Location, Path
 from regiometer.storage.manifest import Manifest
 from regiometer.storage.portal_csv import export_single_file, read_portal_csv, write_portal_csv
 
+_MARKER = "_dataset.json"
+
 
 class Publication:
     """The datasets that are current in a publication folder at the moment of opening it."""
@@ -26,7 +28,7 @@ class Publication:
     def __init__(self, spark: SparkSession, root: Path):
         self._spark = spark
         self._root = Location(spark, root)
-        self._datasets = Manifest(self._root).current()[1]
+        self._datasets = Manifest(self._root).current().content
 
     @property
     def codes(self) -> list[str]:
@@ -42,6 +44,12 @@ class Publication:
         """One dataset, as text."""
         return read_portal_csv(self._spark, self.location(code), self.columns(code))
 
+    def export_files(self, folder: Path) -> None:
+        """Write each dataset that is small enough as one new file `<code>.csv` in `folder`."""
+        for code in self.codes:
+            target = Location(self._spark, folder) / f"{code}.csv"
+            export_single_file(self.location(code), self.columns(code), target)
+
     def unused_folders(self) -> list[Location]:
         """The replaced and the abandoned datasets, including those of a release in progress.
 
@@ -49,19 +57,13 @@ class Publication:
         """
         current = {entry["folder"] for entry in self._datasets.values()}
         folders = (
-            f"{release}/{name}"
+            f"{release}/{attempt}"
             for release in self._root.names()
-            for name in (self._root / release).names()
-            if name.rpartition("-")[0] in self._datasets
+            for attempt in (self._root / release).names()
+            if _code_of(attempt) in self._datasets
         )
         return [self._root / folder for folder in folders if folder not in current]
 
-    def export_files(self, folder: Path) -> None:
-        """Write each dataset that is small enough as one new file `<code>.csv` in `folder`."""
-        for code in self.codes:
-            target = Location(self._spark, folder) / f"{code}.csv"
-            export_single_file(self.location(code), self.columns(code), target)
-
 
 class Release:
     """Datasets that are written one by one and become visible together.
@@ -78,7 +80,7 @@ class Release:
 
     def finished(self) -> set[str]:
         """The indicators whose dataset is completely written."""
-        return {name[:-5] for name in self._folder.names() if name.endswith(".json")}
+        return set(self._markers())
 
     def stage(self, tables: Mapping[str, DataFrame]) -> None:
         """Write the datasets that are not finished yet, out of the readers' sight."""
@@ -89,7 +91,7 @@ class Release:
         """Make the staged datasets current. Other indicators keep the dataset they have."""
         manifest = Manifest(self._root)
         version, current = manifest.current()
-        staged = {code: self._marker(code).read_json() for code in sorted(self.finished())}
+        staged = {code: marker.read_json() for code, marker in self._markers().items()}
         if current | staged != current:
             manifest.commit(version + 1, current | staged)
         return Publication(self._spark, self._root)
@@ -97,11 +99,12 @@ class Release:
     def _write(self, code: str, table: DataFrame) -> None:
         with self._folder.attempt(code) as attempt:
             write_portal_csv(table, attempt)
-        entry = {"folder": f"{self.name}/{attempt.name}", "columns": table.columns}
-        self._marker(code).write_json(entry)
+            entry = {"folder": f"{self.name}/{attempt.name}", "columns": table.columns}
+            (attempt / _MARKER).write_json(entry)
 
-    def _marker(self, code: str) -> Location:
-        return self._folder / f"{code}.json"
+    def _markers(self) -> dict[str, Location]:
+        markers = {attempt: self._folder / attempt / _MARKER for attempt in self._folder.names()}
+        return {_code_of(attempt): marker for attempt, marker in markers.items() if marker.exists()}
 
 
 def publish_indicators(
@@ -113,6 +116,10 @@ def publish_indicators(
     return release.commit()
 
 
+def _code_of(attempt: str) -> str:
+    return attempt.rpartition("-")[0]
+
+
 def _plain_name(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
         raise ValueError(f"{name!r} cannot be used as a folder name")

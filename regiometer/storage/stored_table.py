@@ -76,6 +76,12 @@ class StoredTable:
         """Make `rows` the whole table."""
         self._write(rows, partition_by=partition_by)
 
+    def unused_folders(self) -> list[Location]:
+        """The folders that were replaced, folded together or abandoned; none is ever deleted."""
+        current = self._manifest.current().content.get("parts", [])
+        written = (name for name in self._folder.names() if name.startswith("change-"))
+        return [self._folder / name for name in written if name not in current]
+
     def _write(
         self,
         rows: DataFrame,

@@ -1,4 +1,5 @@
 import math
+import shutil
 from pathlib import Path
 
 import pytest
@@ -96,6 +97,14 @@ def test_a_restart_keeps_finished_datasets_and_abandons_half_written_ones(spark,
     assert [folder.name for folder in publication.unused_folders()] == ["B-killed"]
 
 
+def test_a_release_whose_folders_were_cleared_away_is_written_again(spark, tmp_path):
+    publish_indicators(spark, {"A": dataset(spark, 1)}, tmp_path, "spring")
+    for unused in publish_indicators(spark, {"A": dataset(spark, 2)}, tmp_path).unused_folders():
+        shutil.rmtree(str(unused))
+    restored = publish_indicators(spark, {"A": dataset(spark, 1)}, tmp_path, "spring")
+    assert rows(restored.read("A"), "v") == [("1,0",)]
+
+
 @pytest.mark.parametrize("code", ["../A", "", "_manifest", "a/b"])
 def test_a_code_cannot_point_outside_its_release(spark, tmp_path, code):
     with pytest.raises(ValueError, match="folder name"):

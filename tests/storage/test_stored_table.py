@@ -60,6 +60,7 @@ def test_many_upserts_are_folded_into_one_part(spark, tmp_path, monkeypatch):
     table.add(pairs(spark, ("same", 0)), "change 0")
     table.add(pairs(spark, ("own0", 9)))
     assert rows(table.read()) == [("own0", 9), ("own1", 1), ("own2", 2), ("same", 2)]
+    assert len(table.unused_folders()) == 3
 
 
 def test_replacing_does_not_disturb_a_reader_of_the_old_content(spark, tmp_path):

@@ -108,6 +108,17 @@ def test_bad_input_is_named_and_nothing_is_written(
     assert not (tmp_path / "out").exists()
 
 
+def test_one_indicator_can_be_replaced_by_itself(spark, inputs, tmp_path):
+    command = ["publish", str(inputs), f"{tmp_path}/out", "--only"]
+    assert main([*command, "D_40a", "D_40b"]) == 0
+    write_file(inputs / "building_records/2026.csv", f"{BATCH_HEADER}\n;Oost;;1;;;;;\n")
+    assert main([*command, "D_40a"]) == main([*command, "R_122a"]) == 0
+    assert main([*command, "D_99z"]) == 1
+    publication = Publication(spark, tmp_path / "out")
+    latest = {code: max(rows(publication.read(code), "period")) for code in publication.codes}
+    assert latest == {"D_40a": ("2026",), "D_40b": ("2025",)}
+
+
 def test_any_job_can_be_run_by_name(spark, inputs, tmp_path):
     assert main(["run", "construction_trends", str(inputs), f"{tmp_path}/out"]) == 0
     result = StoredTable(spark, tmp_path / "out/result").read()
