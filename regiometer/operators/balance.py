@@ -17,7 +17,7 @@ SKETCHES = 64
 KEYS_PER_SKETCH = 16
 
 # From this size on, costly rows are worth a task; from the second, the scan gives every core one.
-_WORTH_A_TASK = 128 * 1024
+_WORTH_A_TASK = 256 * 1024
 _FILLS_A_CORE = 32 * 1024 * 1024
 
 
