@@ -40,7 +40,9 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = commands.add_parser("publish", help="publish all indicators as one release")
     publish.add_argument("--name", help="the release's name; use it again to finish a stopped run")
-    publish.add_argument("--only", nargs="+", default=[], metavar="CODE", help="just these")
+    publish.add_argument(
+        "--only", nargs="+", default=[], metavar="CODE", help="publish only these indicators"
+    )
     publish.add_argument("--files", metavar="FOLDER", help="also write one <code>.csv for each")
     publish.set_defaults(action=_publish)
 
@@ -76,18 +78,16 @@ def _parameter(text: str) -> tuple[str, object]:
 
 
 def _list_jobs() -> None:
+    lines = []
     for subject, jobs in SUBJECTS.items():
-        print(f"{subject}:")
-        for job in jobs:
-            print(f"  {job.__name__}\n      {inspect.getdoc(job).splitlines()[0]}")
+        lines.append(f"{subject}:\n")
+        lines += [f"  {job.__name__}\n      {job.__doc__.splitlines()[0]}\n" for job in jobs]
+    sys.stdout.write("".join(lines))
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    shapes = publish_all_indicators(
-        spark, options.input_dir, options.output_dir, options.name, options.only, **dict(
-            options.set
-        )
-    )
+    given = {"name": options.name, "only": options.only, **dict(options.set)}
+    shapes = publish_all_indicators(spark, options.input_dir, options.output_dir, **given)
     shapes.show(truncate=False)
     if options.files:
         Publication(spark, options.output_dir).export_files(options.files)

@@ -51,6 +51,7 @@ def value_versions(
     sliced = slice_in_order(observed, [*keys, time])
     part = [SLICE, *keys]
     at_edges = _changes(at_slice_edges(sliced, sliced, keys), part, time, value)
+    # At most two rows per slice.
     carried = F.broadcast(materialize(_across_slices(at_edges, keys, time, value)))
     continued = carried.where("_continues").select(*part, F.lit(True).alias("_leads"))
     openings = _changes(sliced, part, time, value).join(continued, continued.columns, "left_anti")
@@ -96,9 +97,8 @@ def _across_slices(changes: DataFrame, keys: Sequence[str], time: str, value: st
     unchanged = F.lag("last_value").over(by_slice).eqNullSafe(F.col("first_value"))
     continues = F.col("_continues")
     first_opening = F.when(continues, F.col("second_time")).otherwise(F.col("first_time"))
-    return summary.withColumn(
-        "_continues", F.lag(SLICE).over(by_slice).isNotNull() & unchanged
-    ).select(
+    has_earlier = F.lag(SLICE).over(by_slice).isNotNull()
+    return summary.withColumn("_continues", has_earlier & unchanged).select(
         SLICE,
         *keys,
         continues,

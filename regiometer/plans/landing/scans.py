@@ -37,7 +37,10 @@ def scan_csv_fields(
 def scan_workbook_cells(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Decode all landed workbooks into one typed table of `cells`."""
+    """Decode all landed workbooks into one typed table of `cells`.
+
+    Every cell is kept, so the table is as sensitive as the workbooks, stewards' names included.
+    """
     output = output_folder(spark, output_dir)
     decoded = workbook_cells(read_landed(spark, input_dir).where(has_extension(".xlsx")))
     cells = usable_rows(decoded.drop("cell"), output / "quarantine")

@@ -7,6 +7,7 @@ import posixpath
 import re
 import sys
 import zipfile
+from collections import namedtuple
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -41,6 +42,8 @@ DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 37), *range(50, 59)}
 
 _ROWS_PER_BATCH = 50_000
 
+_Cell = namedtuple("_Cell", CELLS.names, defaults=[None] * len(CELLS))
+
 
 class _NoSuchSheet(Exception):
     pass
@@ -84,13 +87,13 @@ def _file_rows(content: bytes, number: int | None, name: str | None, as_records:
         if cells:
             return list(_records(cells))
         problem = "no header row"
-    return [(0, None, None, problem) if as_records else (*[None] * (len(CELLS) - 1), problem)]
+    return [(0, None, None, problem) if as_records else _Cell(problem=problem)]
 
 
-def _records(cells: list[tuple]) -> Iterator[tuple]:
+def _records(cells: list[_Cell]) -> Iterator[tuple]:
     rows: dict[int, dict[int, str]] = {}
-    for _, _, row_no, col_no, *_, text, _ in cells:
-        rows.setdefault(row_no, {})[col_no] = text
+    for found in cells:
+        rows.setdefault(found.row_no, {})[found.col_no] = found.cell
     first, *rest = (rows[row_no] for row_no in sorted(rows))
     header = [first.get(col_no, "") for col_no in range(max(first) + 1)]
     yield 0, header, None, None
@@ -98,13 +101,10 @@ def _records(cells: list[tuple]) -> Iterator[tuple]:
         yield record_no, header, [row.get(col_no) for col_no in range(len(header))], None
 
 
-def _workbook_cells(content: bytes, number: int | None, name: str | None) -> Iterator[tuple]:
+def _workbook_cells(content: bytes, number: int | None, name: str | None) -> Iterator[_Cell]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-        parts = {}
-        for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
-            path = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-            parts[link.attrib["Id"]] = parts[posixpath.basename(link.attrib["Type"])] = path
+        parts = _part_paths(archive)
         strings, styles = (
             ElementTree.fromstring(archive.read(parts[kind]) if kind in parts else "<absent/>")
             for kind in ("sharedStrings", "styles")
@@ -126,7 +126,16 @@ def _workbook_cells(content: bytes, number: int | None, name: str | None) -> Ite
                 for row_no, col_no, cell in _positioned_cells(stream):
                     dated = int(cell.get("s", 0)) in date_styles
                     if value := _value(cell, shared, epoch if dated else None):
-                        yield sheet_no, sheet["name"], row_no, col_no, *value, None
+                        yield _Cell(sheet_no, sheet["name"], row_no, col_no, *value)
+
+
+def _part_paths(archive: zipfile.ZipFile) -> dict[str, str]:
+    """Where the workbook keeps its parts: sheets are found by id, strings and styles by type."""
+    paths = {}
+    for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
+        path = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
+        paths[link.attrib["Id"]] = paths[posixpath.basename(link.attrib["Type"])] = path
+    return paths
 
 
 def _positioned_cells(stream: io.IOBase) -> Iterator[tuple[int, int, ElementTree.Element]]:

@@ -107,9 +107,8 @@ def test_estimated_quantiles_lie_within_half_a_percent_of_their_rank(spark, odd_
 
 def test_regional_fits_equal_numpy(spark, odd_tables):
     statement = f"WITH {LOCATED} SELECT corop_naam, {', '.join(MEASURES)} FROM located"
-    scores = run_sql(statement, odd_tables).to_pandas().replace(
-        [math.inf, -math.inf], None
-    ).dropna()
+    located = run_sql(statement, odd_tables).to_pandas()
+    scores = located.replace([math.inf, -math.inf], None).dropna()
     expected = []
     for region, group in scores.groupby("corop_naam"):
         if len(group) >= 30:

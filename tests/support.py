@@ -54,6 +54,9 @@ def start_session(checkpoint_dir: Path) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Small tests spend most of their time describing plans and compiling the same code again.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("OFF")
@@ -151,9 +154,8 @@ def run_sql(statement: str, folder: object) -> pa.Table:
         for table in SCHEMAS:
             path = Path(f"{folder}/{table}.parquet")
             if path.exists():
-                database.read_parquet(
-                    f"{path}/*" if path.is_dir() else str(path)
-                ).create_view(table)
+                files = f"{path}/*" if path.is_dir() else str(path)
+                database.read_parquet(files).create_view(table)
         return database.sql(statement).to_arrow_table()
 
 
