@@ -109,7 +109,10 @@ def distinct_plans_approx(spark: SparkSession, input_dir: str) -> DataFrame:
         F.count("*").alias("n_records"),
         F.hll_sketch_agg("plan_id", SKETCH_PRECISION).alias("plans"),
     )
-    return details.cube("corop", "year").agg(
-        F.sum("n_records").alias("n_records"),
-        F.hll_sketch_estimate(F.hll_union_agg("plans")).alias("n_plans"),
+    merged = details.cube("corop", "year").agg(
+        F.sum("n_records").alias("n_records"), F.hll_union_agg("plans").alias("plans")
     )
+    # A sketch's estimate also draws on the order in which it was filled, until it is merged with
+    # another full sketch. Merging it with itself leaves only the set of plans to decide.
+    estimate = F.hll_sketch_estimate(F.hll_union("plans", "plans"))
+    return merged.select("corop", "year", "n_records", estimate.alias("n_plans"))

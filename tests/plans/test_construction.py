@@ -105,6 +105,16 @@ def test_plan_counts_are_within_five_percent(spark, odd_tables):
     assert {row[:2]: row[2:] for row in found} == expected
 
 
+def test_plan_counts_do_not_depend_on_repeats_or_row_order(spark, tmp_path):
+    sizes = {"few": 40, "some": 1200, "borderline": 1600, "many": 30_000}
+    given = [{"corop": name, "plan_id": n} for name, size in sizes.items() for n in range(size)]
+    plain = deliver(tmp_path / "plain", building_records=given)
+    for part in (given[::-2], given[::3], given[-2::-2]):
+        repeated = deliver(tmp_path / "repeated", building_records=part)
+    first, second = (analysis.distinct_plans_approx(spark, one) for one in (plain, repeated))
+    assert rows(first.drop("n_records")) == rows(second.drop("n_records"))
+
+
 def test_predictions_are_as_good_as_each_segments_own_share(spark, odd_tables):
     given = run_sql("FROM building_records", odd_tables).to_pandas()
     scored = affordability.affordability_imputation(spark, odd_tables).toPandas()
