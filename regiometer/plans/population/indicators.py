@@ -14,7 +14,8 @@ from regiometer.operators.reshape import add_constants
 from regiometer.plans.geography.areas import areas_at
 from regiometer.plans.indicators import SERIES_KEYS, laid_out
 from regiometer.plans.population.regions import is_national_record, named_at_level
-from regiometer.sources.tables import read_tables
+from regiometer.sources.deliveries import read_population
+from regiometer.sources.tables import read_table, read_tables
 from regiometer.storage.publication import publish_indicators
 from regiometer.storage.workspace import materialize, output_folder
 
@@ -46,9 +47,15 @@ def area_per_resident(
     return filter_nulls(rated, ["period", "mo_12d"])
 
 
-def regional_area_per_resident(spark: SparkSession, input_dir: str) -> DataFrame:
+def regional_area_per_resident(
+    spark: SparkSession, input_dir: str, table_code: str | None = None
+) -> DataFrame:
     """MO_12d for the regions and the country per whole year, without publishing it."""
-    statistics, areas = read_tables(spark, input_dir, "population_stats", "geo_areas")
+    if table_code:
+        statistics = read_population(spark, f"{input_dir}/population_stats", table_code)
+    else:
+        statistics = read_table(spark, input_dir, "population_stats")
+    areas = read_table(spark, input_dir, "geo_areas")
     return area_per_resident(statistics, areas).select(*SERIES_KEYS, "mo_12d")
 
 
@@ -57,13 +64,16 @@ def area_per_resident_datasets(rates: DataFrame) -> dict[str, DataFrame]:
 
 
 def area_per_resident_indicator(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    table_code: str | None = None,
 ) -> DataFrame:
     """Publish square kilometres per 1,000 residents for each region and the country, per year.
 
-    The statistics may also be landed pages, found by table code (`deliveries.read_population`).
+    With a `table_code`, the statistics are that table's landed pages in `population_stats/`.
     """
-    rates = materialize(regional_area_per_resident(spark, input_dir))
+    rates = materialize(regional_area_per_resident(spark, input_dir, table_code))
     publish_indicators(spark, area_per_resident_datasets(rates), output_folder(spark, output_dir))
     return rates
 

@@ -58,6 +58,7 @@ INDICATOR_JOBS = (
         codes=["MO_12d"],
         compute=population.regional_area_per_resident,
         datasets=population.area_per_resident_datasets,
+        parameters=["table_code"],
     ),
     IndicatorJob(
         codes=construction.CODES.values(),

@@ -139,6 +139,15 @@ def test_parameters_reach_the_jobs_that_take_them(spark, inputs, tmp_path):
     assert StoredTable(spark, tmp_path / "out/result").read().count() == 2
 
 
+def test_the_statistics_table_is_chosen_by_its_code(spark, inputs, tmp_path):
+    page = json.dumps({"value": [POPULATION | {"Perioden": "2030JJ00"}]})
+    write_file(inputs / "population_stats/11111NED/page_1.json", page)
+    command = ["publish", str(inputs), f"{tmp_path}/out", "--only", "MO_12d", "--set"]
+    assert main([*command, "table_code=11111NED"]) == 0
+    assert main([*command, "table_code=22222NED"]) == 1
+    assert rows(Publication(spark, tmp_path / "out").read("MO_12d"), "period") == [("2030JJ00",)]
+
+
 @pytest.mark.parametrize("command", [["publish"], ["run", "history_outliers"]])
 def test_an_unknown_parameter_is_refused(inputs, tmp_path, capsys, command):
     assert main([*command, str(inputs), f"{tmp_path}/out", "--set", "yaers=[2024]"]) == 1
