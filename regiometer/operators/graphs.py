@@ -85,6 +85,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     graph by a constant factor. Each task first joins up the links it holds, so that a code with
     very many links collapses at once and reaches the shuffle as one row per task.
     """
+    code_type = links.schema["a"].dataType.simpleString()
     passes: list[DataFrame] = []
     edges, n_edges = materialize(_distinct_edges(links)), None
     while n_edges != 0:
@@ -92,7 +93,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         priorities = {f"priority_{end}": F.xxhash64(seed, end) for end in "ab"}
         leaders = materialize(
             edges.withColumns(priorities)
-            .mapInPandas(local_leaders, "code string, leader string")
+            .mapInPandas(local_leaders, f"code {code_type}, leader {code_type}")
             .groupBy("code")
             .agg(F.min_by("leader", F.xxhash64(seed, "leader")).alias("leader"))
         )

@@ -50,8 +50,11 @@ def _salted_join(
     is_hot = F.expr(f"{_HASH} IN ({', '.join(map(str, hot))})")
     n_salts = F.when(is_hot, max(hot.values())).otherwise(1)
     hashed = facts.withColumn(_HASH, F.xxhash64(*keys))
-    # The partition number also separates identical rows, and a retried task repeats it.
-    salted = hashed.withColumn(_SALT, F.spark_partition_id() % n_salts)
+    # The row's hash spreads a key within one partition, and the partition number spreads identical
+    # rows. A retried task repeats both. Maps cannot be hashed.
+    content = [named(name) for name, data_type in facts.dtypes if "map<" not in data_type]
+    lot = F.xxhash64(F.spark_partition_id(), *content)
+    salted = hashed.withColumn(_SALT, F.when(is_hot, F.pmod(lot, n_salts)).otherwise(0).cast("int"))
     copied = (
         # Equal keys only hash alike if they have the same type.
         table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})

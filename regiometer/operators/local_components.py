@@ -21,11 +21,12 @@ def local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         order = np.argsort(priorities, kind="stable")
         numbers = np.empty_like(order)
         numbers[order], codes = pd.factorize(ends[order])
-        roots = _lowest_connected(*np.split(numbers, 2), len(codes))
+        roots = lowest_connected(*np.split(numbers, 2), len(codes))
         yield pd.DataFrame({"code": codes, "leader": codes[roots]})
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` nodes, the lowest one that the links from `a` to `b` connect it to."""
     root = np.arange(size)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
