@@ -22,6 +22,10 @@ from regiometer.sources.literals import literal_table
 
 CAPACITY = 2048
 
+# Numbers of groups, each with the share of the capacity from which a piece is large. Rounding few
+# pieces wastes least where lengths vary smoothly; a very common length needs configurations too.
+SCHEMES = ((256, 1 / 3), (128, 1 / 12))
+
 _PLACES = "length long, first long, count long, repeats long, sequence_id long, offset long"
 
 
@@ -44,14 +48,13 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, groups: int = 256, large_share: float = 1 / 3
+    pieces: DataFrame, capacity: int = CAPACITY, schemes: Sequence[tuple[int, float]] = SCHEMES
 ) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there; sequences have no gaps.
 
     `pieces` needs `doc_id`, `piece` and a `length` from 1 to `capacity`. Other columns are kept.
-    Pieces longer than `large_share` of the capacity are rounded to `groups` sizes; more groups
-    waste less room and take longer to plan. Equal lengths are placed in an order that depends only
-    on `doc_id` and `piece`.
+    Each of the grouping `schemes` is planned, and the one with the fewest sequences is used. Equal
+    lengths are placed in an order that depends only on `doc_id` and `piece`.
     """
     pieces = pieces.drop("sequence_id", "offset")
     row = F.struct(*map(named, pieces.columns)).alias("row")
@@ -61,7 +64,8 @@ def pack_pieces(
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
-    layouts = plan_layouts(histogram, capacity, groups, large_share)
+    plans = (plan_layouts(histogram, capacity, *scheme) for scheme in schemes)
+    layouts = min(plans, key=lambda plan: sum(layout.count for layout in plan))
     # The number of layouts is bounded by the number of lengths and groups, not by that of pieces.
     places = F.broadcast(literal_table(pieces.sparkSession, list(_places(layouts)), _PLACES))
     nth = F.col("rank") - F.col("first")

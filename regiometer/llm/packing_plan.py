@@ -55,7 +55,12 @@ def plan_layouts(
 
 
 def _linear_groups(histogram: Mapping[int, int], groups: int) -> dict[int, deque]:
-    """For each rounded size, the `(length, count)` that were rounded up to it, longest first."""
+    """For each rounded size, the `(length, count)` that were rounded up to it, longest first.
+
+    Lengths that are no more than `groups` in number already need no rounding.
+    """
+    if len(histogram) <= groups:
+        return {length: deque([(length, count)]) for length, count in sorted(histogram.items())}
     per_group = -(-sum(histogram.values()) // groups)
     queues: dict[int, deque] = {}
     size = vacant = 0
