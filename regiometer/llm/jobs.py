@@ -104,7 +104,8 @@ def toxicity_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document, with a model that never saw the labels of a fifth of them."""
     texts = read_table(spark, input_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = fit_toxicity(texts, read_table(spark, input_dir, "labels").where(~held_out))
+    labels = read_table(spark, input_dir, "labels")
+    model = fit_toxicity(texts.where(~held_out), labels.where(~held_out))
     return score_toxicity(texts, model).select(
         "doc_id",
         held_out.alias("held_out"),
