@@ -38,14 +38,15 @@ class _Seeds(NamedTuple):
 
 
 def remove_repeats(
-    docs: DataFrame, window_words: int = 20, anchor_words: int = 10, seeds_per_task: int = 50_000
+    docs: DataFrame, window_words: int = 20, anchor_words: int = 10, bucket_seeds: int = 8192
 ) -> DataFrame:
     """Cut out of `text` every run of `window_words` or more words that also starts earlier.
 
     Words are runs of anything but ASCII white space, compared unchanged by 64-bit hashes. Earlier
     means in a document with a smaller `doc_id`, or further up in the same one, and always refers to
-    the input. Adds `n_words`, `n_removed` and `repeats`, the maximal stretches that went, with their
-    `start` and `end` in words. The last two parameters have no bearing on the result.
+    the input. Adds `n_words`, `n_removed` and `repeats`, the maximal stretches that went, with
+    their `start` and `end` in words. Neither the length of an anchor nor the number of seeds that
+    are extended at a time has any bearing on the result.
 
     A text without repeats is returned as it is, also a null one. Rows without a `doc_id` are left
     out, and of rows that share one the greatest text counts. Other columns are kept, unless they
@@ -57,14 +58,14 @@ def remove_repeats(
     texts = docs.select("doc_id", "text")
     sizes = (window_words, anchor_words)
 
-    seeds = working_table(_shared_seeds(texts, *sizes, seeds_per_task))
+    seeds = working_table(_shared_seeds(texts, *sizes, bucket_seeds))
     n_seeds = seeds.agg(F.sum(F.size("seeds"))).first()[0] or 0
     occurrences = map_batches(
         texts.join(seeds, "doc_id"),
         partial(_surround_seeds, *sizes),
         "anchor long, part int, doc_id long, position int, first_window int, n_windows int, "
         "context binary",
-    ).withColumn("bucket", F.pmod(F.xxhash64("anchor", "part"), n_seeds // seeds_per_task + 1))
+    ).withColumn("bucket", F.pmod(F.xxhash64("anchor", "part"), n_seeds // bucket_seeds + 1))
     extended = working_table(
         map_groups(
             [occurrences],
@@ -109,7 +110,7 @@ def _list_anchors(window: int, anchor: int, batch: pa.RecordBatch) -> list:
     return [batch["doc_id"], nest(seeds.anchor, seeds.counts)]
 
 
-def _shared_seeds(texts: DataFrame, window: int, anchor: int, seeds_per_task: int) -> DataFrame:
+def _shared_seeds(texts: DataFrame, window: int, anchor: int, bucket_seeds: int) -> DataFrame:
     """Per document, the `seeds` whose anchor occurs more than once in the corpus.
 
     Each says if this document `leads` in having that anchor, and over how many `parts` the anchor's
@@ -124,7 +125,7 @@ def _shared_seeds(texts: DataFrame, window: int, anchor: int, seeds_per_task: in
     seed = F.struct(
         "seed",
         (F.col("doc_id") == F.col("leader")).alias("leads"),
-        F.ceil(8 * F.col("n") / seeds_per_task).cast("int").alias("parts"),
+        F.ceil(4 * F.col("n") / bucket_seeds).cast("int").alias("parts"),
     )
     return shared.groupBy("doc_id").agg(F.collect_list(seed).alias("seeds"))
 
@@ -203,7 +204,7 @@ def _extend_seeds(window: int, anchor: int, bucket: pa.RecordBatch) -> list:
 
 
 def _repeats_among_unmatched(extended: DataFrame) -> DataFrame:
-    """Of the windows that differ from their anchor's first occurrence, all but the first of each."""
+    """Those windows that differ from their anchor's first occurrence but equal an earlier one."""
     windows, words = extended.where("anchor IS NOT NULL"), ["anchor", "rest"]
     place = F.struct("doc_id", "start")
     counted = windows.groupBy(words).agg(F.count("*").alias("n"), F.min(place).alias("first"))
