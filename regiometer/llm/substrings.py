@@ -60,15 +60,15 @@ def remove_repeats(
 
     seeds = working_table(_shared_seeds(texts, *sizes, bucket_seeds))
     n_seeds = seeds.agg(F.sum(F.size("seeds"))).first()[0] or 0
-    occurrences = map_batches(
+    surrounded = map_batches(
         texts.join(seeds, "doc_id"),
         partial(_surround_seeds, *sizes),
-        "anchor long, part int, doc_id long, position int, first_window int, n_windows int, "
-        "context binary",
-    ).withColumn("bucket", F.pmod(F.xxhash64("anchor", "part"), n_seeds // bucket_seeds + 1))
+        "anchor long, parts int, is_first boolean, doc_id long, position int, first_window int, "
+        "n_windows int, context binary",
+    )
     extended = working_table(
         map_groups(
-            [occurrences],
+            [_deal_out(surrounded, n_buckets=n_seeds // bucket_seeds + 1)],
             ["bucket"],
             partial(_extend_seeds, *sizes),
             "doc_id long, start int, end int, anchor long, rest long",
@@ -131,34 +131,39 @@ def _shared_seeds(texts: DataFrame, window: int, anchor: int, bucket_seeds: int)
 
 
 def _surround_seeds(window: int, anchor: int, batch: pa.RecordBatch) -> list:
-    """Each shared seed with the words around it. An anchor's first seed goes to all its parts."""
+    """Each shared seed with the words around it, and whether it is its anchor's first."""
     seeds = _winnow(batch["text"], window, anchor)
     shared, counts = flatten(batch["seeds"])
     text, _ = expand(counts)
     seed = offsets_of(seeds.counts)[text] + shared.field("seed").to_numpy()
     shared, seed = shared.take(np.argsort(seed)), np.sort(seed)
-    parts, doc_ids = shared.field("parts").to_numpy(), batch["doc_id"].to_numpy()[text]
 
     leading = np.flatnonzero(shared.field("leads").to_numpy(zero_copy_only=False))
-    firsts = leading[np.unique(seeds.anchor[seed[leading]], return_index=True)[1]]
-    copies = np.ones_like(parts)
-    copies[firsts] = parts[firsts]
-    row, copy = expand(copies)
-    seed, parts, doc_ids = seed[row], parts[row], doc_ids[row]
-    lot = gram_hashes(np.stack([doc_ids, seeds.position[seed]], axis=1).view(np.uint64), 2)[:, 0]
+    is_first = np.zeros(len(seed), bool)
+    is_first[leading[np.unique(seeds.anchor[seed[leading]], return_index=True)[1]]] = True
 
     reach = window - anchor
     around = np.r_[-reach:0, anchor : anchor + reach]
     context = seeds.hashes[seeds.index[seed][:, None] + around]
     return [
         seeds.anchor[seed],
-        (lot.astype(np.uint32) + copy) % parts,
-        doc_ids,
+        shared.field("parts"),
+        is_first,
+        batch["doc_id"].take(text),
         *(values[seed] for values in (seeds.position, seeds.first_window, seeds.n_windows)),
         pa.Array.from_buffers(pa.binary(16 * reach), len(seed), [None, pa.py_buffer(context)]),
     ]
 
 
+def _deal_out(seeds: DataFrame, n_buckets: int) -> DataFrame:
+    """Add a `part` of the anchor and its `bucket`. An anchor's first seed goes to all its parts."""
+    every_part = F.sequence(F.lit(0), F.col("parts") - 1)
+    own_part = F.array(F.pmod(F.hash("doc_id", "position"), "parts"))
+    part = F.explode(F.when(F.col("is_first"), every_part).otherwise(own_part))
+    parted = seeds.withColumn("part", part).drop("parts", "is_first")
+    return parted.withColumn("bucket", F.pmod(F.xxhash64("anchor", "part"), n_buckets))
+
+
 def _extend_seeds(window: int, anchor: int, bucket: pa.RecordBatch) -> list:
     """Extend each seed's match with its anchor's first occurrence, over the seed's own windows.
 
