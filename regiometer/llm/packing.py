@@ -115,7 +115,7 @@ def _places(layouts: Sequence[Layout]) -> Iterator[tuple]:
 def _ranked(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0, in slices, since one length can be very common."""
     bits = int(pieces.sparkSession.conf.get(SHUFFLE_PARTITIONS)).bit_length() + 2
-    sliced = pieces.withColumn("slice", F.shiftright("lot", bits))
+    sliced = pieces.withColumn("slice", F.shiftright("lot", 64 - bits))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
     sizes = sliced.groupBy("length", "slice").count()
     starts = sizes.select("length", "slice", earlier.alias("earlier"))

@@ -6,8 +6,10 @@ from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from regiometer.llm import packing
 from regiometer.llm.jobs import PACKING_VOCABULARY
 from regiometer.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from regiometer.llm.packing_plan import plan_layouts
@@ -50,14 +52,17 @@ def test_configurations_beat_best_fit_decreasing_on_its_worst_case():
 
 
 def test_billions_of_pieces_are_planned_with_little_waste():
-    histogram = {n: int(1e9 * math.exp(-(math.log(n / 700) ** 2) / 2) / n) + 1 for n in range(1, 2049)}
+    density = {n: math.exp(-(math.log(n / 700) ** 2) / 2) / n for n in range(1, 2049)}
+    histogram = {length: math.ceil(1e9 * share) for length, share in density.items()}
     least = sum(length * count for length, count in histogram.items()) / 2048
     assert n_sequences(histogram, 2048) < 1.002 * least
 
 
 def test_sequences_have_no_gaps_although_one_length_is_hot(spark, either_size):
     chance = random.Random(9)
-    lengths = [chance.choice([37, chance.randint(1, 128), chance.randint(1, 40)]) for _ in range(6000)]
+    lengths = [
+        chance.choice([37, chance.randint(1, 128), chance.randint(1, 40)]) for _ in range(6000)
+    ]
     pieces = literal_table(spark, [(n, 0, length) for n, length in enumerate(lengths)], PIECES)
     packed = rows(pack_pieces(pieces, 128), "sequence_id", "offset", "length", "doc_id")
     assert sorted(doc_id for *_, doc_id in packed) == list(range(6000))
@@ -68,6 +73,17 @@ def test_sequences_have_no_gaps_although_one_length_is_hot(spark, either_size):
     assert packed[-1][0] < 1.005 * sum(lengths) / 128
 
 
+def test_a_hot_length_is_ranked_in_a_bounded_number_of_even_slices(spark):
+    pieces = spark.range(20_000).select(
+        F.lit(7).alias("length"),
+        F.xxhash64("id").alias("lot"),
+        F.struct(F.col("id").alias("doc_id"), F.lit(0).alias("piece")).alias("row"),
+    )
+    ranks, slices = zip(*rows(packing._ranked(pieces), "rank", "slice"))
+    assert ranks == tuple(range(20_000))
+    assert all(200 < size < 500 for size in Counter(slices).values())
+
+
 def test_pieces_hold_the_ids_of_the_tokenizers_library(spark, vocabulary):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], PACKING_VOCABULARY))
     chance, awkward = random.Random(10), "It's  \n 漢😀\x1c\xa0 <|endoftext|>'ll 12.5"
