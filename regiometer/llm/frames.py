@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +32,12 @@ def one_per_id(df: DataFrame, key: str = "doc_id", value: str = "text") -> DataF
     return keyed.groupBy(key).agg(chosen.alias("row")).select("row.*")
 
 
+def bounded_sample(df: DataFrame, size: int, lot: Column) -> DataFrame:
+    """At most `size` rows, chosen by the hash `lot`. Only about twice as many are ever ranked."""
+    drawn = df.where(F.pmod(lot, max(df.count(), 1)) < 2 * size)
+    return drawn.orderBy(lot).limit(size)
+
+
 def working_table(df: DataFrame) -> DataFrame:
     """Write `df` to the shared folder, and free the executors' disks of the shuffles behind it."""
     settings = df.sparkSession.conf

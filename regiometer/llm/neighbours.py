@@ -5,7 +5,7 @@ It files every vector under its most probable part, and sends a query to its sev
 ones, where all vectors are scored exactly.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiometer.llm.arrays import nest
-from regiometer.llm.frames import with_columns, working_table
+from regiometer.llm.frames import bounded_sample, with_columns, working_table
 from regiometer.llm.learned_partitions import Router, fit_router, partition_graph
 from regiometer.llm.vectors import (
     as_matrix,
@@ -30,10 +30,11 @@ _LEAST_SAMPLE_PER_PART = 32
 
 @dataclass(frozen=True)
 class PartitionIndex:
-    """All usable vectors with their `part`, and how many parts a query has to probe."""
+    """All usable vectors with their `part`, the parts' `sizes`, and how many a query probes."""
 
     rows: DataFrame
     router: Router
+    sizes: np.ndarray
     probes: int
 
 
@@ -56,19 +57,23 @@ def build_index(
     is filled up with zeros, and other columns are ignored.
     """
     vectors = _usable(vectors)
-    router = _fit(working_table(_sample(vectors, sample_size, seed=0)), parts)
-    rows = working_table(_routed(vectors, router, 1))
-    trials = working_table(_sample(vectors, trial_queries, seed=1))
-    return PartitionIndex(rows, router, _probes_needed(rows, trials, router, k, target_recall))
+    router = _fit(_sample(vectors, sample_size, seed=0), parts)
+    rows = working_table(with_columns(vectors, partial(_file, router), "part int", sized_by=None))
+    counts = dict(rows.groupBy("part").count().collect())
+    sizes = np.array([counts.get(part, 0) for part in range(len(router.output_bias))])
+    index = PartitionIndex(rows, router, sizes, probes=len(sizes))
+    trials = _sample(vectors, trial_queries, seed=1)
+    return replace(index, probes=_probes_needed(index, trials, k, target_recall))
 
 
 def search_index(index: PartitionIndex, queries: DataFrame, k: int = 20) -> DataFrame:
     """The `k` nearest vectors found for each query: `query_id`, `rank`, `vec_id` and `score`.
 
     Queries are taken as `build_index` takes vectors, and never find the row with their own id. The
-    score is the inner product in double precision, and ties go to the smaller `vec_id`.
+    score is the inner product in double precision, and ties go to the smaller `vec_id`. A query
+    whose parts hold too few vectors probes further ones.
     """
-    routed = working_table(_routed(_usable(queries), index.router, index.probes, nested=True))
+    routed = working_table(_routed(index, _usable(queries), k))
     probes = routed.withColumn("part", F.explode("part"))
     return search_in_blocks(index.rows, probes, partial(nearest_in_block, k), "double", k)
 
@@ -87,9 +92,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, size: int, seed: int) -> DataFrame:
-    """The vectors whose ids hash lowest. Only ids are ranked, so that no vectors are shuffled."""
-    chosen = vectors.select("vec_id").orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(size)
-    return vectors.join(F.broadcast(chosen), "vec_id")
+    return working_table(bounded_sample(vectors, size, F.xxhash64("vec_id", F.lit(seed))))
 
 
 def _fit(sample: DataFrame, parts: int) -> Router:
@@ -101,25 +104,27 @@ def _fit(sample: DataFrame, parts: int) -> Router:
     return fit_router(vectors, edges, partition_graph(vectors, edges, n_parts), n_parts)
 
 
-def _routed(vectors: DataFrame, router: Router, count: int, nested: bool = False) -> DataFrame:
-    """Add the `count` most probable values of `part`, as rows or else as one array."""
-    routed = with_columns(vectors, partial(_route, router, count), "part array<int>", sized_by=None)
-    return routed if nested else routed.withColumn("part", F.explode("part"))
+def _file(router: Router, batch: pa.RecordBatch) -> list:
+    return [router.ranked_parts(as_matrix(batch["embedding"], router.width))[:, 0]]
 
 
-def _route(router: Router, count: int, batch: pa.RecordBatch) -> list:
-    parts = router.ranked_parts(as_matrix(batch["embedding"], router.width))[:, :count]
-    return [nest(parts.ravel(), np.full(len(parts), parts.shape[1]))]
+def _routed(index: PartitionIndex, queries: DataFrame, k: int) -> DataFrame:
+    """Add the array of each query's most probable values of `part`."""
+    route = partial(_route, index.router, index.sizes, index.probes, k)
+    return with_columns(queries, route, "part array<int>", sized_by=None)
 
 
-def _probes_needed(
-    rows: DataFrame, trials: DataFrame, router: Router, k: int, target_recall: float
-) -> int:
+def _route(router: Router, sizes: np.ndarray, probes: int, k: int, batch: pa.RecordBatch) -> list:
+    parts = router.ranked_parts(as_matrix(batch["embedding"], router.width))
+    rows_before = sizes[parts].cumsum(axis=1) - sizes[parts]
+    probed = (np.arange(len(sizes)) < probes) | (rows_before <= k)
+    return [nest(parts[probed], probed.sum(axis=1))]
+
+
+def _probes_needed(index: PartitionIndex, trials: DataFrame, k: int, target_recall: float) -> int:
     """How far down their ranking of the parts the trial queries find their true neighbours."""
-    ranking = _routed(trials, router, len(router.output_bias), nested=True)
-    truth = exact_neighbours(rows, trials, k).join(
-        ranking.select("vec_id", "part").toDF("query_id", "ranking"), "query_id"
-    )
-    located = rows.join(F.broadcast(truth), "vec_id")
+    rankings = _routed(index, trials, k).select("vec_id", "part").toDF("query_id", "ranking")
+    truth = exact_neighbours(index.rows, trials, k).join(rankings, "query_id")
+    located = index.rows.join(F.broadcast(truth), "vec_id")
     depths = located.select(F.array_position("ranking", F.col("part"))).toArrow().column(0)
     return int(np.quantile(depths, target_recall, method="higher")) if len(depths) else 1

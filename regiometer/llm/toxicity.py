@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiometer.llm.arrays import expand, flatten
-from regiometer.llm.frames import columns_of, one_per_id, texts_of, with_columns, working_table
+from regiometer.llm.frames import (
+    bounded_sample,
+    columns_of,
+    one_per_id,
+    texts_of,
+    with_columns,
+    working_table,
+)
 from regiometer.llm.toxicity_grammar import (
     COMMON_INSULTS,
     TAG_WEIGHTS,
@@ -88,7 +95,7 @@ def fit_toxicity(
     starting_weights = dict.fromkeys(suspects, 0.0) | _WORD_WEIGHTS
     count = partial(_count_matches, Grammar(starting_weights, TAG_WEIGHTS))
     matched = with_columns(examples.withColumn("lot", F.xxhash64("text")), count, _MATCHES)
-    sample = matched.select("lot", "toxic", "matches").orderBy("lot").limit(sample_size)
+    sample = bounded_sample(working_table(matched.drop("text")), sample_size, F.col("lot"))
     return _fit_weights(sample.toArrow(), starting_weights)
 
 
@@ -122,7 +129,8 @@ def _suspect_words(examples: DataFrame, n_toxic: int, n_texts: int, limit: int)
 
     toxic, clean, share = F.col("toxic"), F.col("texts") - F.col("toxic"), n_toxic / n_texts
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
-    is_suspect = (toxic / F.col("texts") > (1 + share) / 2) & (evidence > math.log1p(counts.count()))
+    by_chance = math.log1p(counts.count())
+    is_suspect = (toxic / F.col("texts") > (1 + share) / 2) & (evidence > by_chance)
     strongest = counts.where(is_suspect).orderBy(evidence.desc(), "word").limit(limit)
     return [row.word for row in strongest.collect()]
 

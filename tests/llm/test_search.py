@@ -70,6 +70,12 @@ def test_the_index_reaches_its_recall_with_a_part_of_the_rows(spark, spread, mos
     assert index.probes <= most_probes
 
 
+def test_a_query_gets_all_its_neighbours_however_small_its_parts(spark):
+    table = vectors(spark, clustered(300, 0.05).tolist())
+    found = search_index(build_index(table, k=1), table, k=100)
+    assert rows(found.groupBy("query_id").count(), "count") == [(100,)] * 300
+
+
 def test_parts_are_balanced_and_keep_neighbours_together():
     matrix = clustered(1000, 0.2)
     matrix[::3] = matrix[0]
@@ -82,7 +88,8 @@ def test_parts_are_balanced_and_keep_neighbours_together():
 
 
 def test_the_index_on_odd_vectors(spark):
-    found = search_index(build_index(odd_vectors(spark)), odd_vectors(spark).where("vec_id % 3 = 0"))
+    table = odd_vectors(spark)
+    found = search_index(build_index(table), table.where("vec_id % 3 = 0"))
     assert rows(found) == [(0, 1, 1, 0.5), (0, 2, 2, 0.5), (0, 3, 8, -1.0)]
 
 
