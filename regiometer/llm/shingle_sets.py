@@ -34,7 +34,9 @@ def ordered_sets(texts: DataFrame, shingle_words: int) -> tuple[DataFrame, DataF
     """Every document's set `size`; and the `tokens` and `weights` of those that share shingles."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = n_bytes // TEXT_BYTES_PER_BUCKET + 1
-    postings = map_batches(texts, partial(_post_shingles, shingle_words, n_buckets), _POSTINGS)
+    # Holders follow from the batches, so a task that is run again has to cut the same ones.
+    in_order = texts.sortWithinPartitions("doc_id")
+    postings = map_batches(in_order, partial(_post_shingles, shingle_words, n_buckets), _POSTINGS)
     counted = working_table(map_groups([postings], ["bucket"], _count_shingles, _COUNTED))
 
     members = counted.where("doc_id IS NOT NULL").select("holders", "doc_id", "size")
