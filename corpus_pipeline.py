@@ -30,7 +30,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the first document of each group that is linked by sharing 80% of 5-word shingles."""
     groups = jaccard_groups(docs, shingle_words=5, percent=80)
     later = working_table(groups.where("doc_id != component_id").select("doc_id"))
-    return _unfold(one_per_id(_fold(docs)).join(later, "doc_id", "left_anti"), docs)
+    # Copies grow with the corpus, so they are never broadcast; a hash join spares sorting texts.
+    kept = one_per_id(_fold(docs)).join(later.hint("shuffle_hash"), "doc_id", "left_anti")
+    return _unfold(kept, docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
