@@ -15,7 +15,7 @@ class Span(NamedTuple):
 
 
 class Identifier(NamedTuple):
-    """A text is searched for `pattern` if it has the `hint`; `value` refuses or normalises a match."""
+    """Texts with the `hint` are searched for `pattern`; `value` refuses or normalises a match."""
 
     kind: str
     hint: str
@@ -45,7 +45,7 @@ def _phone_number(match: str) -> str | None:
     return digits if 8 <= len(digits) <= 15 else None
 
 
-# The look-behinds change no match. They keep a long run from being tried from each of its characters.
+# The look-behinds change no match. They keep a long run from being tried at every character.
 IDENTIFIERS = (
     Identifier(
         "email",

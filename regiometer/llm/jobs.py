@@ -114,6 +114,23 @@ def toxicity_report(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        near_duplicate_groups,
+        personal_data_report,
+        approximate_neighbours,
+        top_quantised_scores,
+        license_report,
+        secret_report,
+        packing_report,
+        token_round_trip,
+        repeated_passage_report,
+        toxicity_report,
+    )
+}
+
+
 def _is_query() -> Column:
     return F.col("vec_id") % 20 == 0
 

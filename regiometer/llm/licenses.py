@@ -59,16 +59,16 @@ def scan_licenses(
         raise ValueError(f"scan for at most {TEMPLATE_CHARS} characters of templates at a time")
     texts = one_per_id(docs.select("doc_id", "text"))
     numbered = [(number, *template) for number, template in enumerate(templates)]
-    catalogue = literal_table(docs.sparkSession, numbered, "template int, license string, text string")
+    schema = "template int, license string, text string"
+    catalogue = literal_table(docs.sparkSession, numbered, schema)
     wording = working_table(_shingles(catalogue, "template", "license"))
 
     known = F.broadcast(wording.select("shingle").distinct())
     hits = working_table(_shingles(texts, "doc_id").join(known, "shingle", "left_semi"))
     candidates = _retrieve(hits, wording, *band_settings(1 / (2 * STRIDE), miss_rate))
     matches = _verify(candidates, hits, wording, containment)
-    return texts.select("doc_id").join(matches, "doc_id", "left").withColumn(
-        "matches", F.coalesce("matches", F.array())
-    )
+    matched = texts.select("doc_id").join(matches, "doc_id", "left")
+    return matched.withColumn("matches", F.coalesce("matches", F.array()))
 
 
 def _shingles(texts: DataFrame, *keys: str) -> DataFrame:
@@ -99,7 +99,8 @@ def _retrieve(hits: DataFrame, wording: DataFrame, rows: int, bands: int) -> Dat
 
     stride = F.floor(F.col("position") / STRIDE)
     passages = banded(wording, "template", stride).select("template", "band").distinct()
-    windows = banded(hits, "doc_id", F.explode(F.sequence(F.greatest(stride - 1, F.lit(0)), stride)))
+    covering = F.sequence(F.greatest(stride - 1, F.lit(0)), stride)
+    windows = banded(hits, "doc_id", F.explode(covering))
     collisions = windows.join(F.broadcast(passages), "band").groupBy("doc_id", "template")
     return collisions.agg((F.min("stretch") * STRIDE).alias("word"))
 

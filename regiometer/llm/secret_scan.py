@@ -20,7 +20,7 @@ from regiometer.storage.locations import Location, Path
 
 @dataclass(frozen=True)
 class Rule:
-    """Leftmost matches of a Java `pattern`; those whose `group` is under `min_length` don't count."""
+    """A match of the Java `pattern` counts if its `group` has `min_length` characters or more."""
 
     kind: str
     pattern: str

@@ -8,14 +8,16 @@ WITH RECURSIVE split AS (
   SELECT doc_id, regexp_extract_all(translate(text, '{_UPPER}', '{_LOWER}'), '{_WORD}') AS words
   FROM documents),
 numbered AS (
-  SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+  SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+         generate_subscripts(words, 1) AS place
   FROM split),
 shingles AS (
   SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
     PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
   FROM numbered QUALIFY place <= greatest(n_words - 3, 1)),
 sizes AS (
-  SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+  SELECT doc_id, count(shingle) AS size
+  FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 in_common AS (
   SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n
   FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY 1, 2),
@@ -44,7 +46,8 @@ FROM scored QUALIFY rank <= 20
 REPEATED_PASSAGE_REPORT = f"""
 WITH split AS (SELECT doc_id, regexp_extract_all(text, '{_WORD}') AS words FROM documents),
 numbered AS (
-  SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+  SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+         generate_subscripts(words, 1) AS place
   FROM split),
 windows AS (
   SELECT *, string_agg(word, ' ') OVER (
@@ -59,6 +62,7 @@ covered AS (
     PARTITION BY doc_id ORDER BY place ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS removed
   FROM judged)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """

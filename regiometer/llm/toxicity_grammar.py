@@ -116,7 +116,7 @@ def _target(weights: Mapping[str, float], addressed: bool, symbol: Symbol) -> Ar
 
 
 class Grammar:
-    """The composed machine. `word_weights` weighs the verbs of harm, and any other word as a slur."""
+    """The composed machine. Any word in `word_weights` that has no class of its own is a slur."""
 
     def __init__(self, word_weights: Mapping[str, float], tag_weights: Mapping[str, float]):
         closed = {word: name for name, words in WORD_CLASSES.items() for word in words.split()}

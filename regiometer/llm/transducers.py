@@ -34,5 +34,5 @@ class Transducer:
         while len(table) < len(states):
             arcs = {symbol: self.step(states[len(table)], symbol) for symbol in alphabet}
             states += dict.fromkeys(a.target for a in arcs.values() if a.target not in states)
-            table.append({s: arc._replace(target=states.index(arc.target)) for s, arc in arcs.items()})
+            table.append({s: a._replace(target=states.index(a.target)) for s, a in arcs.items()})
         return table

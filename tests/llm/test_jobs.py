@@ -1,7 +1,6 @@
 """The jobs and the pipeline on whole input folders."""
 
 import hashlib
-import inspect
 import random
 import zlib
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from regiometer.llm import jobs, sql
+from regiometer.llm.__main__ import main
 from regiometer.llm.frames import working_table
 from regiometer.llm.vectors import exact_neighbours
 from regiometer.sources.tables import read_table
@@ -20,11 +20,6 @@ from tests.llm.support import edited, odd_documents, prose
 from tests.support import rows, source_rows
 
 TABLES = ("documents", "embeddings", "labels")
-JOBS = [
-    job
-    for name, job in inspect.getmembers(jobs, inspect.isfunction)
-    if job.__module__ == jobs.__name__ and not name.startswith("_")
-]
 
 
 @pytest.fixture
@@ -56,11 +51,17 @@ def test_job_equals_its_sql(spark, tables, job):
     assert rows(job(spark, tables)) == sorted(expected)
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", jobs.JOBS.values())
 def test_job_on_empty_tables(spark, folder_with, job):
     assert job(spark, folder_with()).collect() == []
 
 
+def test_a_job_runs_from_the_command_line(spark, folder_with, tmp_path):
+    folder = folder_with(documents=[{"doc_id": 7, "text": "Licensed under CC BY-NC 4.0."}])
+    main(["license_report", folder, f"{tmp_path}/out"])
+    assert rows(spark.read.parquet(f"{tmp_path}/out")) == [(7, 1, "CC-BY-NC-4.0", 1.0)]
+
+
 def test_span_reports(spark, folder_with):
     # The address, the number and the credentials are made up for the test.
     text = f"é +1 555 010 0199, a@example.org token={'ab' * 12} x://me:unreal@host"
@@ -76,7 +77,8 @@ def test_span_reports(spark, folder_with):
 
 def test_every_text_survives_the_round_trip(spark, tables):
     expected = [(row["doc_id"], sha256(row["text"])) for row in source_rows(tables, "documents")]
-    assert rows(jobs.token_round_trip(spark, tables), "doc_id", "decoded_sha256") == sorted(expected)
+    report = jobs.token_round_trip(spark, tables)
+    assert rows(report, "doc_id", "decoded_sha256") == sorted(expected)
 
 
 def test_neighbours_reach_their_recall(spark, tables):

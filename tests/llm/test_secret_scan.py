@@ -10,7 +10,9 @@ from regiometer.sources.literals import literal_table
 from tests.llm.support import ODD_ROWS, documents, odd_documents
 from tests.support import in_order, rows, write_file
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 PLAIN_RULES = [
     ("assign", ASSIGNMENT, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
@@ -44,7 +46,7 @@ def history(spark, *versions):
 
 def test_spans_equal_those_of_a_plain_search(spark, either_size, ledger):
     chance = random.Random(8)
-    parts = ["Token", "API_key", " = ", ":", '"', "AKIA", "EXAMPLE0", "0123456789ab", " ", "😀", "\n"]
+    parts = ["Token", "API_key", " = ", ":", '"', "AKIA", "EXAMPLE0", "0123456789ab", *" 😀\n"]
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(300)]
     texts += ["token: token :abcdefgh", "é" * 10**6 + "f" * 10**6, "secret=abcdef " * 5000]
     found = findings(documents(spark, texts), ledger, ["doc_id"], rules=BASE_RULES)

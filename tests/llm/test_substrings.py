@@ -36,7 +36,8 @@ def corpus():
 def test_what_is_left_equals_a_lookup_of_every_window(spark, as_if_large, sizes):
     found = remove_repeats(documents(spark, corpus()), *sizes)
     kept = rows(found, "doc_id", "n_words", "n_removed", "text")
-    assert [(*counts, words_of(text)) for _, *counts, text in kept] == brute_force(corpus(), sizes[0])
+    expected = brute_force(corpus(), window=sizes[0])
+    assert [(*counts, words_of(text)) for _, *counts, text in kept] == expected
 
 
 def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):

@@ -16,7 +16,7 @@ LABELS = "doc_id long, toxic int"
 
 def test_composition_chains_outputs_and_multiplies_weights():
     delay = Transducer("-", lambda held, symbol: Arc(symbol, held, 2.0))
-    shout = Transducer(False, lambda loud, symbol: Arc(not loud, symbol.upper() if loud else symbol, 3))
+    shout = Transducer(False, lambda loud, said: Arc(not loud, said.upper() if loud else said, 3.0))
     table, state, written = delay.compose(shout).tabulate("ab"), 0, []
     for symbol in "abba":
         state, *output = table[state][symbol]
@@ -53,7 +53,8 @@ def test_labels_teach_new_insults_but_copies_teach_nothing(spark):
     toxic = [f"{prose(chance, 30, 500)} grumblewort" for _ in range(30)]
     copies = ["lavender meadow idiot"] * 200
     labels = [(n, int(n >= len(clean))) for n in range(530)] + [(0, None), (None, 1), (300, 0)]
-    model = fit_toxicity(documents(spark, clean + toxic + copies), literal_table(spark, labels, LABELS))
+    docs = documents(spark, clean + toxic + copies)
+    model = fit_toxicity(docs, literal_table(spark, labels, LABELS))
 
     unseen = ["a grumblewort", "not a grumblewort", "lavender meadow", prose(chance, 5000, 500)]
     scores = rows(score_toxicity(documents(spark, unseen), model), "doc_id", "score")
