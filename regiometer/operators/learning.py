@@ -1,7 +1,7 @@
 """Models fitted from aggregates, so that no task ever holds a group's rows."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ COLLINEAR = 1e-11
 
 # K-means has settled when at most this share of the points would change cluster.
 UNSETTLED_SHARE = 0.01
-MOST_PASSES = 300
 
 
 def least_squares(
@@ -73,12 +72,13 @@ def settle_clusters(
     """K-means from the clusters in `start`: the points with `name` and `distance`, and the centres.
 
     Each pass is one aggregate over `points`, which should be materialized, and returns one row per
-    cluster. No pass raises the sum of squared distances. MLlib's k-means cannot be given a start,
-    and its own start depends on how the rows are partitioned.
+    cluster. Passes go on until the clusters have settled, which they must, as each one lowers the
+    sum of squared distances. MLlib's k-means cannot be given a start, and its own start depends on
+    how the rows are partitioned.
     """
     cluster = start
     centres, _ = _centres(points, features, cluster, cluster)
-    for passes in range(MOST_PASSES if centres else 0):
+    for passes in count() if centres else ():
         nearest = _nearest(features, centres)
         moved_centres, moved_share = _centres(points, features, nearest, cluster)
         if passes and moved_share <= UNSETTLED_SHARE:

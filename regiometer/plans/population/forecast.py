@@ -1,5 +1,8 @@
 """A short-term population forecast per municipality."""
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,57 +11,68 @@ from regiometer.sources.tables import read_table
 from regiometer.storage.workspace import materialize
 
 FEWEST_YEARS = 5
-RECENT_YEARS = 10
 
 # How much of its trend a municipality may be expected to keep; a trial run chooses among these.
 TREND_SHARES = (0.0, 0.25, 0.5, 0.75, 1.0)
 
-# A forecast stays within this natural logarithm, about a factor of 2.7, of the last known figure.
-LARGEST_MOVE = 1.0
-
 
 def population_forecast(
-    spark: SparkSession, input_dir: str, last_year: int = 2023, horizon: int = 3
+    spark: SparkSession,
+    input_dir: str,
+    last_year: int = 2023,
+    horizon: int = 3,
+    half_life: float = 10,
+    largest_factor: float = 2.5,
 ) -> DataFrame:
     """Forecast each municipality's population for the years after `last_year`.
 
-    A municipality continues at a share of its own recent growth rate. That share is the one that
-    would have done best, nationwide, for the `horizon` years up to `last_year`. Later figures only
-    appear as `actual`, against which the forecast and the no-change `baseline` can be measured.
+    A municipality continues at a share of its own growth rate over all its years, in which a year's
+    weight halves with every `half_life` years of age. That share is the one that would have done
+    best, nationwide, for the `horizon` years up to `last_year`. A forecast stays within
+    `largest_factor` of the last known figure. Later figures only appear as `actual`, against which
+    the forecast and the no-change `baseline` can be measured.
     """
     yearly = municipal_series(read_table(spark, input_dir, "population_stats"))
     # Years have four digits, which bounds the size of a series.
     series = F.sort_array(F.collect_list(F.struct("year", "population"))).alias("series")
     histories = materialize(yearly.groupBy("region_key").agg(series))
 
-    trial = _outlook(histories, last_year - horizon, horizon).dropna(subset="actual")
-    misses = [F.abs(F.log(_forecast(share) / F.col("actual"))) for share in TREND_SHARES]
+    def forecast(share: float) -> Column:
+        limit = F.lit(math.log(largest_factor))
+        return F.col("baseline") * F.exp(F.greatest(F.least(F.col("trend") * share, limit), -limit))
+
+    trial = _outlook(histories, last_year - horizon, horizon, half_life).dropna(subset="actual")
+    misses = [F.abs(F.log(forecast(share) / F.col("actual"))) for share in TREND_SHARES]
     errors = trial.agg(*map(F.avg, misses)).first()
     share = 0.5 if errors[0] is None else min(zip(errors, TREND_SHARES))[1]
-    return _outlook(histories, last_year, horizon).select(
-        "region_key", "year", "baseline", "actual", _forecast(share).alias("forecast")
+    return _outlook(histories, last_year, horizon, half_life).select(
+        "region_key", "year", "baseline", "actual", forecast(share).alias("forecast")
     )
 
 
-def _outlook(histories: DataFrame, last_year: int, horizon: int) -> DataFrame:
+def _outlook(histories: DataFrame, last_year: int, horizon: int, half_life: float) -> DataFrame:
     """Per municipality and year ahead: `baseline`, `actual` and the `trend` in log terms."""
-    known, rates = F.col("known"), F.col("rates")
+    known, steps = F.col("known"), F.col("steps")
 
-    def yearly_rate(earlier: Column, place: Column) -> Column:
+    def step(earlier: Column, place: Column) -> Column:
         later = known[place]
         growth = F.log(later["population"] / earlier["population"])
-        return growth / (later["year"] - earlier["year"])
+        weight = F.pow(0.5, (known[0]["year"] - later["year"]) / half_life)
+        rate = growth / (later["year"] - earlier["year"])
+        return F.struct(rate.alias("rate"), weight.alias("weight"))
+
+    def summed(term: Callable[[Column], Column]) -> Column:
+        # Without the lowest and the highest rate, one merger or slipped digit sets no trend.
+        middle = F.slice(steps, 2, F.size(steps) - 2)
+        return F.aggregate(middle, F.lit(0.0), lambda so_far, one: so_far + term(one))
 
     newest_first = F.reverse(F.filter("series", lambda one: one["year"] <= last_year))
-    steps = F.transform(F.slice(known, 2, RECENT_YEARS - 1), yearly_rate)
-    # Without the lowest and the highest rate, one merger or slipped digit does not set the trend.
-    middle = F.slice(rates, 2, F.size(rates) - 2)
-    rate = F.aggregate(middle, F.lit(0.0), lambda so_far, one: so_far + one) / F.size(middle)
+    rate = F.try_divide(summed(lambda s: s["rate"] * s["weight"]), summed(lambda s: s["weight"]))
     return (
         histories.withColumn("known", newest_first)
         .where(F.size(known) >= FEWEST_YEARS)
-        .withColumn("rates", F.sort_array(steps))
-        .withColumn("rate", rate)
+        .withColumn("steps", F.sort_array(F.transform(F.slice(known, 2, F.size(known)), step)))
+        .withColumn("rate", F.coalesce(rate, F.lit(0.0)))
         .withColumn("year", F.explode(F.sequence(F.lit(last_year + 1), F.lit(last_year + horizon))))
         .select(
             "region_key",
@@ -68,8 +82,3 @@ def _outlook(histories: DataFrame, last_year: int, horizon: int) -> DataFrame:
             (F.col("rate") * (F.col("year") - known[0]["year"])).alias("trend"),
         )
     )
-
-
-def _forecast(share: float) -> Column:
-    move = F.greatest(F.least(F.col("trend") * share, F.lit(LARGEST_MOVE)), F.lit(-LARGEST_MOVE))
-    return F.col("baseline") * F.exp(move)
