@@ -22,6 +22,8 @@ def lookup(
     facts are dealt out over many reducers and their table rows are copied to each; every other key
     is joined as usual. Adaptive execution cannot do this for us, because it leaves a skewed join
     alone when the table has just been aggregated on the join key, as most lookup tables have.
+
+    A hot fact is dealt out by a hash of all its columns, so pass only the columns that are needed.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or drops facts; it cannot be a {how} join")

@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from regiometer.functions.columns import pinned
 from regiometer.operators.joins import lookup
+from regiometer.operators.unions import union_sources
 from regiometer.session import SHUFFLE_PARTITIONS
+from regiometer.storage.workspace import materialize
 
 # Up to this length a name is matched by its deletion variants, and above it by its pieces.
 LONG_NAME = 40
 
+# A piece that more listed names share does not tell them apart, so the rest of them has to.
+CROWDED = 16
+
 
 def containing_any(names: DataFrame, listed: DataFrame) -> DataFrame:
     """The distinct `name` values of `names` that contain some `name` of `listed`.
@@ -39,18 +44,11 @@ def nearest_names(names: DataFrame, listed: DataFrame, max_distance: int = 2) ->
     result is exact: two names that close always share a signature, and every pair that shares one
     is measured in full.
     """
-    asked = names.select("name").distinct()
-    known = listed.groupBy("name").agg(F.min("id").alias("id"))
+    asked = materialize(names.select("name").distinct())
+    known = materialize(listed.groupBy("name").agg(F.min("id").alias("id")))
     exact = asked.join(known, "name").withColumn("distance", F.lit(0))
-
-    # A name becomes about a hundred signatures, which Spark's size estimates do not foresee. So the
-    # names are dealt out first, and the signatures are never broadcast.
-    tasks = int(names.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    misspelt = asked.join(known, "name", "left_anti").repartition(tasks)
-    index = _signatures(known.repartition(tasks), max_distance, slack=0)
     near = (
-        _signatures(misspelt, max_distance, slack=max_distance)
-        .join(index.withColumnRenamed("name", "listed_name").hint("merge"), "signature")
+        candidate_pairs(asked.join(known, "name", "left_anti"), known, max_distance)
         .withColumn("distance", pinned(F.levenshtein("name", "listed_name", max_distance)))
         .where(F.col("distance") >= 0)
         .groupBy("name")
@@ -59,36 +57,66 @@ def nearest_names(names: DataFrame, listed: DataFrame, max_distance: int = 2) ->
     return exact.union(near.select("name", "nearest.id", "nearest.distance"))
 
 
-def _signatures(names: DataFrame, edits: int, slack: int) -> DataFrame:
-    """The signatures under which a name meets names that are up to `slack` longer or shorter."""
-    length = F.length("name")
-    short = _deletion_variants(names.where(length <= LONG_NAME + slack), edits)
-    return short.union(_pieces(names.where(length > LONG_NAME - slack), edits, slack))
+def candidate_pairs(names: DataFrame, listed: DataFrame, edits: int) -> DataFrame:
+    """Each `name` once with every `listed_name` and `id` that could lie within `edits` of it.
+
+    Where many listed names share a piece, such as a long common opening, names do not meet on that
+    piece. It is cut out of them, which leaves close names as close, and their `rest` is matched.
+    """
+    start = [F.col("name").alias("rest"), F.lit(0).cast("long").alias("signature")]
+    asked = names.select("name", *start)
+    known = listed.select(F.col("name").alias("listed_name"), "id", *start)
+    length, pairs = F.length("rest"), []
+
+    def meet(probes: DataFrame, index: DataFrame) -> DataFrame:
+        # A name becomes many signatures, which no size estimate foresees until they are written.
+        return lookup(probes.drop("rest"), materialize(index.drop("rest")), "signature", "inner")
+
+    while True:
+        short = [asked.where(length <= LONG_NAME + edits), known.where(length <= LONG_NAME)]
+        pairs.append(meet(*(_deletion_variants(side, edits) for side in short)))
+        if known.where(length > LONG_NAME).isEmpty():
+            return union_sources(pairs).drop("signature").distinct()
+        known = materialize(_pieces(known.where(length > LONG_NAME), edits, slack=0))
+        asked = materialize(_pieces(asked.where(length > LONG_NAME - edits), edits, slack=edits))
+        sharing = known.groupBy("signature").count()
+        crowded = materialize(sharing.where(F.col("count") > CROWDED).drop("count"))
+        pairs.append(meet(asked, lookup(known, crowded, "signature", "left_anti")))
+        asked, known = (lookup(side, crowded, "signature", "left_semi") for side in (asked, known))
 
 
 def _deletion_variants(names: DataFrame, edits: int) -> DataFrame:
-    """Names within `edits` of each other become equal by deleting that many letters from each."""
-    variants = names.withColumns({"variant": F.col("name"), "at": F.lit(1)})
+    """Texts within `edits` of each other become equal by deleting that many letters from each."""
+    tasks = int(names.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    variants = names.repartition(tasks, names.columns[0]).withColumn("at", F.lit(1))
     for _ in range(edits):
         # The position just past the end deletes nothing.
-        variants = variants.withColumn("at", _each(F.col("at"), F.length("variant") + 1))
-        variants = variants.withColumn("variant", F.overlay("variant", F.lit(""), "at", 1))
-    return variants.select(*names.columns, F.xxhash64("variant").alias("signature"))
+        variants = variants.withColumn("at", _each(F.col("at"), F.length("rest") + 1))
+        variants = variants.withColumn("rest", F.overlay("rest", F.lit(""), "at", 1))
+    signed = variants.withColumn("signature", F.xxhash64("signature", "rest"))
+    return signed.drop("at", "rest").distinct()
 
 
 def _pieces(names: DataFrame, edits: int, slack: int) -> DataFrame:
-    """Of `edits + 1` pieces of a listed name one is left intact, moved by at most `edits` places.
+    """Of `edits + 1` pieces of a listed text one is left intact, moved by at most `edits` places.
 
     With `slack`, this gives the pieces for every length and every move that a match could have.
     """
-    size, piece = F.col("size"), F.col("piece")
-    start, end = (F.floor(size * place / (edits + 1)) for place in (piece, piece + 1))
-    text = F.substr("name", start + F.col("move") + 1, end - start)
+    size, piece, length = F.col("size"), F.col("piece"), F.length("rest")
+    start, end = (F.floor(size * n / (edits + 1)) + F.col("move") for n in (piece, piece + 1))
+    text = F.substr("rest", start + 1, end - start)
+    cut = {
+        "signature": F.xxhash64("signature", size, piece, text),
+        "rest": F.overlay("rest", F.lit(""), start + 1, end - start),
+    }
     return (
-        names.withColumn("size", _each(F.length("name") - slack, F.length("name") + slack))
+        names.withColumn("size", _each(length - slack, length + slack))
         .withColumn("piece", _each(0, edits))
         .withColumn("move", _each(-slack, slack))
-        .select(*names.columns, F.xxhash64(size, piece, text).alias("signature"))
+        .where((start >= 0) & (end <= length))
+        .withColumns(cut)
+        .select(names.columns)
+        .distinct()
     )
 
 

@@ -88,3 +88,9 @@ def test_measures_are_joined_only_under_different_names(spark):
     assert rows(join_measures(stock, demand, ["k"])) == [("b", 20, 22)]
     with pytest.raises(ValueError, match="stock"):
         join_measures(stock, stock, ["k"])
+
+
+def test_a_hot_key_inside_one_partition_is_spread(spark, as_if_large, table):
+    facts = spark.range(0, 48_000, numPartitions=1).withColumn("key", F.lit(9))
+    tasks = lookup(facts, table, "key").groupBy(F.spark_partition_id()).agg(F.count("value"))
+    assert max(size for _, size in rows(tasks)) < 48_000 / 3

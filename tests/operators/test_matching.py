@@ -1,6 +1,6 @@
 import random
 
-from regiometer.operators.matching import LONG_NAME, containing_any, nearest_names
+from regiometer.operators.matching import LONG_NAME, candidate_pairs, containing_any, nearest_names
 from regiometer.sources.literals import literal_table
 from tests.support import rows
 
@@ -56,3 +56,17 @@ def test_every_name_contains_the_empty_name_and_none_a_name_of_an_empty_list(spa
     names = names_table(spark, ["", "a"])
     assert rows(containing_any(names, names_table(spark, [""]))) == [("",), ("a",)]
     assert containing_any(names, names_table(spark, [])).isEmpty()
+
+
+def test_names_with_a_long_common_opening_do_not_meet_as_all_pairs(spark):
+    chance = random.Random(10)
+    opening = "gemeenschappelijke regeling van de samenwerkende dorpen "
+    endings = ["".join(chance.choices("abcdefghij", k=7)) for _ in range(200)]
+    listed = [opening + ending for ending in endings]
+    asked = {misspelt(name, chance): name for name in listed[:40]}
+    asked |= {opening + misspelt(ending, chance): opening + ending for ending in endings[:40]}
+    tables = names_table(spark, list(asked)), names_table(spark, listed)
+    assert candidate_pairs(*tables, 2).count() < 5 * len(asked)
+    distances = {name: edit_distance(name, meant) for name, meant in asked.items()}
+    expected = [(name, distance) for name, distance in distances.items() if distance <= 2]
+    assert rows(nearest_names(*tables), "name", "distance") == sorted(expected)
