@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from regiometer.plans.construction import affordability, history, store
+from regiometer.plans.construction import affordability, history, repair, store
 from regiometer.plans.construction import analysis as construction_analysis
 from regiometer.plans.construction import audits as construction_audits
 from regiometer.plans.construction import indicators as construction
@@ -13,7 +13,7 @@ from regiometer.plans.forms import files as form_files
 from regiometer.plans.forms import indicators as forms
 from regiometer.plans.forms import timeline
 from regiometer.plans.geography import upkeep
-from regiometer.plans.landing import scans
+from regiometer.plans.landing import scans, statistics
 from regiometer.plans.liveability import analysis as liveability_analysis
 from regiometer.plans.liveability import audits as liveability_audits
 from regiometer.plans.liveability import indicators as liveability
@@ -21,10 +21,19 @@ from regiometer.plans.liveability import models
 from regiometer.plans.population import analysis as population_analysis
 from regiometer.plans.population import forecast, regions, revisions
 from regiometer.plans.population import indicators as population
-from regiometer.plans.portal import archive, coverage, exports, maintenance, profile, release
+from regiometer.plans.portal import (
+    archive,
+    coverage,
+    exports,
+    maintenance,
+    profile,
+    raw_release,
+    release,
+)
 from regiometer.plans.satisfaction import grids
 from regiometer.plans.satisfaction import indicators as satisfaction
 from regiometer.plans.shortage import analysis as shortage_analysis
+from regiometer.plans.shortage import deliveries as shortage_deliveries
 from regiometer.plans.shortage import detection
 from regiometer.plans.shortage import indicators as shortage
 from regiometer.streaming import construction as construction_streams
@@ -38,6 +47,7 @@ Job = Callable[..., DataFrame]
 SUBJECTS: dict[str, list[Job]] = {
     "portal": [
         release.publish_all_indicators,
+        raw_release.release_from_deliveries,
         coverage.release_coverage,
         maintenance.publish_resume_after_stop,
         maintenance.republish_one_indicator,
@@ -72,6 +82,7 @@ SUBJECTS: dict[str, list[Job]] = {
     "shortage": [
         shortage.housing_shortage_indicator,
         shortage.ingest_shortage_workbooks,
+        shortage_deliveries.shortage_delivery_check,
         shortage_analysis.shortage_versus_construction,
         detection.detect_workbook_layouts,
     ],
@@ -84,12 +95,14 @@ SUBJECTS: dict[str, list[Job]] = {
         population_analysis.population_rollup_check,
         population_analysis.population_growth_benchmark,
         population_analysis.population_year_from_months,
+        population_analysis.population_balance_check,
         revisions.population_revision_history,
         forecast.population_forecast,
     ],
     "construction": [
         construction.construction_indicators,
         store.construction_store_upsert,
+        repair.construction_region_repair,
         construction_analysis.construction_breakdown,
         construction_analysis.construction_per_thousand_residents,
         construction_analysis.construction_trends,
@@ -108,6 +121,7 @@ SUBJECTS: dict[str, list[Job]] = {
         forms.form_entries_wide,
         forms.form_entries_public,
         form_files.form_files_to_indicators,
+        form_files.ingest_form_entries,
         form_files.validate_form_files,
         form_audits.form_entry_rejects,
         form_audits.form_value_conflicts,
@@ -121,7 +135,12 @@ SUBJECTS: dict[str, list[Job]] = {
         upkeep.geo_ancestors,
         upkeep.municipality_name_suggestions,
     ],
-    "landing": [scans.scan_csv_fields, scans.scan_workbook_cells, scans.ingest_statistics_pages],
+    "landing": [
+        scans.scan_csv_fields,
+        scans.scan_workbook_cells,
+        scans.ingest_statistics_pages,
+        statistics.ingest_statistics_tables,
+    ],
     "streams": [
         construction_streams.stream_construction_totals,
         construction_streams.stream_monthly_completions,

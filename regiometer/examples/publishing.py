@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiometer.functions.columns import distinct_names
 from regiometer.operators import quality
 from regiometer.operators.reshape import split_long_indicators
 from regiometer.plans.construction.history import history_rows
 from regiometer.plans.construction.records import construction_metrics
 from regiometer.plans.forms.entries import STEWARD, form_entries, form_entries_combined
-from regiometer.plans.forms.indicators import TEXT_CODES, form_values
-from regiometer.plans.indicators import laid_out
+from regiometer.plans.forms.indicators import form_values
 from regiometer.plans.liveability.indicators import regional_liveability
 from regiometer.plans.satisfaction.grids import grid_values, standardize_indicator
 from regiometer.sources.tables import read_table, read_tables
-from regiometer.storage.publication import publish_indicators
+from regiometer.storage.publication import dataset_name, publish_indicators
 from regiometer.storage.workspace import materialize, output_folder
 
 
@@ -29,16 +29,18 @@ def standardized_grid_percentages(spark: SparkSession, input_dir: str) -> DataFr
     return standardize_indicator(shares, areas, {"categorie": "dim_answer", "waarde": "share"})
 
 
-def text_answers_per_file(spark: SparkSession, input_dir: str) -> DataFrame:
-    """`form_entries_combined`: the answers in words, per export and month."""
-    return form_entries_combined(read_table(spark, input_dir, "form_entries"), TEXT_CODES)
+def answers_per_file(spark: SparkSession, input_dir: str) -> DataFrame:
+    """`form_entries_combined`: a column for every code, per export and month."""
+    wide = form_entries_combined(read_table(spark, input_dir, "form_entries"))
+    return wide.toDF(*distinct_names(wide.columns))
 
 
-def text_answers_per_province(spark: SparkSession, input_dir: str) -> DataFrame:
+def answers_per_province(spark: SparkSession, input_dir: str) -> DataFrame:
     """`form_entries`: the same, with each province's exports read as one, oldest first."""
     entries = read_table(spark, input_dir, "form_entries")
-    in_turn = entries.withColumn("row_no", F.struct("exported_at", "source_file", "row_no"))
-    return form_entries(in_turn, TEXT_CODES)
+    in_turn = F.struct("exported_at", "source_file", "row_no")
+    wide = form_entries(entries.withColumn("row_no", in_turn))
+    return wide.toDF(*distinct_names(wide.columns))
 
 
 def checked_crosswalk(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -66,11 +68,12 @@ def history_shapes(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.indicator_shapes(tables)
 
 
-def published_text_answers(
+def published_answers(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """`publish_indicators`: add the answers in words to a publication, and report their shapes."""
-    values = materialize(form_values(read_table(spark, input_dir, "form_entries"), TEXT_CODES))
-    tables = laid_out(split_long_indicators(values, "indicator", TEXT_CODES))
-    publication = publish_indicators(spark, tables, output_folder(spark, output_dir))
-    return quality.indicator_shapes({code: publication.read(code) for code in TEXT_CODES})
+    """`publish_indicators`: publish a dataset for every code on the form, and report the shapes."""
+    values = form_values(read_table(spark, input_dir, "form_entries"), codes=None)
+    tables = split_long_indicators(values.drop("source_file"), "indicator")
+    named = {dataset_name(code): table for code, table in tables.items()}
+    publication = publish_indicators(spark, named, output_folder(spark, output_dir))
+    return quality.indicator_shapes({code: publication.read(dataset_name(code)) for code in tables})

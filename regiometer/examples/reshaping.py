@@ -3,17 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiometer.functions.columns import distinct_names
 from regiometer.functions.csv_text import csv_header
 from regiometer.functions.numbers import finite
 from regiometer.operators import grids, reshape, unions
-from regiometer.operators.aggregates import group_net
 from regiometer.operators.ordering import sort_series
-from regiometer.plans.construction.history import history_rows, regional_history
-from regiometer.plans.construction.records import ADDED, FIRST_BATCH_YEAR, WITHDRAWN, batch_numbers
-from regiometer.plans.geography.areas import codes_by_name
+from regiometer.plans.construction.history import history_rows
+from regiometer.plans.construction.indicators import CODES
+from regiometer.plans.construction.records import (
+    ADDED,
+    FIRST_BATCH_YEAR,
+    WITHDRAWN,
+    batch_numbers,
+    construction_metrics,
+)
 from regiometer.plans.liveability.scores import MEASURES
 from regiometer.plans.satisfaction.grids import SHEET, YEAR_COLUMNS, YEAR_ROW
 from regiometer.sources.tables import read_table, read_tables
+from regiometer.storage.workspace import materialize
 
 
 def delivered_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -64,23 +71,22 @@ def scores_in_long_form(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def first_answers_per_file(spark: SparkSession, input_dir: str) -> DataFrame:
-    """`pivot_first`: the topmost value of two indicators in each export."""
-    entries, codes = read_table(spark, input_dir, "form_entries"), ["R_118a", "R_119a"]
-    return reshape.pivot_first(
-        entries, ["source_file"], "indicator_nr", "invoerveld", "row_no", codes
-    )
+    """`pivot_first`: the topmost value of every indicator in each export."""
+    entries = read_table(spark, input_dir, "form_entries").where("indicator_nr != ''")
+    wide = reshape.pivot_first(entries, ["source_file"], "indicator_nr", "invoerveld", "row_no")
+    return wide.toDF(*distinct_names(wide.columns))
 
 
-def amenities_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """`split_wide_indicators`: the table of one measure, out of one for each."""
+def score_tables(spark: SparkSession, input_dir: str) -> DataFrame:
+    """`split_wide_indicators`: the table of each measure, one below the other."""
     scores = _scores(spark, input_dir)
-    return reshape.split_wide_indicators(scores, ["bu_code", "jaar"], MEASURES)["vrz"]
+    return _stacked(reshape.split_wide_indicators(scores, ["bu_code", "jaar"], MEASURES))
 
 
-def net_additions_history(spark: SparkSession, input_dir: str) -> DataFrame:
-    """`split_long_indicators`: the table of one code, with its value column named after it."""
+def history_tables(spark: SparkSession, input_dir: str) -> DataFrame:
+    """`split_long_indicators`: the table of each code in the history, one below the other."""
     history = history_rows(read_table(spark, input_dir, "construction_history"))
-    return reshape.split_long_indicators(history, "indicator", ["d_40a", "d_40b"])["d_40b"]
+    return _stacked(reshape.split_long_indicators(history, "indicator"))
 
 
 def dwelling_dimensions(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -111,19 +117,28 @@ def all_sheet_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return unions.union_sources([crosswalk, corrections.withColumnRenamed("buurt_code", "bu_code")])
 
 
-def net_additions_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
+def construction_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
     """`append_yearly_batches`: the history followed by batches that are dated by their order."""
     history, records, areas = read_tables(
         spark, input_dir, "construction_history", "building_records", "geo_areas"
     )
-    earlier = regional_history(history, ["d_40b"]).drop("indicator")
-    nets = group_net(records, ["corop", "batch_no"], ADDED, WITHDRAWN, "value")
-    coded = nets.join(codes_by_name(areas, "cr", "corop"), "corop")
-    numbers = range(1, max(batch_numbers(records), default=0) + 1)
-    batches = [coded.where(F.col("batch_no") == n).select("geoitem", "value") for n in numbers]
+    year = F.col("period").cast("int").alias("year")
+    earlier = history_rows(history).select("indicator", "geoitem", year, "value")
+    metrics = construction_metrics(records, areas).select(
+        "geoitem", "year", *(F.col(code).cast("double") for code in CODES)
+    )
+    figures = materialize(reshape.unpivot_wide(metrics, ["geoitem", "year"], "indicator", "value"))
+    years = range(FIRST_BATCH_YEAR, FIRST_BATCH_YEAR + max(batch_numbers(records), default=0))
+    batches = [figures.where(F.col("year") == one).drop("year") for one in years]
     return unions.append_yearly_batches(earlier, batches, FIRST_BATCH_YEAR)
 
 
+def _stacked(tables: dict[str, DataFrame]) -> DataFrame:
+    """Tables whose last column is named after their code, as one with `indicator` and `value`."""
+    renamed = {code: table.toDF(*table.columns[:-1], "value") for code, table in tables.items()}
+    return unions.union_sources([reshape.add_constants(t, indicator=c) for c, t in renamed.items()])
+
+
 def _scores(spark: SparkSession, input_dir: str) -> DataFrame:
     scores = read_table(spark, input_dir, "neighbourhood_scores")
     return scores.select("bu_code", "jaar", *(finite(name).alias(name) for name in MEASURES))

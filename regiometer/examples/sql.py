@@ -18,11 +18,7 @@ from regiometer.plans.sql import (
 )
 
 _POPULATIONS = "SELECT record_id, regios, perioden, bevolking_eind FROM population_stats"
-_TEXT_ANSWERS = ", ".join(
-    "first(invoerveld ORDER BY exported_at, source_file, row_no) "
-    f"FILTER (indicator_nr = '{code}') AS {code}"
-    for code in ("R_131a", "R_134a")
-)
+_BY_CODE = "ON indicator_nr USING first(invoerveld ORDER BY exported_at, source_file, row_no)"
 
 # Reshaping
 
@@ -49,20 +45,24 @@ UNPIVOT INCLUDE NULLS (score FOR measure IN (lbm, fys, onv, soc, vrz, won))
 """
 
 FIRST_ANSWERS_PER_FILE = """
-SELECT source_file, arg_min(invoerveld, row_no) FILTER (indicator_nr = 'R_118a') AS R_118a,
-       arg_min(invoerveld, row_no) FILTER (indicator_nr = 'R_119a') AS R_119a
-FROM form_entries WHERE indicator_nr IN ('R_118a', 'R_119a') AND invoerveld IS NOT NULL GROUP BY 1
+PIVOT (FROM form_entries WHERE indicator_nr <> '' AND invoerveld IS NOT NULL)
+ON indicator_nr USING arg_min(invoerveld, row_no) GROUP BY source_file
 """
 
-AMENITIES_SCORES = f"SELECT bu_code, jaar, {finite('vrz')} AS vrz FROM neighbourhood_scores"
+SCORE_TABLES = " UNION ALL ".join(
+    f"SELECT bu_code, jaar, {finite(name)} AS value, '{name}' AS indicator "
+    "FROM neighbourhood_scores"
+    for name in ("lbm", "fys", "onv", "soc", "vrz", "won")
+)
 
 HISTORY_IN_ORDER = f"""
 SELECT variablecode AS indicator, geoitemcode AS geoitem, geolevelcode AS geolevel,
        periodcode::VARCHAR AS period, {finite("waarde")} AS value
 FROM construction_history ORDER BY variablecode, geoitemcode, periodcode"""
 
-NET_ADDITIONS_HISTORY = f"""
-SELECT geoitem, geolevel, period, value AS d_40b FROM ({HISTORY_IN_ORDER}) WHERE indicator = 'd_40b'
+HISTORY_TABLES = f"""
+SELECT geoitem, geolevel, period, value, indicator
+FROM ({HISTORY_IN_ORDER}) WHERE indicator IS NOT NULL
 """
 
 DWELLING_DIMENSIONS = f"""
@@ -80,13 +80,11 @@ FROM neighbourhood_crosswalk
 UNION ALL BY NAME SELECT row_id, buurt_code AS bu_code, buurt_code_correctie FROM code_corrections
 """
 
-NET_ADDITIONS_BY_YEAR = f"""
-SELECT geoitemcode AS geoitem, periodcode AS year, max(waarde) AS value
-FROM construction_history
-WHERE variablecode = 'd_40b' AND geolevelcode = 'corop_code' AND isfinite(waarde)
-  AND geoitemcode IS NOT NULL AND periodcode IS NOT NULL
-GROUP BY ALL
-UNION ALL SELECT geoitem, year, d_40b FROM ({CONSTRUCTION_METRICS})"""
+CONSTRUCTION_BY_YEAR = f"""
+SELECT indicator, geoitem, period::INT AS year, value FROM ({HISTORY_IN_ORDER})
+UNION ALL
+SELECT unnest(['d_40a', 'd_40b', 'd_41a']), geoitem, year, unnest([d_40a, d_40b, d_41a])
+FROM ({CONSTRUCTION_METRICS})"""
 
 # Filtering
 
@@ -219,15 +217,13 @@ STANDARDIZED_GRID_PERCENTAGES = f"""
 SELECT dim_categorie AS dim_answer, value * 100 AS share, geoitem, geolevel, period
 FROM ({SURVEY_GRID_STANDARDIZED})"""
 
-TEXT_ANSWERS_PER_FILE = f"""
-WITH {ENTRIES}
-SELECT source_file, province AS geoitem, 'prov_id' AS geolevel, period, {_TEXT_ANSWERS}
-FROM topmost WHERE indicator_nr IN ('R_131a', 'R_134a') GROUP BY 1, 2, 4"""
+ANSWERS_PER_FILE = f"""
+PIVOT (WITH {ENTRIES} SELECT *, province AS geoitem, 'prov_id' AS geolevel FROM usable)
+{_BY_CODE} GROUP BY source_file, geoitem, geolevel, period"""
 
-TEXT_ANSWERS_PER_PROVINCE = f"""
-WITH {ENTRIES}
-SELECT province AS geoitem, 'prov_id' AS geolevel, period, {_TEXT_ANSWERS}
-FROM usable WHERE indicator_nr IN ('R_131a', 'R_134a') GROUP BY 1, 3"""
+ANSWERS_PER_PROVINCE = f"""
+PIVOT (WITH {ENTRIES} SELECT *, province AS geoitem, 'prov_id' AS geolevel FROM usable)
+{_BY_CODE} GROUP BY geoitem, geolevel, period"""
 
 CHECKED_CROSSWALK = "FROM neighbourhood_crosswalk"
 
@@ -241,9 +237,8 @@ SELECT code AS indicator, count(variablecode) AS n_rows, 4 AS n_columns,
 FROM unnest(['d_40a', 'd_40b', 'd_41a']) AS codes(code)
 LEFT JOIN construction_history ON variablecode = code GROUP BY code"""
 
-PUBLISHED_TEXT_ANSWERS = f"""
+PUBLISHED_ANSWERS = f"""
 WITH {ENTRIES}
-SELECT code AS indicator, count(indicator_nr) AS n_rows, 4 AS n_columns,
-       'geoitem;geolevel;period;' || code AS header
-FROM unnest(['R_131a', 'R_134a']) AS codes(code)
-LEFT JOIN topmost ON indicator_nr = code GROUP BY code"""
+SELECT indicator_nr AS indicator, count(*) AS n_rows, 4 AS n_columns,
+       'geoitem;geolevel;period;' || indicator_nr AS header
+FROM topmost GROUP BY 1"""

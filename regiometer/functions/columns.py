@@ -1,6 +1,7 @@
 """Helpers for naming columns and sharing sub-expressions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import chain, count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,16 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Spark cannot tell names apart that differ only in case, so later ones get `_1`, `_2`, ..."""
+    chosen: dict[str, str] = {}
+    for name in names:
+        variants = chain([name], (f"{name}_{number}" for number in count(1)))
+        free = next(variant for variant in variants if variant.lower() not in chosen)
+        chosen[free.lower()] = free
+    return list(chosen.values())
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, evaluating a costly `value` one time however often `use` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

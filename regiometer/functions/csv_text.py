@@ -51,6 +51,12 @@ def field_named(name: Column | str, header: ColumnOrName, fields: ColumnOrName)
     return empty_to_null(F.get(fields, F.array_position(header, name).cast("int") - 1))
 
 
+def leaves_quote_open(record: ColumnOrName, separator: str) -> Column:
+    """Whether the last field of a record, or of a line, starts a quote and does not close it."""
+    closed = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^{re.escape(separator)}]*+{re.escape(separator)}'
+    return as_column(record).rlike(rf'^(?:{closed})*+"{_QUOTED_TEXT}\z')
+
+
 def _record_pattern(separator: str) -> str:
     field = _field_pattern(separator)
     return rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({field}(?:{re.escape(separator)}{field})*+)"

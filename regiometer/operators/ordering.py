@@ -47,14 +47,16 @@ def top_per_group(
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 in `order`, without gaps. The result is materialized."""
     ids = {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    placed = materialize(df.orderBy(*order).withColumns(ids))
-    # One row per partition.
-    slices = sorted(placed.groupBy(SLICE).agg(F.min(name), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in slices), initial=1)
-    shifts = [(number, start - first) for (number, first, _), start in zip(slices, starts)]
-    per_slice = literal_table(df.sparkSession, shifts, f"{SLICE} int, _shift bigint")
-    shifted = placed.join(F.broadcast(per_slice), SLICE)
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(SLICE, "_shift")
+    return _close_gaps(materialize(df.orderBy(*order).withColumns(ids)), name)
+
+
+def number_lines(scan: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a dataset from 1 as they lie in its part files, without sorting them.
+
+    `scan` must read each file whole. There is one file for each partition that wrote the dataset.
+    """
+    ids = {SLICE: F.col("_metadata.file_name"), name: F.monotonically_increasing_id()}
+    return _close_gaps(materialize(scan.withColumns(ids)), name)
 
 
 def slice_in_order(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -110,6 +112,16 @@ def quantile_bands(
     return banded.select(*df.columns, (F.size(below) + 1).alias(name))
 
 
+def _close_gaps(placed: DataFrame, name: str) -> DataFrame:
+    """Make numbers that are consecutive within each slice run on from 1 across the slices."""
+    slices = sorted(placed.groupBy(SLICE).agg(F.min(name), F.count("*")).collect())
+    starts = accumulate((size for _, _, size in slices), initial=1)
+    shifts = [(number, start - first) for (number, first, _), start in zip(slices, starts)]
+    schema = f"{SLICE} {dict(placed.dtypes)[SLICE]}, _shift bigint"
+    shifted = placed.join(F.broadcast(literal_table(placed.sparkSession, shifts, schema)), SLICE)
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(SLICE, "_shift")
+
+
 def _rank_in_slices(df: DataFrame, groups: Sequence[str], value: str, row_key: str) -> DataFrame:
     """A `_rank` within the slice plus the group's rows before it; a tie that was cut keeps one."""
     sliced = slice_in_order(df, [*groups, F.desc(value), row_key])

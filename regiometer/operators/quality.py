@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from regiometer.sources.literals import literal_table
 
+_NAMED_IN_MESSAGE = 10
+
 
 class InputError(ValueError):
     """A job cannot give a trustworthy result from its input."""
@@ -61,6 +63,13 @@ def report(count: int, what: str, category: type[Warning] = DataQualityWarning)
         warnings.warn(f"{count} {what}", category, stacklevel=2)
 
 
+def first_names(rows: DataFrame) -> str:
+    """The first few of some rows of text, to name them in a message."""
+    first = rows.orderBy(1).take(_NAMED_IN_MESSAGE + 1)
+    named = ", ".join(": ".join(row) for row in first[:_NAMED_IN_MESSAGE])
+    return f"{named} and more" if len(first) > _NAMED_IN_MESSAGE else named
+
+
 def indicator_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`indicator`, `n_rows`, `n_columns` and `header` of each table, as one query."""
     shapes = [

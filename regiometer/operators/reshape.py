@@ -95,9 +95,14 @@ def split_wide_indicators(
 
 
 def split_long_indicators(
-    df: DataFrame, code_column: str, codes: Sequence[str], value: str = "value"
+    df: DataFrame, code_column: str, codes: Sequence[str] | None = None, value: str = "value"
 ) -> dict[str, DataFrame]:
-    """One table for each code of a long table, with the value column named after the code."""
+    """One table for each code of a long table, with the value column named after the code.
+
+    Without `codes` they are looked up, and more than `spark.sql.pivotMaxValues` are refused.
+    """
+    if codes is None:
+        codes = df.dropna(subset=code_column).groupBy().pivot(code_column).count().columns
     return {
         code: rename_columns(df.where(F.col(code_column) == code).drop(code_column), {value: code})
         for code in codes

@@ -1,7 +1,7 @@
 """The construction jobs in DuckDB SQL."""
 
 from regiometer.plans.population.sql import RESIDENTS
-from regiometer.plans.sql import REGIONS, finite, slug, total
+from regiometer.plans.sql import REGIONS, finite, name_key, slug, total
 
 IS_AFFORDABLE = """prijsklasse IN ('Goedkope sociale huur', 'Betaalbare sociale huur',
     'Dure sociale huur', 'Middeldure huur', 'Betaalbaar laag koop', 'Betaalbaar midden koop',
@@ -156,3 +156,24 @@ SELECT variablecode AS indicator, count(*) AS n_rows, count(*) FILTER (NOT keyed
        count(*) FILTER (keyed AND copy_no = 2 AND n_values > 1) AS n_conflicting_keys
 FROM marked GROUP BY 1
 """
+
+CONSTRUCTION_REGION_REPAIR = f"""
+WITH {REGIONS},
+keyed AS (
+    SELECT area_level, {name_key("area_name")} AS key, min(geoitem) AS geoitem,
+           first(parent_geoitem ORDER BY geoitem) AS parent FROM geo_areas GROUP BY 1, 2),
+placed AS (
+    SELECT coalesce(exact.geoitem, respelt.geoitem, above.geoitem) AS geoitem,
+           2023 + batch_no AS year, exact.geoitem IS NOT NULL AS kept,
+           coalesce(aantal_toevoegingen, 0) AS gross,
+           gross - coalesce(aantal_onttrekkingen, 0) AS net
+    FROM building_records
+    LEFT JOIN regions exact ON exact.area_name = corop
+    LEFT JOIN keyed respelt ON respelt.area_level = 'cr' AND respelt.key = {name_key("corop")}
+    LEFT JOIN keyed town ON town.area_level = 'gm' AND town.key = {name_key("gemeente")}
+    LEFT JOIN geo_areas above ON above.area_level = 'cr' AND above.geoitem = town.parent)
+SELECT geoitem, year, count(*) AS n_records, count(*) FILTER (NOT kept) AS n_dropped,
+       {total("gross * kept::INT")} AS d_40a, {total("net * kept::INT")} AS d_40b,
+       {total("gross")} AS d_40a_repaired, {total("net")} AS d_40b_repaired
+FROM placed GROUP BY 1, 2
+"""

@@ -8,8 +8,8 @@ from regiometer.plans.construction.history import DWELLING_COUNTS, regional_hist
 from regiometer.plans.construction.records import batch_numbers, construction_metrics
 from regiometer.sources.tables import read_tables
 from regiometer.storage.locations import Path
-from regiometer.storage.stored_table import StoredTable
-from regiometer.storage.workspace import output_folder
+from regiometer.storage.stored_table import StoredTable, changed_rows
+from regiometer.storage.workspace import materialize, output_folder
 
 _KEYS = ["indicator", "geoitem", "year"]
 
@@ -19,36 +19,42 @@ class ConstructionStore:
 
     A batch replaces the figures of its regions and year, whether these came from the history's
     provisional year or from an earlier delivery of the same batch, so nothing is ever doubled.
+    Whether a delivery has been applied is told from its figures, so a corrected one always comes
+    through, and an unchanged one writes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: Path):
         self._table = StoredTable(spark, folder, _KEYS)
 
     def fill(self, history: DataFrame) -> None:
-        """Start from the earlier supplier's figures, unless the store has been started."""
-        if not self._table.exists():
-            self._upsert(regional_history(history, DWELLING_COUNTS), "history")
+        """Take in the earlier supplier's figures, except where a batch has replaced them."""
+        figures = regional_history(history, DWELLING_COUNTS)
+        if self._table.exists():
+            figures = figures.join(self.read().where("origin = 'batch'"), _KEYS, "left_anti")
+        self._upsert(figures, "history")
 
-    def merge(self, batch: DataFrame, areas: DataFrame, delivery: str | None = None) -> None:
-        """Apply building records wholly or not at all; a named `delivery` is applied only once."""
+    def merge(self, batch: DataFrame, areas: DataFrame) -> None:
+        """Apply building records wholly or not at all."""
         counts = construction_metrics(batch, areas).select(
             "geoitem", "year", *(F.col(code).cast("double") for code in DWELLING_COUNTS)
         )
-        figures = unpivot_wide(counts, ["geoitem", "year"], "indicator", "value")
-        self._upsert(figures, "batch", delivery)
+        self._upsert(unpivot_wide(counts, ["geoitem", "year"], "indicator", "value"), "batch")
 
     def catch_up(self, records: DataFrame, areas: DataFrame) -> list[int]:
-        """Merge, in order, the batches that are not applied yet. Returns all batch numbers."""
+        """Merge the batches one by one, in order. Returns their numbers."""
         numbers = batch_numbers(records)
         for number in numbers:
-            self.merge(records.where(F.col("batch_no") == number), areas, f"batch {number}")
+            self.merge(records.where(F.col("batch_no") == number), areas)
         return numbers
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _upsert(self, figures: DataFrame, origin: str, label: str | None = None) -> None:
-        self._table.add(add_constants(figures.select(*_KEYS, "value"), origin=origin), label)
+    def _upsert(self, figures: DataFrame, origin: str) -> None:
+        rows = materialize(add_constants(figures.select(*_KEYS, "value"), origin=origin))
+        changed, n_changed = changed_rows(rows, self._table)
+        if n_changed or not self._table.exists():
+            self._table.add(changed)
 
 
 def construction_store_upsert(
@@ -56,7 +62,7 @@ def construction_store_upsert(
 ) -> DataFrame:
     """Bring the stored construction series up to date; after a stop, run it again.
 
-    The latest batch is always merged once more, because its year is still being redelivered.
+    The latest batch is then merged once more, as its redelivery would be, which changes nothing.
     """
     history, records, areas = read_tables(
         spark, input_dir, "construction_history", "building_records", "geo_areas"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from regiometer.operators.filters import filter_in_list
@@ -25,12 +25,18 @@ PUBLISHED_CODES = ("R_118a", "R_119a", "R_120a", "R_122a")
 TEXT_CODES = ("R_131a", "R_134a")
 
 
-def form_values(entries: DataFrame, codes: Sequence[str] = PUBLISHED_CODES) -> DataFrame:
-    """`monthly_values` of these codes, with warnings about stewards and about undated entries."""
-    entries = drop_sensitive(entries, [STEWARD])
-    undated = dated_entries(entries).where(F.col("entry_date").isNull())
-    report(undated.count(), "form entries have no valid date and are left out")
-    return monthly_values(filter_in_list(entries, "indicator_nr", codes))
+def form_values(entries: DataFrame, codes: Sequence[str] | None = PUBLISHED_CODES) -> DataFrame:
+    """The materialized `monthly_values` of these codes, or of all.
+
+    Warns about stewards, and about undated entries, which are counted in the same pass.
+    """
+    undated = Observation()
+    dated = dated_entries(drop_sensitive(entries, [STEWARD]))
+    dated = dated.observe(undated, F.count_if(F.col("entry_date").isNull()).alias("count"))
+    wanted = dated if codes is None else filter_in_list(dated, "indicator_nr", codes)
+    values = materialize(monthly_values(wanted))
+    report(undated.get.get("count", 0), "form entries have no valid date and are left out")
+    return values
 
 
 def provincial_form_values(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -48,7 +54,7 @@ def form_indicators(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the four hand-entered monthly indicators from all exports of the form."""
-    values = materialize(provincial_form_values(spark, input_dir))
+    values = provincial_form_values(spark, input_dir)
     publish_indicators(spark, form_datasets(values), output_folder(spark, output_dir))
     return values
 

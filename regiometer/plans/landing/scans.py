@@ -1,5 +1,7 @@
 """Jobs that decode the landing folder. An unusable file is listed in `quarantine` and skipped."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,9 @@ from regiometer.sources.delimited import csv_file_records
 from regiometer.sources.files import has_extension
 from regiometer.sources.forms import FORM_HEADERS
 from regiometer.sources.problems import usable_rows
-from regiometer.sources.statistics import POPULATION_TABLE, page_records
+from regiometer.sources.statistics import POPULATION_FIELDS, POPULATION_TABLE, page_records
 from regiometer.sources.tables import read_landed
 from regiometer.sources.workbooks import workbook_cells
-from regiometer.storage.stored_table import save_table
 from regiometer.storage.workspace import output_folder
 
 
@@ -43,8 +44,7 @@ def scan_workbook_cells(
     """
     output = output_folder(spark, output_dir)
     decoded = workbook_cells(read_landed(spark, input_dir).where(has_extension(".xlsx")))
-    cells = usable_rows(decoded.drop("cell"), output / "quarantine")
-    return save_table(cells, output / "cells")
+    return usable_rows(decoded.drop("cell"), output / "quarantine", output / "cells")
 
 
 def ingest_statistics_pages(
@@ -52,9 +52,12 @@ def ingest_statistics_pages(
     input_dir: str,
     output_dir: str | None = None,
     table_code: str = POPULATION_TABLE,
+    fields: Mapping[str, tuple[str, str]] = POPULATION_FIELDS,
 ) -> DataFrame:
-    """Load the landed JSON pages of one statistics table into a typed table of `records`."""
+    """Load the landed JSON pages of one statistics table into a typed table of `records`.
+
+    `fields` gives each column the name and the type of its field in the pages.
+    """
     output = output_folder(spark, output_dir)
     pages = read_landed(spark, input_dir, f"statistics/{table_code}").where(has_extension(".json"))
-    records = usable_rows(page_records(pages), output / "quarantine")
-    return save_table(records, output / "records")
+    return usable_rows(page_records(pages, fields), output / "quarantine", output / "records")

@@ -1,6 +1,6 @@
 """Comparing population figures across levels, and months with years."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regiometer.functions.codes import NATIONAL_CODE
@@ -10,10 +10,18 @@ from regiometer.functions.text import name_key
 from regiometer.operators.aggregates import latest_per_key, total
 from regiometer.operators.joins import lookup
 from regiometer.operators.ordering import rank_descending
-from regiometer.plans.population.figures import REVISION_ORDER, current_by_area, yearly_records
+from regiometer.operators.quality import require_columns
+from regiometer.plans.population.figures import (
+    REVISION_ORDER,
+    current_by_area,
+    with_standard_period,
+    yearly_records,
+)
 from regiometer.sources.tables import read_table, read_tables
 from regiometer.storage.workspace import materialize
 
+_FLOWS = ["geboorten", "sterfte", "vestiging", "vertrek"]
+
 
 def population_rollup_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Set each area's reported population against the sum of the areas directly below it.
@@ -54,6 +62,7 @@ def population_rollup_check(spark: SparkSession, input_dir: str) -> DataFrame:
 def population_growth_benchmark(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each area's yearly growth beside its parent's and the country's, and its sibling rank."""
     statistics, areas = read_tables(spark, input_dir, "population_stats", "geo_areas")
+    require_columns(statistics, ["bevolking_begin", "bevolking_eind"], "population_stats")
     inhabited = statistics.where((F.col("bevolking_begin") > 0) & (F.col("bevolking_eind") > 0))
     rated = inhabited.withColumn("growth_pct", gap_percent("bevolking_eind", "bevolking_begin"))
     growth = materialize(current_by_area(yearly_records(rated, ["growth_pct"]), areas))
@@ -78,7 +87,7 @@ def population_year_from_months(spark: SparkSession, input_dir: str) -> DataFram
     the yearly record has more than they do.
     """
     statistics = read_table(spark, input_dir, "population_stats")
-    changes = statistics.select(
+    changes = require_columns(statistics, _FLOWS, "population_stats").select(
         name_key("regios").alias("region_key"),
         statistics_year("perioden").alias("year"),
         statistics_month("perioden").alias("month"),
@@ -101,3 +110,39 @@ def population_year_from_months(spark: SparkSession, input_dir: str) -> DataFram
         .withColumn("difference", F.when(F.col("n_months") == 12, difference))
         .drop("yearly")
     )
+
+
+def population_balance_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The figures in force that contradict their own flows, or an adjoining period.
+
+    `balance_gap` is what the closing population has more than the opening one plus births, deaths
+    and moves. `opening_gap` is what the opening population has more than the year or month before
+    closed with, and `closing_gap` what a year closes with more than its December.
+    """
+    figures = ["bevolking_begin", *_FLOWS, "bevolking_eind"]
+    statistics = read_table(spark, input_dir, "population_stats")
+    keyed = (
+        with_standard_period(require_columns(statistics, figures, "population_stats"))
+        .withColumn("region_key", name_key("regios"))
+        .dropna(subset=["region_key", "period"])
+        .select("region_key", "period", "period_year", "period_month", *figures, *REVISION_ORDER)
+    )
+    opening, born, died, arrived, left, closing = map(F.col, figures)
+    is_year = F.col("period_month").isNull()
+    ends_in = F.col("period_year") * 12 + F.coalesce("period_month", F.lit(12))
+
+    def closed_with(months_back: int, of_year: bool) -> Column:
+        # One record per period is left, so the calendar bounds a region's rows.
+        ending = Window.partitionBy("region_key").orderBy(ends_in)
+        frame = ending.rangeBetween(-months_back, -months_back)
+        return F.max(F.when(is_year == of_year, closing)).over(frame)
+
+    before = F.when(is_year, closed_with(12, True)).otherwise(closed_with(1, False))
+    gaps = {
+        "balance_gap": closing - (opening + born - died + arrived - left),
+        "opening_gap": opening - before,
+        "closing_gap": F.when(is_year, closing - closed_with(0, False)),
+    }
+    compared = latest_per_key(keyed, ["region_key", "period"], REVISION_ORDER).withColumns(gaps)
+    contradicted = compared.where(F.exists(F.array(*gaps), lambda gap: gap != 0))
+    return contradicted.select("region_key", "period", "record_id", closing, *gaps)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiometer.functions.codes import NATIONAL_CODE, NATIONAL_NAME
+from regiometer.functions.periods import month_label, statistics_month, statistics_year
 from regiometer.functions.text import name_key
 from regiometer.operators.aggregates import latest_per_key
 from regiometer.operators.filters import filter_whole_years
@@ -30,6 +31,17 @@ def with_figure_keys(statistics: DataFrame) -> DataFrame:
     return named.withColumns(dict(zip(FIGURE_KEYS, keys)))
 
 
+def with_standard_period(statistics: DataFrame) -> DataFrame:
+    """Add `period_year`, `period_month` and the portal's label in `period`; a star is ignored."""
+    year, month = F.col("period_year"), F.col("period_month")
+    parts = {"period_year": statistics_year("period"), "period_month": statistics_month("period")}
+    return (
+        statistics.withColumn("period", F.regexp_replace(F.trim("perioden"), r"\*\z", ""))
+        .withColumns(parts)
+        .withColumn("period", F.coalesce(month_label(year, month), year.cast("string")))
+    )
+
+
 def with_area(statistics: DataFrame, areas: DataFrame) -> DataFrame:
     """Add the `geoitem` that `regios` names, at any level, and its `parent_geoitem`; else nulls."""
     national = NATIONAL_NAME.lower()

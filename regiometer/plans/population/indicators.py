@@ -1,5 +1,7 @@
 """MO_12d: square kilometres per 1,000 residents, the inverse of population density."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from regiometer.sources.tables import read_table, read_tables
 from regiometer.storage.publication import publish_indicators
 from regiometer.storage.workspace import materialize, output_folder
 
+_NEEDED = ["regios", "perioden", "bevolking_eind"]
+
 
 def area_per_resident(
     statistics: DataFrame,
@@ -27,13 +31,15 @@ def area_per_resident(
     geolevel: str = "corop_id",
     whole_years: bool = True,
     national: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Add `geoitem`, `geolevel`, `period` and `mo_12d` to the records of one level's areas.
 
     Records without a known area, a surface or residents are dropped, and every revision keeps its
     own row. With `national`, the country comes from its own records, never from a sum of regions.
+    Of the other columns, only those to `carry` are read.
     """
-    require_columns(statistics, ["regios", "perioden", "bevolking_eind"], "population_stats")
+    statistics = require_columns(statistics, _NEEDED, "population_stats").select(*carry, *_NEEDED)
     records = filter_whole_years(statistics, "perioden") if whole_years else statistics
     named = named_at_level(records, level, is_national_record() & F.lit(national))
     keyed = named.fillna({"name": NATIONAL_NAME})
@@ -82,7 +88,13 @@ def area_per_resident_all_periods(spark: SparkSession, input_dir: str) -> DataFr
     """Square kilometres per 1,000 residents for every municipality and period, months included."""
     statistics, areas = read_tables(spark, input_dir, "population_stats", "geo_areas")
     rates = area_per_resident(
-        statistics, areas, "gm", "gemeente_code", whole_years=False, national=False
+        statistics,
+        areas,
+        level="gm",
+        geolevel="gemeente_code",
+        whole_years=False,
+        national=False,
+        carry=["record_id"],
     )
     return rates.select("record_id", *SERIES_KEYS, "mo_12d")
 

@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from regiometer.functions.codes import NATIONAL_CODE, NATIONAL_NAME
 from regiometer.functions.columns import pinned
-from regiometer.functions.periods import (
-    is_whole_year,
-    month_label,
-    statistics_month,
-    statistics_year,
-)
+from regiometer.functions.periods import is_whole_year
 from regiometer.functions.text import name_at_level, normalize_name
 from regiometer.operators.aggregates import total
 from regiometer.operators.filters import retain_national_rows
@@ -18,7 +13,7 @@ from regiometer.operators.joins import lookup
 from regiometer.operators.matching import containing_any
 from regiometer.operators.quality import require_columns
 from regiometer.plans.geography.areas import codes_by_name
-from regiometer.plans.population.figures import with_area
+from regiometer.plans.population.figures import with_area, with_standard_period
 from regiometer.sources.tables import read_tables
 
 
@@ -132,19 +127,8 @@ def harmonise_statistics_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     A star behind a period marks the figure as `provisional`. What is not recognised is null.
     """
     statistics, areas = read_tables(spark, input_dir, "population_stats", "geo_areas")
-    year, month = F.col("period_year"), F.col("period_month")
-    return (
-        with_area(statistics.select("record_id", "regios", "perioden"), areas)
-        .withColumn("label", F.regexp_replace(F.trim("perioden"), r"\*\z", ""))
-        .withColumns(
-            {"period_year": statistics_year("label"), "period_month": statistics_month("label")}
-        )
-        .select(
-            "record_id",
-            "geoitem",
-            F.coalesce(month_label(year, month), year.cast("string")).alias("period"),
-            year,
-            month,
-            F.coalesce(F.trim("perioden").endswith("*"), F.lit(False)).alias("provisional"),
-        )
+    coded = with_area(statistics.select("record_id", "regios", "perioden"), areas)
+    provisional = F.coalesce(F.trim("perioden").endswith("*"), F.lit(False)).alias("provisional")
+    return with_standard_period(coded).select(
+        "record_id", "geoitem", "period", "period_year", "period_month", provisional
     )

@@ -10,8 +10,8 @@ from regiometer.operators.series import value_versions
 from regiometer.plans.population.figures import FIGURE_KEYS, REVISION_ORDER, with_figure_keys
 from regiometer.sources.tables import read_table
 from regiometer.storage.locations import Path
-from regiometer.storage.stored_table import StoredTable
-from regiometer.storage.workspace import output_folder
+from regiometer.storage.stored_table import StoredTable, changed_rows
+from regiometer.storage.workspace import materialize, output_folder
 
 _VERSION_KEYS = [*FIGURE_KEYS, "version_no"]
 
@@ -20,27 +20,26 @@ class RevisionHistory:
     """A stored history into which downloads are merged, in any order.
 
     The records are kept beside the versions, because a download that is loaded late can split a
-    version that several later records confirmed. A merge recomputes only the figures it touches.
+    version that several later records confirmed. A merge stores only the records that are new or
+    corrected, and recomputes only their figures.
     """
 
     def __init__(self, spark: SparkSession, folder: Path):
-        self._records = StoredTable(spark, f"{folder}/records")
+        self._records = StoredTable(spark, f"{folder}/records", ["record_id"])
         self._versions = StoredTable(spark, f"{folder}/versions", _VERSION_KEYS)
 
-    def merge(self, download: DataFrame, name: str) -> None:
-        """Merge a download of `population_stats`; repeating it, under any name, changes nothing."""
-        if self._versions.has(name):
-            return
+    def merge(self, download: DataFrame) -> None:
+        """Merge a download of `population_stats`; repeating it changes nothing."""
         records = with_figure_keys(download).select(*FIGURE_KEYS, *REVISION_ORDER, "bevolking_eind")
-        self._records.add(records, name)
-        if not self._versions.exists():
-            self._versions.add(_versions_of(self._records.read()), name)
+        changed, n_changed = changed_rows(records, self._records)
+        if not self._records.exists():
+            self._versions.replace(_versions_of(changed))
+        elif n_changed:
+            self._versions.add(self._revised_versions(changed))
+        else:
             return
-        touched = self._records.read(name).select(*FIGURE_KEYS).distinct()
-        current = _versions_of(lookup(self._records.read(), touched, FIGURE_KEYS, "left_semi"))
-        stored = self._versions.read(within=touched).select(_VERSION_KEYS)
-        # A stored version that no longer exists is overwritten by a row without `valid_from`.
-        self._versions.add(current.join(stored, _VERSION_KEYS, "full"), name)
+        # The records go last, so that after a stop they still count as changed.
+        self._records.add(changed)
 
     def read(self) -> DataFrame:
         """One row per version; `valid_to` is null for the current one."""
@@ -52,6 +51,15 @@ class RevisionHistory:
         still_valid = F.col("valid_to").isNull() | (F.col("valid_to") > at)
         return self.read().where((F.col("valid_from") <= at) & still_valid)
 
+    def _revised_versions(self, changed: DataFrame) -> DataFrame:
+        corrected = self._records.read(within=changed.select("record_id"))
+        touched = materialize(changed.unionByName(corrected).select(*FIGURE_KEYS).distinct())
+        related = lookup(self._records.read(), touched, FIGURE_KEYS, "left_semi")
+        current = _versions_of(related.join(changed, "record_id", "left_anti").unionByName(changed))
+        stored = self._versions.read(within=touched).select(_VERSION_KEYS)
+        # A stored version that no longer exists is overwritten by a row without `valid_from`.
+        return current.join(stored, _VERSION_KEYS, "full")
+
 
 def population_revision_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -62,10 +70,10 @@ def population_revision_history(
     """
     statistics = read_table(spark, input_dir, "population_stats")
     history = RevisionHistory(spark, output_folder(spark, output_dir))
-    latest, size = statistics.agg(F.max("fetched_at").cast("string"), F.count("*")).first()
+    latest = statistics.agg(F.max("fetched_at").cast("string")).first()[0]
     is_latest = F.col("fetched_at") == F.lit(latest).cast("timestamp_ntz")
-    history.merge(statistics.where(~is_latest), f"backlog of {size} records up to {latest}")
-    history.merge(statistics.where(is_latest), f"last of {size} records up to {latest}")
+    history.merge(statistics.where(~is_latest))
+    history.merge(statistics.where(is_latest))
     return history.read()
 
 

@@ -157,3 +157,24 @@ SELECT region_key, period, (row_number() OVER w)::INT AS version_no, bevolking_e
        fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to
 FROM openings WINDOW w AS (PARTITION BY region_key, period ORDER BY fetched_at)
 """
+
+POPULATION_BALANCE_CHECK = f"""
+WITH winners AS (
+    SELECT *, {name_key("regios")} AS region_key, period_year * 12 + period_month AS month_no
+    FROM population_stats JOIN ({HARMONISE_STATISTICS_KEYS}) USING (record_id)
+    WHERE regios IS NOT NULL AND period IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY region_key, period ORDER BY fetched_at DESC, record_id DESC) = 1),
+years AS (FROM winners WHERE period_month IS NULL)
+SELECT w.region_key, w.period, w.record_id, w.bevolking_eind,
+       w.bevolking_eind - (w.bevolking_begin + w.geboorten - w.sterfte + w.vestiging - w.vertrek)
+           AS balance_gap,
+       w.bevolking_begin - if(w.period_month IS NULL, y.bevolking_eind, m.bevolking_eind)
+           AS opening_gap,
+       if(w.period_month IS NULL, w.bevolking_eind - d.bevolking_eind, NULL) AS closing_gap
+FROM winners w
+LEFT JOIN years y ON y.region_key = w.region_key AND y.period_year = w.period_year - 1
+LEFT JOIN winners m ON m.region_key = w.region_key AND m.month_no = w.month_no - 1
+LEFT JOIN winners d ON d.region_key = w.region_key AND d.month_no = w.period_year * 12 + 12
+WHERE balance_gap <> 0 OR opening_gap <> 0 OR closing_gap <> 0
+"""

@@ -5,39 +5,53 @@ from pyspark.sql import functions as F
 
 from regiometer.operators.reshape import unpivot_wide
 from regiometer.operators.unions import union_sources
-from regiometer.plans.construction.indicators import regional_construction
+from regiometer.plans.construction.indicators import CODES, regional_construction
 from regiometer.plans.geography.areas import areas_at
 from regiometer.plans.indicators import SERIES_KEYS
 from regiometer.plans.liveability.indicators import regional_liveability
+from regiometer.plans.liveability.scores import PUBLISHED_MEASURES, PUBLISHED_YEARS
 from regiometer.plans.population.indicators import regional_area_per_resident
 from regiometer.plans.shortage.indicators import regional_shortage
+from regiometer.plans.shortage.layouts import LAYOUTS
+from regiometer.sources.literals import literal_table
 from regiometer.sources.tables import read_table
+from regiometer.storage.workspace import materialize
+
+# The indicators that are due in fixed years, and the groups that are due in every year of a span.
+_FIXED_YEARS = {
+    **{code.lower(): PUBLISHED_YEARS for code in PUBLISHED_MEASURES.values()},
+    "mo_11a": [layout.year for layout in LAYOUTS],
+}
+_YEARLY = (list(CODES), ["mo_12d"])
 
 
 def release_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per regional indicator and year, how many regions would show a figure, none, or several.
 
     The indicator jobs neither fill gaps nor merge revisions, so both reach the portal's maps.
-    `n_ambiguous` counts the regions that would get two or more different figures.
+    `n_ambiguous` counts the regions that would get two or more different figures. A year that is
+    due has its row even if nothing at all was delivered for it.
     """
     wide = [
         regional_liveability(spark, input_dir),
         regional_shortage(spark, input_dir).drop("province"),
         regional_area_per_resident(spark, input_dir),
     ]
-    figures = union_sources(
-        [
-            regional_construction(spark, input_dir),
-            *(unpivot_wide(table, SERIES_KEYS, "indicator", "value") for table in wide),
-        ]
-    )
-    regions = areas_at(read_table(spark, input_dir, "geo_areas"), "cr")
+    series = [
+        regional_construction(spark, input_dir),
+        *(unpivot_wide(table, SERIES_KEYS, "indicator", "value") for table in wide),
+    ]
     year = F.replace("period", F.lit("JJ00")).try_cast("int").alias("year")
-    return (
-        figures.dropna(subset=["geoitem", "period"])
+    figures = materialize(
+        union_sources(series)
+        .dropna(subset=["geoitem", "period"])
         .groupBy("indicator", year, "geoitem")
         .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
-        .join(regions.select("geoitem"), "geoitem")
+    )
+    regions = areas_at(read_table(spark, input_dir, "geo_areas"), "cr")
+    return (
+        figures.join(regions.select("geoitem"), "geoitem")
+        .unionByName(_due(figures), allowMissingColumns=True)
         .groupBy("indicator", "year")
         .agg(
             F.count("lowest").alias("n_covered"),
@@ -45,3 +59,17 @@ def release_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
             F.count_if(F.col("lowest") < F.col("highest")).alias("n_ambiguous"),
         )
     )
+
+
+def _due(figures: DataFrame) -> DataFrame:
+    """Each `indicator` and `year` that the portal expects. A span runs over four-digit years."""
+    fixed = [(code, year) for code, years in _FIXED_YEARS.items() for year in years]
+    spans = [
+        figures.where(F.col("indicator").isin(codes) & F.col("year").between(1000, 9999))
+        .agg(F.sequence(F.min("year"), F.max("year")).alias("years"))
+        .withColumn("indicator", F.explode(F.lit(codes)))
+        .select("indicator", F.explode("years").alias("year"))
+        for codes in _YEARLY
+    ]
+    listed = literal_table(figures.sparkSession, fixed, "indicator string, year int")
+    return union_sources([listed, *spans])

@@ -1,10 +1,10 @@
-"""Portal files outside a release. Each run needs an `output_dir` that does not hold them yet."""
+"""Portal files outside the release of all indicators. A run replaces those of the one before."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiometer.functions.numbers import parse_decimal_comma
-from regiometer.operators.ordering import number_rows
+from regiometer.operators.ordering import number_lines
 from regiometer.plans.construction.history import history_rows
 from regiometer.plans.construction.records import (
     affordable_percent,
@@ -14,12 +14,8 @@ from regiometer.plans.construction.records import (
 from regiometer.plans.geography.areas import codes_by_name
 from regiometer.plans.indicators import LAYOUTS
 from regiometer.sources.tables import read_table, read_tables
-from regiometer.storage.portal_csv import (
-    SEPARATOR,
-    export_single_file,
-    read_portal_csv,
-    write_portal_csv,
-)
+from regiometer.storage.portal_csv import SEPARATOR, export_single_files
+from regiometer.storage.publication import publish_indicators
 from regiometer.storage.workspace import output_folder
 
 
@@ -29,9 +25,8 @@ def export_history(spark: SparkSession, input_dir: str, output_dir: str | None =
     `value_text` is the number as written, and `value` shows that it reads back without loss.
     """
     rows = history_rows(read_table(spark, input_dir, "construction_history"))
-    dataset = output_folder(spark, output_dir) / "history"
-    write_portal_csv(rows, dataset)
-    written = read_portal_csv(spark, dataset, rows.columns).withColumnRenamed("value", "value_text")
+    publication = publish_indicators(spark, {"history": rows}, output_folder(spark, output_dir))
+    written = publication.read("history").withColumnRenamed("value", "value_text")
     return written.withColumn("value", parse_decimal_comma("value_text"))
 
 
@@ -40,7 +35,7 @@ def affordable_share_portal_lines(
 ) -> DataFrame:
     """Write the affordable share per municipality and year, sorted, and return its numbered lines.
 
-    The dataset `D_41a` is written in parallel, and joined into `D_41a.csv` if it is small enough.
+    The dataset `D_41a` is written in parallel, and then joined into the one file `D_41a.csv`.
     """
     records, areas = read_tables(spark, input_dir, "building_records", "geo_areas")
     output, layout = output_folder(spark, output_dir), LAYOUTS["D_41a"]
@@ -51,8 +46,7 @@ def affordable_share_portal_lines(
         .select("geoitem", F.lit("gemeente_code"), "year", layout.number("share"))
         .toDF(*layout.columns)
     )
-    numbered = number_rows(shares, ["geoitem", "period"], "line_no")
-    write_portal_csv(numbered.orderBy("line_no").select(layout.columns), output / "D_41a")
-    export_single_file(output / "D_41a", layout.columns, output / "D_41a.csv")
-    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in layout.columns]
-    return numbered.select("line_no", F.concat_ws(SEPARATOR, *fields).alias("line"))
+    publication = publish_indicators(spark, {"D_41a": shares.orderBy("geoitem", "period")}, output)
+    export_single_files({"D_41a": (publication.location("D_41a"), layout.columns)}, output)
+    line = F.array_join(F.array(*layout.columns), SEPARATOR, null_replacement="")
+    return number_lines(publication.read("D_41a"), "line_no").select("line_no", line.alias("line"))

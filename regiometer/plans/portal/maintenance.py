@@ -1,5 +1,7 @@
 """Looking after a publication folder: finishing a stopped release and replacing one indicator."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,21 +17,23 @@ from regiometer.sources.tables import read_table
 from regiometer.storage.publication import Publication, Release, publish_indicators
 from regiometer.storage.workspace import output_folder
 
+_REHEARSED_STOP = "stopped to rehearse a restart"
+
 
 def publish_resume_after_stop(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the historical construction series in two runs, and return them as read back.
 
-    The first run ends after one dataset, before anything is visible. The second knows only the
-    release's name, keeps that dataset and completes the rest. This rehearses a restart on the
-    storage in `output_dir`. The name follows from the input, so a real stop is resumed as well.
+    The first run finishes one dataset and breaks off while it writes the next, before anything is
+    visible. The second knows only the release's name, keeps the finished dataset and writes the
+    rest. This rehearses a restart on the storage in `output_dir`. The name follows from the input,
+    so a real stop is resumed as well.
     """
     tables = _history_datasets(spark, input_dir)
     output = output_folder(spark, output_dir)
     name = release_name(spark, input_dir, series="history")
-    first = min(tables)
-    Release(spark, output, name).stage({first: tables[first]})
+    _stop_in_second_dataset(Release(spark, output, name), tables)
     return _read_back(publish_indicators(spark, tables, output, name))
 
 
@@ -38,18 +42,35 @@ def republish_one_indicator(
 ) -> DataFrame:
     """Publish the historical series, then replace one by its history plus the yearly batches.
 
-    The other indicators' files are not touched. Returns the rows and the total that the folder
-    then holds for each indicator and period.
+    The other indicators' files are not touched, and the replaced dataset, which this run wrote
+    itself, is deleted. Returns the rows and the total that the folder then holds for each indicator
+    and period.
     """
     output = output_folder(spark, output_dir)
-    publish_indicators(spark, _history_datasets(spark, input_dir), output)
+    historical = Release(spark, output)
+    historical.stage(_history_datasets(spark, input_dir))
+    historical.commit()
     newer = split_long_indicators(regional_construction(spark, input_dir), "indicator", [code])
     published = _read_back(publish_indicators(spark, newer, output))
+    historical.discard_replaced()
     return published.groupBy("indicator", "period").agg(
         F.count("*").alias("n_rows"), total("value").alias("total")
     )
 
 
+def _stop_in_second_dataset(release: Release, tables: dict[str, DataFrame]) -> None:
+    first, second = sorted(tables)[:2]
+    release.stage({first: tables[first]})
+    # Each task writes its first row, and fails on the next.
+    is_first_row = F.monotonically_increasing_id() % 2**33 == 0
+    try:
+        stopping = F.assert_true(is_first_row, _REHEARSED_STOP).isNull()
+        release.stage({second: tables[second].where(stopping)})
+    except (PySparkException, Py4JJavaError) as error:
+        if _REHEARSED_STOP not in str(error):
+            raise
+
+
 def _history_datasets(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
     rows = history_rows(read_table(spark, input_dir, "construction_history"))
     return split_long_indicators(rows, "indicator", list(CODES))

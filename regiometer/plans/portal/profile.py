@@ -27,7 +27,7 @@ def regional_profile(spark: SparkSession, input_dir: str, year: int = 2024) -> D
     liveability = liveability_scores(*read_score_inputs(spark, input_dir), areas, [year])
     shortage = housing_shortage(cells, areas, [one for one in LAYOUTS if one.year == year], {})
     yearly = filter_in_list(statistics, "perioden", [f"{year}", f"{year}JJ00"])
-    space = area_per_resident(yearly, areas, national=False)
+    space = area_per_resident(yearly, areas, national=False, carry=REVISION_ORDER)
     batch = records.where(F.col("batch_no") == year - FIRST_BATCH_YEAR + 1)
     figures = [
         liveability.drop("geolevel", "period"),

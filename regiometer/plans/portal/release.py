@@ -17,7 +17,7 @@ from regiometer.plans.population import indicators as population
 from regiometer.plans.satisfaction import indicators as satisfaction
 from regiometer.plans.shortage import indicators as shortage
 from regiometer.session import in_parallel
-from regiometer.storage.locations import Location
+from regiometer.sources.files import files_fingerprint
 from regiometer.storage.publication import Release
 from regiometer.storage.workspace import materialize, output_folder
 
@@ -86,8 +86,9 @@ def publish_all_indicators(
     """Run the six indicator jobs, publish their datasets as one release, and report each shape.
 
     Nothing becomes visible unless every job succeeds. The release is by default named after the
-    state of the input folder, so that running again after a stop writes only what is missing, while
-    changed input starts afresh. The shapes are counted from the files as written.
+    state of the input files, so that running again after a stop writes only what is missing, while
+    changed input starts afresh. After a run that finished, everything is computed anew. The shapes
+    are counted from the files as written.
 
     `only` narrows the release to some indicators, and leaves the others as they were published.
     `parameters`, such as `years` or `topic`, go to the jobs that take them.
@@ -109,14 +110,12 @@ def publish_all_indicators(
     plans = [partial(job.plan, spark, input_dir, parameters) for job in pending]
     results = in_parallel(spark, plans)
     in_parallel(spark, [partial(stage, job, result) for job, result in zip(pending, results)])
+    released = sorted(release.finished())
     publication = release.commit()
-    return indicator_shapes({code: publication.read(code) for code in sorted(release.finished())})
+    return indicator_shapes({code: publication.read(code) for code in released})
 
 
 def release_name(spark: SparkSession, input_dir: str, **parameters: object) -> str:
-    """A name that changes with the size or date of any input, a parameter or the version."""
-    folder = Location(spark, input_dir)
-    inputs = [folder / name for name in folder.names()]
-    state = [(one.name, one.size(), one.modified_at()) for one in inputs]
-    state += [__version__, *sorted(parameters.items())]
+    """A name that changes with the size or date of any input file, a parameter or the version."""
+    state = [files_fingerprint(spark, input_dir), __version__, *sorted(parameters.items())]
     return f"release-{hashlib.sha256(repr(state).encode()).hexdigest()[:16]}"

@@ -129,11 +129,19 @@ WITH figures AS (
                      unnest([mo_10a, d_39a, d_39aa]) FROM ({LIVEABILITY_INDICATORS})
     UNION ALL SELECT 'mo_11a', geoitem, period, mo_11a FROM ({HOUSING_SHORTAGE_INDICATOR})
     UNION ALL SELECT 'mo_12d', geoitem, period[:4], mo_12d FROM ({AREA_PER_RESIDENT_RECORDS})),
-listed AS (SELECT geoitem FROM geo_areas WHERE area_level = 'cr')
+listed AS (SELECT geoitem FROM geo_areas WHERE area_level = 'cr'),
+due(codes, years) AS (
+    SELECT ['mo_10a', 'd_39a', 'd_39aa'], [2014, 2018, 2020, 2022, 2024]
+    UNION ALL SELECT ['mo_11a'], [2019, 2021, 2022, 2023, 2024, 2025]
+    UNION ALL SELECT codes, generate_series(min(period::INT), max(period::INT))
+    FROM (VALUES (['d_40a', 'd_40b', 'd_41a']), (['mo_12d'])) AS yearly(codes)
+    JOIN figures ON list_contains(codes, indicator)
+    WHERE geoitem IS NOT NULL AND period::INT BETWEEN 1000 AND 9999 GROUP BY codes)
 SELECT indicator, year, count(*) FILTER (n > 0) AS n_covered,
        (SELECT count(*) FROM listed) - n_covered AS n_missing,
        count(*) FILTER (n > 1) AS n_ambiguous
 FROM (SELECT indicator, period::INT AS year, geoitem, count(DISTINCT value) AS n
-      FROM figures JOIN listed USING (geoitem) WHERE period IS NOT NULL GROUP BY ALL)
+      FROM figures JOIN listed USING (geoitem) WHERE period IS NOT NULL GROUP BY ALL
+      UNION ALL SELECT code, unnest(years)::INT, NULL, 0 FROM due, unnest(codes) AS one(code))
 GROUP BY 1, 2
 """

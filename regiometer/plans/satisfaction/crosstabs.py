@@ -55,7 +55,7 @@ def crosstab_rows(
         chunk_records(described.where(F.size("columns") > 0))
         .where(F.col("record_no") > 0)
         .withColumn("area_label", field_named(_id_header(), "header", "fields"))
-        .drop("header")
+        .drop("header", "is_unclosed")
     )
 
 

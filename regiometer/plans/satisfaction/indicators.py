@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regiometer.functions.codes import recode_strict
 from regiometer.functions.numbers import parse_int_or_default, parse_number
 from regiometer.functions.text import slug
+from regiometer.operators.balance import fits_broadcast
 from regiometer.operators.filters import filter_sentinel
 from regiometer.operators.joins import lookup
 from regiometer.operators.quality import report
@@ -23,6 +24,7 @@ from regiometer.plans.satisfaction.crosstabs import (
     exports_without_id,
     is_national_export,
 )
+from regiometer.session import in_parallel
 from regiometer.sources.tables import read_table, read_tables
 from regiometer.storage.publication import publish_indicators
 from regiometer.storage.stored_table import save_table
@@ -57,7 +59,9 @@ def survey_crosstab(
     )
     keys = ["area_level", "area_name"]
     codes = areas_at(areas, "nl", level).groupBy(keys).agg(F.min("geoitem").alias("geoitem"))
-    cells = crosstab_cells(lookup(rows, codes, keys).drop(*keys))
+    # Without a broadcast the lookup passes over the rows twice, so they are parsed beforehand.
+    parsed = rows if fits_broadcast(codes) else materialize(rows)
+    cells = crosstab_cells(lookup(parsed, codes, keys).drop(*keys))
     return filter_sentinel(cells, "cell", NOT_APPLICABLE).withColumns(
         {"dim_tevredenheid_1": slug("answer"), "mo_11b": parse_int_or_default("cell", default)}
     )
@@ -80,11 +84,18 @@ def housing_satisfaction_indicator(
 ) -> DataFrame:
     """Publish satisfaction with the dwelling; exports without an id column go to `quarantine`."""
     output = output_folder(spark, output_dir)
-    shares = materialize(provincial_satisfaction(spark, input_dir, topic))
     unusable = exports_without_id(read_table(spark, input_dir, "survey_exports"))
-    listed = save_table(unusable, output / "quarantine")
-    report(listed.count(), f"export(s) without an id column are listed in {output}/quarantine")
-    publish_indicators(spark, satisfaction_datasets(shares), output)
+
+    def publish() -> DataFrame:
+        shares = materialize(provincial_satisfaction(spark, input_dir, topic))
+        publish_indicators(spark, satisfaction_datasets(shares), output)
+        return shares
+
+    def set_aside() -> int:
+        return save_table(unusable, output / "quarantine").count()
+
+    shares, n_unusable = in_parallel(spark, [publish, set_aside])
+    report(n_unusable, f"export(s) without an id column are listed in {output}/quarantine")
     return shares
 
 

@@ -1,6 +1,7 @@
 """MO_11a: the housing shortage as a percentage of the stock."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from regiometer.functions.ratios import abs_ratio_percent, gap_percent, rate_cel
 from regiometer.operators.filters import filter_in_list
 from regiometer.operators.grids import name_columns, slice_grid
 from regiometer.operators.joins import join_measures, lookup
-from regiometer.operators.quality import require_columns
+from regiometer.operators.quality import report, require_columns
 from regiometer.operators.reshape import add_constants
 from regiometer.operators.unions import union_sources
 from regiometer.plans.geography.areas import codes_by_name
@@ -23,8 +24,11 @@ from regiometer.plans.shortage.layouts import (
     CountLayout,
     CountRow,
     GapLayout,
+    Layout,
     RateLayout,
+    workbooks_of,
 )
+from regiometer.session import in_parallel
 from regiometer.sources.files import file_name
 from regiometer.sources.literals import literal_table
 from regiometer.sources.problems import usable_rows
@@ -38,10 +42,8 @@ PLACE = ["province", "sort_no"]
 _COUNTRY = 0
 
 
-def rate_rows(
-    cells: DataFrame, areas: DataFrame, layouts: Sequence[RateLayout], source: str = "province"
-) -> DataFrame:
-    """`region_name`, `geoitem`, the `rate` cell and its `percent`, per `source`, `year` and row.
+def rate_rows(cells: DataFrame, areas: DataFrame, layouts: Sequence[RateLayout]) -> DataFrame:
+    """`region_name`, `geoitem`, the `rate` cell and its `percent`, per workbook, `year` and row.
 
     One scan serves all layouts. These years are published without their sign.
     """
@@ -53,7 +55,8 @@ def rate_rows(
         # Wherever a layout keeps its rate, from here on it is column 1.
         .withColumn("col_no", F.least("col_no", F.lit(1)))
     )
-    rows = name_columns(chosen, [source, "year", "sheet_no"], {"region_name": 0, "rate": 1})
+    source = [name for name in ("province", "file_path") if name in cells.columns]
+    rows = name_columns(chosen, [*source, "year", "sheet_no"], {"region_name": 0, "rate": 1})
     coded = lookup(rows, codes_by_name(areas, "cr", "region_name"), "region_name")
     return coded.withColumn("percent", rate_cell_percent("rate"))
 
@@ -80,7 +83,7 @@ def placed_areas(areas: DataFrame) -> DataFrame:
 def housing_shortage(
     cells: DataFrame,
     areas: DataFrame,
-    layouts: Sequence[RateLayout | CountLayout | GapLayout] = LAYOUTS,
+    layouts: Sequence[Layout] = LAYOUTS,
     national: Mapping[int, float] = NATIONAL_SHORTAGE,
 ) -> DataFrame:
     """The shortage for every figure that the `layouts` find, plus the fixed `national` series.
@@ -105,9 +108,19 @@ def housing_shortage(
     )
 
 
+def warn_about_absent_workbooks(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> None:
+    """Name the workbooks that a layout reads and that not one province has delivered."""
+    owed = [workbook.name for workbook in workbooks_of(layouts)]
+    found = filter_in_list(cells, "workbook", owed).agg(F.collect_set("workbook")).first()[0]
+    absent = [name for name in owed if name not in found]
+    report(len(absent), f"shortage layout(s) match no workbook: {', '.join(absent)}")
+
+
 def regional_shortage(spark: SparkSession, input_dir: str) -> DataFrame:
     """MO_11a for every province's regions and for the country, without publishing it."""
-    return housing_shortage(*read_tables(spark, input_dir, "sheet_cells", "geo_areas"))
+    cells, areas = read_tables(spark, input_dir, "sheet_cells", "geo_areas")
+    planning = partial(housing_shortage, cells, areas)
+    return in_parallel(spark, [planning, partial(warn_about_absent_workbooks, cells)])[0]
 
 
 def shortage_datasets(shortage: DataFrame) -> dict[str, DataFrame]:
@@ -145,7 +158,7 @@ def ingest_shortage_workbooks(
     decoded = workbook_cells(files, first, sheet_name, carry=["file_path", "workbook"])
     cells = usable_rows(decoded, output_folder(spark, output_dir) / "quarantine")
     areas = read_table(spark, input_dir, "geo_areas")
-    return rate_rows(cells, areas, RATE_LAYOUTS, source="file_path").select(
+    return rate_rows(cells, areas, RATE_LAYOUTS).select(
         "file_path",
         "row_no",
         "region_name",

@@ -6,7 +6,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-ICU_CASE_MAPPING = "spark.sql.icu.caseMappings.enabled"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SETTINGS = {
@@ -15,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # ICU maps the case of area names in the same way, but stalls a new executor for many seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Stream state grows with the number of areas, so it is kept on disk and not on the heap.
@@ -28,21 +29,17 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without `master`, the one given to `spark-submit` applies."""
+    """Start or join a session. Without `master`, the one given to `spark-submit` applies.
+
+    Unless told otherwise, a local session gets a shuffle partition and a state store per core.
+    """
     builder = SparkSession.builder.appName("regiometer")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def prefer_jvm_case_mapping(spark: SparkSession) -> None:
-    """Use the JVM's upper and lower case, unless the session has made its own choice.
-
-    The ICU variant maps area names and codes in the same way, but stalls every new executor for
-    some fifteen seconds while it builds its tables.
-    """
-    if spark.conf.get(ICU_CASE_MAPPING, None) is None:
-        spark.conf.set(ICU_CASE_MAPPING, "false")
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

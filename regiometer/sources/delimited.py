@@ -1,44 +1,21 @@
-"""CSV input: large files of one layout, and many small files that each have their own."""
+"""Many small CSV files that each have their own layout, and the typing of text columns."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regiometer.functions.columns import named, pinned
-from regiometer.functions.csv_text import csv_fields, csv_records
+from regiometer.functions.csv_text import csv_fields, csv_records, leaves_quote_open
 from regiometer.functions.numbers import parse_number
 from regiometer.functions.periods import parse_date
 from regiometer.operators.balance import spread
-from regiometer.operators.quality import require_columns
-from regiometer.sources.files import existing_paths, utf8_text
-from regiometer.storage.locations import Paths
+from regiometer.sources.files import utf8_text
 
 RECORDS_PER_CHUNK = 2000
 
 
-def scan_csv(
-    spark: SparkSession,
-    paths: Paths,
-    sep: str = ";",
-    schema: str | None = None,
-    multi_line: bool = False,
-) -> DataFrame:
-    """Read headered files as text, or as the columns and types of `schema`, found by name.
-
-    A file is split over tasks unless its fields may hold line breaks (`multi_line`). All files
-    must have the same header: one that differs fails the job instead of swapping values.
-    """
-    listed = existing_paths(spark, paths)
-    options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": multi_line}
-    text = spark.read.options(sep=sep, **options).csv(listed)
-    if schema is None:
-        return text
-    require_columns(text, StructType.fromDDL(schema).names, ", ".join(listed))
-    return apply_schema(text, schema, decimal_comma=sep != ",")
-
-
 def apply_schema(
     text: DataFrame,
     schema: str,
@@ -83,13 +60,18 @@ def chunk_records(chunks: DataFrame, separator: str = ";") -> DataFrame:
     """One row per record of `text_chunks`, with its `record_no`, from 1, and its `fields`.
 
     Every file also has exactly one row with `record_no` 0 and null `fields`, which stands for the
-    file itself.
+    file itself. A record `is_unclosed` if a quote made it run on to the end of the file.
     """
     carried = [name for name in chunks.columns if name not in ("_start", "_chunk")]
     record_no = F.col("_start") + F.coalesce("place", F.lit(0))
     fields = F.when(record_no > 0, csv_fields("raw", separator))
     records = chunks.select("*", F.posexplode_outer("_chunk").alias("place", "raw"))
-    return records.select(*carried, record_no.alias("record_no"), pinned(fields).alias("fields"))
+    return records.select(
+        *carried,
+        record_no.alias("record_no"),
+        pinned(fields).alias("fields"),
+        leaves_quote_open("raw", separator).alias("is_unclosed"),
+    )
 
 
 def csv_file_records(

@@ -1,26 +1,42 @@
 """Suppliers' files as the source tables that the jobs read.
 
 These readers are strict, because an indicator computed without one of its files would look
-complete: a missing path, an unusable file or an absent required column is an error.
+complete: a missing path, an unusable file, an absent required column or a malformed record is an
+error that names the file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
+from regiometer.functions.csv_text import field_named
+from regiometer.functions.numbers import NUMBER
 from regiometer.operators.ordering import number_rows
 from regiometer.operators.quality import require_columns
 from regiometer.operators.reshape import add_constants
 from regiometer.operators.unions import union_sources
-from regiometer.sources.delimited import apply_schema, scan_csv
-from regiometer.sources.files import existing_paths, file_name, folder_name, read_files, utf8_text
+from regiometer.sources.delimited import apply_schema
+from regiometer.sources.files import (
+    existing_paths,
+    file_name,
+    folder_name,
+    has_extension,
+    read_files,
+    utf8_text,
+)
 from regiometer.sources.forms import FORM_HEADERS, as_form_entries, form_records
-from regiometer.sources.mixed import scan_mixed_files
+from regiometer.sources.large_csv import csv_records_of
+from regiometer.sources.mixed import file_records, require_headers
 from regiometer.sources.problems import usable_rows
 from regiometer.sources.schemas import HEADERS, SCHEMAS
-from regiometer.sources.statistics import POPULATION_TABLE, scan_statistics_table
+from regiometer.sources.statistics import (
+    FLOW_FIELDS,
+    POPULATION_FIELDS,
+    POPULATION_TABLE,
+    scan_statistics_table,
+)
 from regiometer.sources.workbooks import workbook_cells
 from regiometer.storage.locations import Path, Paths
 
@@ -35,6 +51,9 @@ REQUIRED = {
     "construction_history": ["geoitemcode", "geolevelcode", "periodcode", "variablecode", "waarde"],
 }
 
+# Besides an empty field, suppliers write these for a number that is not known.
+_NO_NUMBER = r"(?i)^ *(?:[.-]|na|[+-]?(?:nan|inf|infinity))? *\z"
+
 
 def read_areas(spark: SparkSession, paths: Paths) -> DataFrame:
     """`geo_areas` from workbooks or semicolon files."""
@@ -42,9 +61,8 @@ def read_areas(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def read_scores(spark: SparkSession, paths: Paths) -> DataFrame:
-    """`neighbourhood_scores` from comma-separated files, with a column order per path."""
-    listed = existing_paths(spark, paths)
-    return union_sources([_read_csv(spark, path, "neighbourhood_scores", ",") for path in listed])
+    """`neighbourhood_scores` from comma-separated files, each in its own column order."""
+    return _read_csv(spark, paths, "neighbourhood_scores", ",")
 
 
 def read_corrections(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -72,17 +90,23 @@ def read_batches(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def read_population(
-    spark: SparkSession, root: Path, table_code: str = POPULATION_TABLE
+    spark: SparkSession,
+    root: Path,
+    table_code: str = POPULATION_TABLE,
+    fields: Mapping[str, tuple[str, str]] = POPULATION_FIELDS | FLOW_FIELDS,
 ) -> DataFrame:
-    """`population_stats` from the pages in `root/<table_code>/`, numbered by page and record."""
-    records = scan_statistics_table(spark, root, table_code)
-    # JSON has no header, so a field counts as missing if not one record has it.
-    needed = REQUIRED["population_stats"]
-    counts = records.agg(*map(F.count, needed)).first()
-    absent = [name for name, count in zip(needed, counts) if not count]
-    require_columns(records.drop(*absent), needed, f"the pages of {table_code}")
+    """`population_stats` from the pages in `root/<table_code>/`, numbered by page and record.
+
+    JSON has no header, so one of the `fields` counts as missing if not one record has it. Its
+    column is then left out, which fails any job that needs it.
+    """
+    records = scan_statistics_table(spark, root, table_code, fields)
+    counts = records.agg(*(F.count(name).alias(name) for name in fields)).first().asDict()
+    absent = [name for name in POPULATION_FIELDS | FLOW_FIELDS if not counts.get(name)]
+    require_columns(records.drop(*absent), REQUIRED["population_stats"], f"table {table_code}")
     numbered = number_rows(records, ["file_path", "record_no"], "record_id")
-    return _typed(numbered.withColumnRenamed("landed_at", "fetched_at"), "population_stats")
+    dated = numbered.withColumnRenamed("landed_at", "fetched_at")
+    return _typed(dated, "population_stats").drop(*absent)
 
 
 def read_form_entries(spark: SparkSession, paths: Paths, province: str | None = None) -> DataFrame:
@@ -128,9 +152,10 @@ def _read_large(spark: SparkSession, path: str, table: str) -> DataFrame:
     return _typed(_scan_sheets(spark, path, table), table)
 
 
-def _read_csv(spark: SparkSession, path: str, table: str, separator: str) -> DataFrame:
-    text = require_columns(scan_csv(spark, path, separator), _headers(table, REQUIRED[table]), path)
-    return _typed(text, table, decimal_comma=separator != ",")
+def _read_csv(spark: SparkSession, paths: Paths, table: str, separator: str) -> DataFrame:
+    required, names = _headers(table, REQUIRED[table]), _headers(table)
+    records, _ = csv_records_of(spark, paths, separator, required, names)
+    return _typed(_sound_fields(records, table, separator != ","), table, separator != ",")
 
 
 def _read_ordered_sheets(spark: SparkSession, paths: Paths, table: str) -> DataFrame:
@@ -139,14 +164,38 @@ def _read_ordered_sheets(spark: SparkSession, paths: Paths, table: str) -> DataF
 
 
 def _scan_sheets(spark: SparkSession, paths: Paths, table: str) -> DataFrame:
-    names = StructType.fromDDL(SCHEMAS[table]).names
-    optional = [name for name in names if name not in [*REQUIRED[table], "row_id"]]
-    return scan_mixed_files(
-        spark, paths, _headers(table, REQUIRED[table]), _headers(table, optional)
+    """A workbook's rows end at their last cell, but a CSV record has to reach all required ones."""
+    required = _headers(table, REQUIRED[table])
+    records = require_headers(file_records(read_files(spark, paths)), [[h] for h in required])
+    last_required = F.greatest(*(F.array_position("header", name) for name in required))
+    misfits = has_extension(".csv") & ~F.size("fields").between(last_required, F.size("header"))
+    malformed = F.when(
+        (F.col("record_no") > 0) & misfits | F.col("is_unclosed"),
+        F.concat(F.lit("malformed record "), "record_no"),
     )
-
-
-def _headers(table: str, names: Sequence[str]) -> list[str]:
+    fields = F.array(*(field_named(name, "header", "fields") for name in _headers(table)))
+    problem = F.coalesce("problem", malformed).alias("problem")
+    chosen = records.select("file_path", "record_no", fields.alias("fields"), problem)
+    return _sound_fields(chosen, table, decimal_comma=True).where("record_no > 0")
+
+
+def _sound_fields(records: DataFrame, table: str, decimal_comma: bool) -> DataFrame:
+    """A column for each of the table's `fields`. Junk in place of a required number is an error."""
+    headers, problems = _headers(table), [F.col("problem")]
+    for place, column in enumerate(StructType.fromDDL(SCHEMAS[table])):
+        if column.name in REQUIRED[table] and isinstance(column.dataType, NumericType):
+            text = F.col("fields")[place]
+            pointed = F.translate(text, ",", ".") if decimal_comma else text
+            is_junk = ~pointed.rlike(f"{NUMBER}|{_NO_NUMBER}")
+            problems.append(F.when(is_junk, F.concat(F.lit(f"{headers[place]} holds "), text)))
+    sound = usable_rows(records.withColumn("problem", F.coalesce(*problems)))
+    fields = (F.col("fields")[place].alias(name) for place, name in enumerate(headers))
+    return sound.select(*sound.drop("fields").columns, *fields)
+
+
+def _headers(table: str, names: Sequence[str] | None = None) -> list[str]:
+    """The suppliers' headers for these columns, or for all of the table's."""
+    names = names or StructType.fromDDL(SCHEMAS[table]).names
     return [HEADERS.get(table, {}).get(name, name) for name in names]
 
 

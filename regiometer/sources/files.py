@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiometer.functions.columns import ColumnOrName
-from regiometer.sources.literals import literal_table
 from regiometer.storage.locations import Location, Paths
 
+_LISTED_BYTES_PER_TASK = 16 * 1024**3
+
 
 def existing_paths(spark: SparkSession, paths: Paths) -> list[str]:
     """One path or many as a list; fails on any that does not exist."""
@@ -22,24 +23,48 @@ def read_files(spark: SparkSession, paths: Paths) -> DataFrame:
 
     Senders deliver into a folder named after them, so `province` is the name of a file's folder.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    found = reader.load(existing_paths(spark, paths))
-    filled = found.select(
-        _plain_path("_metadata.file_path").alias("file_path"),
+    filled = _scan(spark, paths).select(
+        scanned_path().alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.col("content").alias("file_bytes"),
     )
-    # Spark lists empty files but does not scan them, and an empty delivery has to be reported.
-    listed = literal_table(spark, [(uri,) for uri in found.inputFiles()], "uri string")
-    empty = (
-        listed.select(_plain_path("uri").alias("file_path"))
-        .join(filled.select("file_path"), "file_path", "left_anti")
-        .withColumn("file_bytes", F.lit(b""))
-    )
+    empty = empty_files(spark, paths).withColumn("file_bytes", F.lit(b""))
     files = filled.unionByName(empty, allowMissingColumns=True)
     return files.select("file_path", folder_name().alias("province"), "landed_at", "file_bytes")
 
 
+def empty_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The `file_path` of each empty file, which has to be reported although no scan returns it.
+
+    Hadoop's input format does hand such files to the tasks, and reads none of them.
+    """
+    jvm = spark._jvm
+    job = jvm.org.apache.hadoop.mapreduce.Job.getInstance(spark._jsc.hadoopConfiguration())
+    settings = jvm.org.apache.hadoop.mapreduce.lib.input.FileInputFormat
+    settings.setInputDirRecursive(job, True)
+    settings.setMaxInputSplitSize(job, _LISTED_BYTES_PER_TASK)
+    for path in existing_paths(spark, paths):
+        settings.addInputPath(job, jvm.org.apache.hadoop.fs.Path(path))
+    inputs = jvm.org.apache.spark.input
+    types = (inputs.StreamInputFormat, jvm.java.lang.String, inputs.PortableDataStream)
+    files = spark._jsc.newAPIHadoopRDD(job.getConfiguration(), *(t._java_lang_class for t in types))
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    names = DataFrame(spark._jsparkSession.createDataset(files.keys().rdd(), as_text).toDF(), spark)
+    scanned = _scan(spark, paths).select(scanned_path().alias("file_path"))
+    return names.select(_plain_path("value").alias("file_path")).join(scanned, "file_path", "anti")
+
+
+def files_fingerprint(spark: SparkSession, paths: Paths) -> str:
+    """A text that changes with the name, the size or the date of any file in or below `paths`."""
+    each = F.xxhash64("path", "length", "modificationTime")
+    return str(tuple(_scan(spark, paths).agg(F.count("*"), F.bit_xor(each)).first()))
+
+
+def scanned_path() -> Column:
+    """In a scan of files, the path of the one that a row comes from."""
+    return _plain_path(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))))
+
+
 def file_name(path: ColumnOrName = "file_path") -> Column:
     return F.substring_index(path, "/", -1)
 
@@ -57,6 +82,10 @@ def utf8_text() -> Column:
     return F.try_validate_utf8(F.col("file_bytes").cast("string"))
 
 
-def _plain_path(uri: ColumnOrName) -> Column:
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, "^file:/+", "/")
+def _scan(spark: SparkSession, paths: Paths) -> DataFrame:
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(existing_paths(spark, paths))
+
+
+def _plain_path(path: ColumnOrName) -> Column:
+    return F.regexp_replace(path, "^file:/+", "/")

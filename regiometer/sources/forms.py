@@ -26,20 +26,32 @@ def has_steward_header() -> Column:
     return F.array_contains("header", FORM_HEADERS["databewaker"])
 
 
-def form_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def form_records(files: DataFrame, columns: Sequence[str], others: bool = False) -> DataFrame:
     """The wanted `columns` of `form_entries` for each record, found by each file's own header.
 
     The row with `record_no` 0 stands for the file: it tells `has_steward`, and is the only row of
     a file that has a `problem`. Columns that are not asked for never leave the task.
+
+    With `others`, a record also tells if it `is_filled` under any header, and has the `header` and
+    `value` of every further column but the steward's in `other_fields`.
     """
     date = FORM_HEADERS["datum_van_invoer"]
     date_header = F.when(F.array_contains("header", date), date).otherwise(DATE_STAND_IN)
     headers = FORM_HEADERS | {"datum_van_invoer": date_header}
     carry = ["file_path", "province", "landed_at"]
+    taken = [F.lit(headers[name]) for name in [*columns, "databewaker"]]
+    further = F.array_sort(F.array_except(F.array_compact("header"), F.array(*taken, F.lit(""))))
+
+    def described(name: Column) -> Column:
+        return F.struct(name.alias("header"), field_named(name, "header", "fields").alias("value"))
+
+    is_filled = F.exists(F.slice("fields", 1, F.size("header")), lambda field: field != "")
+    extra = [is_filled.alias("is_filled"), F.transform(further, described).alias("other_fields")]
     return require_headers(file_records(files, carry), REQUIRED_HEADERS).select(
         *carry,
         "record_no",
         *(field_named(headers[name], "header", "fields").alias(name) for name in columns),
+        *(extra if others else []),
         has_steward_header().alias("has_steward"),
         "problem",
     )

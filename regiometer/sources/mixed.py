@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiometer.functions.columns import distinct_names
 from regiometer.functions.csv_text import field_named
 from regiometer.functions.text import empty_to_null
+from regiometer.operators.quality import InputError
 from regiometer.sources.delimited import csv_file_records
 from regiometer.sources.files import has_extension, read_files
 from regiometer.sources.problems import usable_rows
@@ -22,14 +24,21 @@ def file_records(files: DataFrame, carry: Sequence[str] = ("file_path",)) -> Dat
     Every file, readable or not, has exactly one row with `record_no` 0.
     """
     is_csv, is_workbook = has_extension(".csv"), has_extension(".xlsx")
-    others = files.where(~is_csv & ~is_workbook).select(
-        *carry, F.lit(0).alias("record_no"), F.lit(UNSUPPORTED).alias("problem")
-    )
-    return (
-        csv_file_records(files.where(is_csv), carry=carry)
-        .unionByName(workbook_records(files.where(is_workbook), carry))
-        .unionByName(others, allowMissingColumns=True)
-    )
+    texts = files.where(~is_workbook).withColumn("file_bytes", F.when(is_csv, F.col("file_bytes")))
+    problem = F.when(is_csv, F.col("problem")).otherwise(UNSUPPORTED)
+    records = csv_file_records(texts, carry=carry).withColumn("problem", problem)
+    decoded = workbook_records(files.where(is_workbook), carry)
+    return records.unionByName(decoded, allowMissingColumns=True)
+
+
+def header_names(files: DataFrame) -> list[str]:
+    """All names in the `header` of some files, in the order in which they tend to stand."""
+    limit = int(files.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    names = files.select(F.posexplode("header").alias("place", "name")).where("name != ''")
+    found = names.groupBy("name").agg(F.min("place")).orderBy(2, 1).take(limit + 1)
+    if len(found) > limit:
+        raise InputError(f"the files have more than {limit} different columns")
+    return [row.name for row in found]
 
 
 def missing_headers(required: Sequence[Sequence[str]]) -> Column:
@@ -53,20 +62,28 @@ def require_headers(records: DataFrame, required: Sequence[Sequence[str]]) -> Da
 def scan_mixed_files(
     spark: SparkSession,
     paths: Paths,
-    required: Sequence[str],
-    optional: Sequence[str] = (),
+    required: Sequence[str] = (),
+    optional: Sequence[str] | None = None,
     quarantine: Path | None = None,
+    sensitive: Sequence[str] = (),
 ) -> DataFrame:
-    """The named columns of `.csv` and `.xlsx` files as text, with `file_path` and `record_no`.
+    """The records of `.csv` and `.xlsx` files as text, with `file_path` and `record_no`.
+
+    After the `required` columns come the `optional` ones, which by default are all others that any
+    file has. The content of `sensitive` columns never leaves the task that reads it.
 
     A path that does not exist is an error. So is a file that is of another type, is unreadable or
     lacks a `required` column, unless there is a `quarantine` to list it in.
     """
     readable = file_records(read_files(spark, paths))
-    records = require_headers(readable, [[name] for name in required]).select(
-        "file_path",
-        "record_no",
-        *(field_named(name, "header", "fields").alias(name) for name in [*required, *optional]),
-        "problem",
-    )
-    return usable_rows(records, quarantine).where(F.col("record_no") > 0)
+    shown = F.zip_with("header", "fields", lambda name, text: F.when(~name.isin(*sensitive), text))
+    checked = require_headers(readable, [[name] for name in required])
+    columns = ["file_path", "record_no", "header", shown.alias("fields"), "problem"]
+    records = usable_rows(checked.select(columns), quarantine)
+    if optional is None:
+        found = header_names(records.where("record_no = 0"))
+        optional = [name for name in found if name not in [*required, *sensitive]]
+    names = [*required, *optional]
+    fields = (field_named(name, "header", "fields") for name in names)
+    table = records.where("record_no > 0").select("file_path", "record_no", *fields)
+    return table.toDF(*distinct_names(["file_path", "record_no", *names]))

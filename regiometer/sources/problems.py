@@ -1,33 +1,38 @@
 """Dealing with the files that a reader marks with a `problem`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from regiometer.operators.quality import InputError, report
+from regiometer.operators.quality import InputError, first_names, report
 from regiometer.storage.locations import Path
-from regiometer.storage.stored_table import save_table
-from regiometer.storage.workspace import materialize_counting
-
-_NAMED_IN_ERROR = 10
+from regiometer.storage.stored_table import StoredTable, save_table
+from regiometer.storage.workspace import materialize
 
 
 class BadFilesError(InputError):
     """Files that a job cannot do without are unusable."""
 
 
-def usable_rows(decoded: DataFrame, quarantine: Path | None = None) -> DataFrame:
-    """The rows of the files without a problem, materialized so that files are decoded only once.
+def usable_rows(
+    decoded: DataFrame, quarantine: Path | None = None, table: Path | None = None
+) -> DataFrame:
+    """The rows without a problem, written once so that files are decoded only once.
 
     The other files are listed, with their `reason`, in the stored table `quarantine`. Without a
-    quarantine they are an error, which names them.
+    quarantine they are an error, which names them. The rows go to a working table, or straight to
+    the stored `table`.
     """
-    rows, n_bad = materialize_counting(decoded, F.count("problem"))
-    problem = F.col("problem")
+    problem, seen = F.col("problem"), Observation()
+    counted = decoded.observe(seen, F.count(problem).alias("n_problems"))
+    if table:
+        rows = StoredTable(decoded.sparkSession, table).replace(counted, hidden_by="problem")
+    else:
+        rows = materialize(counted)
     bad = rows.where(problem.isNotNull()).select("file_path", problem.alias("reason"))
     if quarantine:
         save_table(bad, quarantine)
-        report(n_bad, f"unusable file(s) are listed in {quarantine}")
-    elif n_bad:
-        named = (": ".join(row) for row in bad.orderBy("file_path").take(_NAMED_IN_ERROR))
-        raise BadFilesError(f"{n_bad} unusable file(s): {', '.join(named)}")
+        report(seen.get["n_problems"], f"unusable file(s) are listed in {quarantine}")
+    elif seen.get["n_problems"]:
+        files = bad.groupBy("file_path").agg(F.min("reason"))
+        raise BadFilesError(f"{files.count()} unusable file(s): {first_names(files)}")
     return rows.where(problem.isNull()).drop("problem")

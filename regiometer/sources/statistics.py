@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiometer.functions.columns import once
+from regiometer.functions.numbers import finite
 from regiometer.operators.balance import spread
 from regiometer.sources.files import has_extension, read_files, utf8_text
 from regiometer.sources.problems import usable_rows
@@ -21,6 +23,16 @@ POPULATION_FIELDS = {
     "bevolking_eind": ("BevolkingAanHetEindeVanDePeriode_15", "bigint"),
 }
 
+# The same for the opening population, births, deaths and moves, which not every download has.
+FLOW_FIELDS = {
+    "bevolking_begin": ("BevolkingAanHetBeginVanDePeriode_1", "bigint"),
+    "geboorten": ("LevendGeborenKinderen_2", "bigint"),
+    "sterfte": ("Overledenen_3", "bigint"),
+    "vestiging": ("TotaleVestiging_4", "bigint"),
+    "vertrek": ("TotaalVertrekInclAdmCorrecties_7", "bigint"),
+}
+
+_STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -34,28 +46,35 @@ def page_records(
     A field that is absent or of another type is null. A page that is broken, or that holds an
     error message and no records, gives one row with a `problem` instead.
     """
-    # Spark stops at the end of the first JSON value; a marker behind it exposes trailing junk.
-    marked = F.concat(F.lit("["), F.ltrim(utf8_text(), F.lit("\ufeff")), F.lit(',{"_end":true}]'))
-    parsed = F.from_json(marked, "array<struct<value:array<string>,_end:boolean>>", _STRICT_JSON)
-    whole = (F.size("parsed") == 2) & F.get("parsed", 1)["_end"]
-    elements = F.when(whole, F.get("parsed", 0)["value"])
-    problem = F.when(elements.isNull(), F.when(whole, "no records").otherwise("not valid JSON"))
-    records = (
-        spread(pages)
-        .select(*carry, parsed.alias("parsed"))
-        .select(*carry, problem.alias("problem"), elements.alias("elements"))
-        .select(*carry, "problem", F.posexplode_outer("elements").alias("place", "element"))
-        .where(F.col("place").isNotNull() | F.col("problem").isNotNull())
-    )
+    records = _elements(pages, utf8_text(), "value", carry)
     schema = ", ".join(f"`{source}` {data_type}" for source, data_type in fields.values())
     return records.withColumn("record", F.from_json("element", schema)).select(
         *carry,
-        (F.col("place") + 1).alias("record_no"),
+        "record_no",
         *(F.col("record")[source].alias(name) for name, (source, _) in fields.items()),
         "problem",
     )
 
 
+def page_fields(pages: DataFrame, carry: Sequence[str] = ("file_path",)) -> DataFrame:
+    """Like `page_records`, but with an array of whatever `fields` each object has.
+
+    Each has its name in `field`, its `kind`, a `number_value` or `text_value`, and its value as
+    `written`. Of a repeated name the last counts.
+    """
+    # Spark reads any value as text, and so cannot tell 1 from "1". A mark in every string can.
+    marked = F.regexp_replace(utf8_text(), f'"{_STRING_CONTENT}"', '"s$1"')
+    elements = _elements(pages, marked, "svalue", carry)
+    objects = elements.where(F.col("element").startswith("{") | F.col("problem").isNotNull())
+
+    def last_of_each_name(entries: Column) -> Column:
+        return F.filter(entries, lambda e, n: F.array_position(entries["key"], e["key"]) == n + 1)
+
+    entries = F.reverse(F.map_entries(F.from_json("element", "map<string, string>")))
+    fields = F.transform(F.reverse(once(entries, last_of_each_name)), _describe_field)
+    return objects.select(*carry, "record_no", fields.alias("fields"), "problem")
+
+
 def scan_statistics_table(
     spark: SparkSession,
     root: Path,
@@ -69,3 +88,43 @@ def scan_statistics_table(
     """
     pages = read_files(spark, f"{root}/{table_code}").where(has_extension(".json"))
     return usable_rows(page_records(pages, fields, carry=["file_path", "landed_at"]), quarantine)
+
+
+def _elements(pages: DataFrame, text: Column, key: str, carry: Sequence[str]) -> DataFrame:
+    """The JSON text of each `element` of the array `key` in a page's `text`, or its `problem`."""
+    # Spark stops at the end of the first JSON value; a marker behind it exposes trailing junk.
+    marked = F.concat(F.lit("["), F.ltrim(text, F.lit("\ufeff")), F.lit(',{"_end":true}]'))
+    parsed = F.from_json(marked, f"array<struct<{key}:array<string>,_end:boolean>>", _STRICT_JSON)
+    whole = (F.size("parsed") == 2) & F.get("parsed", 1)["_end"]
+    elements = F.when(whole, F.get("parsed", 0)[key])
+    problem = F.when(elements.isNull(), F.when(whole, "no records").otherwise("not valid JSON"))
+    return (
+        spread(pages)
+        .select(*carry, parsed.alias("parsed"))
+        .select(*carry, problem.alias("problem"), elements.alias("elements"))
+        .select(*carry, "problem", F.posexplode_outer("elements").alias("place", "element"))
+        .where(F.col("place").isNotNull() | F.col("problem").isNotNull())
+        .withColumn("record_no", F.col("place") + 1)
+    )
+
+
+def _describe_field(entry: Column) -> Column:
+    """A field whose name, and all strings in whose value, start with the mark `s`."""
+    value = entry["value"]
+    kind = (
+        F.when(value.isNull(), "null")
+        .when(value.startswith("s"), "text")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.startswith("{") | value.startswith("["), "nested")
+        .otherwise("number")
+    )
+    number = F.when(kind == "number", finite(value.try_cast("double")))
+    text = F.when(kind == "text", F.substr(value, F.lit(2))).when(kind == "boolean", value)
+    nested = F.when(kind == "nested", F.regexp_replace(value, f'"s{_STRING_CONTENT}"', '"$1"'))
+    return F.struct(
+        F.substr(entry["key"], F.lit(2)).alias("field"),
+        kind.alias("kind"),
+        number.alias("number_value"),
+        text.alias("text_value"),
+        F.coalesce(text, nested, F.when(number.isNotNull(), value)).alias("written"),
+    )

@@ -10,6 +10,9 @@ from os import PathLike
 
 from pyspark.sql import SparkSession
 
+# Ends every name that this process makes up, so that it can tell its own files from all others.
+_RUN = uuid.uuid4().hex[:16]
+
 
 class Location:
     """A file or folder that every executor can reach."""
@@ -39,29 +42,42 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
+    def uri(self) -> str:
+        """The full address, with the scheme of the file system that the path resolves to."""
         system, path = self._open()
-        return system.getContentSummary(path).getLength()
+        return system.makeQualified(path).toString()
 
-    def modified_at(self) -> int:
-        """Milliseconds since 1970."""
+    def matches(self) -> bool:
+        """Whether anything fits this path when it is read as a pattern."""
+        system, path = self._open()
+        return bool(system.globStatus(path))
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder to `target`, which must not exist."""
+        (system, path), (_, new_path) = self._open(), target._open()
+        system.mkdirs(new_path.getParent())
+        if system.exists(new_path) or not system.rename(path, new_path):
+            raise FileExistsError(f"{target} exists already")
+
+    def discard(self) -> None:
+        """Delete what this run wrote under a name from `unused`. Any other path is refused."""
+        if not self.name.endswith(_RUN):
+            raise PermissionError(f"{self} was not made by this run")
         system, path = self._open()
-        return system.getFileStatus(path).getModificationTime()
+        system.delete(path, True)
 
     def unused(self, label: str) -> Location:
         """A name in this folder that no run has used before."""
-        return self / f"{label}-{uuid.uuid4().hex}"
+        return self / f"{label}-{uuid.uuid4().hex[:16]}{_RUN}"
 
     @contextmanager
     def attempt(self, label: str) -> Iterator[Location]:
-        """A new subfolder to write into, which is taken away again if the writing fails."""
+        """A new name in this folder to write to, which is taken away if the writing fails."""
         made = self.unused(label)
         try:
             yield made
         except Exception:
-            system, path = made._open()
-            system.delete(path, True)
+            made.discard()
             raise
 
     def temporary(self, label: str) -> Location:
@@ -95,15 +111,10 @@ class Location:
     @contextmanager
     def _create(self) -> Iterator:
         system, target = self._open()
-        draft = Location(self.spark, target.getParent().toString()).unused(".draft")._open()[1]
-        try:
-            with closing(system.create(draft, False)) as stream:
+        with Location(self.spark, target.getParent().toString()).attempt(".draft") as draft:
+            with closing(system.create(draft._open()[1], False)) as stream:
                 yield stream
-            if system.exists(target) or not system.rename(draft, target):
-                raise FileExistsError(f"{self} exists already")
-        except Exception:
-            system.delete(draft, False)
-            raise
+            draft.move_to(self)
 
     def _open(self) -> tuple:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

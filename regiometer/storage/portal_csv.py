@@ -1,14 +1,16 @@
 """The portal's CSV dialect: UTF-8, a header, semicolons, decimal commas, quotes where needed."""
 
-import warnings
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import FractionalType, StringType, StructField, StructType
 
 from regiometer.functions.columns import named
 from regiometer.functions.formatting import format_decimal_comma
+from regiometer.session import in_parallel
 from regiometer.storage.locations import Location, Path
+from regiometer.storage.workspace import scratch_folder
 
 SEPARATOR = ";"
 
@@ -23,8 +25,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# One file has one writer, so anything larger stays in parts.
-SINGLE_FILE_BYTES = 256 * 1024 * 1024
+# What a run replaces is kept in this subfolder, where readers do not look.
+REPLACED = "_replaced"
 
 
 def write_portal_csv(df: DataFrame, path: Path) -> None:
@@ -45,15 +47,33 @@ def read_portal_csv(spark: SparkSession, path: Path, columns: Sequence[str]) ->
     return spark.read.schema(schema).options(**DIALECT, multiLine=True).csv(str(path))
 
 
-def export_single_file(
-    dataset: Location, columns: Sequence[str], target: Location, limit: int = SINGLE_FILE_BYTES
+def export_single_files(
+    datasets: Mapping[str, tuple[Location, Sequence[str]]], folder: Location
 ) -> None:
-    """Join the parts of a dataset, in order, into the new file `target`.
+    """Join each code's dataset, given with its columns, into the one file `folder/<code>.csv`.
 
-    A dataset of more than `limit` bytes stays in parts, with a warning.
+    A file has one writer, so this last step streams the parts through the submitting process. No
+    file changes until all are complete, and the files of an earlier run move to `_replaced/`.
     """
-    if dataset.size() > limit:
-        warnings.warn(f"{target.name} is not written: {dataset} is too large for one file")
-        return
-    header = (SEPARATOR.join(columns) + "\n").encode()
-    target.write_joined(header, [dataset / n for n in dataset.names() if n.startswith("part-")])
+
+    def join(code: str, dataset: Location, columns: Sequence[str]) -> None:
+        header = (SEPARATOR.join(columns) + "\n").encode()
+        parts = [dataset / name for name in dataset.names() if name.startswith("part-")]
+        (drafts / f"{code}.csv").write_joined(header, parts)
+
+    with folder.attempt("_drafts") as drafts:
+        in_parallel(folder.spark, [partial(join, code, *one) for code, one in datasets.items()])
+        earlier = (folder / REPLACED).unused("files")
+        for name in (f"{code}.csv" for code in datasets):
+            if (folder / name).exists():
+                (folder / name).move_to(earlier / name)
+            (drafts / name).move_to(folder / name)
+    drafts.discard()
+
+
+def publish_files(tables: Mapping[str, DataFrame], folder: Location) -> None:
+    """Write the tables in parallel as working datasets, and `export_single_files` from these."""
+    staging = scratch_folder(folder.spark).unused("datasets")
+    writes = [partial(write_portal_csv, table, staging / code) for code, table in tables.items()]
+    in_parallel(folder.spark, writes)
+    export_single_files({code: (staging / code, t.columns) for code, t in tables.items()}, folder)

@@ -1,10 +1,14 @@
 """The folder from which the portal loads its indicators.
 
-    _manifest/0000000002.json                 which dataset is current for each indicator
-    <release>/<code>-<attempt>/*.csv          a dataset; never changed once written
-    <release>/<code>-<attempt>/_dataset.json  written last, so it marks a finished attempt
-
-Readers go by the manifest, so they see all of a release or nothing of it.
+    <code>/*.csv                             the current dataset of an indicator
+    <code>/_dataset.json                     written last, so it marks a finished dataset
+    _manifest/0000000002.json                which dataset is current for each indicator
+    _staging/<release>/<code>-<attempt>/     a dataset that is not released yet
+    _replaced/<code>-<attempt>/              a dataset that a later release replaced
+
+Spark and Hadoop skip folders that start with an underscore, so a plain read finds each indicator
+once. A release is committed in the manifest before its datasets are moved into place, so readers
+who go by `Publication` see all of it or nothing, even if the moving is stopped halfway.
 """
 
 import re
@@ -17,9 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from regiometer.session import in_parallel
 from regiometer.storage.locations import Location, Path
 from regiometer.storage.manifest import Manifest
-from regiometer.storage.portal_csv import export_single_file, read_portal_csv, write_portal_csv
+from regiometer.storage.portal_csv import (
+    REPLACED,
+    export_single_files,
+    read_portal_csv,
+    write_portal_csv,
+)
 
 _MARKER = "_dataset.json"
+_STAGING = "_staging"
 
 
 class Publication:
@@ -38,48 +48,49 @@ class Publication:
         return self._datasets[code]["columns"]
 
     def location(self, code: str) -> Location:
-        return self._root / self._datasets[code]["folder"]
+        staged = self._root / self._datasets[code]["folder"]
+        return staged if staged.exists() else self._root / code
 
     def read(self, code: str) -> DataFrame:
         """One dataset, as text."""
         return read_portal_csv(self._spark, self.location(code), self.columns(code))
 
     def export_files(self, folder: Path) -> None:
-        """Write each dataset that is small enough as one new file `<code>.csv` in `folder`."""
-        for code in self.codes:
-            target = Location(self._spark, folder) / f"{code}.csv"
-            export_single_file(self.location(code), self.columns(code), target)
+        """Write each dataset as one file `<code>.csv` in `folder`, in place of any earlier one."""
+        datasets = {code: (self.location(code), self.columns(code)) for code in self.codes}
+        export_single_files(datasets, Location(self._spark, folder))
 
     def unused_folders(self) -> list[Location]:
-        """The replaced and the abandoned datasets, including those of a release in progress.
+        """What was replaced or abandoned, and the datasets of a release in progress.
 
-        The library never deletes them; that is left to whoever decides how long they are kept.
+        A run never deletes what another one wrote; that is left to whoever decides how long it is
+        kept.
         """
-        current = {entry["folder"] for entry in self._datasets.values()}
-        folders = (
-            f"{release}/{attempt}"
-            for release in self._root.names()
-            for attempt in (self._root / release).names()
-            if _code_of(attempt) in self._datasets
-        )
-        return [self._root / folder for folder in folders if folder not in current]
+        staging, replaced = self._root / _STAGING, self._root / REPLACED
+        parents = [replaced, *(staging / release for release in staging.names())]
+        current = {str(self.location(code)) for code in self.codes}
+        folders = (parent / name for parent in parents for name in parent.names())
+        return [folder for folder in folders if str(folder) not in current]
 
 
 class Release:
     """Datasets that are written one by one and become visible together.
 
     Opening a release under the name of one that was stopped continues it: finished datasets are
-    kept, and a half-written one is abandoned for a new attempt.
+    kept, and a half-written one is written anew. After its commit, the name starts afresh.
     """
 
     def __init__(self, spark: SparkSession, root: Path, name: str | None = None):
         self._spark = spark
         self._root = Location(spark, root)
         self.name = _plain_name(name or f"release-{uuid.uuid4().hex}")
-        self._folder = self._root / self.name
+        self._folder = self._root / _STAGING / self.name
+        self._manifest = Manifest(self._root)
+        self._written: list[str] = []
+        self._move_into_place(self._manifest.current().content)
 
     def finished(self) -> set[str]:
-        """The indicators whose dataset is completely written."""
+        """The indicators whose dataset is completely written, and waits for the commit."""
         return set(self._markers())
 
     def stage(self, tables: Mapping[str, DataFrame]) -> None:
@@ -89,22 +100,41 @@ class Release:
 
     def commit(self) -> Publication:
         """Make the staged datasets current. Other indicators keep the dataset they have."""
-        manifest = Manifest(self._root)
-        version, current = manifest.current()
+        version, current = self._manifest.current()
         staged = {code: marker.read_json() for code, marker in self._markers().items()}
-        if current | staged != current:
-            manifest.commit(version + 1, current | staged)
+        for place in (self._root / code for code in staged):
+            if place.exists() and not (place / _MARKER).exists():
+                raise FileExistsError(f"{place} exists already, and no release wrote it")
+        if staged:
+            self._manifest.commit(version + 1, current | staged)
+            self._move_into_place(staged)
         return Publication(self._spark, self._root)
 
+    def discard_replaced(self) -> None:
+        """Delete the datasets that this very object wrote, and a later release has replaced."""
+        for attempt in self._written:
+            (self._root / REPLACED / attempt).discard()
+
     def _write(self, code: str, table: DataFrame) -> None:
         with self._folder.attempt(code) as attempt:
             write_portal_csv(table, attempt)
-            entry = {"folder": f"{self.name}/{attempt.name}", "columns": table.columns}
+            entry = {"folder": f"{_STAGING}/{self.name}/{attempt.name}", "columns": table.columns}
             (attempt / _MARKER).write_json(entry)
+        self._written.append(attempt.name)
+
+    def _move_into_place(self, committed: Mapping[str, dict]) -> None:
+        for code, entry in committed.items():
+            staged, place = self._root / entry["folder"], self._root / code
+            if not staged.exists():
+                continue
+            if place.exists():
+                attempt = (place / _MARKER).read_json()["folder"].rpartition("/")[2]
+                place.move_to(self._root / REPLACED / _plain_name(attempt))
+            staged.move_to(place)
 
     def _markers(self) -> dict[str, Location]:
         markers = {attempt: self._folder / attempt / _MARKER for attempt in self._folder.names()}
-        return {_code_of(attempt): marker for attempt, marker in markers.items() if marker.exists()}
+        return {name.rpartition("-")[0]: at for name, at in markers.items() if at.exists()}
 
 
 def publish_indicators(
@@ -116,11 +146,12 @@ def publish_indicators(
     return release.commit()
 
 
-def _code_of(attempt: str) -> str:
-    return attempt.rpartition("-")[0]
+def dataset_name(code: str) -> str:
+    """A code as a folder name: what could not stand in one is percent-encoded."""
+    return re.sub(r"^_|\W", lambda odd: "%" + odd[0].encode().hex("%"), code, flags=re.ASCII)
 
 
 def _plain_name(name: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
+    if not re.fullmatch(r"[A-Za-z0-9%][\w.%-]*", name):
         raise ValueError(f"{name!r} cannot be used as a folder name")
     return name

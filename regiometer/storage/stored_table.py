@@ -14,6 +14,7 @@ from regiometer.operators.balance import fits_broadcast
 from regiometer.operators.joins import lookup
 from regiometer.storage.locations import Location, Path
 from regiometer.storage.manifest import Manifest
+from regiometer.storage.workspace import materialize_counting
 
 VERSION = "_version"
 
@@ -54,6 +55,8 @@ class StoredTable:
 
         def scan(names: Sequence[str]) -> DataFrame:
             rows = self._spark.read.schema(schema).parquet(*(str(self._folder / n) for n in names))
+            if hidden_by := state.get("hidden_by"):
+                rows = rows.where(F.col(hidden_by).isNull()).drop(hidden_by)
             return rows if within is None else lookup(rows, within, within.columns, "left_semi")
 
         parts = [state["labels"][label]] if label else state["parts"]
@@ -61,20 +64,37 @@ class StoredTable:
             return _reconcile(scan(parts[:1]), scan(parts[1:]), keys).drop(VERSION)
         return scan(parts).drop(VERSION)
 
-    def add(self, rows: DataFrame, label: str | None = None) -> None:
+    def read_partitions(self, column: str, values: Sequence[str]) -> DataFrame:
+        """The appended rows in these partitions, without `column`. No other files are listed."""
+        state = self._manifest.current().content
+        any_of = "{" + ",".join(values) + "}"
+        wanted = (self._folder / part / f"{column}={any_of}" for part in state["parts"])
+        paths = [str(pattern) for pattern in wanted if values and pattern.matches()]
+        reader = self._spark.read.schema(StructType.fromJson(state["schema"]))
+        return reader.parquet(*paths).drop(column, VERSION)
+
+    def add(
+        self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
         """Append `rows`, or upsert them if the table has keys, on which they must be unique.
 
         A label that has been applied before is skipped, which makes a restart safe.
         """
         if label and self.has(label):
             return
-        n_parts = self._write(rows, label=label, keep_parts=True)
-        if self.keys and n_parts >= MOST_PARTS:
+        parts = self._write(rows, label, keep_parts=True, partition_by=partition_by)
+        if self.keys and len(parts) >= MOST_PARTS:
             self.replace(self.read())
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make `rows` the whole table."""
-        self._write(rows, partition_by=partition_by)
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), hidden_by: str | None = None
+    ) -> DataFrame:
+        """Make `rows` the whole table, and return them as written.
+
+        Readers of the table see neither the column `hidden_by` nor the rows in which it is filled.
+        """
+        (part,) = self._write(rows, partition_by=partition_by, hidden_by=hidden_by)
+        return self._spark.read.schema(rows.schema).parquet(str(self._folder / part))
 
     def unused_folders(self) -> list[Location]:
         """The folders that were replaced, folded together or abandoned; none is ever deleted."""
@@ -88,7 +108,8 @@ class StoredTable:
         label: str | None = None,
         keep_parts: bool = False,
         partition_by: Sequence[str] = (),
-    ) -> int:
+        hidden_by: str | None = None,
+    ) -> list[str]:
         previous, state = self._manifest.current()
         version = previous + 1
         kept = state.get("parts", []) if keep_parts else []
@@ -104,16 +125,23 @@ class StoredTable:
             "labels": state.get("labels", {}) | ({label: part.name} if label else {}),
             "keys": self.keys or state.get("keys", []),
             "schema": schema,
+            "hidden_by": hidden_by,
         }
         self._manifest.commit(version, changed)
-        return len(changed["parts"])
+        return changed["parts"]
 
 
 def save_table(rows: DataFrame, path: Path, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make `rows` the content of the stored table at `path` and return it as stored."""
-    table = StoredTable(rows.sparkSession, path)
-    table.replace(rows, partition_by)
-    return table.read()
+    return StoredTable(rows.sparkSession, path).replace(rows, partition_by)
+
+
+def changed_rows(rows: DataFrame, table: StoredTable) -> tuple[DataFrame, int]:
+    """Those of `rows` that `table` lacks or has otherwise, materialized, and their number."""
+    if table.exists():
+        stored = table.read(within=rows.select(table.keys)).select(rows.columns)
+        rows = rows.subtract(stored)
+    return materialize_counting(rows, F.count("*"))
 
 
 def _reconcile(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

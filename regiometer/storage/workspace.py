@@ -1,7 +1,5 @@
 """Working folders in the cluster's shared checkpoint folder."""
 
-import tempfile
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from regiometer.session import is_local
@@ -11,14 +9,19 @@ _scratch_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named in `spark.checkpoint.dir`. Only a local session can do without one."""
+    """The folder named in `spark.checkpoint.dir`.
+
+    Only a session in a single process can do without one. It gets a folder in `hadoop.tmp.dir`,
+    which is taken away when the application ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return Location(spark, configured)
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="regiometer-"))
+    parent = Location(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+    context.setCheckpointDir(str(parent.temporary("regiometer")))
     return Location(spark, context.getCheckpointDir())
 
 
@@ -34,7 +37,7 @@ def materialize(df: DataFrame) -> DataFrame:
     also columnar and has a known size, so later joins are planned on facts and not on estimates.
     """
     spark = df.sparkSession
-    path = str(_scratch(spark).unused("table"))
+    path = str(scratch_folder(spark).unused("table"))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -46,7 +49,8 @@ def materialize_counting(df: DataFrame, count: Column) -> tuple[DataFrame, int]:
     return table, observation.get["count"]
 
 
-def _scratch(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession) -> Location:
+    """This application's own part of the shared folder, which is taken away when it ends."""
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, str(shared))
     if key not in _scratch_folders:

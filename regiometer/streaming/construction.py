@@ -18,6 +18,8 @@ from regiometer.streaming.arrivals import add_to_totals, arriving, drain, upsert
 
 LATE_AFTER_DAYS = 60
 
+_MONTH, _DAY = "reported_in", "reported_on"
+
 
 def stream_construction_totals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -53,7 +55,8 @@ def stream_monthly_completions(
 
     A redelivered record counts once and a late one revises its month, after however long. With no
     horizon, a watermark could never clear the state of `dropDuplicates`. The records `seen` are
-    kept as a table instead, of which a micro-batch reads only the report times that it spans.
+    kept as a table instead, with a folder per month of reporting that is sorted by day. A
+    micro-batch opens only its own months, and skips to its own days in them.
     """
     output = output_folder(spark, output_dir)
     records = arriving(spark, input_dir, "building_records")
@@ -61,8 +64,12 @@ def stream_monthly_completions(
     months = StoredTable(spark, output / "months", ["gemeente", "period"])
 
     def count_new(batch: DataFrame, label: str) -> None:
-        seen.add(_not_seen(batch, seen), label)
-        add_to_totals(months, _monthly_counts(seen.read(label)), label)
+        if seen.has(label):
+            return
+        fresh = materialize(_not_seen(batch, seen))
+        add_to_totals(months, _monthly_counts(fresh), label)
+        by_month = _dated(fresh).hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, _DAY)
+        seen.add(by_month, label, partition_by=[_MONTH])
 
     drain(records.dropna(subset=["gemeente", "completed_on"]), output / "checkpoint", count_new)
     return months.read()
@@ -73,13 +80,17 @@ def _not_seen(batch: DataFrame, seen: StoredTable) -> DataFrame:
     if not seen.exists():
         return batch.distinct()
     fresh = materialize(batch.distinct())
-    span = fresh.agg(F.min("reported_at").cast("string"), F.max("reported_at").cast("string"))
-    first, last = (F.lit(moment).cast("timestamp_ntz") for moment in span.first())
-    earlier = seen.read().where(F.col("reported_at").between(first, last))
+    months, days = _dated(fresh).agg(F.collect_set(_MONTH), F.collect_set(_DAY)).first()
+    earlier = seen.read_partitions(_MONTH, months).where(F.col(_DAY).isin(days)).drop(_DAY)
     filled = ["gemeente", "completed_on", "reported_at"]
     return fresh.subtract(lookup(earlier, fresh.select(filled).distinct(), filled, "left_semi"))
 
 
+def _dated(records: DataFrame) -> DataFrame:
+    day = F.to_date("reported_at")
+    return records.withColumns({_MONTH: F.date_format(day, "yyyy-MM"), _DAY: day})
+
+
 def _monthly_counts(records: DataFrame) -> DataFrame:
     delay = F.datediff(F.to_date("reported_at"), "completed_on")
     counts = records.groupBy("gemeente", F.trunc("completed_on", "month").alias("period")).agg(

@@ -13,7 +13,7 @@ from regiometer.plans.satisfaction.crosstabs import (
     exports_without_id,
 )
 from regiometer.storage.stored_table import StoredTable
-from regiometer.storage.workspace import output_folder
+from regiometer.storage.workspace import materialize, output_folder
 from regiometer.streaming.arrivals import arriving, drain
 
 
@@ -30,14 +30,10 @@ def stream_survey_exports(
     cells, quarantine = (StoredTable(spark, output / name) for name in ("cells", "quarantine"))
 
     def append_exports(batch: DataFrame, label: str) -> None:
-        batch.persist()
-        try:
-            # Spark commits the stream's state only if the batch is read, also on a replay.
-            batch.count()
-            cells.add(_long_cells(batch), label)
-            quarantine.add(exports_without_id(batch), label)
-        finally:
-            batch.unpersist()
+        # Spark commits the stream's state only if the batch is read, also on a replay.
+        arrived = materialize(batch)
+        cells.add(_long_cells(arrived), label)
+        quarantine.add(exports_without_id(arrived), label)
 
     exports = arriving(spark, input_dir, "survey_exports").dropDuplicates(["file_path"])
     drain(exports, output / "checkpoint", append_exports)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from regiometer.operators.quality import MissingColumnsError
 from regiometer.plans.construction import affordability, analysis, audits, history, indicators
 from regiometer.plans.construction.records import AFFORDABLE_CLASSES, construction_metrics
+from regiometer.plans.construction.repair import construction_region_repair
 from regiometer.plans.construction.sql import CONSTRUCTION_STORE_UPSERT
 from regiometer.plans.construction.store import ConstructionStore, construction_store_upsert
 from regiometer.sources.tables import read_table, read_tables
@@ -178,3 +179,20 @@ def test_the_estimate_recovers_most_of_a_share_whose_classes_are_hidden(spark, t
     ]
     published, estimated = blind.join(real, ["geoitem", "year"]).agg(*misses).first()
     assert estimated < published / 3
+
+
+def test_a_corrected_earlier_batch_reaches_the_store(spark, tmp_path):
+    for run, added in enumerate((10, 77, 10, 10)):
+        built = records("corop batch_no aantal_toevoegingen", (NORTH, 1, added), (NORTH, 2, 5))
+        tables = {"geo_areas": AREAS, "construction_history": [], "building_records": built}
+        store = construction_store_upsert(spark, deliver(tmp_path / str(run), **tables), tmp_path)
+        gross = store.where("indicator = 'd_40a'")
+        assert rows(gross, "year", "value") == [(2024, added), (2025, 5)]
+    assert len(list(tmp_path.glob("series/change-*"))) == 5
+
+
+def test_records_that_no_name_can_place_are_set_aside(spark, tmp_path):
+    built = records("plan_id corop", (1, NORTH.lower()), (2, None), (3, "Elders"))
+    inputs = deliver(tmp_path / "in", geo_areas=AREAS, building_records=built)
+    construction_region_repair(spark, inputs, tmp_path)
+    assert rows(StoredTable(spark, tmp_path / "quarantine").read(), "plan_id") == [(2,), (3,)]

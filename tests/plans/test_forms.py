@@ -134,7 +134,7 @@ def test_an_entry_before_the_period_is_carried_into_it(spark, tmp_path):
 
 
 def test_files_of_either_format_give_their_topmost_values(spark, landed, tmp_path):
-    with pytest.warns(SensitiveDataWarning, match="^1 export"):
+    with pytest.warns(SensitiveDataWarning, match="steward_files: forms/a.csv$"):
         files.form_files_to_indicators(spark, landed, tmp_path)
     assert rows(StoredTable(spark, tmp_path / "values").read()) == [
         ("forms/a.csv", "R_1", "pv1", "prov_id", "m6y2025", "5\n6"),

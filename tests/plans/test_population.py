@@ -6,7 +6,7 @@ import pytest
 from regiometer.operators.quality import MissingColumnsError
 from regiometer.plans.population import analysis, indicators, regions
 from regiometer.plans.population.forecast import population_forecast
-from regiometer.plans.population.revisions import RevisionHistory
+from regiometer.plans.population.revisions import RevisionHistory, population_revision_history
 from regiometer.plans.population.sql import POPULATION_REVISION_HISTORY
 from regiometer.sources.tables import read_table, read_tables
 from regiometer.storage.publication import Publication
@@ -93,8 +93,8 @@ def test_a_province_and_its_namesake_municipality_never_mix(spark, tmp_path):
 def test_history_is_the_same_however_the_records_are_loaded(spark, odd_tables, tmp_path):
     table = read_table(spark, odd_tables, "population_stats")
     history = RevisionHistory(spark, tmp_path)
-    for name, part in [("c", 2), ("a", 0), ("a", 0), ("b", 1), ("c again", 2)]:
-        history.merge(table.where(f"record_id % 3 = {part}"), name)
+    for part in (2, 0, 0, 1, 2):
+        history.merge(table.where(f"record_id % 3 = {part}"))
     assert_matches_sql(history.read(), POPULATION_REVISION_HISTORY, odd_tables)
 
 
@@ -106,7 +106,7 @@ def test_a_late_download_splits_a_version_and_a_correction_heals_it(spark, tmp_p
         figures = records("record_id fetched_at bevolking_eind", *given)
         named = [{"regios": "A (GM)", "perioden": "2024", **figure} for figure in figures]
         folder = deliver(tmp_path / name, population_stats=named)
-        history.merge(read_table(spark, folder, "population_stats"), name)
+        history.merge(read_table(spark, folder, "population_stats"))
         return rows(history.read(), "version_no", "bevolking_eind", "valid_from", "valid_to")
 
     assert load("first", (1, january, 10), (2, july, 10)) == [(1, 10, january, None)]
@@ -119,6 +119,29 @@ def test_a_late_download_splits_a_version_and_a_correction_heals_it(spark, tmp_p
     assert load("corrected", (4, may, 10)) == [(1, 10, january, None)]
 
 
+def test_a_rerun_stores_only_the_records_that_are_new_or_corrected(spark, tmp_path):
+    def run(name, *populations):
+        given = [(f"{n} (GM)", "2024", figure) for n, figure in enumerate(populations)]
+        figures = records("regios perioden bevolking_eind", *given)
+        inputs = deliver(tmp_path / name, population_stats=figures)
+        history = population_revision_history(spark, inputs, tmp_path / "out")
+        assert rows(history, "bevolking_eind") == [(figure,) for figure in populations]
+        return spark.read.parquet(f"{tmp_path}/out/records/change-*").count()
+
+    assert [run("first", 10, 20), run("new", 10, 20, 30), run("corrected", 11, 20, 30)] == [2, 3, 4]
+
+
+def test_the_earliest_years_reach_the_forecast_too(spark, tmp_path):
+    def series(name, grows_from):
+        grown = {year: 1.02 ** (max(year, grows_from) - 2023) for year in range(2005, 2024)}
+        return [(name, str(year), round(10**6 * factor)) for year, factor in grown.items()]
+
+    given = records("regios perioden bevolking_eind", *series("A (GM)", 0), *series("B (GM)", 2010))
+    found = population_forecast(spark, deliver(tmp_path, population_stats=given), horizon=1)
+    (_, always), (_, lately) = rows(found, "region_key", "forecast")
+    assert always > lately + 1000
+
+
 def test_the_forecast_beats_no_change_on_the_years_held_back(spark, tables):
     found = rows(population_forecast(spark, tables).dropna(), "actual", "baseline", "forecast")
     assert len(found) > 400

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from regiometer.plans.portal import archive, exports, release
+from regiometer.plans.portal import archive, exports, maintenance, release
 from regiometer.plans.portal.sql import PUBLISH_ALL_INDICATORS
 from regiometer.storage.publication import Publication
 from regiometer.storage.stored_table import StoredTable
@@ -30,12 +30,13 @@ def test_a_failed_release_is_invisible_and_a_rerun_completes_it(spark, small_tab
     with pytest.raises(RuntimeError, match="stopped"):
         release.publish_all_indicators(spark, small_tables, tmp_path, jobs=jobs)
     assert Publication(spark, tmp_path).codes == []
-    assert len(list(tmp_path.glob("release-*/*/_SUCCESS"))) == 9
+    assert len(list(tmp_path.glob("_staging/release-*/*/_SUCCESS"))) == 9
 
-    for _ in range(2):
+    for n_replaced in (0, 13):
         shapes = release.publish_all_indicators(spark, small_tables, tmp_path)
         assert assert_matches_sql(shapes, PUBLISH_ALL_INDICATORS, small_tables) == 13
-        assert len(list(tmp_path.glob("release-*/*/_SUCCESS"))) == 13
+        assert len(list(tmp_path.glob("*/_SUCCESS"))) == 13
+        assert len(Publication(spark, tmp_path).unused_folders()) == n_replaced
 
     published = "".join(path.read_text() for path in tmp_path.rglob("*.csv"))
     stewards = {
@@ -44,6 +45,15 @@ def test_a_failed_release_is_invisible_and_a_rerun_completes_it(spark, small_tab
     assert len(stewards) > 1 and not any(name in published for name in stewards if name)
 
 
+@pytest.mark.parametrize(
+    "job", [maintenance.republish_one_indicator, maintenance.publish_resume_after_stop]
+)
+def test_a_run_leaves_nothing_replaced_or_half_written(spark, small_tables, tmp_path, job):
+    job(spark, small_tables, tmp_path)
+    folders = {str(path.parent.relative_to(tmp_path)) for path in tmp_path.rglob("*.csv")}
+    assert folders == {"d_40a", "d_40b", "d_41a"}
+
+
 def test_changed_input_starts_another_release(spark, tmp_path):
     names = [release.release_name(spark, deliver(tmp_path, portal_files=FILES)) for _ in range(2)]
     assert names[0] != names[1] == release.release_name(spark, tmp_path)

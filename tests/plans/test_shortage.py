@@ -1,7 +1,11 @@
 from collections import Counter
 
+import pytest
+
+from regiometer.operators.quality import DataQualityWarning
 from regiometer.plans.shortage import detection, indicators
 from regiometer.plans.shortage.analysis import shortage_versus_construction
+from regiometer.plans.shortage.deliveries import shortage_delivery_check
 from regiometer.plans.shortage.layouts import RateLayout
 from regiometer.sources.tables import read_table, read_tables
 from regiometer.storage.publication import Publication
@@ -137,3 +141,30 @@ def test_detection_reads_layouts_that_it_has_never_seen(spark, either_size, tmp_
         ("tekort_2028", 1, MIDDLE, "-2%", "fraction"),
         ("tekort_2028", 2, SOUTH, "-0.03", "fraction"),
     ]
+
+
+def test_each_workbook_gets_a_status_and_absent_layouts_are_named(spark, either_size, tmp_path):
+    cells = [
+        *sheet("stock_2019", [[]] * 4 + [spaced({1: 200, 5: 0, 9: "?", 13: 1000})]),
+        *sheet("shortage_2021", [[], [NORTH, 1, 0.5]], sheet_name="Leeswijzer"),
+        *sheet("shortage_2023", [[]] * 3 + [[None, 1, 0, -3]]),
+        *sheet("shortage_2024", [[], [], [NORTH, "-4.4%"], ["Elders", 0.1], [SOUTH]]),
+        *sheet("Shortage_2025", [["x"]]),
+        *sheet("grid_1", [["x"]]),
+    ]
+    silent = {"geoitem": "pv2", "area_name": "Stil", "area_level": "pv"}
+    inputs = deliver(tmp_path, geo_areas=[*AREAS, silent], sheet_cells=cells)
+    for job in (indicators.regional_shortage, shortage_delivery_check):
+        with pytest.warns(DataQualityWarning, match="demand_2019, shortage_2022, shortage_2025"):
+            report = job(spark, inputs)
+    assert rows(report.where("province = 'pv1'").drop("province")) == [
+        ("Shortage_2025", "unexpected", None, None, None),
+        ("demand_2019", "absent", 4, 0, 0),
+        ("shortage_2021", "no_sheet", 3, 0, 0),
+        ("shortage_2022", "absent", 3, 0, 0),
+        ("shortage_2023", "ok", 3, 3, 3),
+        ("shortage_2024", "incomplete", 3, 2, 1),
+        ("shortage_2025", "absent", 3, 0, 0),
+        ("stock_2019", "incomplete", 4, 4, 2),
+    ]
+    assert rows(report.where("province = 'pv2'"), "status") == [("absent",)] * 7

@@ -4,21 +4,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from regiometer.operators.quality import DataQualityWarning, MissingColumnsError
-from regiometer.sources.delimited import RECORDS_PER_CHUNK, chunk_records, scan_csv, text_chunks
+from regiometer.sources.delimited import RECORDS_PER_CHUNK, chunk_records, text_chunks
+from regiometer.sources.large_csv import scan_csv
 from regiometer.sources.literals import literal_table
 from regiometer.sources.mixed import scan_mixed_files
 from regiometer.sources.problems import BadFilesError
 from regiometer.sources.statistics import page_records, scan_statistics_table
 from regiometer.sources.tables import read_table
 from regiometer.storage.stored_table import StoredTable
-from tests.support import deliver, rows, workbook, write_file
+from tests.support import deliver, rows, session_settings, workbook, write_file
 
 POPULATION = "BevolkingAanHetEindeVanDePeriode_15"
 
 
 def test_csv_with_a_byte_order_mark_and_doubled_quotes(spark, tmp_path):
     path = write_file(tmp_path / "a.csv", '\ufeff"a.b";c\n"[""mei""]";"x;\ny"\n')
-    table = scan_csv(spark, path, multi_line=True)
+    table = scan_csv(spark, path)
     assert (table.columns, rows(table)) == (["a.b", "c"], [('["mei"]', "x;\ny")])
 
 
@@ -29,13 +30,43 @@ def test_a_declared_schema_goes_by_name_and_turns_junk_into_null(spark, tmp_path
         scan_csv(spark, path, ",", "jaar int, fys double, vrz double")
 
 
-def test_one_scan_refuses_files_with_different_headers(spark, tmp_path):
-    paths = [
-        write_file(tmp_path / "a.csv", "x;y\n1;2\n"),
-        write_file(tmp_path / "b.csv", "y;x\n2;1\n"),
-    ]
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        scan_csv(spark, paths).collect()
+def test_one_scan_reads_each_file_by_its_own_header(spark, either_size, tmp_path):
+    write_file(tmp_path / "a 1+%.csv", "x;y\n1;2\n")
+    write_file(tmp_path / "b.csv", '\r\nz;y;x\r\n5" pipe;4;3\r\n')
+    table = scan_csv(spark, tmp_path)
+    assert rows(table, "x", "y", "z") == [("1", "2", None), ("3", "4", '5" pipe')]
+
+
+def test_a_file_is_split_over_tasks_without_loss(spark, tmp_path):
+    for name, text in (("plain.csv", "b"), ("broken.csv", '"a\nb"')):
+        path = write_file(tmp_path / name, "x;y\n" + "".join(f"{n};{text}\n" for n in range(900)))
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+            assert rows(scan_csv(spark, path, schema="x int")) == [(n,) for n in range(900)]
+
+
+@pytest.mark.parametrize(
+    ("content", "reason"),
+    [
+        ("x;y\n1;2\n3\n", "malformed record 3"),
+        ('x;y\n"a\nb";2\n3;4;5\n', "malformed record 3;4;5"),
+        ('x;y\n1;"2\n3;4\n', "a quote that is never closed"),
+        ("", "no header row"),
+    ],
+)
+def test_a_malformed_file_is_named(spark, tmp_path, content, reason):
+    # The damage is made up for the test.
+    write_file(tmp_path / "good.csv", "x;y\n1;2\n")
+    write_file(tmp_path / "bad.csv", content)
+    with pytest.raises(BadFilesError, match=f"1 unusable.*bad.csv: {reason}"):
+        scan_csv(spark, tmp_path)
+
+
+def test_mixed_files_give_all_columns_but_the_sensitive_ones(spark, tmp_path):
+    write_file(tmp_path / "a.csv", "x;name\n1;hidden\n")
+    write_file(tmp_path / "b.xlsx", workbook(S=[["y.z", "X"], [7, 6]]))
+    table = scan_mixed_files(spark, tmp_path, sensitive=["name"]).drop("file_path", "record_no")
+    assert table.columns == ["x", "y.z", "X_1"]
+    assert rows(table) == [(None, "7", "6"), ("1", None, None)]
 
 
 def test_mixed_files_are_each_read_by_their_own_header(spark, tmp_path):

@@ -1,4 +1,5 @@
 import math
+import os
 import shutil
 from pathlib import Path
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from regiometer.sources.literals import literal_table
 from regiometer.storage.locations import Location
-from regiometer.storage.portal_csv import export_single_file, read_portal_csv, write_portal_csv
+from regiometer.storage.portal_csv import export_single_files, read_portal_csv, write_portal_csv
 from regiometer.storage.publication import Publication, Release, publish_indicators
 from tests.support import in_order, rows, write_file
 
@@ -17,7 +18,7 @@ def dataset(spark, *values):
 
 
 def files_of(location):
-    return {path: path.stat().st_mtime_ns for path in Path(str(location)).iterdir()}
+    return {path.name: path.stat().st_mtime_ns for path in Path(str(location)).iterdir()}
 
 
 def test_the_dialect_quotes_only_what_needs_it(spark, tmp_path):
@@ -48,15 +49,21 @@ def test_awkward_text_reads_back_unchanged(spark, tmp_path):
     assert rows(read_portal_csv(spark, tmp_path / "out", ["a", "b"])) == in_order(given)
 
 
-def test_sorted_parts_join_into_one_file_unless_too_large(spark, as_if_large, tmp_path):
+def test_sorted_parts_join_into_one_file_in_place_of_the_earlier_one(spark, as_if_large, tmp_path):
     folder = Location(spark, tmp_path)
+    write_file(tmp_path / "one.csv", "earlier")
     write_portal_csv(spark.range(500).orderBy(F.desc("id")), folder / "parts")
     assert len(list(tmp_path.glob("parts/*.csv"))) > 1
-    export_single_file(folder / "parts", ["id"], folder / "one.csv")
+    export_single_files({"one": (folder / "parts", ["id"])}, folder)
     assert (tmp_path / "one.csv").read_text().split() == ["id", *map(str, range(499, -1, -1))]
-    with pytest.warns(UserWarning, match="too large"):
-        export_single_file(folder / "parts", ["id"], folder / "two.csv", limit=100)
-    assert not (tmp_path / "two.csv").exists()
+    assert [path.read_text() for path in tmp_path.glob("_replaced/*/one.csv")] == ["earlier"]
+
+
+def test_a_single_file_is_written_at_any_size(spark, tmp_path):
+    size, folder = 300 * 1024**2, Location(spark, tmp_path)
+    os.truncate(write_file(tmp_path / "parts/part-0.csv", "id\n"), size)
+    export_single_files({"large": (folder / "parts", ["id"])}, folder)
+    assert (tmp_path / "large.csv").stat().st_size == size
 
 
 def test_a_release_replaces_its_own_indicators_and_leaves_the_others(spark, tmp_path):
@@ -70,7 +77,29 @@ def test_a_release_replaces_its_own_indicators_and_leaves_the_others(spark, tmp_
     }
     assert files_of(second.location("B")) == untouched
     assert foreign.read_text() == "theirs"
-    assert list(map(str, second.unused_folders())) == [str(first.location("A"))]
+    plain = spark.read.csv(str(tmp_path), sep=";", header=True, recursiveFileLookup=True)
+    assert rows(plain, "v") == [("3,0",), ("9,0",)]
+    (replaced,) = second.unused_folders()
+    assert rows(read_portal_csv(spark, replaced, ["geoitem", "v"]), "v") == [("1,0",), ("2,0",)]
+
+
+def test_a_folder_that_no_release_wrote_is_neither_replaced_nor_deleted(spark, tmp_path):
+    foreign = write_file(tmp_path / "A/theirs.csv", "theirs")
+    with pytest.raises(FileExistsError, match="no release wrote it"):
+        publish_indicators(spark, {"A": dataset(spark, 1)}, tmp_path)
+    with pytest.raises(PermissionError):
+        Location(spark, foreign.parent).discard()
+    assert foreign.read_text() == "theirs" and Publication(spark, tmp_path).codes == []
+
+
+def test_a_stop_between_commit_and_move_is_seen_whole_and_is_finished(spark, tmp_path, monkeypatch):
+    publish_indicators(spark, {"A": dataset(spark, 1), "B": dataset(spark, 1)}, tmp_path)
+    with monkeypatch.context() as patch:
+        patch.setattr(Release, "_move_into_place", lambda *_: None)
+        stopped = publish_indicators(spark, dict.fromkeys("AB", dataset(spark, 2)), tmp_path)
+    assert [rows(stopped.read(code), "v") for code in "AB"] == [[("2,0",)]] * 2
+    publish_indicators(spark, {"C": dataset(spark, 3)}, tmp_path)
+    assert rows(read_portal_csv(spark, tmp_path / "B", ["geoitem", "v"]), "v") == [("2,0",)]
 
 
 def test_nothing_is_published_if_one_dataset_fails(spark, tmp_path):
@@ -85,16 +114,23 @@ def test_nothing_is_published_if_one_dataset_fails(spark, tmp_path):
 def test_a_restart_keeps_finished_datasets_and_abandons_half_written_ones(spark, tmp_path):
     tables = {"A": dataset(spark, 1), "B": dataset(spark, 2, 2)}
     Release(spark, tmp_path, "spring").stage({"A": tables["A"]})
-    (finished,) = tmp_path.glob("spring/A-*")
+    (finished,) = tmp_path.glob("_staging/spring/A-*")
     kept = files_of(finished)
     # Made up for the test: what a killed writer leaves behind.
-    write_file(tmp_path / "spring/B-killed/part-00000.csv", "geoitem;v\ncr1;2,0\ncr")
+    write_file(tmp_path / "_staging/spring/B-killed/part-00000.csv", "geoitem;v\ncr1;2,0\ncr")
     assert Publication(spark, tmp_path).codes == []
 
     publication = publish_indicators(spark, tables, tmp_path, "spring")
     assert files_of(publication.location("A")) == kept
     assert rows(publication.read("B")) == [("cr1", "2,0")] * 2
     assert [folder.name for folder in publication.unused_folders()] == ["B-killed"]
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).count() == 3
+
+
+def test_the_name_of_a_committed_release_starts_afresh(spark, tmp_path):
+    for value in (1, 2):
+        publication = publish_indicators(spark, {"A": dataset(spark, value)}, tmp_path, "spring")
+    assert rows(publication.read("A"), "v") == [("2,0",)]
 
 
 def test_a_release_whose_folders_were_cleared_away_is_written_again(spark, tmp_path):

@@ -1,3 +1,5 @@
+from datetime import date, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -77,6 +79,20 @@ def test_only_changed_totals_are_written_and_strangers_are_set_aside(spark, tmp_
     assert rows(StoredTable(spark, output / "quarantine").read(), "corop") == [(None,), ("Elders",)]
 
 
+def test_a_late_record_is_compared_with_its_own_month_only(spark, tmp_path):
+    def run(*months):
+        given = [("A", date(2024, 1, 1), datetime(2024, month, 5)) for month in months]
+        built = records("gemeente completed_on reported_at", *given)
+        inputs = deliver(tmp_path / "in", building_records=built)
+        return rows(stream_monthly_completions(spark, inputs, tmp_path), "n_records")
+
+    assert run(1, 2, 3) == [(3,)]
+    (between,) = tmp_path.glob("seen/change-*/reported_in=2024-02/*.parquet")
+    # Made up for the test: damage that would fail any scan of that month.
+    between.write_text("unreadable")
+    assert run(1, 9) == [(4,)]
+
+
 def test_a_redelivered_export_is_passed_over(spark, tmp_path):
     exports = records(
         "file_path geolevel csv_text",

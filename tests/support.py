@@ -151,11 +151,9 @@ def in_order(tuples: Iterable[tuple]) -> list[tuple]:
 
 def run_sql(statement: str, folder: object) -> pa.Table:
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(f"{folder}/{table}.parquet")
-            if path.exists():
-                files = f"{path}/*" if path.is_dir() else str(path)
-                database.read_parquet(files).create_view(table)
+        for path in Path(str(folder)).glob("*.parquet"):
+            files = f"{path}/*" if path.is_dir() else str(path)
+            database.read_parquet(files).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 

@@ -32,14 +32,19 @@ WITHOUT_SQL = {
     "detect_workbook_layouts",
     "distinct_plans_approx",
     "form_files_to_indicators",
+    "ingest_form_entries",
     "ingest_shortage_workbooks",
+    "ingest_statistics_tables",
     "liveability_driver_regression",
     "liveability_quantiles_approx",
     "neighbourhood_typology",
     "population_forecast",
+    "release_from_deliveries",
     "scan_workbook_cells",
+    "shortage_delivery_check",
     "validate_form_files",
 }
+NEED_SCORES = {"liveability_indicators", "publish_all_indicators", "release_from_deliveries"}
 STATED_JOBS = [job for name, job in JOBS.items() if name not in WITHOUT_SQL]
 
 
@@ -89,7 +94,7 @@ def test_on_odd_and_skewed_tables_without_broadcasts(odd_results, odd_tables, jo
 
 @pytest.mark.parametrize("job", JOBS.values())
 def test_on_empty_tables(empty_results, empty_tables, job):
-    if job.__name__ in ("liveability_indicators", "publish_all_indicators"):
+    if job.__name__ in NEED_SCORES:
         assert isinstance(empty_results[job].exception(), NoRowsError)
     elif job in STATED_JOBS:
         assert_matches_sql(empty_results[job].result(), statement_of(job), empty_tables)

@@ -1,12 +1,15 @@
 """From suppliers' files to the portal's files, through the command line."""
 
 import json
+import os
+import shutil
 from datetime import date
 
 import pytest
 
 from regiometer.catalogue import JOBS
 from regiometer.cli import main
+from regiometer.operators.quality import DataQualityWarning
 from regiometer.sources.deliveries import read_batches
 from regiometer.storage.publication import Publication
 from regiometer.storage.stored_table import StoredTable
@@ -96,6 +99,9 @@ def test_deliveries_become_portal_files(inputs, tmp_path, capsys):
         ("neighbourhood_scores/scores.csv", "bu_code,jaar,lbm\n", "fys, vrz"),
         ("building_records/2025.csv", "COROP;Soort\n", "Gemeente, Aantal toevoegingen"),
         ("population_stats/37230NED/page_1.json", '{"value": [{"RegioS": "x"}]}', "perioden, bev"),
+        ("building_records/2025.csv", f"{BATCH_HEADER}\n;Oost;;5", "2025.csv: malformed record"),
+        ("building_records/2025.csv", f"{BATCH_HEADER}\n;Oost;;vijf;;;;;", "holds vijf"),
+        ("code_corrections/x.csv", 'BUURT_CODE;BUURT_CODE_CORRECTIE\nA;"B\nC', "x.csv: malformed"),
         ("form_entries/pv1/notes.txt", "geen export", "notes.txt: unsupported file type"),
     ],
 )
@@ -108,6 +114,52 @@ def test_bad_input_is_named_and_nothing_is_written(
     assert not (tmp_path / "out").exists()
 
 
+def test_a_correction_of_the_same_size_replaces_the_published_file(inputs, tmp_path):
+    export = inputs / "form_entries/pv1/autumn.csv"
+    command = ["publish", str(inputs), f"{tmp_path}/out", "--files", f"{tmp_path}/files"]
+    for value in ("28", "99"):
+        write_file(export, export.read_text()[:-2] + value)
+        os.utime(export, (0, 0))
+        assert main([*command, "--only", "R_118a"]) == 0
+        assert f"m6y2025;{value}" in (tmp_path / "files/R_118a.csv").read_text()
+
+
+def test_a_landing_folder_becomes_fixed_files_unless_a_job_fails(spark, inputs, tmp_path):
+    folders = {"form_entries": "forms", "sheet_cells": "shortage", "population_stats": "statistics"}
+    for table, folder in folders.items():
+        shutil.copytree(inputs / table, inputs / "landed_files" / folder)
+    write_file(inputs / "landed_files/forms/pv1/empty.csv", "")
+    output = write_file(tmp_path / "out/theirs.csv", "theirs").parent
+    with pytest.warns(DataQualityWarning, match="match no workbook: stock_2019"):
+        published = JOBS["release_from_deliveries"](spark, str(inputs), str(output))
+    assert rows(published.where("period = 'm6y2025'"), "value_text") == [("28",)]
+    assert (output / "MO_10a.csv").read_text().split()[1:] == ["cr1;corop_id;2024;4,25"]
+    assert StoredTable(spark, output / "_reports/forms/quarantine").read().count() == 1
+
+    before = {path.name: path.read_bytes() for path in output.glob("*.csv")}
+    write_file(inputs / "neighbourhood_scores/more.csv", "bu_code,jaar,lbm,fys,vrz\nBU1,2024,1,1,1")
+    write_file(inputs / "building_records/2026.csv", f'{BATCH_HEADER}\n;Oost;;1;;;;;"open')
+    assert main(["run", "release_from_deliveries", str(inputs), str(output)]) == 1
+    assert {path.name: path.read_bytes() for path in output.glob("*.csv")} == before
+    assert len(before) == 11
+
+
+def test_a_line_break_in_a_field_does_not_split_its_record(spark, tmp_path):
+    batch = write_file(tmp_path / "a.csv", f'{BATCH_HEADER}\n;Oost;"a\nb";5;;;;;\n;Oost;;7;;;;;\n')
+    built = read_batches(spark, batch)
+    assert rows(built, "soort", "aantal_toevoegingen") == [(None, 7), ("a\nb", 5)]
+
+
+def test_a_job_fails_on_a_statistics_field_that_no_page_has(inputs, tmp_path, capsys):
+    command = ["run", "population_growth_benchmark", str(inputs), f"{tmp_path}/out"]
+    assert main(command) == 1
+    assert "bevolking_begin" in capsys.readouterr().err
+    page = json.dumps({"value": [POPULATION | {"BevolkingAanHetBeginVanDePeriode_1": 138874}]})
+    write_file(inputs / "population_stats/37230NED/page_1.json", page)
+    assert main(command) == 0
+    assert "100.0" in capsys.readouterr().out
+
+
 def test_one_indicator_can_be_replaced_by_itself(spark, inputs, tmp_path):
     command = ["publish", str(inputs), f"{tmp_path}/out", "--only"]
     assert main([*command, "D_40a", "D_40b"]) == 0

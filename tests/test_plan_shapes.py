@@ -6,7 +6,8 @@ import pytest
 
 from regiometer.plans.construction.audits import building_double_counts
 from regiometer.plans.construction.records import yearly_totals
-from regiometer.plans.forms.indicators import form_entries_wide, provincial_form_values
+from regiometer.plans.forms.entries import monthly_values
+from regiometer.plans.forms.indicators import form_entries_wide
 from regiometer.plans.forms.timeline import form_missed_refreshes
 from regiometer.plans.liveability.indicators import regional_liveability
 from regiometer.plans.population.indicators import regional_area_per_resident
@@ -25,6 +26,10 @@ def unabridged_plans(spark):
         yield
 
 
+def monthly_form_values(spark, folder):
+    return monthly_values(read_table(spark, folder, "form_entries"))
+
+
 def scan_of(table, plan):
     (line,) = (line for line in plan.splitlines() if f"/{table}.parquet]" in line)
     return line
@@ -39,7 +44,7 @@ def test_large_tables_need_no_python_broadcast_or_single_task(spark, as_if_large
 @pytest.mark.parametrize(
     "job",
     [
-        provincial_form_values,
+        monthly_form_values,
         form_missed_refreshes,
         form_entries_wide,
         survey_year_grid,
