@@ -1,9 +1,10 @@
 """An exact Jaccard self-join of documents on word shingles, by sharded prefix trees.
 
-Equal sets are collapsed, and every other set is stored in the tree of one shard of bounded size,
-near the sets that resemble it. A set then probes only the shards in which the prefix filter leaves
-it a partner. Every pair thus meets at most once, and a task returns no pairs: only counts, and one
-link per document that keeps its group connected.
+Sets that are equal, or differ only in shingles that no other document has, are collapsed into one.
+Every other set is stored in the tree of one shard of bounded size, near the sets that resemble it.
+A set then probes only the shards in which the prefix filter leaves it a partner. Every pair thus
+meets at most once, and a task returns no pairs: only counts, and one link per document that keeps
+its group connected.
 """
 
 from functools import partial
@@ -49,7 +50,7 @@ def jaccard_groups(
     distinct = candidates.join(classes, ["doc_id", "digest"])
     sets = working_table(_sharded(distinct, percent, shard_tokens))
     found = working_table(_probe_shards(sets, percent, shard_tokens))
-    grouped = lookup(candidates.select("doc_id", "digest"), _groups(sets, found), "digest")
+    grouped = lookup(candidates.select("doc_id", "digest"), _groups(sets, found, percent), "digest")
     return sizes.join(grouped, "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -58,12 +59,18 @@ def jaccard_groups(
     )
 
 
+def _shared_size() -> Column:
+    return F.aggregate("weights", F.lit(0).cast("long"), lambda total, more: total + more)
+
+
 def _candidates(shared: DataFrame, percent: int) -> DataFrame:
-    """The sets that share enough with the corpus to have a link; equal ones get one `digest`."""
-    in_common = F.aggregate("weights", F.lit(0).cast("long"), lambda total, more: total + more)
-    own_part = F.when(in_common < F.col("size"), F.col("doc_id"))
-    digest = F.unhex(F.sha2(F.struct("tokens", own_part).cast("string"), 256))
-    return shared.where(100 * in_common >= percent * F.col("size")).withColumn("digest", digest)
+    """The sets that share enough with the corpus to have a link.
+
+    Those with one `digest`, such as the letters of a mail merge, are equally similar to any other.
+    """
+    digest = F.unhex(F.sha2(F.struct("size", "tokens").cast("string"), 256))
+    enough = shared.where(100 * _shared_size() >= percent * F.col("size"))
+    return enough.withColumn("digest", digest)
 
 
 def _sharded(sets: DataFrame, percent: int, shard_tokens: int) -> DataFrame:
@@ -160,18 +167,22 @@ def _link_sets(percent: int, shard: pa.RecordBatch, block: pa.RecordBatch) -> li
     return [column[n_links > 0] for column in (doc_ids, roots, n_links)]
 
 
-def _groups(sets: DataFrame, found: DataFrame) -> DataFrame:
-    """The `component_id` and `n_links` of the documents with each `digest`."""
+def _groups(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """The `component_id` and `n_links` of the documents with each `digest`, if they have links."""
     leaders = connected_components(found.select("doc_id", "linked_to").toDF("a", "b"))
     least = working_table(leaders.groupBy("leader").agg(F.min("code").alias("component_id")))
     components = lookup(leaders, least, "leader").withColumnRenamed("code", "doc_id")
     counts = found.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+    copies_link = (100 + percent) * _shared_size() >= 2 * percent * F.col("size")
+    among_copies = F.when(copies_link, F.col("copies") - 1).otherwise(0)
     return working_table(
-        sets.join(components, "doc_id", "left")
+        sets.select("doc_id", "digest", among_copies.alias("among_copies"))
+        .join(components, "doc_id", "left")
         .join(counts, "doc_id", "left")
         .select(
             "digest",
             F.coalesce("component_id", "doc_id").alias("component_id"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            (F.coalesce("n_links", F.lit(0)) + F.col("among_copies")).alias("n_links"),
         )
+        .where("n_links > 0")
     )

@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from regiometer.llm import shingle_sets
 from regiometer.llm.jaccard import jaccard_groups
@@ -30,6 +31,8 @@ def corpus():
     footer, popular, long = prose(chance, 12), prose(chance, 150), prose(chance, 30_000)
     texts = [edited(chance, popular, chance.randrange(4)) for _ in range(90)]
     texts += [f"{prose(chance, chance.randrange(4), 3)} {footer}" for _ in range(40)]
+    for form in (footer, prose(chance, 12)):
+        texts += [f"{form} {prose(chance, 2)}" for _ in range(3)]
     texts += [prose(chance, chance.randrange(25), 2) for _ in range(60)]
     for length in (20, 60, 200):
         texts.append(prose(chance, length))
@@ -52,6 +55,14 @@ def test_a_group_that_spans_many_shards_and_buckets_loses_no_link(spark, as_if_l
     assert rows(found) == brute_force(corpus(), 5, 80)
 
 
+def test_a_huge_group_of_filled_in_forms_is_counted_without_pairing_them(spark):
+    form = prose(random.Random(12), 60)
+    docs = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit(f"{form} no"), "id").alias("text")
+    )
+    assert rows(jaccard_groups(docs).drop("doc_id").distinct()) == [(57, 0, 29_999)]
+
+
 def test_the_threshold_itself_is_a_link(spark):
     shapes = [("a", 20), ("a", 17), ("b", 20), ("b", 16)]
     texts = [" ".join(f"{stem}{n}" for n in range(size)) for stem, size in shapes]
