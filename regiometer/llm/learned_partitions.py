@@ -44,7 +44,7 @@ def partition_graph(vectors: np.ndarray, edges: np.ndarray, n_parts: int) -> np.
     """A part for each node, such that parts are about equally large and cut few of the `edges`.
 
     This is label propagation under a limit on the size of a part. A node also leans towards the
-    part whose centre is nearest, which decides ties and gives the first round something to go by.
+    part whose centre is nearest, which decides ties and gives the first pass something to go by.
     """
     units, random = directions(vectors), np.random.default_rng(0)
     source, target = np.concatenate([edges, edges[:, ::-1]]).T

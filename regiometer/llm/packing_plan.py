@@ -84,7 +84,7 @@ def _best_configurations(
     if not len(sizes):
         return []
     basis = np.diag(capacity // sizes)
-    inverse = np.linalg.inv(basis)
+    inverse = np.diag(1 / basis.diagonal())
     # Equal demands make the program degenerate; a slight disturbance keeps it from cycling.
     shares = demand / demand.max() + np.random.default_rng(0).uniform(0, 1e-4, len(sizes))
     while True:

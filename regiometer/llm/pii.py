@@ -46,10 +46,10 @@ class Policy(NamedTuple):
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Mask in `text` all identifiers, and in any document the terms that disclose one.
 
-    Adds `spans`, with the `kind`, `start` and `end` in the original text of all that was masked:
-    `email`, `ip`, `card` and `phone` in this order and each by start, and then the terms. A term is
-    generalised to a `name`, `number` or `word`, or else `removed`. Each span is replaced by its
-    kind in brackets; spans that overlap are replaced as one.
+    Adds `spans`, with the `kind`, `start` and `end` in the original text of all that was masked,
+    by kind and then by start. The kinds are `email`, `ip`, `card` and `phone`; `name`, `number` and
+    `word` for a term that is generalised; and `removed`. Each span is replaced by its kind in
+    brackets, and spans that overlap are replaced as one.
 
     A text without spans is returned as it is, also a null one. Rows without a `doc_id` are left
     out, and of rows that share one the greatest text counts. Columns other than `spans` are kept.
@@ -165,14 +165,16 @@ def _mask_texts(policy: Policy, batch: pa.RecordBatch) -> list:
     rows = [row for row, terms in enumerate(disclosing) if terms]
     for row, terms in _located_terms(batch["text"], rows).items():
         disclosure = {entry["term"]: entry["disclosure"] for entry in disclosing[row]}
-        for term, start, end in terms[np.isin(terms[:, 0], list(disclosure))].tolist():
-            hidden = disclosure[term] >= policy.remove_from
-            kind = "removed" if hidden else _class_of(texts[row][start:end])
-            spans[row].append(Span(kind, start, end))
-    return [[_masked(text, found) if found else text for text, found in zip(texts, spans)], spans]
+        spans[row] += sorted(
+            Span(_mask_for(texts[row][start:end], disclosure[term], policy), start, end)
+            for term, start, end in terms[np.isin(terms[:, 0], list(disclosure))].tolist()
+        )
+    return [[_masked(text, own) if own else text for text, own in zip(texts, spans)], spans]
 
 
-def _class_of(term: str) -> str:
+def _mask_for(term: str, disclosure: float, policy: Policy) -> str:
+    if disclosure >= policy.remove_from:
+        return "removed"
     if term.isdigit():
         return "number"
     return "name" if term.istitle() else "word"

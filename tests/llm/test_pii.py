@@ -70,7 +70,7 @@ def test_a_term_that_gives_an_entity_away_is_masked_in_every_document(spark, eit
         *FILLER,
     ]
     spans = [tuple(span.values()) for span in result[0][2]]
-    assert spans == [("email", 29, 43), ("removed", 7, 16), ("name", 21, 27)]
+    assert spans == [("email", 29, 43), ("name", 21, 27), ("removed", 7, 16)]
 
 
 def test_disclosure_is_the_share_of_the_entitys_information(spark):
