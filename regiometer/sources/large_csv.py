@@ -52,7 +52,7 @@ def csv_records_of(
     split over tasks only if none does, because a split could start inside such a field.
     """
     listed = existing_paths(spark, paths)
-    files = usable_rows(_survey(spark, listed, sep))
+    files = usable_rows(_inspect(spark, listed, sep))
     missing = F.replace(missing_headers([[name] for name in required]), F.lit(";"), F.lit(", "))
     lacking, widths, multi_line = files.agg(
         F.min(F.concat("file_path", F.lit(": "), missing)),
@@ -72,7 +72,7 @@ def csv_records_of(
     return records.select("file_path", fields.cast("array<string>"), "problem"), names
 
 
-def _survey(spark: SparkSession, paths: list[str], sep: str) -> DataFrame:
+def _inspect(spark: SparkSession, paths: list[str], sep: str) -> DataFrame:
     """Per file: its `header`, whether a field `spans_lines`, and a `problem` with either."""
     line = F.col("value")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
@@ -97,7 +97,7 @@ def _survey(spark: SparkSession, paths: list[str], sep: str) -> DataFrame:
     problem = (
         F.when(line.isNull(), "no header row")
         .when(opens, "a quote that is not closed within the header row")
-        .when(F.col("ends_open"), "a quote that is never closed")
+        .when(F.col("spans_lines") & F.col("ends_open"), "a quote that is never closed")
     )
     return files.unionByName(empty_files(spark, paths), allowMissingColumns=True).select(
         "file_path", csv_fields(line, sep).alias("header"), "spans_lines", problem.alias("problem")
