@@ -41,7 +41,7 @@ _WORD_WEIGHTS = {
 
 # How many matches it takes to outweigh a word's or a pattern's starting weight.
 _WORD_PRIOR, _TAG_PRIOR = 0.25, 1.0
-_FITTING_ROUNDS = 300
+_FITTING_PASSES = 300
 
 _CLAUSES = "clauses array<struct<text: string, tags: array<string>, weight: double>>"
 _MATCHES = "matches array<struct<word: string, tags: string, count: long>>"
@@ -81,9 +81,10 @@ def fit_toxicity(
     result is the model that needs none.
     """
     verdicts = one_per_id(labels.select("doc_id", "toxic").dropna(), value="toxic")
+    # Labels grow with the corpus, so they are never broadcast; a hash join spares sorting texts.
     labelled = working_table(
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .join(working_table(verdicts), "doc_id")
+        .join(verdicts.hint("shuffle_hash"), "doc_id")
         .select("text", (F.col("toxic") > 0).alias("toxic"))
     )
     examples = working_table(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
@@ -161,7 +162,7 @@ def _fit_weights(sample: pa.Table, starting_weights: Mapping[str, float]) -> Tox
     exposure = matches.field("count").to_numpy().astype(float)
     for tag, applies in tagged.items():
         exposure[applies] *= tag_weights[tag]
-    for _ in range(_FITTING_ROUNDS):
+    for _ in range(_FITTING_PASSES):
         weight = exposure * word_weights[word]
         per_weight = toxic / -np.expm1(-background - np.bincount(text, weight, len(toxic)))
         blame = weight * per_weight[text]
