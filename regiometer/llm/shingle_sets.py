@@ -96,7 +96,8 @@ def _post_shingles(shingle_words: int, n_buckets: int, batch: pa.RecordBatch) ->
         ["holders", "doc_id", "size"],
     )
 
-    # Within a bucket equal holders are kept together, so that the shuffle compresses them away.
+    # The shuffle compresses holders best if equal ones lie together, and a lone one goes as its id.
+    holders = np.where(counts == 1, doc_ids[text[starts]], holders)
     bucket, member_bucket = shingles % n_buckets, member_of % n_buckets
     order = np.argsort(bucket << 32 | holders & 0xFFFFFFFF)
     buckets = np.union1d(bucket, member_bucket)
@@ -115,7 +116,7 @@ def _count_shingles(bucket: pa.RecordBatch) -> list:
         bucket[name].flatten().to_numpy() for name in ("shingles", "holders", "counts")
     )
     order = np.argsort(shingles)
-    holders = holders[order]
+    holders = np.where(counts == 1, mix(holders).view(np.int64), holders)[order]
     starts, lengths = runs(shingles[order])
     frequency = np.add.reduceat(counts[order], starts, dtype=np.int64)
     shared = np.flatnonzero(frequency > 1)
