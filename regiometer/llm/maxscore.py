@@ -7,6 +7,7 @@ alone. Only the postings of the other terms are traversed. The weak terms are th
 row for as long as it can still get there. Weights may be negative.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -16,12 +17,12 @@ from pyspark.sql import functions as F
 
 from regiometer.llm.arrays import expand, flatten, offsets_of, runs
 from regiometer.llm.frames import columns_of
-from regiometer.llm.vectors import (
-    QUERIES_PER_BLOCK,
-    ROWS_PER_BLOCK,
-    finite_vectors,
-    search_in_blocks,
-)
+from regiometer.llm.vectors import ROWS_PER_BLOCK, finite_vectors, search_in_blocks
+
+# Queries are searched one by one, so many can share one copy of a shard.
+_QUERIES_PER_TASK = 2048
+
+_LEADERS_PER_RESULT = 4
 
 
 def quantise(vectors: DataFrame, scale: int = 64) -> DataFrame:
@@ -51,12 +52,34 @@ def top_scores(
     not fit a long fail the job.
     """
     sides = [side.select("vec_id", "terms", F.lit(0).alias("part")) for side in (rows, queries)]
-    sizes = (shard_rows, QUERIES_PER_BLOCK)
+    sizes = (shard_rows, _QUERIES_PER_TASK)
     return search_in_blocks(*sides, partial(_search_shard, k), "long", k, sizes)
 
 
+class Postings:
+    """One term's weights. If half of the rows have it, all are listed and need no row numbers."""
+
+    def __init__(self, rows: np.ndarray, weights: np.ndarray, n_rows: int):
+        self._rows, self.weights = rows, weights.astype(_integer_type(np.abs(weights * 1.0).max()))
+        if 2 * len(rows) >= n_rows:
+            self._rows, self.weights = None, np.zeros(n_rows, self.weights.dtype)
+            self.weights[rows] = weights
+
+    def add_to(self, scores: np.ndarray, factor: np.integer) -> None:
+        if self._rows is None:
+            scores += factor * self.weights
+        else:
+            scores[self._rows] += factor * self.weights
+
+    def weights_of(self, rows: np.ndarray) -> np.ndarray:
+        if self._rows is None:
+            return self.weights.take(rows)
+        places = np.searchsorted(self._rows[:-1], rows)
+        return np.where(self._rows[places] == rows, self.weights[places], 0)
+
+
 class Shard:
-    """An inverted index. Rows are numbered by id, and postings are ordered by term and row."""
+    """An inverted index of rows that are numbered by id."""
 
     def __init__(self, batch: pa.RecordBatch):
         batch = batch.sort_by("vec_id")
@@ -64,59 +87,68 @@ class Shard:
         entries, lengths = flatten(batch["terms"])
         terms = entries.field("term").to_numpy()
         order = np.argsort(terms, kind="stable")
+        rows, weights = expand(lengths)[0][order], entries.field("weight").to_numpy()[order]
         starts, counts = runs(terms[order])
-        self._terms, self._offsets = terms[order][starts], offsets_of(counts)
-        self._rows = expand(lengths)[0][order]
-        self._weights = entries.field("weight").to_numpy()[order]
-        self._keys = expand(counts)[0] * len(self.ids) + self._rows
-        self._least = np.minimum.reduceat(self._weights, starts).clip(max=0)
-        self._greatest = np.maximum.reduceat(self._weights, starts).clip(min=0)
+        self._terms = terms[order[starts]]
+        self._postings = [
+            Postings(rows[start:stop], weights[start:stop], len(self.ids))
+            for start, stop in zip(starts, starts + counts)
+        ]
+        self._least = np.minimum.reduceat(weights, starts).clip(max=0)
+        self._greatest = np.maximum.reduceat(weights, starts).clip(min=0)
         self.postings_read = 0
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int) -> tuple:
         """The ids and scores of the `k` best rows but for the id `without`."""
-        known = np.isin(terms, self._terms)
-        terms, weights = np.searchsorted(self._terms, terms[known]), weights[known]
-        widest = self._greatest[terms].astype(float) - self._least[terms]
-        if np.abs(weights.astype(float)) @ widest >= 2.0**63:
-            raise OverflowError(f"the scores of query {without} may not fit a long")
-        bounds = np.maximum(weights * self._greatest[terms], weights * self._least[terms])
-        order = np.argsort(-bounds, kind="stable")
-        terms, weights = terms[order], weights[order]
-        bound_from = bounds.sum() - offsets_of(bounds[order])
+        query, bound_from, score_type = self._plan(terms, weights)
+        scores, rows = np.zeros(len(self.ids), score_type), np.flatnonzero(self.ids != without)
 
         # The leaders after the strongest terms, scored in full, give a score that k rows reach.
-        scores, rows = np.zeros(len(self.ids), np.int64), np.flatnonzero(self.ids != without)
-        opening = len(terms) // 2
-        self._traverse(scores, terms[:opening], weights[:opening])
-        threshold = np.iinfo(np.int64).min
-        if len(rows) > k:
-            leaders = rows[np.argpartition(scores[rows], -k)[-k:]]
-            rest = self._look_up(terms[opening:, None], leaders)
-            threshold = (scores[leaders] + weights[opening:] @ rest).min()
-
-        essential = max(opening, np.count_nonzero(bound_from[:-1] >= threshold))
-        self._traverse(scores, terms[opening:essential], weights[opening:essential])
+        opening, threshold = len(query) // 2, -math.inf
+        self._traverse(scores, query[:opening])
+        if len(rows) > _LEADERS_PER_RESULT * k:
+            count = _LEADERS_PER_RESULT * k
+            leaders = rows[np.argpartition(scores[rows], -count)[-count:]]
+            in_full = scores[leaders] + sum(self._probe(leaders, *one) for one in query[opening:])
+            threshold = int(np.sort(in_full)[-k])
+
+        essential = max(opening, sum(bound >= threshold for bound in bound_from))
+        self._traverse(scores, query[opening:essential])
         scores = scores[rows]
-        for place in range(essential, len(terms)):
-            competitive = scores + bound_from[place] >= threshold
-            rows = rows[competitive]
-            scores = scores[competitive] + weights[place] * self._look_up(terms[place], rows)
+        for term, bound in zip(query[essential:], bound_from[essential:]):
+            (competitive,) = (scores >= threshold - bound).nonzero()
+            rows = rows.take(competitive)
+            scores = scores.take(competitive) + self._probe(rows, *term)
         rows, scores = rows[scores >= threshold], scores[scores >= threshold]
         best = np.argsort(-scores, kind="stable")[:k]
         return self.ids[rows[best]], scores[best]
 
-    def _traverse(self, scores: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
-        for start, stop, weight in zip(self._offsets[terms], self._offsets[terms + 1], weights):
-            np.add.at(scores, self._rows[start:stop], weight * self._weights[start:stop])
-            self.postings_read += stop - start
-
-    def _look_up(self, terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The weight of these terms in these rows, or 0."""
-        keys = terms * len(self.ids) + rows
-        places = np.searchsorted(self._keys[:-1], keys)
-        self.postings_read += keys.size
-        return np.where(self._keys[places] == keys, self._weights[places], 0)
+    def _plan(self, terms: np.ndarray, weights: np.ndarray) -> tuple[list, list[int], type]:
+        """Postings and weights, strongest first; what all from each on can add; the score type."""
+        known = np.isin(terms, self._terms)
+        terms, weights = np.searchsorted(self._terms, terms[known]), weights[known]
+        least, greatest = self._least[terms], self._greatest[terms]
+        largest_score = np.abs(weights * 1.0) @ (greatest * 1.0 - least)
+        if largest_score >= 2.0**63:
+            raise OverflowError("the scores of a query may not fit a long")
+        score_type = _integer_type(largest_score)
+        bounds = np.maximum(weights * least, weights * greatest)
+        order = np.argsort(-bounds, kind="stable")
+        query = [(self._postings[terms[n]], score_type(weights[n])) for n in order]
+        return query, (bounds.sum() - offsets_of(bounds[order])[:-1]).tolist(), score_type
+
+    def _traverse(self, scores: np.ndarray, query: list[tuple[Postings, np.integer]]) -> None:
+        for postings, weight in query:
+            postings.add_to(scores, weight)
+            self.postings_read += len(postings.weights)
+
+    def _probe(self, rows: np.ndarray, postings: Postings, weight: np.integer) -> np.ndarray:
+        self.postings_read += len(rows)
+        return weight * postings.weights_of(rows)
+
+
+def _integer_type(magnitude: float) -> type:
+    return np.int32 if magnitude < 2**31 else np.int64
 
 
 def _search_shard(k: int, rows: pa.RecordBatch, queries: pa.RecordBatch) -> list:

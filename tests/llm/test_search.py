@@ -114,6 +114,18 @@ def test_maxscore_does_not_traverse_the_postings_of_weak_terms():
     assert shard.postings_read < 20
 
 
+@pytest.mark.parametrize("largest", [3, 2**29])
+def test_maxscore_on_sparse_and_dense_terms_of_either_sign(largest):
+    random = np.random.default_rng(largest)
+    is_filled = random.random((400, 30)) < np.linspace(0.01, 1, 30)
+    matrix = random.integers(-largest, largest, is_filled.shape) * is_filled
+    shard = shard_of(*({term: w for term, w in enumerate(row) if w} for row in matrix.tolist()))
+    for query in matrix[:40]:
+        ids, scores = shard.search(query.nonzero()[0], query[query != 0], k=5, without=-1)
+        assert list(ids) == list(np.argsort(-(matrix @ query), kind="stable")[:5])
+        assert list(scores) == list(matrix[ids] @ query)
+
+
 def test_maxscore_refuses_scores_that_do_not_fit():
     with pytest.raises(OverflowError):
         shard_of({0: 2**40}).search(np.array([0]), np.array([2**40]), k=1, without=-1)
