@@ -1,6 +1,7 @@
 """How the operators take their input, hand it to Python in bounded batches and keep results."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from regiometer.functions.columns import named
 from regiometer.llm.arrays import offsets_of, runs
-from regiometer.storage.workspace import materialize
+from regiometer.storage.locations import Location
+from regiometer.storage.workspace import scratch_folder
 
 # A batch holds this much text, plus at most one document.
 BATCH_BYTES = 2 << 20
@@ -40,13 +42,17 @@ def bounded_sample(df: DataFrame, size: int, lot: Column) -> DataFrame:
 
 def working_table(df: DataFrame) -> DataFrame:
     """Write `df` to the shared folder, and free the executors' disks of the shuffles behind it."""
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    return _write(df, scratch_folder(df.sparkSession).unused("table"))
+
+
+@contextmanager
+def passing_table(df: DataFrame) -> Iterator[DataFrame]:
+    """A `working_table` that is too large to keep, and is deleted when the block ends."""
+    folder = scratch_folder(df.sparkSession).unused("table")
     try:
-        return materialize(df)
+        yield _write(df, folder)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        folder.discard()
 
 
 def map_batches(
@@ -125,6 +131,17 @@ def columns_of(rows: Sequence[Sequence], width: int) -> list[Sequence]:
     return list(zip(*rows)) or [[]] * width
 
 
+def _write(df: DataFrame, folder: Location) -> DataFrame:
+    spark = df.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(str(folder))
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(str(folder))
+
+
 def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
     for start, length in zip(*runs(offsets_of(sizes)[:-1] // BATCH_BYTES)):

@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiometer.llm.arrays import expand, flatten, nest, offsets_of, runs
-from regiometer.llm.frames import map_batches, map_groups, one_per_id, with_columns, working_table
+from regiometer.llm.frames import (
+    map_batches,
+    map_groups,
+    one_per_id,
+    passing_table,
+    with_columns,
+    working_table,
+)
 from regiometer.llm.words import gram_hashes, split_words
 from regiometer.operators.joins import lookup
 
@@ -58,7 +65,9 @@ def remove_repeats(
     texts = docs.select("doc_id", "text")
     sizes = (window_words, anchor_words)
 
-    seeds = working_table(_shared_seeds(texts, *sizes, bucket_seeds))
+    listed = map_batches(texts, partial(_list_anchors, *sizes), "doc_id long, anchors array<long>")
+    with passing_table(listed) as anchors:
+        seeds = working_table(_shared_seeds(anchors, bucket_seeds))
     n_seeds = seeds.agg(F.sum(F.size("seeds"))).first()[0] or 0
     surrounded = map_batches(
         texts.join(seeds, "doc_id"),
@@ -110,16 +119,13 @@ def _list_anchors(window: int, anchor: int, batch: pa.RecordBatch) -> list:
     return [batch["doc_id"], nest(seeds.anchor, seeds.counts)]
 
 
-def _shared_seeds(texts: DataFrame, window: int, anchor: int, bucket_seeds: int) -> DataFrame:
+def _shared_seeds(anchors: DataFrame, bucket_seeds: int) -> DataFrame:
     """Per document, the `seeds` whose anchor occurs more than once in the corpus.
 
     Each says if this document `leads` in having that anchor, and over how many `parts` the anchor's
     occurrences are to be spread.
     """
-    listed = map_batches(
-        texts, partial(_list_anchors, window, anchor), "doc_id long, anchors array<long>"
-    )
-    seeds = working_table(listed).select("doc_id", F.posexplode("anchors").alias("seed", "anchor"))
+    seeds = anchors.select("doc_id", F.posexplode("anchors").alias("seed", "anchor"))
     counted = seeds.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("leader"))
     shared = lookup(seeds, working_table(counted.where("n > 1")), "anchor", "inner")
     seed = F.struct(

@@ -21,6 +21,7 @@ from regiometer.llm.frames import (
     bounded_sample,
     columns_of,
     one_per_id,
+    passing_table,
     texts_of,
     with_columns,
     working_table,
@@ -82,12 +83,10 @@ def fit_toxicity(
     """
     verdicts = one_per_id(labels.select("doc_id", "toxic").dropna(), value="toxic")
     # Labels grow with the corpus, so they are never broadcast; a hash join spares sorting texts.
-    labelled = working_table(
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .join(verdicts.hint("shuffle_hash"), "doc_id")
-        .select("text", (F.col("toxic") > 0).alias("toxic"))
-    )
-    examples = working_table(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    joined = docs.select("doc_id", "text").join(verdicts.hint("shuffle_hash"), "doc_id")
+    with passing_table(joined.drop("doc_id")) as labelled:
+        distinct = labelled.fillna("").groupBy("text")
+        examples = working_table(distinct.agg((F.max("toxic") > 0).alias("toxic")))
     n_toxic, n_texts = examples.agg(F.count_if("toxic"), F.count("*")).first()
     if n_toxic in (0, n_texts):
         return ToxicityModel()
