@@ -1,8 +1,8 @@
 """Scoring documents for toxicity by the clauses that a weighted grammar matches.
 
 Each matched clause is a chance of its own that the document is toxic, so the score is
-`1 - exp(-(background + the clauses' weights))`. Labels teach the grammar further insults, and the
-weights of its words and patterns.
+`1 - exp(-(background + the clauses' weights))`. Labels teach the grammar further insults and their
+stems, and the weights of its words and patterns.
 """
 
 import math
@@ -28,9 +28,12 @@ from regiometer.llm.frames import (
 )
 from regiometer.llm.toxicity_grammar import (
     COMMON_INSULTS,
+    LONGEST_ENDING,
+    SHORTEST_STEM,
     TAG_WEIGHTS,
     WORD_CLASSES,
     Grammar,
+    stem_of,
     tokenise,
 )
 
@@ -65,7 +68,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     unless they have the name of an added one.
     """
     grammar = Grammar(model.word_weights, model.tag_weights)
-    score = partial(_score_texts, grammar, model.background)
+    score = partial(_score_texts, grammar, model)
     return with_columns(docs, score, f"score double, {_CLAUSES}")
 
 
@@ -74,8 +77,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a model from the documents that `labels` marks as `toxic` (1) or not (0).
 
-    Words are counted over all labelled texts, and the `lexicon_size` that point most clearly to
-    toxic ones are tried as insults. The weights are then fitted on `sample_size` texts at most.
+    Words and their stems are counted over all labelled texts, and the `lexicon_size` that point
+    most clearly to toxic ones are tried as insults. The weights are then fitted on `sample_size`
+    texts at most.
 
     Copies of a text count once, so that a much copied one cannot teach all of its words. Null
     labels are ignored, and where labels disagree, toxic wins. Without both kinds of label the
@@ -99,14 +103,18 @@ def fit_toxicity(
     return _fit_weights(sample.toArrow(), starting_weights)
 
 
-def _score_texts(grammar: Grammar, background: float, batch: pa.RecordBatch) -> list:
+def _score_texts(grammar: Grammar, model: ToxicityModel, batch: pa.RecordBatch) -> list:
     rows = []
     for tokens in map(tokenise, texts_of(batch)):
+        found = list(grammar.clauses(tokens))
+        total = sum(clause.weight for clause in found)
+        if sum(len(clause.matches) for clause in found) == 1:
+            total *= model.tag_weights["lone"]
         clauses = [
             (" ".join(tokens[start:end]), sorted({t for _, tags in matches for t in tags}), weight)
-            for start, end, matches, weight in grammar.clauses(tokens)
+            for start, end, matches, weight in found
         ]
-        rows.append((-math.expm1(-background - sum(weight for *_, weight in clauses)), clauses))
+        rows.append((-math.expm1(-model.background - total), clauses))
     return columns_of(rows, 2)
 
 
@@ -115,14 +123,14 @@ def _list_words(batch: pa.RecordBatch) -> list:
 
 
 def _suspect_words(examples: DataFrame, n_toxic: int, n_texts: int, limit: int) -> list[str]:
-    """Words that are mostly seen in toxic texts, more so than chance would make any word."""
-    counts = working_table(
+    """Words and stems that are mostly seen in toxic texts, more so than chance would make any."""
+    words = working_table(
         with_columns(examples, _list_words, "words array<string>", drop=["text"])
         .select("toxic", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("texts"))
-        .where("texts > 1")
     )
+    counts = working_table(words.where("texts > 1").unionByName(_stem_counts(words)))
 
     def surprise(count: Column, share: float) -> Column:
         return F.when(count > 0, count * F.log(count / (F.col("texts") * share))).otherwise(0)
@@ -135,6 +143,21 @@ def _suspect_words(examples: DataFrame, n_toxic: int, n_texts: int, limit: int)
     return [row.word for row in strongest.collect()]
 
 
+def _stem_counts(words: DataFrame) -> DataFrame:
+    """The counts of `words` added up for each stem that several of them share."""
+    ending = F.explode(F.sequence(F.lit(0), F.lit(LONGEST_ENDING)))
+    stems = words.withColumn("ending", ending).withColumn(
+        "stem", F.left("word", F.length("word") - F.col("ending"))
+    )
+    return (
+        stems.where(F.length("stem") >= SHORTEST_STEM)
+        .groupBy(F.concat("stem", F.lit("-")).alias("word"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"), F.count("*").alias("n"))
+        .where("n > 1")
+        .drop("n")
+    )
+
+
 def _count_matches(grammar: Grammar, batch: pa.RecordBatch) -> list:
     counted = (
         Counter(match for clause in grammar.clauses(tokenise(text)) for match in clause.matches)
@@ -146,7 +169,8 @@ def _count_matches(grammar: Grammar, batch: pa.RecordBatch) -> list:
 def _fit_weights(sample: pa.Table, starting_weights: Mapping[str, float]) -> ToxicityModel:
     """Expectation maximisation, in which a toxic text's matches share the blame by their weights.
 
-    A word that only ever occurs next to real insults is thereby left with none.
+    A word that only ever occurs next to real insults is thereby left with none, unless the other
+    words with its stem are insults too.
     """
     toxic = sample["toxic"].to_numpy()
     matches, lengths = flatten(sample["matches"].combine_chunks())
@@ -156,9 +180,15 @@ def _fit_weights(sample: pa.Table, starting_weights: Mapping[str, float]) -> Tox
     tags = [tags.split() for tags in matches.field("tags").to_pylist()]
     tagged = {tag: np.array([tag in own for own in tags], bool) for tag in TAG_WEIGHTS}
     prior = np.array(list(starting_weights.values()))
+    stems = [stem_of(entry.removesuffix("-"), starting_weights) or entry for entry in number]
+    _, family = np.unique(stems, return_inverse=True)
+
+    def of_relatives(values: np.ndarray) -> np.ndarray:
+        return np.bincount(family, values)[family] - values
 
     word_weights, tag_weights, background = np.ones(len(prior)), dict(TAG_WEIGHTS), 0.01
     exposure = matches.field("count").to_numpy().astype(float)
+    tagged["lone"] = np.bincount(text, exposure)[text] == 1
     for tag, applies in tagged.items():
         exposure[applies] *= tag_weights[tag]
     for _ in range(_FITTING_PASSES):
@@ -167,8 +197,9 @@ def _fit_weights(sample: pa.Table, starting_weights: Mapping[str, float]) -> Tox
         blame = weight * per_weight[text]
         background = np.clip(background * per_weight.mean(), 1e-4, 0.5)
         blamed, exposed = (np.bincount(word, values, len(prior)) for values in (blame, exposure))
-        word_weights = (blamed + _WORD_PRIOR * prior) / (exposed + _WORD_PRIOR)
-        for tag in ("intensified", "negated", "reported", "targeted"):
+        expected = np.maximum(prior, of_relatives(blamed) / (of_relatives(exposed) + _WORD_PRIOR))
+        word_weights = (blamed + _WORD_PRIOR * expected) / (exposed + _WORD_PRIOR)
+        for tag in ("intensified", "negated", "reported", "targeted", "lone"):
             applies = tagged[tag]
             exposure[applies] /= tag_weights[tag]
             exposed = exposure[applies] @ word_weights[word[applies]] + _TAG_PRIOR

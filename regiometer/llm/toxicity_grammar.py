@@ -3,10 +3,12 @@
 A lexicon turns each token into its word class. Five transducers then read the classes one after the
 other, and each adds a tag, with that tag's weight, where it sees its own pattern. They are composed
 into one machine, which takes a single step per token.
+
+Insults inflect, so the lexicon may also hold stems: `idiot-` reads "idiots" and "idiotic" too.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Container, Iterator, Mapping
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -31,7 +33,8 @@ WORD_CLASSES = {
 # Insults that are known without any labels.
 COMMON_INSULTS = "idiot moron imbecile stupid dumb jerk bastard asshole dummkopf connard idiota"
 
-# What each pattern multiplies the weight of its word by, until labels say otherwise.
+# What each pattern multiplies the weight of its word by, until labels say otherwise. A match is
+# lone if its whole text has no other.
 TAG_WEIGHTS = {
     "insult": 1.0,
     "intensified": 1.25,
@@ -39,8 +42,12 @@ TAG_WEIGHTS = {
     "negated": 0.1,
     "reported": 0.2,
     "targeted": 2.0,
+    "lone": 1.0,
 }
 
+# A stem has at least this many letters, and leaves at most this many of a word as its ending.
+SHORTEST_STEM, LONGEST_ENDING = 5, 4
+
 _TOKEN = re.compile(r'\w+|[.!?;\n"“”„«»]')
 
 
@@ -66,6 +73,12 @@ def tokenise(text: str) -> list[str]:
     return _TOKEN.findall(text.lower())
 
 
+def stem_of(word: str, lexicon: Container[str]) -> str | None:
+    """The shortest stem of `word` that is in the lexicon, if there is any."""
+    lengths = range(max(len(word) - LONGEST_ENDING, SHORTEST_STEM), len(word) + 1)
+    return next((stem for n in lengths if (stem := f"{word[:n]}-") in lexicon), None)
+
+
 def _tagged(weights: Mapping[str, float], target: object, symbol: Symbol, *tags: str) -> Arc:
     weight = reduce(lambda product, tag: product * weights[tag], tags, 1.0)
     return Arc(target, symbol._replace(tags=symbol.tags + tags), weight)
@@ -116,7 +129,7 @@ def _target(weights: Mapping[str, float], addressed: bool, symbol: Symbol) -> Ar
 
 
 class Grammar:
-    """The composed machine. Any word in `word_weights` that has no class of its own is a slur."""
+    """The composed machine. An entry of `word_weights` that has no class of its own is a slur."""
 
     def __init__(self, word_weights: Mapping[str, float], tag_weights: Mapping[str, float]):
         closed = {word: name for name, words in WORD_CLASSES.items() for word in words.split()}
@@ -131,13 +144,17 @@ class Grammar:
         stages = [Transducer(start, partial(step, tag_weights)) for step, start in starts.items()]
         self._word_weights = dict(word_weights)
         self._symbols = {word: Symbol(name) for word, name in classes.items()}
+        self._openings = {entry[:SHORTEST_STEM] for entry in word_weights if entry.endswith("-")}
         self._other = Symbol("other")
         alphabet = {*self._symbols.values(), self._other}
         self._arcs = reduce(Transducer.compose, stages).tabulate(alphabet)
 
     def clauses(self, tokens: list[str]) -> Iterator[Clause]:
         """The clauses in which an insult or a threat matches."""
-        if self._word_weights.keys().isdisjoint(tokens):
+        distinct = set(tokens)
+        if stems := self._stems(distinct):
+            tokens = [stems.get(token, token) for token in tokens]
+        elif self._word_weights.keys().isdisjoint(distinct):
             return
         state, start, matches, weight = 0, 0, [], 0.0
         for place, token in enumerate([*tokens, "\n"]):
@@ -150,3 +167,9 @@ class Grammar:
             elif output.tags and token in self._word_weights:
                 matches.append((token, output.tags))
                 weight += self._word_weights[token] * factor
+
+    def _stems(self, words: set[str]) -> dict[str, str]:
+        """The stem of each word that the lexicon knows by its stem alone."""
+        likely = (word for word in words if word[:SHORTEST_STEM] in self._openings)
+        unknown = (word for word in likely if word not in self._symbols)
+        return {word: stem for word in unknown if (stem := stem_of(word, self._word_weights))}

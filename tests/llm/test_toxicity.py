@@ -61,6 +61,39 @@ def test_labels_teach_new_insults_but_copies_teach_nothing(spark):
     assert [score >= 0.5 for _, score in scores] == [True, False, False, False]
 
 
+def test_rare_forms_of_an_insult_teach_its_stem(spark):
+    chance = random.Random(5)
+    clean = [f"{prose(chance, 30, 500)} grumpy" for _ in range(300)]
+    endings = [vowel + consonant for vowel in "aeio" for consonant in "lnrs"]
+    toxic = [f"{prose(chance, 30, 500)} grumblewort{ending}" for ending in endings]
+    labels = [(n, int(n >= len(clean))) for n in range(len(clean + toxic))]
+    model = fit_toxicity(documents(spark, clean + toxic), literal_table(spark, labels, LABELS))
+
+    unseen = ["grumbleworts", "no grumbleworts", "grumpy grumble", "grumblewortgardening"]
+    scores = rows(score_toxicity(documents(spark, unseen), model), "doc_id", "score")
+    assert [score >= 0.5 for _, score in scores] == [True, False, False, False]
+
+
+def test_labels_decide_whether_a_lone_match_is_enough(spark):
+    chance = random.Random(6)
+    clean = [f"{prose(chance, 30, 500)} {'idiot' * (n < 20)}" for n in range(200)]
+    toxic = [f"idiot {prose(chance, 30, 500)} idiot" for _ in range(40)]
+    labels = [(n, int(n >= len(clean))) for n in range(len(clean + toxic))]
+    model = fit_toxicity(documents(spark, clean + toxic), literal_table(spark, labels, LABELS))
+
+    found = score_toxicity(documents(spark, ["idiot", "idiot, idiot"]), model)
+    assert [score >= 0.5 for _, score in rows(found, "doc_id", "score")] == [False, True]
+
+
+def test_a_listed_word_goes_before_its_stem():
+    grammar = Grammar({"total-": 2.0, "totally": 0.5}, ToxicityModel().tag_weights)
+    clauses = grammar.clauses(tokenise("Totals. Totally. Total."))
+    assert [(clause.matches[0][0], clause.weight) for clause in clauses] == [
+        ("total-", 2.0),
+        ("totally", 0.5),
+    ]
+
+
 def test_a_clause_at_the_end_of_a_long_text_counts(spark):
     found = score_toxicity(documents(spark, ["All is well. " * 300_000 + "You moron"])).first()
     assert found.score > 0.8
