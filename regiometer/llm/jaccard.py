@@ -5,6 +5,9 @@ Every other set is stored in the tree of one shard of bounded size, near the set
 A set then probes only the shards in which the prefix filter leaves it a partner. Every pair thus
 meets at most once, and a task returns no pairs: only counts, and one link per document that keeps
 its group connected.
+
+Counting links takes every such meeting. Finding the groups does not: once most of a crowd of near
+copies is known to be connected, its members skip each other's shards.
 """
 
 from functools import partial
@@ -15,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiometer.llm.arrays import expand, mix, offsets_of, runs
-from regiometer.llm.frames import map_groups, one_per_id, with_columns, working_table
+from regiometer.llm.frames import map_groups, one_per_id, passing_table, with_columns, working_table
 from regiometer.llm.prefix_tree import Sets, similar_sets
 from regiometer.llm.shingle_sets import ordered_sets
 from regiometer.operators.graphs import connected_components
@@ -25,6 +28,11 @@ from regiometer.operators.local_components import lowest_connected
 # A set takes up this much room in a shard besides its tokens, which bounds the number of sets.
 _ROOM_PER_SET = 64
 
+# A token is crowded when it leads a probe to more shards than this.
+_CROWDED_SHARDS = 4
+
+_BY_SIMILARITY = ["home", "second_home", "doc_id"]
+
 
 def jaccard_groups(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, shard_tokens: int = 1 << 17
@@ -40,6 +48,35 @@ def jaccard_groups(
     A text that is null or has no words has an empty set and no links. Rows without a `doc_id` are
     left out, of rows that share one the greatest text counts, and other columns are ignored.
     """
+    sizes, digests, sets = _distinct_sets(docs, shingle_words, percent, shard_tokens)
+    routes = _routes(sets, _prefix_index(sets), percent)
+    found = _probe_shards(sets, routes, percent, shard_tokens)
+    return _per_document(sizes, digests, _groups(sets, found, percent))
+
+
+def jaccard_components(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, shard_tokens: int = 1 << 17
+) -> DataFrame:
+    """Exactly the result of `jaccard_groups`, also for odd rows, but without `n_links`.
+
+    Use it to remove near duplicates: a large group of them costs time in proportion to its size,
+    not to the number of its links. A first pass connects such crowds with one probe per member.
+    The second is the whole join, less the pairs that the first has put in one crowd.
+    """
+    sizes, digests, sets = _distinct_sets(docs, shingle_words, percent, shard_tokens)
+    routes = _routes(sets, _meeting_places(_prefix_index(sets)), percent)
+    one_each = routes.groupBy("doc_id", "room").agg(F.min("shard").alias("shard"))
+    within = _probe_shards(sets, one_each, percent, shard_tokens)
+    sets = _sharded(_with_crowds(sets, within, shard_tokens), shard_tokens, "crowd")
+    between = _probe_shards(sets, _routes_out_of_crowds(sets, percent), percent, shard_tokens)
+    groups = _groups(sets, within.union(between), percent)
+    return _per_document(sizes, digests, groups).drop("n_links")
+
+
+def _distinct_sets(
+    docs: DataFrame, shingle_words: int, percent: int, shard_tokens: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every document's `size`, the `digest` of those that may have links, and a set per digest."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word, and the similarity is a percentage above 0")
     sizes, shared = ordered_sets(one_per_id(docs.select("doc_id", "text")), shingle_words)
@@ -47,11 +84,17 @@ def jaccard_groups(
     classes = candidates.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
-    distinct = candidates.join(classes, ["doc_id", "digest"])
-    sets = working_table(_sharded(distinct, percent, shard_tokens))
-    found = working_table(_probe_shards(sets, percent, shard_tokens))
-    grouped = lookup(candidates.select("doc_id", "digest"), _groups(sets, found, percent), "digest")
-    return sizes.join(grouped, "doc_id", "left").select(
+    described = with_columns(
+        candidates.join(classes, ["doc_id", "digest"]),
+        partial(_describe_sets, percent),
+        "probe_prefix int, index_prefix int, home long, second_home long",
+        sized_by=None,
+    )
+    return sizes, candidates.select("doc_id", "digest"), _sharded(described, shard_tokens)
+
+
+def _per_document(sizes: DataFrame, digests: DataFrame, groups: DataFrame) -> DataFrame:
+    return sizes.join(lookup(digests, groups, "digest"), "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -59,6 +102,14 @@ def jaccard_groups(
     )
 
 
+def _room() -> Column:
+    return F.size("tokens") + _ROOM_PER_SET
+
+
+def _prefix(length: str) -> Column:
+    return F.explode(F.slice("tokens", 1, F.col(length))).alias("token")
+
+
 def _shared_size() -> Column:
     return F.aggregate("weights", F.lit(0).cast("long"), lambda total, more: total + more)
 
@@ -73,17 +124,13 @@ def _candidates(shared: DataFrame, percent: int) -> DataFrame:
     return enough.withColumn("digest", digest)
 
 
-def _sharded(sets: DataFrame, percent: int, shard_tokens: int) -> DataFrame:
-    """Add the prefix lengths and a `shard`, cut from an order that brings similar sets together."""
-    described = with_columns(
-        sets,
-        partial(_describe_sets, percent),
-        "probe_prefix int, index_prefix int, home long, second_home long",
-        sized_by=None,
-    )
-    order = ["home", "second_home", "doc_id"]
-    in_order = working_table(described).repartitionByRange(*order).sortWithinPartitions(*order)
-    return with_columns(in_order, partial(_cut_shards, shard_tokens), "shard long", sized_by=None)
+def _sharded(sets: DataFrame, shard_tokens: int, *first_by: str) -> DataFrame:
+    """Give each set a `shard`, cut from an order that brings similar sets together."""
+    order = [*first_by, *_BY_SIMILARITY]
+    cut = partial(_cut_shards, shard_tokens)
+    with passing_table(sets) as table:
+        in_order = table.repartitionByRange(*order).sortWithinPartitions(*order)
+        return working_table(with_columns(in_order, cut, "shard long", sized_by=None))
 
 
 def _describe_sets(percent: int, batch: pa.RecordBatch) -> list:
@@ -112,28 +159,53 @@ def _cut_shards(shard_tokens: int, batch: pa.RecordBatch) -> list:
     return [np.repeat(batch["doc_id"].to_numpy()[starts], lengths)]
 
 
-def _routes(sets: DataFrame, percent: int) -> DataFrame:
-    """For each set, the shards that hold a smaller one with a matching prefix and size."""
+def _prefix_index(sets: DataFrame, *also_by: str) -> DataFrame:
+    """Per `token` and `shard`: the `least` set with it in its prefix, and the `largest` size."""
+    return working_table(
+        sets.select("shard", "size", "doc_id", *also_by, _prefix("index_prefix"))
+        .groupBy("token", "shard", *also_by)
+        .agg(F.min(F.struct("size", "doc_id")).alias("least"), F.max("size").alias("largest"))
+    )
 
-    def prefix(length: str) -> Column:
-        return F.explode(F.slice("tokens", 1, F.col(length))).alias("token")
 
-    rank = F.struct("size", "doc_id")
-    index = (
-        sets.select("shard", "size", "doc_id", prefix("index_prefix"))
-        .groupBy("token", "shard")
-        .agg(F.min(rank).alias("least"), F.max("size").alias("largest"))
+def _routes(sets: DataFrame, index: DataFrame, percent: int, *also_by: str) -> DataFrame:
+    """For each set, the shards in `index` that hold a smaller one of matching prefix and size."""
+    probes = sets.select("doc_id", "size", _room().alias("room"), *also_by, _prefix("probe_prefix"))
+    met = lookup(probes, index, ["token", *also_by], "inner")
+    has_smaller = F.col("least") < F.struct("size", "doc_id")
+    fitting = met.where(has_smaller & (100 * F.col("largest") >= percent * F.col("size")))
+    return fitting.select("doc_id", "room", "shard").distinct()
+
+
+def _meeting_places(index: DataFrame) -> DataFrame:
+    """The crowded tokens of `index`, each with only the shard of its least set."""
+    tokens = index.groupBy("token").agg(
+        F.min(F.struct("least", "largest", "shard")).alias("place"), F.count("*").alias("n_shards")
     )
-    room = (F.size("tokens") + _ROOM_PER_SET).alias("room")
-    probes = sets.select("doc_id", "size", room, prefix("probe_prefix"))
-    fits = (F.col("least") < rank) & (100 * F.col("largest") >= percent * F.col("size"))
-    met = lookup(probes, working_table(index), "token", "inner").where(fits)
-    return met.select("doc_id", "room", "shard").distinct()
+    crowded = tokens.where(F.col("n_shards") > _CROWDED_SHARDS)
+    return working_table(crowded.select("token", "place.*"))
+
+
+def _with_crowds(sets: DataFrame, found: DataFrame, shard_tokens: int) -> DataFrame:
+    """Add the `crowd` that `found` connects each set to, or null if that would not fill a shard."""
+    members = _leaders(found).toDF("doc_id", "crowd")
+    rooms = sets.join(members, "doc_id").groupBy("crowd").agg(F.sum(_room()).alias("room"))
+    large = working_table(rooms.where(F.col("room") >= shard_tokens).select("crowd"))
+    return sets.join(lookup(members, large, "crowd", "left_semi"), "doc_id", "left")
 
 
-def _probe_shards(sets: DataFrame, percent: int, shard_tokens: int) -> DataFrame:
+def _routes_out_of_crowds(sets: DataFrame, percent: int) -> DataFrame:
+    """All routes but those within a crowd, which are ruled out per crowd and not per member."""
+    index = _prefix_index(sets, "crowd").withColumnRenamed("crowd", "owner")
+    loose, members = sets.where("crowd IS NULL"), sets.where("crowd IS NOT NULL")
+    asked = working_table(members.select("crowd", _prefix("probe_prefix")).distinct())
+    foreign = working_table(lookup(index, asked, "token", "inner").where("NOT crowd <=> owner"))
+    return _routes(loose, index, percent).union(_routes(members, foreign, percent, "crowd"))
+
+
+def _probe_shards(sets: DataFrame, routes: DataFrame, percent: int, shard_tokens: int) -> DataFrame:
     """Run each shard's probes through its tree, in blocks that are no larger than a shard."""
-    routes = working_table(_routes(sets, percent))
+    routes = working_table(routes)
     blocks = working_table(
         routes.groupBy("shard").agg(F.ceil(F.sum("room") / shard_tokens).alias("n_blocks"))
     )
@@ -145,7 +217,8 @@ def _probe_shards(sets: DataFrame, percent: int, shard_tokens: int) -> DataFrame
         "shard", F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("block"), *content
     )
     schema = "doc_id long, linked_to long, n_links long"
-    return map_groups([stored, probes], ["shard", "block"], partial(_link_sets, percent), schema)
+    link = partial(_link_sets, percent)
+    return working_table(map_groups([stored, probes], ["shard", "block"], link, schema))
 
 
 def _link_sets(percent: int, shard: pa.RecordBatch, block: pa.RecordBatch) -> list:
@@ -167,9 +240,13 @@ def _link_sets(percent: int, shard: pa.RecordBatch, block: pa.RecordBatch) -> li
     return [column[n_links > 0] for column in (doc_ids, roots, n_links)]
 
 
+def _leaders(found: DataFrame) -> DataFrame:
+    return connected_components(found.select("doc_id", "linked_to").toDF("a", "b"))
+
+
 def _groups(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """The `component_id` and `n_links` of the documents with each `digest`, if they have links."""
-    leaders = connected_components(found.select("doc_id", "linked_to").toDF("a", "b"))
+    leaders = _leaders(found)
     least = working_table(leaders.groupBy("leader").agg(F.min("code").alias("component_id")))
     components = lookup(leaders, least, "leader").withColumnRenamed("code", "doc_id")
     counts = found.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))

@@ -4,8 +4,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from regiometer.llm import shingle_sets
-from regiometer.llm.jaccard import jaccard_groups
+from regiometer.llm import jaccard, shingle_sets
+from regiometer.llm.jaccard import jaccard_components, jaccard_groups
 from tests.llm.support import documents, edited, odd_documents, prose, words_of
 from tests.support import rows
 
@@ -55,6 +55,33 @@ def test_a_group_that_spans_many_shards_and_buckets_loses_no_link(spark, as_if_l
     assert rows(found) == brute_force(corpus(), 5, 80)
 
 
+def test_skipping_the_pairs_within_crowds_changes_no_component(spark, as_if_large):
+    chance = random.Random(2)
+    texts, original = corpus(), prose(chance, 150)
+    # Crowds that drift apart, with members that hang on by a link or two and some that do not.
+    for _ in range(4):
+        texts += [edited(chance, original, chance.randrange(6)) for _ in range(70)]
+        original = edited(chance, original, 5)
+    found = jaccard_components(documents(spark, texts), 5, 80, shard_tokens=800)
+    assert rows(found) == [row[:3] for row in brute_force(texts, 5, 80)]
+
+
+def test_a_crowd_of_near_copies_is_connected_with_a_few_probes_each(spark, monkeypatch):
+    chance, n_probes, probe = random.Random(3), [], jaccard._probe_shards
+    original = prose(chance, 300)
+    texts = [edited(chance, original, 3) for _ in range(2000)]
+
+    def counting(sets, routes, *settings):
+        n_probes.append(routes.count())
+        assert sets.select("shard").distinct().count() > 30
+        return probe(sets, routes, *settings)
+
+    monkeypatch.setattr(jaccard, "_probe_shards", counting)
+    found = jaccard_components(documents(spark, texts), shard_tokens=16_000)
+    assert rows(found.groupBy("component_id").count()) == [(0, len(texts))]
+    assert sum(n_probes) < 4 * len(texts)
+
+
 def test_a_huge_group_of_filled_in_forms_is_counted_without_pairing_them(spark):
     form = prose(random.Random(12), 60)
     docs = spark.range(30_000).select(
@@ -73,3 +100,4 @@ def test_the_threshold_itself_is_a_link(spark):
 def test_odd_rows(spark):
     expected = [(1, 0, 1, 0), (2, 0, 2, 0), (3, 1, 3, 0), (4, 1, 4, 0)]
     assert rows(jaccard_groups(odd_documents(spark))) == expected
+    assert rows(jaccard_components(odd_documents(spark))) == [row[:3] for row in expected]
