@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from regiometer.functions.columns import named
 from regiometer.llm.frames import one_per_id, working_table
-from regiometer.llm.jaccard import jaccard_groups
+from regiometer.llm.jaccard import jaccard_components
 from regiometer.llm.jobs import PACKING_VOCABULARY, TOXIC_FROM
 from regiometer.llm.packing import cut_pieces, pack_pieces
 from regiometer.llm.pii import sanitise
@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that is linked by sharing 80% of 5-word shingles."""
-    groups = jaccard_groups(docs, shingle_words=5, percent=80)
+    groups = jaccard_components(docs, shingle_words=5, percent=80)
     later = working_table(groups.where("doc_id != component_id").select("doc_id"))
     # Copies grow with the corpus, so they are never broadcast; a hash join spares sorting texts.
     kept = one_per_id(_fold(docs)).join(later.hint("shuffle_hash"), "doc_id", "left_anti")
