@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +22,8 @@ BATCH_BYTES = 2 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_step_folder: ContextVar[Location | None] = ContextVar("step_folder", default=None)
+
 
 def one_per_id(df: DataFrame, key: str = "doc_id", value: str = "text") -> DataFrame:
     """One row per `key`: of rows that share it, that with the greatest `value`. Null keys go.
@@ -42,19 +46,40 @@ def bounded_sample(df: DataFrame, size: int, lot: Column) -> DataFrame:
 
 def working_table(df: DataFrame) -> DataFrame:
     """Write `df` to the shared folder, and free the executors' disks of the shuffles behind it."""
-    return _write(df, scratch_folder(df.sparkSession).unused("table"))
+    return _write(df, _working_folder(df.sparkSession).unused("table"))
 
 
 @contextmanager
 def passing_table(df: DataFrame) -> Iterator[DataFrame]:
     """A `working_table` that is too large to keep, and is deleted when the block ends."""
-    folder = scratch_folder(df.sparkSession).unused("table")
+    folder = _working_folder(df.sparkSession).unused("table")
     try:
         yield _write(df, folder)
     finally:
         folder.discard()
 
 
+def clears_working_tables(step: Callable) -> Callable:
+    """Make a function of `docs` delete the working tables that it wrote, when it returns or fails.
+
+    A DataFrame that it returns is first written to a working table of its caller.
+    """
+
+    @wraps(step)
+    def clearing(docs: DataFrame, *args, **kwargs):
+        outer = _working_folder(docs.sparkSession)
+        own = outer.unused("step")
+        entered = _step_folder.set(own)
+        try:
+            made = step(docs, *args, **kwargs)
+            return _write(made, outer.unused("table")) if isinstance(made, DataFrame) else made
+        finally:
+            _step_folder.reset(entered)
+            own.discard()
+
+    return clearing
+
+
 def map_batches(
     df: DataFrame,
     function: Callable[[pa.RecordBatch], Sequence],
@@ -131,6 +156,10 @@ def columns_of(rows: Sequence[Sequence], width: int) -> list[Sequence]:
     return list(zip(*rows)) or [[]] * width
 
 
+def _working_folder(spark: SparkSession) -> Location:
+    return _step_folder.get() or scratch_folder(spark)
+
+
 def _write(df: DataFrame, folder: Location) -> DataFrame:
     spark = df.sparkSession
     before = spark.conf.get(_SHUFFLE_CLEANUP)

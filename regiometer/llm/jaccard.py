@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiometer.llm.arrays import expand, mix, offsets_of, runs
-from regiometer.llm.frames import map_groups, one_per_id, passing_table, with_columns, working_table
+from regiometer.llm.frames import (
+    clears_working_tables,
+    map_groups,
+    one_per_id,
+    passing_table,
+    with_columns,
+    working_table,
+)
 from regiometer.llm.prefix_tree import Sets, similar_sets
 from regiometer.llm.shingle_sets import ordered_sets
 from regiometer.operators.graphs import connected_components
@@ -34,6 +41,7 @@ _CROWDED_SHARDS = 4
 _BY_SIMILARITY = ["home", "second_home", "doc_id"]
 
 
+@clears_working_tables
 def jaccard_groups(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, shard_tokens: int = 1 << 17
 ) -> DataFrame:
@@ -54,6 +62,7 @@ def jaccard_groups(
     return _per_document(sizes, digests, _groups(sets, found, percent))
 
 
+@clears_working_tables
 def jaccard_components(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, shard_tokens: int = 1 << 17
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from regiometer.llm.arrays import expand, flatten
 from regiometer.llm.frames import (
     bounded_sample,
+    clears_working_tables,
     columns_of,
     one_per_id,
     passing_table,
@@ -72,6 +73,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     return with_columns(docs, score, f"score double, {_CLAUSES}")
 
 
+@clears_working_tables
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, sample_size: int = 50_000, lexicon_size: int = 5_000
 ) -> ToxicityModel:
