@@ -35,8 +35,8 @@ from regiometer.operators.local_components import lowest_connected
 # A set takes up this much room in a shard besides its tokens, which bounds the number of sets.
 _ROOM_PER_SET = 64
 
-# A token is crowded when it leads a probe to more shards than this.
-_CROWDED_SHARDS = 4
+# A token is crowded when it leads to more shards than this; fewer do not repay a second pass.
+_CROWDED_SHARDS = 32
 
 _BY_SIMILARITY = ["home", "second_home", "doc_id"]
 
@@ -69,17 +69,17 @@ def jaccard_components(
     """Exactly the result of `jaccard_groups`, also for odd rows, but without `n_links`.
 
     Use it to remove near duplicates: a large group of them costs time in proportion to its size,
-    not to the number of its links. A first pass connects such crowds with one probe per member.
-    The second is the whole join, less the pairs that the first has put in one crowd.
+    not to the number of its links. If there are such crowds, a first pass connects them with one
+    probe per member. The second is the whole join, less the pairs that are already in one crowd.
     """
     sizes, digests, sets = _distinct_sets(docs, shingle_words, percent, shard_tokens)
-    routes = _routes(sets, _meeting_places(_prefix_index(sets)), percent)
-    one_each = routes.groupBy("doc_id", "room").agg(F.min("shard").alias("shard"))
-    within = _probe_shards(sets, one_each, percent, shard_tokens)
-    sets = _sharded(_with_crowds(sets, within, shard_tokens), shard_tokens, "crowd")
-    between = _probe_shards(sets, _routes_out_of_crowds(sets, percent), percent, shard_tokens)
-    groups = _groups(sets, within.union(between), percent)
-    return _per_document(sizes, digests, groups).drop("n_links")
+    index = _prefix_index(sets)
+    places = _meeting_places(index)
+    if places.isEmpty():
+        found = _probe_shards(sets, _routes(sets, index, percent), percent, shard_tokens)
+    else:
+        found = _probe_crowds_first(sets, places, percent, shard_tokens)
+    return _per_document(sizes, digests, _groups(sets, found, percent)).drop("n_links")
 
 
 def _distinct_sets(
@@ -195,6 +195,18 @@ def _meeting_places(index: DataFrame) -> DataFrame:
     return working_table(crowded.select("token", "place.*"))
 
 
+def _probe_crowds_first(
+    sets: DataFrame, places: DataFrame, percent: int, shard_tokens: int
+) -> DataFrame:
+    """Links that span every component: first within the crowds at `places`, then the rest."""
+    routes = _routes(sets, places, percent)
+    one_each = routes.groupBy("doc_id", "room").agg(F.min("shard").alias("shard"))
+    within = _probe_shards(sets, one_each, percent, shard_tokens)
+    sets = _sharded(_with_crowds(sets, within, shard_tokens), shard_tokens, "crowd")
+    between = _probe_shards(sets, _routes_out_of_crowds(sets, percent), percent, shard_tokens)
+    return within.union(between)
+
+
 def _with_crowds(sets: DataFrame, found: DataFrame, shard_tokens: int) -> DataFrame:
     """Add the `crowd` that `found` connects each set to, or null if that would not fill a shard."""
     members = _leaders(found).toDF("doc_id", "crowd")

@@ -55,7 +55,8 @@ def test_a_group_that_spans_many_shards_and_buckets_loses_no_link(spark, as_if_l
     assert rows(found) == brute_force(corpus(), 5, 80)
 
 
-def test_skipping_the_pairs_within_crowds_changes_no_component(spark, as_if_large):
+def test_skipping_the_pairs_within_crowds_changes_no_component(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(jaccard, "_CROWDED_SHARDS", 4)
     chance = random.Random(2)
     texts, original = corpus(), prose(chance, 150)
     # Crowds that drift apart, with members that hang on by a link or two and some that do not.
