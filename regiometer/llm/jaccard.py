@@ -35,7 +35,7 @@ from regiometer.operators.local_components import lowest_connected
 # A set takes up this much room in a shard besides its tokens, which bounds the number of sets.
 _ROOM_PER_SET = 64
 
-# A token is crowded when it leads to more shards than this; fewer do not repay a second pass.
+# A token is crowded when its sets would fill more shards than this; fewer do not repay a pass.
 _CROWDED_SHARDS = 32
 
 _BY_SIMILARITY = ["home", "second_home", "doc_id"]
@@ -74,7 +74,7 @@ def jaccard_components(
     """
     sizes, digests, sets = _distinct_sets(docs, shingle_words, percent, shard_tokens)
     index = _prefix_index(sets)
-    places = _meeting_places(index)
+    places = _meeting_places(index, shard_tokens)
     if places.isEmpty():
         found = _probe_shards(sets, _routes(sets, index, percent), percent, shard_tokens)
     else:
@@ -169,11 +169,16 @@ def _cut_shards(shard_tokens: int, batch: pa.RecordBatch) -> list:
 
 
 def _prefix_index(sets: DataFrame, *also_by: str) -> DataFrame:
-    """Per `token` and `shard`: the `least` set with it in its prefix, and the `largest` size."""
+    """Per `token` and `shard`: the `least` set indexed there, the `largest` size, their `load`."""
     return working_table(
-        sets.select("shard", "size", "doc_id", *also_by, _prefix("index_prefix"))
+        sets.withColumn("room", _room())
+        .select("shard", "size", "doc_id", "room", *also_by, _prefix("index_prefix"))
         .groupBy("token", "shard", *also_by)
-        .agg(F.min(F.struct("size", "doc_id")).alias("least"), F.max("size").alias("largest"))
+        .agg(
+            F.min(F.struct("size", "doc_id")).alias("least"),
+            F.max("size").alias("largest"),
+            F.sum("room").alias("load"),
+        )
     )
 
 
@@ -186,12 +191,12 @@ def _routes(sets: DataFrame, index: DataFrame, percent: int, *also_by: str) -> D
     return fitting.select("doc_id", "room", "shard").distinct()
 
 
-def _meeting_places(index: DataFrame) -> DataFrame:
+def _meeting_places(index: DataFrame, shard_tokens: int) -> DataFrame:
     """The crowded tokens of `index`, each with only the shard of its least set."""
     tokens = index.groupBy("token").agg(
-        F.min(F.struct("least", "largest", "shard")).alias("place"), F.count("*").alias("n_shards")
+        F.min(F.struct("least", "largest", "shard")).alias("place"), F.sum("load").alias("load")
     )
-    crowded = tokens.where(F.col("n_shards") > _CROWDED_SHARDS)
+    crowded = tokens.where(F.col("load") > _CROWDED_SHARDS * shard_tokens)
     return working_table(crowded.select("token", "place.*"))
 
 
