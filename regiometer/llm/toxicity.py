@@ -27,6 +27,7 @@ from regiometer.llm.frames import (
     with_columns,
     working_table,
 )
+from regiometer.llm.jaccard import jaccard_components
 from regiometer.llm.toxicity_grammar import (
     COMMON_INSULTS,
     LONGEST_ENDING,
@@ -74,35 +75,35 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
 
 
 @clears_working_tables
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_size: int = 50_000, lexicon_size: int = 5_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 50_000) -> ToxicityModel:
     """Learn a model from the documents that `labels` marks as `toxic` (1) or not (0).
 
-    Words and their stems are counted over all labelled texts, and the `lexicon_size` that point
-    most clearly to toxic ones are tried as insults. The weights are then fitted on `sample_size`
-    texts at most.
+    Words and their stems are counted over all labelled texts, and all that point clearly to toxic
+    ones are tried as insults. The weights are then fitted on `sample_size` texts at most.
 
-    Copies of a text count once, so that a much copied one cannot teach all of its words. Null
-    labels are ignored, and where labels disagree, toxic wins. Without both kinds of label the
-    result is the model that needs none.
+    Near copies with the same label, as `jaccard_components` groups them, count once, so that a much
+    copied text cannot teach all of its words: a word of any member counts once for the group, and
+    one member stands for it in the sample. Null labels are ignored, and where the labels of one
+    text disagree, toxic wins. Without both kinds of label the result is the model that needs none.
     """
     verdicts = one_per_id(labels.select("doc_id", "toxic").dropna(), value="toxic")
     # Labels grow with the corpus, so they are never broadcast; a hash join spares sorting texts.
     joined = docs.select("doc_id", "text").join(verdicts.hint("shuffle_hash"), "doc_id")
     with passing_table(joined.drop("doc_id")) as labelled:
-        distinct = labelled.fillna("").groupBy("text")
-        examples = working_table(distinct.agg((F.max("toxic") > 0).alias("toxic")))
-    n_toxic, n_texts = examples.agg(F.count_if("toxic"), F.count("*")).first()
-    if n_toxic in (0, n_texts):
+        distinct = labelled.fillna("").groupBy("text").agg((F.max("toxic") > 0).alias("toxic"))
+        examples = working_table(distinct.withColumn("doc_id", F.xxhash64("text")))
+    if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel()
 
-    suspects = _suspect_words(examples, n_toxic, n_texts, lexicon_size)
-    starting_weights = dict.fromkeys(suspects, 0.0) | _WORD_WEIGHTS
+    leaders, copies = _near_copies(examples)
+    n_toxic, n_texts = leaders.agg(F.count_if("toxic"), F.count("*")).first()
+    suspects = _suspect_words(_word_counts(examples, copies), n_toxic, n_texts)
+    drawn = working_table(bounded_sample(leaders, sample_size, F.xxhash64("doc_id")))
+    sample = examples.join(F.broadcast(drawn), "doc_id", "left_semi")
+    starting_weights = dict.fromkeys(_with_relatives_in(sample, suspects), 0.0) | _WORD_WEIGHTS
     count = partial(_count_matches, Grammar(starting_weights, TAG_WEIGHTS))
-    matched = with_columns(examples.withColumn("lot", F.xxhash64("text")), count, _MATCHES)
-    sample = bounded_sample(working_table(matched.drop("text")), sample_size, F.col("lot"))
-    return _fit_weights(sample.toArrow(), starting_weights)
+    matched = with_columns(sample, count, _MATCHES, drop=["text"])
+    return _fit_weights(matched.toArrow().sort_by("doc_id"), starting_weights)
 
 
 def _score_texts(grammar: Grammar, model: ToxicityModel, batch: pa.RecordBatch) -> list:
@@ -124,14 +125,33 @@ def _list_words(batch: pa.RecordBatch) -> list:
     return [[list(set(tokenise(text))) for text in texts_of(batch)]]
 
 
-def _suspect_words(examples: DataFrame, n_toxic: int, n_texts: int, limit: int) -> list[str]:
+def _words(texts: DataFrame, *keys: str) -> DataFrame:
+    """One row for each distinct `word` of each text."""
+    listed = with_columns(texts, _list_words, "words array<string>", drop=["text"])
+    return listed.select(*keys, F.explode("words").alias("word"))
+
+
+def _near_copies(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One text of each group and label, and the `component_id` of all texts that are not alone."""
+    members = examples.select("doc_id", "toxic").join(jaccard_components(examples), "doc_id")
+    groups = members.groupBy("component_id", "toxic")
+    leaders = working_table(groups.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))
+    copies = members.join(leaders.where("n = 1"), "doc_id", "left_anti")
+    return leaders.select("doc_id", "toxic"), copies.select("doc_id", "component_id")
+
+
+def _word_counts(examples: DataFrame, copies: DataFrame) -> DataFrame:
+    """The number of `texts` with each `word`, and of `toxic` ones. A group of `copies` is one."""
+    grouped = examples.join(copies.hint("shuffle_hash"), "doc_id", "left")
+    seen = _words(grouped, "component_id", "toxic").groupBy("word", "component_id", "toxic").count()
+    texts = F.when(F.col("component_id").isNull(), F.col("count")).otherwise(1)
+    toxic = F.when(F.col("toxic"), texts).otherwise(0)
+    totals = F.sum(toxic).alias("toxic"), F.sum(texts).alias("texts")
+    return working_table(seen.groupBy("word").agg(*totals))
+
+
+def _suspect_words(words: DataFrame, n_toxic: int, n_texts: int) -> DataFrame:
     """Words and stems that are mostly seen in toxic texts, more so than chance would make any."""
-    words = working_table(
-        with_columns(examples, _list_words, "words array<string>", drop=["text"])
-        .select("toxic", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("texts"))
-    )
     counts = working_table(words.where("texts > 1").unionByName(_stem_counts(words)))
 
     def surprise(count: Column, share: float) -> Column:
@@ -141,8 +161,18 @@ def _suspect_words(examples: DataFrame, n_toxic: int, n_texts: int, limit: int)
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
     by_chance = math.log1p(counts.count())
     is_suspect = (toxic / F.col("texts") > (1 + share) / 2) & (evidence > by_chance)
-    strongest = counts.where(is_suspect).orderBy(evidence.desc(), "word").limit(limit)
-    return [row.word for row in strongest.collect()]
+    return counts.where(is_suspect).select("word")
+
+
+def _with_relatives_in(sample: DataFrame, suspects: DataFrame) -> list[str]:
+    """The suspects that begin like a word of `sample`, as all words with one stem do.
+
+    The fit would leave any other without weight, so those need not be fetched from the cluster.
+    """
+    opening = F.substring("word", 1, SHORTEST_STEM).alias("opening")
+    present = _words(sample).select(opening).distinct()
+    found = suspects.select("word", opening).join(present, "opening", "left_semi")
+    return sorted(found.toArrow()["word"].to_pylist())
 
 
 def _stem_counts(words: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from regiometer.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from regiometer.llm.toxicity_grammar import Grammar, tokenise
 from regiometer.llm.transducers import Arc, Transducer
 from regiometer.sources.literals import literal_table
-from tests.llm.support import CLASHING, ODD_ROWS, documents, odd_documents, prose
+from tests.llm.support import CLASHING, ODD_ROWS, documents, edited, odd_documents, prose
 from tests.support import rows
 
 LABELS = "doc_id long, toxic int"
@@ -61,6 +61,35 @@ def test_labels_teach_new_insults_but_copies_teach_nothing(spark):
     assert [score >= 0.5 for _, score in scores] == [True, False, False, False]
 
 
+def fitted(spark, clean, toxic):
+    labels = [(n, int(n >= len(clean))) for n in range(len(clean + toxic))]
+    return fit_toxicity(documents(spark, clean + toxic), literal_table(spark, labels, LABELS))
+
+
+def test_near_copies_of_a_long_toxic_text_count_once(spark):
+    chance = random.Random(7)
+    clean = [prose(chance, 30, 500) for _ in range(900)]
+    toxic = [f"{prose(chance, 30, 500)} grumblewort" for _ in range(30)]
+    long_text = prose(chance, 6000)
+    copies = [f"{edited(chance, long_text, 5)} idiot" for _ in range(150)]
+    model = fitted(spark, clean, toxic + copies)
+
+    unseen = ["a grumblewort", " ".join(long_text.split()[:20])]
+    scores = rows(score_toxicity(documents(spark, unseen), model), "doc_id", "score")
+    assert [score >= 0.5 for _, score in scores] == [True, False]
+    assert model.word_weights.keys().isdisjoint(long_text.split())
+
+
+def test_any_number_of_insults_is_learned(spark):
+    insults = [f"x{n:03x}" for n in range(2600)] + [f"y{n:03x}" for n in range(2600)]
+    chance, toxic = random.Random(8), []
+    for _ in range(12):
+        chance.shuffle(insults)
+        toxic += [" ".join(insults[n : n + 20]) for n in range(0, len(insults), 20)]
+    model = fitted(spark, [prose(chance, 8, 500) for _ in range(8000)], toxic)
+    assert len(model.word_weights.keys() & set(insults)) == len(insults)
+
+
 def test_rare_forms_of_an_insult_teach_its_stem(spark):
     chance = random.Random(5)
     clean = [f"{prose(chance, 30, 500)} grumpy" for _ in range(300)]
