@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiometer.llm.arrays import expand, nest, runs
@@ -32,12 +32,11 @@ from regiometer.operators.joins import lookup
 class Policy(NamedTuple):
     """When a term counts as revealing, and what happens to it.
 
-    A term occurs with an entity when it is within `reach` terms of it. Any rare word does so by
-    chance, so the evidence must come from `min_texts` different texts. From a disclosure of
+    A term occurs with an entity when one document holds both, however far apart. Any rare word does
+    so by chance, so the evidence must come from `min_texts` different texts. From a disclosure of
     `generalise_from` the term is replaced by its class, and from `remove_from` that is hidden too.
     """
 
-    reach: int = 5
     min_texts: int = 2
     generalise_from: float = 0.95
     remove_from: float = 1.0
@@ -66,35 +65,62 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The hash of each `term` that the policy masks, and its greatest `disclosure` of any entity.
 
-    `docs` has one row per `doc_id`. Entities and terms are only ever stored as hashes.
+    `docs` has one row per `doc_id`. Entities and terms are only ever stored as hashes. A term that
+    is never seen outside an identifier is masked along with those, and is not listed.
     """
-    mentions = working_table(
-        map_batches(
-            docs.select("text"),
-            partial(_list_mentions, policy.reach),
-            "entity binary, text_hash binary, terms array<long>",
-        )
+    schema = (
+        "doc_id long, text_hash binary, entities array<binary>, terms array<long>, "
+        "enclosed array<long>"
     )
-    together = working_table(
-        mentions.select("entity", "text_hash", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
+    holders = working_table(map_batches(docs.select("doc_id", "text"), _list_mentions, schema))
+    mentions = _telling_mentions(holders, policy.min_texts)
+    held = holders.select("doc_id", F.explode("terms").alias("term"))
+    held = lookup(held, _term_counts(docs, holders, policy.min_texts), "term", "inner")
+    information = F.log(docs.count() / F.col("n_entity"))
+
+    def disclosure(n_both: Column) -> Column:
+        # An entity that is in every document carries no information, and gives a null.
+        return 1 - F.try_divide(F.log(F.col("n_term") / n_both), information)
+
+    # Two things are together at most as often as the rarer one occurs, which rules out most pairs.
+    may_disclose = disclosure(F.least("n_entity", "n_term")) >= policy.generalise_from
+    together = (
+        held.join(mentions, "doc_id")
+        .where(may_disclose)
+        .groupBy("entity", "term", "n_entity", "n_term")
         .agg(F.count("*").alias("n_both"), F.count_distinct("text_hash").alias("n_texts"))
         .where(F.col("n_texts") >= policy.min_texts)
     )
-    with_entity = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    with_term = _document_terms(docs).groupBy("term").agg(F.count("*").alias("n_term"))
-    with_term = with_term.join(together.select("term").distinct(), "term", "left_semi")
-    counts = lookup(together, working_table(with_entity), "entity")
-    counts = lookup(counts, working_table(with_term), "term")
-
-    information = F.log(docs.count() / F.col("n_entity"))
-    left_open = F.log(F.col("n_term") / F.col("n_both"))
-    # An entity that is in every document carries no information, and gives a null.
-    disclosure = F.max(1 - F.try_divide(left_open, information)).alias("disclosure")
-    terms = counts.groupBy("term").agg(disclosure)
+    terms = together.groupBy("term").agg(F.max(disclosure(F.col("n_both"))).alias("disclosure"))
     return terms.where(F.col("disclosure") >= policy.generalise_from)
 
 
+def _telling_mentions(holders: DataFrame, min_texts: int) -> DataFrame:
+    """The documents of each `entity` that is in enough texts, and their number `n_entity`.
+
+    Entities with the same documents, as in a copied address list, are disclosed by the same terms,
+    so one stands for all of them.
+    """
+    mentions = holders.select("doc_id", "text_hash", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(
+        F.count("*").alias("n_entity"),
+        F.count_distinct("text_hash").alias("n_texts"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("documents"),
+    )
+    alike = entities.where(F.col("n_texts") >= min_texts).groupBy("documents", "n_entity")
+    telling = working_table(alike.agg(F.min("entity").alias("entity")).drop("documents"))
+    return working_table(lookup(mentions, telling, "entity", "inner"))
+
+
+def _term_counts(docs: DataFrame, holders: DataFrame, min_texts: int) -> DataFrame:
+    """The number of documents `n_term` of each `term` that is in enough, and stands free in one."""
+    counts = _document_terms(docs).groupBy("term").agg(F.count("*").alias("n_term"))
+    enclosed = holders.select(F.explode("enclosed").alias("term"))
+    enclosed = enclosed.groupBy("term").agg(F.count("*").alias("n_term"))
+    enough = counts.where(F.col("n_term") >= min_texts)
+    return working_table(enough.join(enclosed, ["term", "n_term"], "left_anti"))
+
+
 def _document_terms(docs: DataFrame) -> DataFrame:
     """One row for each distinct `term` of each document."""
     schema = "doc_id long, terms array<long>"
@@ -141,20 +167,20 @@ def _identifiers(texts: pa.Array) -> dict[int, list[tuple[Span, str]]]:
     return found
 
 
-def _list_mentions(reach: int, batch: pa.RecordBatch) -> list:
-    """One row per document and entity, with the distinct terms near any of its mentions."""
+def _list_mentions(batch: pa.RecordBatch) -> list:
+    """Per document with entities: these, all its terms, and those found only inside identifiers."""
     found = _identifiers(batch["text"])
-    mentions = []
+    doc_ids, holders = batch["doc_id"].to_pylist(), []
     for row, terms in _located_terms(batch["text"], list(found)).items():
         hashes, starts, ends = np.ascontiguousarray(terms.T)
-        near: dict[str, set] = {}
-        for span, value in found[row]:
-            before, after = ends.searchsorted(span.start, "right"), starts.searchsorted(span.end)
-            around = [*hashes[max(before - reach, 0) : before], *hashes[after : after + reach]]
-            near.setdefault(value, set()).update(around)
+        free = np.ones(len(hashes), bool)
+        for span, _ in found[row]:
+            free[starts.searchsorted(span.start) : ends.searchsorted(span.end, "right")] = False
+        entities = sorted({xxhash.xxh3_128_digest(value) for _, value in found[row]})
         text_hash = xxhash.xxh3_64_digest(batch["text"][row].as_buffer())
-        mentions += [(xxhash.xxh3_128_digest(v), text_hash, list(t)) for v, t in near.items()]
-    return columns_of(mentions, 3)
+        enclosed = np.setdiff1d(hashes[~free], hashes[free])
+        holders.append((doc_ids[row], text_hash, entities, np.unique(hashes), enclosed))
+    return columns_of(holders, 5)
 
 
 def _mask_texts(policy: Policy, batch: pa.RecordBatch) -> list:

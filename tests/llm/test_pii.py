@@ -80,6 +80,27 @@ def test_disclosure_is_the_share_of_the_entitys_information(spark):
     assert rows(terms, "disclosure") == [(pytest.approx(mutual / own),)]
 
 
+def test_a_name_discloses_an_address_at_any_distance(spark, either_size):
+    body = " ".join(FILLER[:1] * 5)
+    letters = [
+        ("Quendolyn", f"{body} qz@example.org"),
+        ("Quendolyn", f"{body} today qz@example.org"),
+        ("Zarvik", "zv@example.org"),
+        ("Zarvik", "or zv@example.org"),
+        ("Zarvik", f"{body} zv@example.org"),
+    ]
+    texts = [f"{name} {rest}" for name, rest in letters]
+    found = rows(sanitise(documents(spark, texts + FILLER[:1] * 200)), "doc_id", "text")
+    masked = ["[REMOVED] " + re.sub(r"\S+@\S+", "[EMAIL]", rest) for _, rest in letters]
+    assert [text for _, text in found] == masked + FILLER[:1] * 200
+
+
+def test_a_name_inside_its_address_occurs_with_it(spark):
+    texts = ["Zarvik zarvik@example.org", "ask zarvik@example.org", "or zarvik@example.org"]
+    found = rows(sanitise(documents(spark, texts + FILLER)), "doc_id", "text")
+    assert [text for _, text in found[:3]] == ["[REMOVED] [EMAIL]", "ask [EMAIL]", "or [EMAIL]"]
+
+
 def test_spans_that_overlap_are_replaced_as_one_also_far_into_a_text(spark):
     opening = "word " * 600_000
     found = sanitise(documents(spark, [f"{opening}+192.168.100.200 end"])).first()
