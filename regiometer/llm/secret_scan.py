@@ -51,7 +51,7 @@ RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*"),
     Rule("service_token", r"(?:gh[pousr]_|glpat-|xox[abprs]-|sk_live_)[A-Za-z0-9_-]{20,}"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    Rule("url_password", r"://[^\s:/@]{1,256}+:[^\s/@]{3,256}+@"),
+    Rule("url_password", r"://[^\s:/@]++:[^\s/@]{3,}+@"),
 )
 
 _ENTRY = (

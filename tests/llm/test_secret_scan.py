@@ -80,6 +80,14 @@ def test_a_scan_that_was_stopped_does_not_count(spark, ledger, tmp_path):
     assert findings(history(spark, ("a", 1, "token=abcdef")), ledger) == [[("assign", 0, 12)]]
 
 
+def test_credentials_in_a_url_may_have_any_length(spark, ledger):
+    logins = ["user:" + "x" * 1000, "u" * 1000 + ":not-real", "user:" + "x" * 10**6]
+    unfinished = ["://u:" * 200_000, "://" + "x:" * 500_000]
+    texts = [f"https://{login}@example.org" for login in logins] + unfinished
+    expected = [[("url_password", 5, len(login) + 9)] for login in logins] + [[], []]
+    assert findings(documents(spark, texts), ledger, ["doc_id"]) == expected
+
+
 def test_credentials_with_a_format_of_their_own(spark, ledger):
     texts = {
         "private_key": "-----BEGIN " + "PRIVATE KEY-----\nbm90IGEga2V5\n",
