@@ -39,6 +39,30 @@ def test_layout_does_not_matter_but_wording_does(spark):
     ]
 
 
+def test_a_license_is_told_by_its_conditions_and_not_by_its_opening(spark):
+    opening = (
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met:"
+    )
+    source = (
+        "1. Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer."
+    )
+    binary = (
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+        "conditions and the following disclaimer in the documentation and/or other materials "
+        "provided with the distribution."
+    )
+    texts = {
+        "LicenseRef-BSD-Style": opening,
+        "BSD-1-Clause": f"{opening} {source}",
+        "BSD-2-Clause": f"{source} {binary}",
+        "MIT": "The above copyright notice and this permission notice shall be included in all "
+        "copies or substantial portions of the Software.",
+    }
+    assert licenses_of(spark, texts.values()) == [[(spdx, 1.0)] for spdx in texts]
+
+
 def test_containment_is_exact(spark):
     words = prose(random.Random(7), 22).split()
     texts = [" ".join(words[:length]) for length in (22, 19, 18, 17)]
