@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from os import PathLike
 
@@ -108,6 +108,40 @@ class Location:
                     source.readNBytes(len(start))
                     source.transferTo(stream)
 
+    def can_concat(self) -> bool:
+        """Whether the file system joins files here by itself, as HDFS does unless it encrypts."""
+        system, path = self._open()
+        if not system.hasPathCapability(path, "fs.capability.paths.concat"):
+            return False
+        path = system.makeQualified(path)
+        while not system.exists(path):
+            path = path.getParent()
+        return not system.getFileStatus(path).isEncrypted()
+
+    def write_concatenated(self, start: bytes, write_parts: Callable[[Location], None]) -> None:
+        """Have the file system join `start` and the part files that `write_parts` puts in a folder.
+
+        Joining uses the parts up, which is why they are written for the purpose.
+        """
+        system, target = self._open()
+        with Location(self.spark, target.getParent().toString()).attempt("pieces") as pieces:
+            write_parts(pieces)
+            # Some file systems append to the target and others overwrite it, so it starts empty.
+            joined = pieces / "joined"
+            joined.write_joined(b"", [])
+            (pieces / "start").write_joined(start, [])
+            names = ["start", *(name for name in pieces.names() if name.startswith("part-"))]
+            parts = [(pieces / name)._open()[1] for name in names]
+            # HDFS only joins files that are in one folder and are not empty.
+            filled = [part for part in parts if system.getFileStatus(part).getLen()]
+            if filled:
+                path_class = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+                sources = self.spark.sparkContext._gateway.new_array(path_class, len(filled))
+                sources[:] = filled
+                system.concat(joined._open()[1], sources)
+            joined.move_to(self)
+        pieces.discard()
+
     @contextmanager
     def _create(self) -> Iterator:
         system, target = self._open()

@@ -3,7 +3,8 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType, StructField, StructType
 
 from regiometer.functions.columns import named
@@ -52,14 +53,18 @@ def export_single_files(
 ) -> None:
     """Join each code's dataset, given with its columns, into the one file `folder/<code>.csv`.
 
-    A file has one writer, so this last step streams the parts through the submitting process. No
+    Where the file system can concatenate, it joins parts that the executors write without headers.
+    Elsewhere a file has one writer, and the parts are streamed through the submitting process. No
     file changes until all are complete, and the files of an earlier run move to `_replaced/`.
     """
 
     def join(code: str, dataset: Location, columns: Sequence[str]) -> None:
-        header = (SEPARATOR.join(columns) + "\n").encode()
-        parts = [dataset / name for name in dataset.names() if name.startswith("part-")]
-        (drafts / f"{code}.csv").write_joined(header, parts)
+        header, draft = (SEPARATOR.join(columns) + "\n").encode(), drafts / f"{code}.csv"
+        if folder.can_concat():
+            draft.write_concatenated(header, partial(_write_without_headers, dataset))
+        else:
+            parts = [dataset / name for name in dataset.names() if name.startswith("part-")]
+            draft.write_joined(header, parts)
 
     with folder.attempt("_drafts") as drafts:
         in_parallel(folder.spark, [partial(join, code, *one) for code, one in datasets.items()])
@@ -77,3 +82,17 @@ def publish_files(tables: Mapping[str, DataFrame], folder: Location) -> None:
     writes = [partial(write_portal_csv, table, staging / code) for code, table in tables.items()]
     in_parallel(folder.spark, writes)
     export_single_files({code: (staging / code, t.columns) for code, t in tables.items()}, folder)
+
+
+def _write_without_headers(dataset: Location, target: Location) -> None:
+    """Copy all lines of a dataset but the first of each part, unchanged and in their order."""
+    lines = dataset.spark.read.text(str(dataset), lineSep="\n", pathGlobFilter="part-*").select(
+        F.col("_metadata.file_name").alias("part"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+    )
+    number = F.row_number().over(Window.partitionBy("part", "split").orderBy("line"))
+    numbered = lines.repartitionByRange("part", "split").withColumn("number", number)
+    body = numbered.where("split > 0 OR number > 1").sortWithinPartitions("part", "split", "line")
+    body.select("value").write.text(str(target), compression="none", lineSep="\n")
