@@ -57,6 +57,13 @@ def leaves_quote_open(record: ColumnOrName, separator: str) -> Column:
     return as_column(record).rlike(rf'^(?:{closed})*+"{_QUOTED_TEXT}\z')
 
 
+def misquoted(record: ColumnOrName, separator: str) -> Column:
+    """Whether a field of a record starts with a quote but does not end at its closing one."""
+    record, between = as_column(record), re.escape(separator)
+    field = rf'(?:"{_QUOTED_TEXT}"|(?!")[^{between}]*+)'
+    return record.contains('"') & ~record.rlike(rf"^{field}(?:{between}{field})*+\z")
+
+
 def _record_pattern(separator: str) -> str:
     field = _field_pattern(separator)
     return rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({field}(?:{re.escape(separator)}{field})*+)"

@@ -1,14 +1,13 @@
 """CSV files of any size, which are streamed and not held in memory, each by its own header."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regiometer.functions.columns import distinct_names
-from regiometer.functions.csv_text import csv_fields, field_named, leaves_quote_open
+from regiometer.functions.csv_text import csv_fields, field_named, leaves_quote_open, misquoted
 from regiometer.operators.joins import lookup
 from regiometer.operators.quality import MissingColumnsError
 from regiometer.operators.unions import union_sources
@@ -17,6 +16,7 @@ from regiometer.sources.files import empty_files, existing_paths, scanned_path
 from regiometer.sources.mixed import header_names, missing_headers
 from regiometer.sources.problems import usable_rows
 from regiometer.storage.locations import Paths
+from regiometer.storage.workspace import materialize
 
 
 def scan_csv(
@@ -49,7 +49,7 @@ def csv_records_of(
     """`file_path`, `fields` and any `problem` of each record, and the `names` of these fields.
 
     A first pass over the lines finds the headers, and whether any field spans lines. Files are
-    split over tasks only if none does, because a split could start inside such a field.
+    split over tasks either way; if a field does, the records are put together from their lines.
     """
     listed = existing_paths(spark, paths)
     files = usable_rows(_inspect(spark, listed, sep))
@@ -64,16 +64,19 @@ def csv_records_of(
     names = header_names(files) if names is None else names
 
     def of_width(width: int) -> DataFrame:
-        records = _read(spark, listed, sep, width, bool(multi_line))
+        records = _read(spark, listed, sep, width)
         return lookup(records, files.where(F.size("header") == width), "file_path", "inner")
 
     fields = F.array(*(field_named(name, "header", "fields") for name in names)).alias("fields")
-    records = union_sources([of_width(width) for width in widths or [1]])
+    if multi_line:
+        records = _parse(lookup(_record_texts(spark, listed, sep), files, "file_path"), sep)
+    else:
+        records = union_sources([of_width(width) for width in widths or [1]])
     return records.select("file_path", fields.cast("array<string>"), "problem"), names
 
 
 def _inspect(spark: SparkSession, paths: list[str], sep: str) -> DataFrame:
-    """Per file: its `header`, whether a field `spans_lines`, and a `problem` with either."""
+    """Per file: its `header`, whether a field `spans_lines`, and any `problem` with the header."""
     line = F.col("value")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     lines = (
@@ -82,29 +85,119 @@ def _inspect(spark: SparkSession, paths: list[str], sep: str) -> DataFrame:
         .withColumn("value", F.ltrim(line, F.lit("\ufeff")))
     )
     opens = line.contains('"') & leaves_quote_open(line, sep)
-    closes = line.rlike(rf'^(?:[^"]++|"")*+"(?:{re.escape(sep)}|\z)')
-    reopens = leaves_quote_open(F.concat(F.lit('"'), line), sep)
-    ends_open = F.when(line.contains('"') & closes, reopens).when(opens, True)
-
-    def at_edge(choose, value: Column) -> Column:
-        return choose(value, F.when(value.isNotNull(), F.col("place")))
-
     files = lines.groupBy("file_path").agg(
-        at_edge(F.min_by, F.nullif(line, F.lit(""))).alias("value"),
+        F.min_by(line, F.when(line != "", F.col("place"))).alias("value"),
         F.bool_or(opens).alias("spans_lines"),
-        at_edge(F.max_by, ends_open).alias("ends_open"),
-    )
-    problem = (
-        F.when(line.isNull(), "no header row")
-        .when(opens, "a quote that is not closed within the header row")
-        .when(F.col("spans_lines") & F.col("ends_open"), "a quote that is never closed")
     )
+    unclosed = F.when(opens, "a quote that is not closed within the header row")
+    problem = F.when(line.isNull(), "no header row").otherwise(unclosed)
     return files.unionByName(empty_files(spark, paths), allowMissingColumns=True).select(
         "file_path", csv_fields(line, sep).alias("header"), "spans_lines", problem.alias("problem")
     )
 
 
-def _read(spark: SparkSession, paths: list[str], sep: str, width: int, whole: bool) -> DataFrame:
+def _record_texts(spark: SparkSession, paths: list[str], sep: str) -> DataFrame:
+    """The `file_path` and `text` of every record below a header, over however many lines it runs.
+
+    A task cannot tell whether its split starts inside a quoted field, so it follows both cases. One
+    row per split then settles which of them holds.
+    """
+    lines = materialize(_traced_lines(spark, paths, sep))
+    placed = lookup(lines, usable_rows(_split_starts(lines)), ["file_path", "split"])
+    record = F.col("records_before") + _as_started("ends") - (~_as_started("open")).cast("long")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
+    text = F.regexp_replace(F.array_join(in_order["text"], ""), r"(?:\r\n|[\r\n])\z", "")
+    records = (
+        placed.where(F.struct("split", "line") > F.col("header_line"))
+        .groupBy("file_path", record.alias("record"))
+        .agg(text.alias("text"))
+    )
+    return records.where(F.col("text") != "").drop("record")
+
+
+def _traced_lines(spark: SparkSession, paths: list[str], sep: str) -> DataFrame:
+    """Each line with its ending, whether a quote is `open` after it, and the record `ends` so far.
+
+    Both come twice: for a split that starts `outside` a quoted field, and for one `inside`.
+    """
+    text, ended = F.col("text"), F.concat("value", F.lit("\n"))
+    cut = F.when(ended.contains("\r"), F.split(ended, r"(?<=\r)(?!\n)")).otherwise(F.array(ended))
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        scanned_path().alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.explode(cut).alias("text"),
+    )
+    quotes, continued = text.contains('"'), F.concat(F.lit('"'), text)
+    lines = lines.select(
+        "*",
+        F.monotonically_increasing_id().alias("line"),
+        (quotes & leaves_quote_open(text, sep)).alias("open_outside"),
+        (~quotes | leaves_quote_open(continued, sep)).alias("open_inside"),
+    )
+    so_far = Window.partitionBy("file_path", "split").orderBy("line")
+    return _follow_quotes(lines, so_far).select(
+        "*",
+        F.count_if(~F.col("open_outside")).over(so_far).alias("ends_outside"),
+        F.count_if(~F.col("open_inside")).over(so_far).alias("ends_inside"),
+    )
+
+
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """Per split: if it `starts_inside` a field, the `records_before` it, and the `header_line`."""
+    traced = ["open_outside", "open_inside", "ends_outside", "ends_inside"]
+    filled = F.when(F.col("text").rlike("[^\ufeff\r\n]"), F.struct("split", "line"))
+    splits = lines.groupBy("file_path", "split").agg(
+        F.min(filled).alias("filled"), *(F.max_by(name, "line").alias(name) for name in traced)
+    )
+    file = Window.partitionBy("file_path")
+    so_far, ends = file.orderBy("split"), _as_started("ends")
+    started = _follow_quotes(splits, so_far).withColumn(
+        "starts_inside", F.lag("open_outside", default=False).over(so_far)
+    )
+    unclosed = F.max_by("open_outside", "split").over(file)
+    return started.select(
+        "file_path",
+        "split",
+        "starts_inside",
+        (F.sum(ends).over(so_far) - ends).alias("records_before"),
+        F.min("filled").over(file).alias("header_line"),
+        F.when(unclosed, "a quote that is never closed").alias("problem"),
+    )
+
+
+def _follow_quotes(stretches: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """From whether each stretch of text leaves a quote open, to whether all `so_far` do.
+
+    A stretch keeps the state, flips it, or sets it; so the last to set it and later flips decide.
+    """
+    outside, inside, flipped = F.col("open_outside"), F.col("open_inside"), F.col("flipped")
+    settled = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True)
+    return (
+        stretches.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
+        .withColumn("settled", settled.over(so_far))
+        .withColumn("open_outside", F.coalesce("settled", F.lit(False)) != flipped)
+        .withColumn("open_inside", F.coalesce("settled", F.lit(True)) != flipped)
+        .drop("flipped", "settled")
+    )
+
+
+def _as_started(name: str) -> Column:
+    inside, outside = F.col(f"{name}_inside"), F.col(f"{name}_outside")
+    return F.when(F.col("starts_inside"), inside).otherwise(outside)
+
+
+def _parse(records: DataFrame, sep: str) -> DataFrame:
+    """Add the `fields` of each `text`; one that does not fit its `header` has a `problem`."""
+    malformed = (F.size("fields") != F.size("header")) | misquoted("text", sep)
+    parsed = records.withColumn("fields", csv_fields("text", sep))
+    return parsed.withColumn("problem", F.when(malformed, _malformed("text")))
+
+
+def _malformed(record: str) -> Column:
+    return F.concat(F.lit("malformed record "), F.left(record, F.lit(80)))
+
+
+def _read(spark: SparkSession, paths: list[str], sep: str, width: int) -> DataFrame:
     """The records as `width` fields by position; one of another width has a `problem`."""
     places = [f"field_{place}" for place in range(width)]
     schema = ", ".join(f"{name} string" for name in [*places, "rejected"])
@@ -112,12 +205,11 @@ def _read(spark: SparkSession, paths: list[str], sep: str, width: int, whole: bo
         sep=sep,
         header=True,
         escape='"',
-        multiLine=whole,
         columnNameOfCorruptRecord="rejected",
         unescapedQuoteHandling="RAISE_ERROR",
         recursiveFileLookup=True,
     )
-    problem = F.concat(F.lit("malformed record "), F.left("rejected", F.lit(80)))
+    problem = _malformed("rejected")
     return reader.csv(paths).select(
         scanned_path().alias("file_path"), F.array(places).alias("fields"), problem.alias("problem")
     )

@@ -1,11 +1,12 @@
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from regiometer.operators.quality import DataQualityWarning, MissingColumnsError
 from regiometer.sources.delimited import RECORDS_PER_CHUNK, chunk_records, text_chunks
-from regiometer.sources.large_csv import scan_csv
+from regiometer.sources.large_csv import csv_records_of, scan_csv
 from regiometer.sources.literals import literal_table
 from regiometer.sources.mixed import scan_mixed_files
 from regiometer.sources.problems import BadFilesError
@@ -44,11 +45,33 @@ def test_a_file_is_split_over_tasks_without_loss(spark, tmp_path):
             assert rows(scan_csv(spark, path, schema="x int")) == [(n,) for n in range(900)]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_fields_that_span_lines_leave_a_file_shared_among_tasks(spark, tmp_path, ending):
+    chance = random.Random(9)
+    texts = ["".join(chance.choices([*'é;"\n\r', "\r\n"], k=1 + n % 7)) for n in range(600)]
+    texts += ["longer than a split\n" * 200, ";"]
+    quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
+    lines = ["\ufeff", "x;y;z", "", *(f'{text};{n}" pipe;{text}' for n, text in enumerate(quoted))]
+    path = write_file(tmp_path / "a.csv", ending.join(lines).encode())
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, small_tasks):
+        records, _ = csv_records_of(spark, path, ";", [])
+        found = records.select("fields", "problem", F.spark_partition_id().alias("task")).collect()
+    assert len({row.task for row in found}) > 1
+    assert {row.problem for row in found} == {None}
+    expected = [[text, f'{n}" pipe', text] for n, text in enumerate(texts)]
+    assert sorted(row.fields for row in found) == sorted(expected)
+
+
 @pytest.mark.parametrize(
     ("content", "reason"),
     [
         ("x;y\n1;2\n3\n", "malformed record 3"),
         ('x;y\n"a\nb";2\n3;4;5\n', "malformed record 3;4;5"),
+        ('x;y\n"a\nb";2\n"3"4;5\n', 'malformed record "3"4;5'),
         ('x;y\n1;"2\n3;4\n', "a quote that is never closed"),
         ("", "no header row"),
     ],
