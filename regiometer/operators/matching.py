@@ -1,12 +1,14 @@
 """Matching two growing lists of names by equi-joins, without comparing every pair."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiometer.functions.columns import pinned
+from regiometer.operators.balance import tasks_for
 from regiometer.operators.joins import lookup
 from regiometer.operators.unions import union_sources
-from regiometer.session import SHUFFLE_PARTITIONS
 from regiometer.storage.workspace import materialize
 
 # Up to this length a name is matched by its deletion variants, and above it by its pieces.
@@ -70,7 +72,9 @@ def candidate_pairs(names: DataFrame, listed: DataFrame, edits: int) -> DataFram
 
     def meet(probes: DataFrame, index: DataFrame) -> DataFrame:
         # A name becomes many signatures, which no size estimate foresees until they are written.
-        return lookup(probes.drop("rest"), materialize(index.drop("rest")), "signature", "inner")
+        probes, index = (materialize(side.drop("rest")) for side in (probes, index))
+        # Without the hint, Spark may broadcast the probes when the index is too large for that.
+        return lookup(probes.hint("merge"), index, "signature", "inner")
 
     while True:
         short = [asked.where(length <= LONG_NAME + edits), known.where(length <= LONG_NAME)]
@@ -87,7 +91,8 @@ def candidate_pairs(names: DataFrame, listed: DataFrame, edits: int) -> DataFram
 
 def _deletion_variants(names: DataFrame, edits: int) -> DataFrame:
     """Texts within `edits` of each other become equal by deleting that many letters from each."""
-    tasks = int(names.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    (n_variants,) = names.agg(F.sum((F.length("rest") + 1) ** edits)).first()
+    tasks = tasks_for(names.sparkSession, (n_variants or 0) / math.factorial(edits))
     variants = names.repartition(tasks, names.columns[0]).withColumn("at", F.lit(1))
     for _ in range(edits):
         # The position just past the end deletes nothing.

@@ -2,7 +2,8 @@ import random
 
 from regiometer.operators.matching import LONG_NAME, candidate_pairs, containing_any, nearest_names
 from regiometer.sources.literals import literal_table
-from tests.support import rows
+from regiometer.storage.workspace import materialize
+from tests.support import physical_plan, rows, session_settings
 
 LETTERS = "abé \U0001d51e"
 
@@ -70,3 +71,14 @@ def test_names_with_a_long_common_opening_do_not_meet_as_all_pairs(spark):
     distances = {name: edit_distance(name, meant) for name, meant in asked.items()}
     expected = [(name, distance) for name, distance in distances.items() if distance <= 2]
     assert rows(nearest_names(*tables), "name", "distance") == sorted(expected)
+
+
+def test_names_that_fit_a_broadcast_are_not_broadcast_as_their_many_signatures(spark):
+    chance = random.Random(11)
+    listed = ["".join(chance.choices("abcdefghij", k=30)) for _ in range(200)]
+    asked = [name[1:] for name in listed]
+    tables = [materialize(names_table(spark, names)) for names in (asked, listed)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        pairs = candidate_pairs(*tables, 2)
+        assert "Broadcast" not in physical_plan(pairs)
+        assert rows(pairs, "name", "listed_name") == sorted(zip(asked, listed))
