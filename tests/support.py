@@ -81,6 +81,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[list]:
+    """A list that afterwards holds Spark's figures for each stage that ran in this block."""
+    context, stages, tag = spark.sparkContext, [], uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages += map(core.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
+
+
 def arrow_schema(table: str) -> pa.Schema:
     fields = (field.split() for field in SCHEMAS[table].split(", "))
     return pa.schema([(name, ARROW_TYPES[data_type]) for name, data_type in fields])
