@@ -5,8 +5,9 @@ import time
 
 from regiometer.sources.files import read_files
 from regiometer.sources.statistics import POPULATION_TABLE, scan_statistics_table
+from regiometer.sources.workbooks import scan_workbooks
 from regiometer.storage.stored_table import StoredTable
-from tests.support import rows, write_file
+from tests.support import rows, session_settings, work_done, workbook, write_file
 
 
 def test_the_empty_file_among_thousands_is_found_about_as_fast_as_they_are_read(spark, tmp_path):
@@ -30,3 +31,15 @@ def test_only_empty_pages_count_as_empty_whatever_the_names(spark, tmp_path):
     assert rows(table, "source_id") == [(0,), (1,), (2,), (3,)]
     refused = StoredTable(spark, tmp_path / "q").read()
     assert rows(refused, "file_path") == [(f"{folder}/no + 100%.json",)]
+
+
+def test_small_workbooks_in_many_folders_share_their_tasks(spark, tmp_path):
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.getAll
+    for n in range(40 * cores):
+        write_file(tmp_path / f"pv{n}/a.xlsx", workbook(S=[[n]]))
+    assert read_files(spark, tmp_path).sparkSession is spark and spark.conf.getAll == before
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+        with work_done(spark) as stages:
+            found = rows(scan_workbooks(spark, tmp_path), "number_value")
+    assert found == [(n,) for n in range(40 * cores)]
+    assert max(stage.numTasks() for stage in stages) <= 4 * cores
