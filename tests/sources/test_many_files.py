@@ -4,6 +4,7 @@ import json
 import time
 
 from regiometer.sources.files import read_files
+from regiometer.sources.mixed import scan_mixed_files
 from regiometer.sources.statistics import POPULATION_TABLE, scan_statistics_table
 from regiometer.sources.workbooks import scan_workbooks
 from regiometer.storage.stored_table import StoredTable
@@ -43,3 +44,15 @@ def test_small_workbooks_in_many_folders_share_their_tasks(spark, tmp_path):
             found = rows(scan_workbooks(spark, tmp_path), "number_value")
     assert found == [(n,) for n in range(40 * cores)]
     assert max(stage.numTasks() for stage in stages) <= 4 * cores
+
+
+def test_small_files_of_both_kinds_share_their_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for n in range(40 * cores):
+        write_file(tmp_path / f"pv{n}/a.csv", f"x\ntext {n}")
+        write_file(tmp_path / f"pv{n}/b.xlsx", workbook(S=[["x"], [f"cell {n}"]]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+        with work_done(spark) as stages:
+            found = rows(scan_mixed_files(spark, tmp_path), "x")
+    assert found == sorted((f"{kind} {n}",) for kind in ("text", "cell") for n in range(40 * cores))
+    assert max(stage.numTasks() for stage in stages) <= 4 * cores
