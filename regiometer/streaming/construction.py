@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regiometer.functions.periods import month_period
 from regiometer.operators.aggregates import total
+from regiometer.operators.balance import COPIES, bounded_groups
 from regiometer.operators.joins import lookup
 from regiometer.plans.construction.records import ADDED, by_region_code, yearly_totals
 from regiometer.plans.geography.areas import codes_by_name
@@ -77,9 +78,10 @@ def stream_monthly_completions(
 
 def _not_seen(batch: DataFrame, seen: StoredTable) -> DataFrame:
     """The distinct records of `batch` that are not in `seen`; a small batch shuffles none of it."""
+    distinct = bounded_groups(batch, batch.columns).drop(COPIES).distinct()
     if not seen.exists():
-        return batch.distinct()
-    fresh = materialize(batch.distinct())
+        return distinct
+    fresh = materialize(distinct)
     months, days = _dated(fresh).agg(F.collect_set(_MONTH), F.collect_set(_DAY)).first()
     earlier = seen.read_partitions(_MONTH, months).where(F.col(_DAY).isin(days)).drop(_DAY)
     filled = ["gemeente", "completed_on", "reported_at"]
@@ -93,9 +95,13 @@ def _dated(records: DataFrame) -> DataFrame:
 
 def _monthly_counts(records: DataFrame) -> DataFrame:
     delay = F.datediff(F.to_date("reported_at"), "completed_on")
-    counts = records.groupBy("gemeente", F.trunc("completed_on", "month").alias("period")).agg(
-        F.count("*").alias("n_records"),
-        total(ADDED).alias("additions"),
-        F.count_if(delay > LATE_AFTER_DAYS).alias("n_late"),
+    month, is_late = F.trunc("completed_on", "month"), delay > LATE_AFTER_DAYS
+    facts = records.select("gemeente", month.alias("period"), ADDED, is_late.alias("is_late"))
+    keys, copies = ["gemeente", "period"], F.col(COPIES)
+    groups = bounded_groups(facts, keys).groupBy(keys)
+    counts = groups.agg(
+        total(copies).alias("n_records"),
+        total(F.col(ADDED) * copies).alias("additions"),
+        total(F.when(F.col("is_late"), copies)).alias("n_late"),
     )
     return counts.withColumn("period", month_period("period"))

@@ -3,6 +3,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from regiometer.operators import balance
 from regiometer.storage.manifest import Manifest
 from regiometer.storage.stored_table import StoredTable
 from regiometer.streaming import arrivals, sql
@@ -93,6 +94,20 @@ def test_a_late_record_is_compared_with_its_own_month_only(spark, tmp_path):
     assert run(1, 9) == [(4,)]
 
 
+def test_a_large_delivery_is_counted_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(balance, "ROWS_PER_TASK", 100)
+    late, timely = date(2024, 1, 1), date(2025, 6, 30)
+    given = [(n, "A", late, 2) for n in range(1000)] + [(0, "A", late, 2)] * 1000
+    given += [(n, f"B{n:03d}", timely, None) for n in range(1000)]
+    built = records("plan_id gemeente completed_on aantal_toevoegingen", *given)
+    months = stream_monthly_completions(
+        spark, deliver(tmp_path / "in", building_records=built), tmp_path
+    )
+    small = [(f"B{n:03d}", "m6y2025", 1, 0, 0) for n in range(1000)]
+    assert rows(months) == [("A", "m1y2024", 1000, 2000, 1000), *small]
+    assert len(months.inputFiles()) == 2000 // 100
+
+
 def test_a_redelivered_export_is_passed_over(spark, tmp_path):
     exports = records(
         "file_path geolevel csv_text",
