@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiometer.operators.aggregates import group_sum, total
+from regiometer.operators.balance import COPIES, bounded_groups
 from regiometer.operators.ordering import top_per_group
 from regiometer.plans.construction.records import ADDED, batch_numbers, batch_year
 from regiometer.sources.tables import read_table
@@ -18,16 +19,19 @@ def building_double_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Copies in a completion's first batch are repeats, and those in later batches are carried over.
     A record without a plan or a date cannot be recognised again, and always counts as an original.
-    The records are shuffled once, as one row per completion with its count in each batch.
+    The records are shuffled once, and become one row per completion with its count in each batch.
     """
     records = read_table(spark, input_dir, "building_records")
     batch, copies = F.col("batch_no"), F.col("copies")
+    described = [name for name in records.columns if name not in REPORT_COLUMNS]
+    counts = {n: total(F.when(batch == n, F.col(COPIES))) for n in batch_numbers(records) or [0]}
     reports = [
-        F.struct(F.lit(number).alias("batch_no"), F.count_if(batch == number).alias("copies"))
-        for number in batch_numbers(records) or [0]
+        F.struct(F.lit(number).alias("batch_no"), count.alias("copies"))
+        for number, count in counts.items()
     ]
     completions = (
-        records.groupBy(*(name for name in records.columns if name not in REPORT_COLUMNS))
+        bounded_groups(records.select(*described, batch), described)
+        .groupBy(described)
         .agg(F.min(batch).alias("first_batch"), F.array(*reports).alias("reports"))
         .select("*", F.inline("reports"))
         .where(copies > 0)
