@@ -3,6 +3,7 @@ import io
 import random
 
 import pytest
+from pyspark.sql import SparkSession
 
 from regiometer.sources.large_csv import scan_csv
 from tests.support import rows, session_settings, work_done, write_file
@@ -40,3 +41,9 @@ def test_fields_with_line_breaks_do_not_send_the_lines_through_a_shuffle(spark,
         with work_done(spark) as stages:
             assert rows(scan_csv(spark, path)) == given
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 200
+
+
+def test_a_session_that_was_joined_with_start_up_settings_can_scan(spark, tmp_path):
+    running = spark.newSession()._jsparkSession
+    joined = SparkSession(spark.sparkContext, running, {"spark.executor.memory": "3g"})
+    assert rows(scan_csv(joined, write_file(tmp_path / "a.csv", "x\n1"))) == [("1",)]
