@@ -1,10 +1,13 @@
 """Folders of many small files, in which the cost per file outweighs the content."""
 
 import json
+import re
 import time
 
+from pyspark.sql import functions as F
+
 from regiometer.sources.files import read_files
-from regiometer.sources.mixed import scan_mixed_files
+from regiometer.sources.mixed import file_records, scan_mixed_files
 from regiometer.sources.statistics import POPULATION_TABLE, scan_statistics_table
 from regiometer.sources.workbooks import scan_workbooks
 from regiometer.storage.stored_table import StoredTable
@@ -56,3 +59,49 @@ def test_small_files_of_both_kinds_share_their_tasks(spark, tmp_path):
             found = rows(scan_mixed_files(spark, tmp_path), "x")
     assert found == sorted((f"{kind} {n}",) for kind in ("text", "cell") for n in range(40 * cores))
     assert max(stage.numTasks() for stage in stages) <= 4 * cores
+
+
+def test_both_kinds_of_file_share_one_search_for_empty_ones(spark, tmp_path):
+    contents = {"a.csv": "x", "b.xlsx": workbook(S=[["x"]]), "c.csv": "", "d.xlsx": ""}
+    for name, content in contents.items():
+        write_file(tmp_path / name, content)
+    records = file_records(read_files(spark, tmp_path))
+    with work_done(spark) as stages:
+        problems = [problem for _, problem in rows(records, "file_path", "problem")]
+    assert problems == [None, None, "no header row", "damaged workbook (BadZipFile)"]
+    assert sum(stage.shuffleWriteRecords() > 0 for stage in stages) == 2
+
+
+def test_the_tasks_of_workbooks_start_before_those_of_csv_files(spark, tmp_path):
+    write_file(tmp_path / "a.csv", "x")
+    write_file(tmp_path / "b.xlsx", workbook(S=[["x"]]))
+    records = file_records(read_files(spark, tmp_path)).withColumn("task", F.spark_partition_id())
+    (_, csv_task), (_, workbook_task) = rows(records, "file_path", "task")
+    assert workbook_task < csv_task
+
+
+def test_a_task_gets_hundreds_of_files_and_not_thousands(spark, tmp_path):
+    for n in range(1500):
+        write_file(tmp_path / f"{n}.csv", "x")
+    one_core = spark.newSession()
+    one_core.conf.set("spark.sql.files.minPartitionNum", 1)
+    per_task = read_files(one_core, tmp_path).groupBy(F.spark_partition_id()).count()
+    counts = [count for (count,) in rows(per_task, "count")]
+    assert sum(counts) == 1500 and max(counts) <= 512
+
+
+def test_many_columns_are_lined_up_by_code_that_the_jvm_compiles(spark, tmp_path, capsys):
+    names = [f"c{n}" for n in range(20)]
+    write_file(tmp_path / "a.csv", "\n".join([";".join(names)] * 2))
+    write_file(tmp_path / "b.xlsx", workbook(S=[names[::-1]] * 2))
+    table = scan_mixed_files(spark, tmp_path)
+    assert rows(table, *names) == [tuple(names)] * 2
+    table.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # HotSpot only interprets a method of more bytes than this.
+    assert max(map(int, sizes)) <= 8000
+
+
+def test_records_are_kept_when_no_column_is_asked_for(spark, tmp_path):
+    path = write_file(tmp_path / "a.csv", "x\n1\n2")
+    assert rows(scan_mixed_files(spark, path, optional=[])) == [(str(path), 1), (str(path), 2)]

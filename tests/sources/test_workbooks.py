@@ -66,6 +66,15 @@ def test_positions_follow_the_workbook_and_skipped_ones_keep_their_numbers(spark
     ]
 
 
+def test_cells_are_found_in_any_namespace_and_up_to_the_last_column(spark):
+    body = """<x:row xmlns:x="urn:other">
+        <x:c r="Z1"><x:v>1</x:v></x:c>
+        <c xmlns="" r="ZZ1" t="inlineStr"><is><t>a</t><r><t>b</t></r></is></c>
+        <c r="XFD1"><v>2</v></c></x:row>"""
+    cells = workbook_cells(files(spark, a=raw_workbook({"S": body})))
+    assert rows(cells, "col_no", "cell") == [(25, "1"), (701, "ab"), (16383, "2")]
+
+
 def test_a_damaged_workbook_gives_one_problem_and_none_of_its_cells(spark):
     good = workbook(S=[[1]])
     # The damage is made up for the test.
