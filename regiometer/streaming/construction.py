@@ -1,5 +1,6 @@
 """Construction figures that follow the building records as they are reported."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,19 +8,20 @@ from pyspark.sql import functions as F
 
 from regiometer.functions.periods import month_period
 from regiometer.operators.aggregates import total
-from regiometer.operators.balance import COPIES, bounded_groups
+from regiometer.operators.balance import COPIES, bounded_groups, count_with_hot_keys
 from regiometer.operators.joins import lookup
 from regiometer.plans.construction.records import ADDED, by_region_code, yearly_totals
 from regiometer.plans.geography.areas import codes_by_name
 from regiometer.session import in_parallel
 from regiometer.sources.tables import read_table
 from regiometer.storage.stored_table import StoredTable
-from regiometer.storage.workspace import materialize, output_folder
+from regiometer.storage.workspace import materialize, materialize_counting, output_folder
 from regiometer.streaming.arrivals import add_to_totals, arriving, drain, upsert_changes
 
 LATE_AFTER_DAYS = 60
 
 _MONTH, _DAY = "reported_in", "reported_on"
+_KEYS = ["gemeente", "period"]
 
 
 def stream_construction_totals(
@@ -62,13 +64,14 @@ def stream_monthly_completions(
     output = output_folder(spark, output_dir)
     records = arriving(spark, input_dir, "building_records")
     seen = StoredTable(spark, output / "seen")
-    months = StoredTable(spark, output / "months", ["gemeente", "period"])
+    months = StoredTable(spark, output / "months", _KEYS)
 
     def count_new(batch: DataFrame, label: str) -> None:
         if seen.has(label):
             return
-        fresh = materialize(_not_seen(batch, seen))
-        add_to_totals(months, _monthly_counts(fresh), label)
+        n_rows, hot = count_with_hot_keys(_month_facts(batch), _KEYS)
+        fresh, n_fresh = materialize_counting(_not_seen(batch, seen, n_rows, hot), F.count("*"))
+        add_to_totals(months, _monthly_counts(fresh, n_fresh, hot), label)
         by_month = _dated(fresh).hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, _DAY)
         seen.add(by_month, label, partition_by=[_MONTH])
 
@@ -76,9 +79,13 @@ def stream_monthly_completions(
     return months.read()
 
 
-def _not_seen(batch: DataFrame, seen: StoredTable) -> DataFrame:
+def _not_seen(
+    batch: DataFrame, seen: StoredTable, n_rows: int, hot_months: Collection[int]
+) -> DataFrame:
     """The distinct records of `batch` that are not in `seen`; a small batch shuffles none of it."""
-    distinct = bounded_groups(batch, batch.columns).drop(COPIES).distinct()
+    # Equal records share their municipality and month, so only a hot month can hold a hot record.
+    hot_records = None if hot_months else ()
+    distinct = bounded_groups(batch, batch.columns, n_rows, hot_records).drop(COPIES).distinct()
     if not seen.exists():
         return distinct
     fresh = materialize(distinct)
@@ -93,12 +100,15 @@ def _dated(records: DataFrame) -> DataFrame:
     return records.withColumns({_MONTH: F.date_format(day, "yyyy-MM"), _DAY: day})
 
 
-def _monthly_counts(records: DataFrame) -> DataFrame:
+def _month_facts(records: DataFrame) -> DataFrame:
     delay = F.datediff(F.to_date("reported_at"), "completed_on")
     month, is_late = F.trunc("completed_on", "month"), delay > LATE_AFTER_DAYS
-    facts = records.select("gemeente", month.alias("period"), ADDED, is_late.alias("is_late"))
-    keys, copies = ["gemeente", "period"], F.col(COPIES)
-    groups = bounded_groups(facts, keys).groupBy(keys)
+    return records.select("gemeente", month.alias("period"), ADDED, is_late.alias("is_late"))
+
+
+def _monthly_counts(records: DataFrame, n_rows: int, hot_months: Collection[int]) -> DataFrame:
+    copies = F.col(COPIES)
+    groups = bounded_groups(_month_facts(records), _KEYS, n_rows, hot_months).groupBy(_KEYS)
     counts = groups.agg(
         total(copies).alias("n_records"),
         total(F.col(ADDED) * copies).alias("additions"),

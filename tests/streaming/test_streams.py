@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -13,7 +14,7 @@ from regiometer.streaming.liveability import stream_liveability_means
 from regiometer.streaming.population import stream_population_upsert
 from regiometer.streaming.satisfaction import stream_survey_exports
 from tests.plans.areas import AREAS, NORTH
-from tests.support import assert_matches_sql, deliver, records, rows, source_rows
+from tests.support import assert_matches_sql, deliver, records, rows, source_rows, work_done
 
 STREAMS = {
     stream_construction_totals: "building_records",
@@ -108,6 +109,30 @@ def test_a_large_delivery_is_counted_in_tasks_of_bounded_size(spark, tmp_path, m
     assert len(months.inputFiles()) == 2000 // 100
 
 
+@pytest.mark.parametrize(("n_in_one_month", "passes"), [(0, 4), (1000, 6)])
+def test_one_pass_sizes_both_groupings(spark, tmp_path, monkeypatch, n_in_one_month, passes):
+    monkeypatch.setattr(balance, "ROWS_PER_TASK", 1000)
+    names = ["A" if n < n_in_one_month else f"B{n}" for n in range(4000)]
+    given = [(n, name, date(2025, 6, 30)) for n, name in enumerate(names)]
+    built = records("plan_id gemeente completed_on", *given)
+    inputs = deliver(tmp_path / "in", building_records=built)
+    with work_done(spark) as stages:
+        months = stream_monthly_completions(spark, inputs, tmp_path)
+    assert 4000 <= sum(stage.inputRecords() for stage in stages) <= passes * 4000
+    assert rows(months, "gemeente", "n_records") == sorted(Counter(names).items())
+
+
+def test_deliveries_without_a_new_record_change_no_month(spark, tmp_path):
+    def run(*given):
+        built = records("gemeente completed_on aantal_toevoegingen", *given)
+        inputs = deliver(tmp_path / "in", building_records=built)
+        return rows(stream_monthly_completions(spark, inputs, tmp_path))
+
+    record = ("A", date(2025, 6, 30), None)
+    assert run((None, date(2025, 6, 30), 1), ("A", None, 1)) == []
+    assert run(record, record) == run(record) == run() == [("A", "m6y2025", 1, 0, 0)]
+
+
 def test_a_redelivered_export_is_passed_over(spark, tmp_path):
     exports = records(
         "file_path geolevel csv_text",

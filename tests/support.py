@@ -93,7 +93,9 @@ def work_done(spark: SparkSession) -> Iterator[list]:
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages += map(core.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
+    # A long session forgets the stages that it skipped first, and those did no work.
+    known = filter(context.statusTracker().getStageInfo, {n for job in jobs for n in job.stageIds})
+    stages += map(core.statusStore().lastStageAttempt, known)
 
 
 def arrow_schema(table: str) -> pa.Schema:
