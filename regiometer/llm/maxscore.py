op4_exact_top_k: let queries share their passes over the index

Symptom: The exact top-k search spent most of its CPU in Python, walking the postings one term and one query at a time.
Evidence: On 0.02 GB it took 1,256 CPU seconds a GB: 909 in Python, 323 in the JVM and 20 in GC, with 21 task seconds in the search stage.
Fix: MaxScore now traverses the common terms for 64 queries in one matrix product, in a number type that keeps every score exact, and looks weak terms up in groups for far fewer rows.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 206 -> 160 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3978 -> 2108 s, shuffle 8.87 -> 8.87 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 39 -> 26 s, peak JVM execution memory of a task 458 -> 458 MB; with hot keys, at 0.6 GB of input CPU 172 -> 173 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -2,13 +2,17 @@
 
 Rows are cut into shards, and each shard has an inverted index with the least and greatest weight of
 every term, which bound what that term can add to a score. The weakest terms of a query, whose
-bounds together stay below the k-th best score, are not essential: no row gets to the top by them
-alone. Only the postings of the other terms are traversed. The weak terms are then looked up for a
-row for as long as it can still get there. Weights may be negative.
+bounds together stay well below the k-th best score, are not essential: no row gets to the top by
+them alone. Only the postings of the other terms are traversed, for several queries at once. The
+weak terms are then looked up for a row for as long as it can still get there. Weights may be
+negative.
 """
 
 import math
+from collections.abc import Sequence
 from functools import partial
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +23,18 @@ from regiometer.llm.arrays import expand, flatten, offsets_of, runs
 from regiometer.llm.frames import columns_of
 from regiometer.llm.vectors import ROWS_PER_BLOCK, finite_vectors, search_in_blocks
 
-# Queries are searched one by one, so many can share one copy of a shard.
+# Queries are searched a few at a time, so many can share one copy of a shard.
 _QUERIES_PER_TASK = 2048
+_QUERIES_PER_PASS = 64
+_TERMS_PER_PRODUCT = 128
 
 _LEADERS_PER_RESULT = 4
 
+# Looking a weight up costs far more than traversing it. If the weak terms could add nearly all of
+# the k-th best score, they would rule out few rows; so they may add only this share of it.
+_WEAK_SHARE = 1 / 4
+_TERMS_PER_LOOKUP = 16
+
 
 def quantise(vectors: DataFrame, scale: int = 64) -> DataFrame:
     """Vectors as `vec_id` and `terms`: each position as a `term` of `weight` `floor(scale * x)`.
@@ -57,25 +68,65 @@ def top_scores(
 
 
 class Postings:
-    """One term's weights. If half of the rows have it, all are listed and need no row numbers."""
-
-    def __init__(self, rows: np.ndarray, weights: np.ndarray, n_rows: int):
-        self._rows, self.weights = rows, weights.astype(_integer_type(np.abs(weights * 1.0).max()))
-        if 2 * len(rows) >= n_rows:
-            self._rows, self.weights = None, np.zeros(n_rows, self.weights.dtype)
-            self.weights[rows] = weights
+    """The weights of all terms, which are numbered from 0.
 
-    def add_to(self, scores: np.ndarray, factor: np.integer) -> None:
-        if self._rows is None:
-            scores += factor * self.weights
-        else:
-            scores[self._rows] += factor * self.weights
+    A term that half of the rows have is common: it is a line of one matrix, and needs no row
+    numbers. Any other has a list of rows and weights.
+    """
 
-    def weights_of(self, rows: np.ndarray) -> np.ndarray:
-        if self._rows is None:
-            return self.weights.take(rows)
-        places = np.searchsorted(self._rows[:-1], rows)
-        return np.where(self._rows[places] == rows, self.weights[places], 0)
+    def __init__(self, rows: np.ndarray, weights: np.ndarray, counts: np.ndarray, n_rows: int):
+        is_common, offsets = 2 * counts >= n_rows, offsets_of(counts)
+        self.lengths = np.where(is_common, n_rows, counts)
+        self._lines = np.where(is_common, np.cumsum(is_common) - 1, -1)
+        weight_type = _exact_type(max(int(weights.max(initial=0)), -int(weights.min(initial=0))))
+        self._common, self._lists = np.zeros((is_common.sum(), n_rows), weight_type), {}
+        for term, (line, start, stop) in enumerate(zip(self._lines, offsets, offsets[1:])):
+            if line >= 0:
+                self._common[line, rows[start:stop]] = weights[start:stop]
+            else:
+                self._lists[term] = rows[start:stop], weights[start:stop].astype(weight_type)
+
+    def add_to(self, scores: np.ndarray, queries: Sequence[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Add each query's terms, times their factors, to its line of `scores`."""
+        common = np.zeros((len(queries), len(self._common)), scores.dtype)
+        for own, shared, (terms, factors) in zip(scores, common, queries):
+            lines, factors = self._lines[terms], factors.astype(scores.dtype)
+            np.add.at(shared, lines[lines >= 0], factors[lines >= 0])
+            for term, factor in zip(terms[lines < 0].tolist(), factors[lines < 0]):
+                rows, weights = self._lists[term]
+                own[rows] += factor * weights.astype(scores.dtype, copy=False)
+        (needed,) = common.any(axis=0).nonzero()
+        for start in range(0, len(needed), _TERMS_PER_PRODUCT):
+            lines = needed[start : start + _TERMS_PER_PRODUCT]
+            scores += common[:, lines] @ self._common[lines].astype(scores.dtype, copy=False)
+
+    def weights_of(self, rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """A line for each term, with its weight in each of `rows`."""
+        lines, found = self._lines[terms], np.zeros((len(terms), len(rows)), np.int64)
+        line_starts = lines[lines >= 0, None] * self._common.shape[1]
+        found[lines >= 0] = self._common.take(line_starts + rows)
+        for place in (lines < 0).nonzero()[0]:
+            listed, weights = self._lists[terms[place]]
+            places = listed[:-1].searchsorted(rows)
+            found[place] = np.where(listed[places] == rows, weights[places], 0)
+        return found
+
+
+class Plan(NamedTuple):
+    """A query's terms and weights, strongest first, and what all from each on can add."""
+
+    terms: np.ndarray
+    weights: np.ndarray
+    bound_from: np.ndarray
+    largest_score: float
+    without: int
+
+    @property
+    def opening(self) -> int:
+        return len(self.terms) // 2
+
+    def part(self, start: int, stop: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        return self.terms[start:stop], self.weights[start:stop]
 
 
 class Shard:
@@ -90,71 +141,87 @@ class Shard:
         rows, weights = expand(lengths)[0][order], entries.field("weight").to_numpy()[order]
         starts, counts = runs(terms[order])
         self._terms = terms[order[starts]]
-        self._postings = [
-            Postings(rows[start:stop], weights[start:stop], len(self.ids))
-            for start, stop in zip(starts, starts + counts)
-        ]
+        del order
+        self._postings = Postings(rows, weights, counts, len(self.ids))
         self._least = np.minimum.reduceat(weights, starts).clip(max=0)
         self._greatest = np.maximum.reduceat(weights, starts).clip(min=0)
         self.postings_read = 0
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int) -> tuple:
         """The ids and scores of the `k` best rows but for the id `without`."""
-        query, bound_from, score_type = self._plan(terms, weights)
-        scores, rows = np.zeros(len(self.ids), score_type), np.flatnonzero(self.ids != without)
-
-        # The leaders after the strongest terms, scored in full, give a score that k rows reach.
-        opening, threshold = len(query) // 2, -math.inf
-        self._traverse(scores, query[:opening])
-        if len(rows) > _LEADERS_PER_RESULT * k:
-            count = _LEADERS_PER_RESULT * k
-            leaders = rows[np.argpartition(scores[rows], -count)[-count:]]
-            in_full = scores[leaders] + sum(self._probe(leaders, *one) for one in query[opening:])
-            threshold = int(np.sort(in_full)[-k])
-
-        essential = max(opening, sum(bound >= threshold for bound in bound_from))
-        self._traverse(scores, query[opening:essential])
-        scores = scores[rows]
-        for term, bound in zip(query[essential:], bound_from[essential:]):
-            (competitive,) = (scores >= threshold - bound).nonzero()
-            rows = rows.take(competitive)
-            scores = scores.take(competitive) + self._probe(rows, *term)
-        rows, scores = rows[scores >= threshold], scores[scores >= threshold]
-        best = np.argsort(-scores, kind="stable")[:k]
-        return self.ids[rows[best]], scores[best]
+        return self.search_together([(terms, weights, without)], k)[0]
+
+    def search_together(self, queries: Sequence[tuple], k: int) -> list[tuple]:
+        """`search` for each `terms`, `weights` and `without`, sharing the passes over the index."""
+        plans = [self._plan(*query) for query in queries]
+        score_type = _exact_type(max(plan.largest_score for plan in plans))
+        scores = np.zeros((len(plans), len(self.ids)), score_type)
+        self._traverse(scores, [plan.part(0, plan.opening) for plan in plans])
+        thresholds = [self._threshold(plan, own, k) for plan, own in zip(plans, scores)]
+        essential = [
+            max(plan.opening, np.count_nonzero(plan.bound_from[:-1] >= _WEAK_SHARE * threshold))
+            for plan, threshold in zip(plans, thresholds)
+        ]
+        self._traverse(scores, [plan.part(plan.opening, n) for plan, n in zip(plans, essential)])
+        return [self._best(*one, k) for one in zip(plans, scores, thresholds, essential)]
 
-    def _plan(self, terms: np.ndarray, weights: np.ndarray) -> tuple[list, list[int], type]:
-        """Postings and weights, strongest first; what all from each on can add; the score type."""
-        known = np.isin(terms, self._terms)
-        terms, weights = np.searchsorted(self._terms, terms[known]), weights[known]
+    def _plan(self, terms: np.ndarray, weights: np.ndarray, without: int) -> Plan:
+        places = self._terms.searchsorted(terms)
+        known = self._terms.searchsorted(terms, "right") > places
+        terms, weights = places[known], weights[known]
         least, greatest = self._least[terms], self._greatest[terms]
         largest_score = np.abs(weights * 1.0) @ (greatest * 1.0 - least)
         if largest_score >= 2.0**63:
             raise OverflowError("the scores of a query may not fit a long")
-        score_type = _integer_type(largest_score)
         bounds = np.maximum(weights * least, weights * greatest)
-        order = np.argsort(-bounds, kind="stable")
-        query = [(self._postings[terms[n]], score_type(weights[n])) for n in order]
-        return query, (bounds.sum() - offsets_of(bounds[order])[:-1]).tolist(), score_type
+        order = (-bounds).argsort(kind="stable")
+        reached = offsets_of(bounds[order])
+        return Plan(terms[order], weights[order], reached[-1] - reached, largest_score, without)
+
+    def _threshold(self, plan: Plan, scores: np.ndarray, k: int) -> float:
+        """A score that `k` rows reach: that of the leaders after the opening, scored in full."""
+        count = min(_LEADERS_PER_RESULT * k, len(scores))
+        leaders = scores.argpartition(-count)[-count:]
+        leaders = leaders[self.ids[leaders] != plan.without]
+        if len(leaders) < k:
+            return -math.inf
+        in_full = scores[leaders].astype(np.int64) + self._probe(leaders, *plan.part(plan.opening))
+        return int(np.sort(in_full)[-k])
+
+    def _best(self, plan: Plan, scores: np.ndarray, threshold: float, done: int, k: int) -> tuple:
+        """The result from the `scores` of the first `done` terms, by looking the others up."""
+        (rows,) = (scores >= threshold - int(plan.bound_from[done])).nonzero()
+        rows = rows[self.ids[rows] != plan.without]
+        scores = scores[rows].astype(np.int64)
+        for start in range(done, len(plan.terms), _TERMS_PER_LOOKUP):
+            stop = min(start + _TERMS_PER_LOOKUP, len(plan.terms))
+            scores += self._probe(rows, *plan.part(start, stop))
+            competitive = scores >= threshold - int(plan.bound_from[stop])
+            rows, scores = rows[competitive], scores[competitive]
+        best = (-scores).argsort(kind="stable")[:k]
+        return self.ids[rows[best]], scores[best]
 
-    def _traverse(self, scores: np.ndarray, query: list[tuple[Postings, np.integer]]) -> None:
-        for postings, weight in query:
-            postings.add_to(scores, weight)
-            self.postings_read += len(postings.weights)
+    def _traverse(self, scores: np.ndarray, queries: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        self._postings.add_to(scores, queries)
+        traversed = np.concatenate([terms for terms, _ in queries])
+        self.postings_read += self._postings.lengths[traversed].sum()
 
-    def _probe(self, rows: np.ndarray, postings: Postings, weight: np.integer) -> np.ndarray:
-        self.postings_read += len(rows)
-        return weight * postings.weights_of(rows)
+    def _probe(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        self.postings_read += len(rows) * len(terms)
+        return weights @ self._postings.weights_of(rows, terms)
 
 
-def _integer_type(magnitude: float) -> type:
-    return np.int32 if magnitude < 2**31 else np.int64
+def _exact_type(magnitude: float) -> type:
+    """A type that holds all integers up to `magnitude`. Only floats have fast matrix products."""
+    return np.float32 if magnitude < 2**24 else np.float64 if magnitude < 2**53 else np.int64
 
 
 def _search_shard(k: int, rows: pa.RecordBatch, queries: pa.RecordBatch) -> list:
     shard, found = Shard(rows), []
-    for query_id, entries in zip(queries["vec_id"].to_pylist(), queries["terms"]):
-        terms, weights = (entries.values.field(name).to_numpy() for name in ("term", "weight"))
-        ids, scores = shard.search(terms, weights, k, without=query_id)
-        found += [(query_id, *hit) for hit in zip(ids.tolist(), scores.tolist())]
-    return columns_of(found, 3)
+    entries, lengths = flatten(queries["terms"])
+    cuts = offsets_of(lengths)[1:-1]
+    terms, weights = (np.split(entries.field(name).to_numpy(), cuts) for name in ("term", "weight"))
+    for some in batched(zip(terms, weights, queries["vec_id"].to_pylist()), _QUERIES_PER_PASS):
+        for (*_, query_id), (ids, scores) in zip(some, shard.search_together(some, k)):
+            found.append((np.full(len(ids), query_id), ids, scores))
+    return [np.concatenate(column) for column in columns_of(found, 3)]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regiometer.llm.learned_partitions import IMBALANCE, partition_graph
-from regiometer.llm.maxscore import Shard, quantise, top_scores
+from regiometer.llm.maxscore import Postings, Shard, _search_shard, quantise, top_scores
 from regiometer.llm.neighbours import build_index, measure_recall, search_index
 from regiometer.llm.vectors import exact_neighbours
 from regiometer.sources.literals import literal_table
@@ -126,6 +126,37 @@ def test_maxscore_on_sparse_and_dense_terms_of_either_sign(largest):
         assert list(scores) == list(matrix[ids] @ query)
 
 
+def searched(matrix, ids, k):
+    """What a task finds with every row as a query, and what brute force does."""
+    entries = [[{"term": t, "weight": w} for t, w in enumerate(r) if w] for r in matrix.tolist()]
+    batch = pa.record_batch({"vec_id": ids, "terms": entries})
+    expected = []
+    for query, scores in zip(ids, (matrix @ matrix.T).tolist()):
+        others = sorted((-score, row) for row, score in zip(ids, scores) if row != query)
+        expected += [(query, row, -score) for score, row in others[:k]]
+    return list(zip(*_search_shard(k, batch, batch))), expected
+
+
+def test_maxscore_queries_share_their_passes_over_the_index(monkeypatch):
+    passes, add_to = [], Postings.add_to
+    monkeypatch.setattr(Postings, "add_to", lambda *given: passes.append(add_to(*given)))
+    matrix = np.random.default_rng(1).integers(-30, 30, (200, 300))
+    found, expected = searched(matrix, list(range(200)), k=5)
+    assert found == expected
+    assert len(passes) < 20
+
+
+@pytest.mark.parametrize("largest", [5, 2**13, 2**28])
+def test_maxscore_stays_exact_with_copies_empty_rows_and_repeated_ids(largest):
+    random = np.random.default_rng(largest)
+    matrix = random.integers(-3, 3, (150, 20)) * (random.random((150, 20)) < np.linspace(0, 1, 20))
+    # Scores that differ by less than a float of their size can tell.
+    matrix[::2, -1] += largest
+    matrix[::7], matrix[::11] = matrix[1], 0
+    found, expected = searched(matrix, [n - (n % 22 == 11) * 11 for n in range(150)], k=4)
+    assert found == expected
+
+
 def test_maxscore_refuses_scores_that_do_not_fit():
     with pytest.raises(OverflowError):
         shard_of({0: 2**40}).search(np.array([0]), np.array([2**40]), k=1, without=-1)
